@@ -17,7 +17,6 @@ ACTIONS = (
     "updated",
     "closed",  # a version got its end
     "confirmed",  # a newer record repeated the stored values
-    "deleted",
     "unchanged",
 )
 
@@ -66,19 +65,6 @@ def insert_absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return labelled(batch.join(stored, list(key), "left_anti"), "inserted")
 
 
-def synchronize(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes that turn the `stored` rows into the `wanted` ones."""
-    is_gone = f"new.{key[0]} IS NULL"
-    action = f"""CASE
-        WHEN old.{key[0]} IS NULL THEN 'inserted'
-        WHEN {is_gone} THEN 'deleted'
-        WHEN {differs('new', 'old', wanted.columns)} THEN 'updated'
-        ELSE 'unchanged' END AS action"""
-    merged = [f"if({is_gone}, old.{name}, new.{name}) AS {name}" for name in wanted.columns]
-    paired = wanted.alias("new").join(stored.alias("old"), F.expr(same_key("new", "old", key)), "full")
-    return paired.selectExpr(*merged, action)
-
-
 def labelled(rows: DataFrame, action: str) -> DataFrame:
     """`rows` as changes that all have the same action."""
     return rows.withColumn("action", F.lit(action))
@@ -88,4 +74,4 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     """The whole table after a merge, each row with the action that the merge took on it."""
     effective = changes.where("action <> 'unchanged'")
     kept = labelled(stored.join(effective, list(key), "left_anti"), "unchanged")
-    return effective.where("action <> 'deleted'").unionByName(kept.select(*changes.columns))
+    return effective.unionByName(kept.select(*changes.columns))

@@ -1,5 +1,6 @@
 """How loads keep their place and account for their rows."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -20,6 +21,8 @@ from larder.warehouse.staging import FIRST_ID, StagingLoad
 from larder.warehouse.store import Warehouse
 from larder.warehouse.tables import START_OF_TIME
 
+log = logging.getLogger(__name__)
+
 EARLY_CUTOFF = datetime(2024, 2, 1)
 
 
@@ -77,6 +80,12 @@ def load_all_or_nothing(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, *(partial(attempt, load) for load in loads)))
 
 
+def last_event_before(outbox: DataFrame, moment: datetime) -> int:
+    """The id cursor of a load that has read every event raised before `moment`."""
+    earlier = outbox.where(f"event_ts < {instant_sql(moment)}")
+    return earlier.selectExpr(f"coalesce(max(id), {FIRST_ID})").first()[0]
+
+
 def next_events(outbox: DataFrame, cursor: int, cap: int) -> tuple[DataFrame, int]:
     """The `cap` events with the lowest ids past `cursor`, numbered from 1, and the cursor after them."""
     batch = oldest(outbox.where(f"id > {cursor}"), ["id"], cap)
@@ -91,8 +100,8 @@ def ordered_batch(
 ) -> DataFrame:
     """The next capped batch of the outbox, once every event raised before `loaded_until` is loaded."""
     outbox = read_source(spark, source_dir, "bonus_outbox")
-    loaded = outbox.where(f"event_ts < {instant_sql(loaded_until)}")
-    batch, _ = next_events(outbox, loaded.selectExpr(f"coalesce(max(id), {FIRST_ID})").first()[0], cap)
+    batch, cursor = next_events(outbox, last_event_before(outbox, loaded_until), cap)
+    log.info("The next outbox batch starts after id %d", cursor)
     return batch
 
 

@@ -37,6 +37,21 @@ def latest_orders(documents: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(wanted, ["order_key"], "update_ts")
 
 
+def order_summaries(documents: DataFrame) -> DataFrame:
+    """One flat row per distinct order version, with the number and highest price of its items."""
+    return documents.selectExpr(
+        "_id AS order_key",
+        "update_ts",
+        "order_date",
+        "final_status",
+        "order_user.id AS user_id",
+        "restaurant.id AS restaurant_id",
+        "array_size(order_items) AS item_count",
+        "array_max(order_items.price) AS max_price",
+        "note",
+    ).distinct()
+
+
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per element of `order_items`, numbered from 1. An order without items gives none."""
     exploded = orders.selectExpr("* EXCEPT (order_items)", "posexplode(order_items) AS (position, item)")

@@ -47,7 +47,8 @@ class StoredTable:
         self.spark = spark
         self.table = table
         self.path = f"{root}/{table.layer}/{table.name}"
-        self._journal = Journal(spark, f"{self.path}/_batches")
+        self.journal_path = f"{self.path}/journal"
+        self._journal = Journal(spark, self.journal_path)
         state = self._journal.latest or {"row_count": 0, "batches": []}
         self.row_count: int = state["row_count"]
         self.batches = [Batch(**batch) for batch in state["batches"]]
@@ -75,7 +76,18 @@ class StoredTable:
             later = broadcast_if_small(later, sum(batch.replacing for batch in replacing))
             replaced = f"{same_key('old', 'new', self.table.key)} AND new.batch_no > old.batch_no"
             rows = rows.alias("old").join(later.alias("new"), F.expr(replaced), "left_anti")
-        return rows.where(f"batch_no > {after} AND action <> 'deleted'")
+        return rows.where(f"batch_no > {after}") if after else rows
+
+    def matching(self, batch: DataFrame, *keys: str) -> DataFrame:
+        """The current rows that agree with some row of `batch` on the `keys` expressions.
+
+        A semi-join lets Spark broadcast a small batch's keys and scan the table in place, where the
+        outer join of a merge would shuffle all of it.
+        """
+        if not self.row_count:
+            return self.read()
+        wanted = batch.selectExpr(*keys)
+        return self.read().join(wanted, wanted.columns, "left_semi")
 
     def rows_written(self, after: int = 0) -> int:
         """How many rows `read(after)` has to scan."""
@@ -102,8 +114,7 @@ class StoredTable:
         if not draft.batch.rows:
             draft.folder.remove()
             return
-        growth = draft.actions["inserted"] - draft.actions["deleted"]
-        self._record([*self.batches, draft.batch], self.row_count + growth)
+        self._record([*self.batches, draft.batch], self.row_count + draft.actions["inserted"])
 
     def replace_with(self, draft: Draft) -> None:
         """Make a draft the whole table."""

@@ -1,0 +1,15 @@
+"""The continuous warehouse, run on a folder of source tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.streaming.continuous import catch_up
+from larder.streaming.runner import source_streams
+from larder.warehouse.status import table_sizes
+from larder.warehouse.store import Warehouse
+
+
+def stream_warehouse_continuous(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The size of every table, once each load's streaming query has drained what the folder holds."""
+    warehouse = Warehouse.temporary(spark)
+    catch_up(warehouse, source_streams(spark, source_dir))
+    return table_sizes(warehouse)

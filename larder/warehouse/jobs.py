@@ -1,8 +1,10 @@
 """Entry points that run groups of loads: a source system, a layer or the whole warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, wait
 
+from pyspark.sql import SparkSession
+
 from larder.sources.tables import Sources
 from larder.storage.schema import Table
 from larder.threads import in_background
@@ -41,30 +43,23 @@ def with_upstream(*loads: AnyLoad) -> list[AnyLoad]:
     return ordered
 
 
-def run_loads(
-    warehouse: Warehouse,
-    loads: Sequence[AnyLoad],
-    sources: Sources | None = None,
-    settings: Settings = Settings(),
-) -> list[LoadReport]:
+def in_dependency_order(spark: SparkSession, loads: Sequence[AnyLoad], run: Callable[[AnyLoad], object]) -> list:
     """Run loads side by side, each once the earlier ones that write its inputs have finished.
 
     A failed load stops only the loads that depend on it. When all others are done, the failures are
     raised together as an `ExceptionGroup`.
     """
 
-    def run(load: AnyLoad, upstream: list[Future]) -> LoadReport:
+    def run_after(upstream: list[Future], load: AnyLoad) -> object:
         for earlier in upstream:
             earlier.result()
-        if isinstance(load, StagingLoad):
-            return load.run(warehouse, sources[load.source], settings)
-        return load.run(warehouse, settings)
+        return run(load)
 
     writers: dict[Table, Future] = {}
     started = []
     for load in loads:
         upstream = [writers[table] for table in load.inputs if table in writers]
-        started.append(in_background(warehouse.spark, run, load, upstream))
+        started.append(in_background(spark, run_after, upstream, load))
         writers |= dict.fromkeys(load.outputs, started[-1])
 
     wait(started)
@@ -75,6 +70,22 @@ def run_loads(
     return [future.result() for future in started]
 
 
+def run_loads(
+    warehouse: Warehouse,
+    loads: Sequence[AnyLoad],
+    sources: Sources | None = None,
+    settings: Settings = Settings(),
+) -> list[LoadReport]:
+    """Run each load once. Only staging loads need `sources`."""
+
+    def run(load: AnyLoad) -> LoadReport:
+        if isinstance(load, StagingLoad):
+            return load.run(warehouse, sources[load.source], settings)
+        return load.run(warehouse, settings)
+
+    return in_dependency_order(warehouse.spark, loads, run)
+
+
 def compact(warehouse: Warehouse) -> None:
     """Rewrite each table and its quarantine as one batch, which keeps reads fast as batches add up."""
     for load in ALL_LOADS:

@@ -47,15 +47,8 @@ class Run:
         return self._tables[table].read()
 
     def lookup(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-        """At least those rows of `table` that match the `keys` expressions of a batch.
-
-        After the first run a batch is small and the table is not. A semi-join lets Spark broadcast
-        the batch's keys and scan the table in place, where an outer join would shuffle all of it.
-        """
-        if self.is_first:
-            return self.all(table)
-        wanted = batch.selectExpr(*keys)
-        return self.all(table).join(wanted, wanted.columns, "left_semi")
+        """The rows of `table` that match a batch; all of them in the first run, which needs most."""
+        return self.all(table) if self.is_first else self._tables[table].matching(batch, *keys)
 
     def keys_of(self, column: str, *batches: DataFrame) -> DataFrame:
         """The distinct values of a column in several batches, ready for more than one `lookup`."""

@@ -62,18 +62,18 @@ def delivered_orders(order_deliveries: DataFrame, sales: DataFrame, deliveries:
     )
 
 
-def pay_tier(tariff: Tariff) -> Column:
-    """Aggregate: the tier, from 1, that the mean `rate` reaches.
+def pay_tier(tariff: Tariff, total: str = "sum(rate)", count: str = "count(rate)") -> Column:
+    """The tier, from 1, that the mean of `count` ratings adding up to `total` reaches.
 
     Sums are compared instead of the mean, which a division could round up to a tier's bound.
     """
-    reached = (f"if(sum(rate) >= {tier.min_rating:f} * count(rate), 1, 0)" for tier in tariff.tiers[1:])
+    reached = (f"if({total} >= {tier.min_rating:f} * {count}, 1, 0)" for tier in tariff.tiers[1:])
     return F.expr(" + ".join(["1", *reached]))
 
 
-def mean_rate() -> Column:
-    """Aggregate: the mean `rate`, rounded once. `avg` would first round to six places."""
-    return F.expr(f"CAST(sum(rate) / count(rate) AS {RATING})")
+def mean_rate(total: str = "sum(rate)", count: str = "count(rate)") -> Column:
+    """The mean rating, rounded once. `avg` would first round it to six places."""
+    return F.expr(f"CAST({total} / {count} AS {RATING})")
 
 
 def order_pay(tier: PayTier) -> str:

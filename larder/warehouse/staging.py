@@ -10,7 +10,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larder.functions.times import instant, instant_sql
 from larder.operators.batches import oldest, past
@@ -142,19 +141,11 @@ class StagingLoad(ABC):
         also = {}
         if self.versions:
             landed = self.landed_versions(accepted)
-            known = _with_keys_of(warehouse.open(self.versions), landed, *self.versions.key)
+            known = warehouse.open(self.versions).matching(landed, *self.versions.key)
             also[self.versions] = insert_absent(known, landed, self.versions.key)
         return Outcome(self.merge(target, accepted), rejected, also=also)
 
 
-def _with_keys_of(stored: StoredTable, batch: DataFrame, *keys: str) -> DataFrame:
-    """The stored rows that a batch can touch, found without shuffling the table."""
-    if not stored.row_count:
-        return stored.read()
-    wanted = batch.selectExpr(*keys)
-    return stored.read().join(wanted, wanted.columns, "left_semi")
-
-
 class RowStaging(StagingLoad):
     """A relational table, copied column for column along its increasing id."""
 
@@ -178,7 +169,7 @@ class RowStaging(StagingLoad):
         return {"last_loaded_id": max(cursor["last_loaded_id"], last_id)}
 
     def merge(self, stored, accepted):
-        return upsert(_with_keys_of(stored, accepted, "id"), accepted, ["id"])
+        return upsert(stored.matching(accepted, "id"), accepted, ["id"])
 
 
 class DocumentStaging(StagingLoad):
@@ -225,7 +216,7 @@ class DocumentStaging(StagingLoad):
 
     def merge(self, stored, accepted):
         latest = _as_json(last_per_key(accepted.drop("object_id"), ["_id"], "update_ts"))
-        known = _with_keys_of(stored, accepted, "object_id")
+        known = stored.matching(accepted, "object_id")
         return upsert(known, latest, ["object_id"], compare=["update_ts"], version="update_ts")
 
     def landed_versions(self, accepted):
@@ -233,8 +224,8 @@ class DocumentStaging(StagingLoad):
 
 
 def _as_json(documents: DataFrame) -> DataFrame:
-    schema: StructType = documents.schema
-    return documents.select(F.expr("_id AS object_id"), "update_ts", document_json(schema).alias("object_value"))
+    payload = document_json(documents.schema).alias("object_value")
+    return documents.select(F.expr("_id AS object_id"), "update_ts", payload)
 
 
 class FeedStaging(StagingLoad):
@@ -251,7 +242,7 @@ class FeedStaging(StagingLoad):
     def merge(self, stored, accepted):
         key = self.target.key
         received = accepted.selectExpr(*self.staged_key, "payload AS object_value", "feed_seq")
-        known = _with_keys_of(stored, received, *key)
+        known = stored.matching(received, *key)
         latest = last_per_key(received, key, "feed_seq")
         return upsert(known, latest, key, compare=["object_value"], version="feed_seq")
 
