@@ -8,34 +8,41 @@ no node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.storage.scratch import materialize, materialize_measured
+from larder.operators.joins import as_lookup
+from larder.storage.scratch import materialize_measured
+
+# A large-star step follows least neighbours this many times, reusing one lookup.
+HOPS = 4
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """`node` and `component`, its component's least node, for every node that is not itself the least."""
     ends = f"{one_end}, {other_end}"
     links = edges.where(f"{one_end} <> {other_end}").selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    links, moving = materialize_measured(links.distinct(), F.expr("count(*) > 0"))
+    links, link_count = materialize_measured(links.distinct(), F.count("*"))
+    moving = link_count > 0
     while moving:
-        links, moving = materialize_measured(_small_star(_large_star(links)), F.expr("bool_or(moved)"))
+        stepped = _small_star(_large_star(links, link_count), link_count)
+        links, moving = materialize_measured(stepped, F.bool_or("moved"))
     return links.selectExpr("high AS node", "low AS component")
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.expr("min(low) AS lowest"))
+def _least_neighbours(links: DataFrame, link_count: int) -> DataFrame:
+    return as_lookup(links.groupBy("high").agg(F.expr("min(low) AS lowest")), link_count)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, link_count: int) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
-    onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    onward = _least_neighbours(links, link_count).withColumnRenamed("high", "low")
+    handed = links.selectExpr("high", "low", "low AS origin")
+    for _ in range(HOPS):
+        handed = handed.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low", "origin")
+    return handed.selectExpr("high", "low", "low <> origin AS moved")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, link_count: int) -> DataFrame:
     """Hand each node's other lesser neighbours over to its least one."""
-    handed = links.join(_least_neighbours(links), "high").selectExpr(
+    handed = links.join(_least_neighbours(links, link_count), "high").selectExpr(
         "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved"
     )
     return handed.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))

@@ -15,6 +15,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def as_lookup(aggregate: DataFrame, row_count: int) -> DataFrame:
+    """Ready an aggregate of at most `row_count` narrow rows for joining back to skewed rows.
+
+    Spark splits a join's hot partitions only if it shuffles both sides for that join. An aggregate too
+    large to broadcast is therefore rebalanced, so that its own partitioning is not reused.
+    """
+    return F.broadcast(aggregate) if row_count <= BROADCAST_ROWS else aggregate.hint("rebalance")
+
+
 def same_key(left: str, right: str, key: Sequence[str]) -> str:
     """The SQL condition that two aliased DataFrames agree on every key column."""
     return " AND ".join(f"{left}.{column} = {right}.{column}" for column in key)

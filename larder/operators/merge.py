@@ -17,6 +17,7 @@ ACTIONS = (
     "updated",
     "closed",  # a version got its end
     "confirmed",  # a newer record repeated the stored values
+    "deleted",
     "unchanged",
 )
 
@@ -65,6 +66,13 @@ def insert_absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return labelled(batch.join(stored, list(key), "left_anti"), "inserted")
 
 
+def synchronize(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inserts, updates and deletes that turn the `stored` rows into the `wanted` ones."""
+    wanted = wanted.selectExpr(*stored.columns)
+    gone = labelled(stored.join(wanted, list(key), "left_anti"), "deleted")
+    return upsert(stored, wanted, key).unionByName(gone)
+
+
 def labelled(rows: DataFrame, action: str) -> DataFrame:
     """`rows` as changes that all have the same action."""
     return rows.withColumn("action", F.lit(action))
@@ -74,4 +82,4 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     """The whole table after a merge, each row with the action that the merge took on it."""
     effective = changes.where("action <> 'unchanged'")
     kept = labelled(stored.join(effective, list(key), "left_anti"), "unchanged")
-    return effective.unionByName(kept.select(*changes.columns))
+    return effective.where("action <> 'deleted'").unionByName(kept.select(*changes.columns))

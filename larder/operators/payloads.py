@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from larder.operators.sizing import spread
+
 # Spark's JSON readers stop after the first value and accept whatever follows it. So a payload is
 # parsed as `[payload, "marker"]`, and is complete only if the marker comes out second.
 _END_MARKER = "<end of payload>"
@@ -19,7 +21,8 @@ def with_record(rows: DataFrame, column: str, shape: str) -> DataFrame:
     through doubles; this turns on the session setting by which the last of a repeated key counts.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = rows.selectExpr("*", f"""try_parse_json('[' || {column} || ',"{_END_MARKER}"]') AS parsed""")
+    wrapped = f"""'[' || {column} || ',"{_END_MARKER}"]'"""
+    parsed = spread(rows, column).selectExpr("*", f"try_parse_json({wrapped}) AS parsed")
     is_complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARKER}'"
     record = f"CASE WHEN {is_complete} THEN try_variant_get(parsed, '$[0]', '{shape}') END"
     # A filter cannot be pushed below a generator, where it would parse the text again for each field.

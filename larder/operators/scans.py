@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.sizing import input_bytes
 from larder.storage.scratch import materialize
 
 # Keys are counted in hash buckets, which bounds the result of the count. A bucket is hot if it has
@@ -18,6 +19,8 @@ from larder.storage.scratch import materialize
 COUNT_BUCKETS = 65_536
 HOT_ROWS = 100_000
 HOT_SHARE = 1 / 4096
+# An input that a single task could sort is not worth counting.
+ONE_TASK_BYTES = 8 << 20
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -107,19 +110,26 @@ def by_group_size(
 ) -> DataFrame:
     """Run `compute(rows, scanner)`, giving it the sliced scanner for the rows of hot keys.
 
-    Every row is processed; the count taken here only decides by which plan.
+    Every row is processed; the count taken here only decides by which plan. The rows of ordinary keys
+    come partitioned by key, so that all of `compute`'s steps on them share one shuffle.
     """
     bucket = f"pmod(xxhash64({', '.join(key)}), {COUNT_BUCKETS})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().where(f"count > {HOT_ROWS}").collect())
-    fair_share = sum(sizes.values()) * HOT_SHARE
-    hot = [str(number) for number, size in sizes.items() if size > fair_share]
+    hot = _hot_buckets(rows, bucket)
     if not hot:
-        return compute(rows, scan_whole_groups)
-    is_hot = f"{bucket} IN ({', '.join(hot)})"
-    ordinary = compute(rows.where(f"NOT {is_hot}"), scan_whole_groups)
+        return compute(rows.repartition(*key), scan_whole_groups)
+    is_hot = f"{bucket} IN ({', '.join(map(str, hot))})"
+    ordinary = compute(rows.where(f"NOT {is_hot}").repartition(*key), scan_whole_groups)
     return ordinary.unionByName(compute(rows.where(is_hot), scan_in_slices))
 
 
+def _hot_buckets(rows: DataFrame, bucket: str) -> list[int]:
+    if input_bytes(rows) < ONE_TASK_BYTES:
+        return []
+    sizes = dict(rows.groupBy(F.expr(bucket)).count().where(f"count > {HOT_ROWS}").collect())
+    fair_share = sum(sizes.values()) * HOT_SHARE
+    return [number for number, size in sizes.items() if size > fair_share]
+
+
 def _over(key: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(key)} " if key else ""
     return f"{partition}ORDER BY {', '.join(order)}"

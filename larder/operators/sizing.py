@@ -1,0 +1,21 @@
+"""Choosing a plan by the size of the input, which Spark knows from listing its files."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan task no less than this, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this, parsing in one task is quicker than a shuffle.
+WORTH_SPREADING_BYTES = 1 << 20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that `rows` reads. An input of unknown size counts as enormous."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def spread(rows: DataFrame, column: str) -> DataFrame:
+    """Deal a batch that Spark would read in one or two tasks out to several, ahead of costly parsing."""
+    if rows.isStreaming or not WORTH_SPREADING_BYTES < input_bytes(rows) < 2 * SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(8, column)

@@ -37,7 +37,7 @@ def incremental_resume(
         runs = []
         for run_no, view in enumerate(views, start=1):
             report = load.run(warehouse, view[load.source])
-            cursor = warehouse.cursor(load.name) or load.first_cursor
+            cursor = load.cursor(warehouse)
             runs.append((load.source, run_no, report.rows_read, cursor.get("last_loaded_id"), cursor.get("last_read_ts")))
         return runs
 

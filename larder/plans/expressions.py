@@ -67,7 +67,7 @@ def cast_typed(spark: SparkSession, source_dir: str) -> DataFrame:
 def date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar parts of every valid order time, whatever became of the order."""
     versions = order_records(read_source(spark, source_dir, "order_docs"))
-    return dimensions.time_dimension(versions.selectExpr("order_ts AS ts"))
+    return dimensions.calendar_parts(dimensions.valid_instants(versions.selectExpr("order_ts AS ts")))
 
 
 def decimal_money(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:

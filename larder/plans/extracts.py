@@ -15,7 +15,7 @@ from larder.sources.tables import read_source
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize
 from larder.warehouse import staging
-from larder.warehouse.commit import Outcome, commit, rejections
+from larder.warehouse.commit import Outcome, Rejects, commit
 from larder.warehouse.parsing import staged_documents
 from larder.warehouse.settings import Settings
 from larder.warehouse.store import Warehouse
@@ -76,7 +76,7 @@ def conform_table(spark: SparkSession, source_dir: str) -> DataFrame:
     target = warehouse.open(TYPED_DELIVERIES)
     outcome = Outcome(
         insert_absent(target.read(), records.where("broken IS NULL"), TYPED_DELIVERIES.key),
-        rejections(records, {"broken_json": "broken IS NOT NULL"}, ["feed_seq"], "broken AS payload"),
+        [Rejects(records, {"broken_json": "broken IS NOT NULL"}, ["feed_seq"], ["broken AS payload"])],
     )
     commit(warehouse, TYPED_DELIVERIES.name, target, outcome)
     return target.read()

@@ -9,7 +9,7 @@ from larder.warehouse.jobs import AnyLoad, run_loads, with_upstream
 from larder.warehouse.load import Load
 from larder.warehouse.parsing import staged_documents
 from larder.warehouse.settings import Tariff
-from larder.warehouse.star import DerivedStar, computed_ledger, computed_settlement
+from larder.warehouse.star import DerivedStar
 from larder.warehouse.store import Warehouse
 
 # The business columns of the tables that also hold ids and bookkeeping.
@@ -142,11 +142,11 @@ def _stored_mart(spark: SparkSession, load: Load, computed: DataFrame) -> DataFr
 
 def mart_settlement(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
     """What each restaurant is owed per day. Only the mart is stored; its inputs are derived."""
-    computed = computed_settlement(DerivedStar.from_folder(spark, source_dir), tariff)
+    computed = DerivedStar.from_folder(spark, source_dir).settlement(tariff)
     return _stored_mart(spark, marts.SETTLEMENT, computed)
 
 
 def mart_courier_ledger(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
     """What each courier is owed per month. Only the mart is stored; its inputs are derived."""
-    computed = computed_ledger(DerivedStar.from_folder(spark, source_dir), tariff)
+    computed = DerivedStar.from_folder(spark, source_dir).courier_ledger(tariff)
     return _stored_mart(spark, marts.COURIER_LEDGER, computed)

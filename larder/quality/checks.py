@@ -10,7 +10,7 @@ from larder.sources.tables import Sources
 from larder.storage.schema import Table
 from larder.warehouse import dimensions, marts, staging, tables
 from larder.warehouse.settings import Tariff
-from larder.warehouse.star import Star, computed_ledger, computed_settlement
+from larder.warehouse.star import Star
 from larder.warehouse.tables import out_of_years, too_long
 
 ORDER_RULES = {
@@ -139,6 +139,6 @@ def rejected_mart_rows(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
         )
 
     month = "make_date(settlement_year, settlement_month, 1)"
-    months = rejected("ledger", tables.COURIER_LEDGER, computed_ledger(star, tariff), month, "courier_reward_sum")
-    days = computed_settlement(star, tariff)
+    months = rejected("ledger", tables.COURIER_LEDGER, star.courier_ledger(tariff), month, "courier_reward_sum")
+    days = star.settlement(tariff)
     return rejected("settlement", tables.SETTLEMENT, days, "settlement_date", "restaurant_reward_sum").union(months)

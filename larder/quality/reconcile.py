@@ -10,15 +10,13 @@ from larder.sources.records import bonus_transactions, delivery_records, latest_
 from larder.storage.scratch import materialize
 from larder.warehouse import marts, tables
 from larder.warehouse.settings import Tariff
-from larder.warehouse.star import Star, computed_settlement
+from larder.warehouse.star import Star
 
 
 def orders_to_settlement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """For every staged order, whether it was settled or the first step at which it dropped out."""
-    settled_days = valid_rows(computed_settlement(star, tariff), marts.mart_rules(tables.SETTLEMENT))
-    staged, transactions, headers, sales = star.read_all(
-        tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS, tables.FCT_SALES
-    )
+    settled_days = valid_rows(star.settlement(tariff), marts.mart_rules(tables.SETTLEMENT))
+    staged, transactions, headers = star.read_all(tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS)
     day = ["restaurant_id", "settlement_date"]
     dated = headers.selectExpr("order_key", "restaurant_id", "CAST(order_ts AS date) AS settlement_date")
     with_day = dated.join(materialize(settled_days.selectExpr(*day, "true AS day_settled")), day, "left")
@@ -26,7 +24,7 @@ def orders_to_settlement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
         staged.select("order_key", "order_status", items_total("order_items").alias("ordered_sum"))
         .join(with_day, "order_key", "left")
         .join(transactions.groupBy("order_key").agg(F.expr("count(*) AS events")), "order_key", "left")
-        .join(marts.order_totals(sales), "order_key", "left")
+        .join(star.order_totals, "order_key", "left")
     )
     outcome = """CASE
         WHEN NOT order_status <=> 'CLOSED' THEN 'not_closed'

@@ -11,16 +11,15 @@ from larder.warehouse import marts, tables
 from larder.warehouse.star import Star
 
 
-def _closed_order_totals(orders: DataFrame, sales: DataFrame) -> DataFrame:
-    return orders.where("order_status = 'CLOSED'").join(marts.order_totals(sales), "order_key")
+def _closed_order_totals(star: Star) -> DataFrame:
+    sales, orders = star.read_all(tables.FCT_SALES, tables.DM_ORDERS)
+    return marts.order_totals(sales).join(orders.where("order_status = 'CLOSED'"), "order_key")
 
 
 def bonus_rank_assignment(star: Star) -> DataFrame:
     """The rank that each bonus account has earned by what its owner paid, in money, for closed orders."""
-    orders, sales, accounts, ranks = star.read_all(
-        tables.DM_ORDERS, tables.FCT_SALES, tables.STG_ACCOUNTS, tables.STG_RANKS
-    )
-    spending = _closed_order_totals(orders, sales).groupBy("user_id").agg(F.expr("sum(total - paid) AS spent"))
+    accounts, ranks = star.read_all(tables.STG_ACCOUNTS, tables.STG_RANKS)
+    spending = _closed_order_totals(star).groupBy("user_id").agg(F.expr("sum(total - paid) AS spent"))
     owners = accounts.selectExpr("id AS account_id", "order_user_id AS user_id")
     paid = owners.join(materialize(spending), "user_id", "left").selectExpr(
         "account_id", "user_id", f"CAST(coalesce(spent, 0) AS {TOTAL}) AS paid_sum"
@@ -34,7 +33,7 @@ def bonus_rank_assignment(star: Star) -> DataFrame:
 
 def bonus_balance_history(star: Star) -> DataFrame:
     """Each user's bonuses earned and spent per day, the running balance and its lowest point so far."""
-    closed = _closed_order_totals(*star.read_all(tables.DM_ORDERS, tables.FCT_SALES))
+    closed = _closed_order_totals(star)
     days = closed.groupBy("user_id", F.expr("CAST(order_ts AS date) AS balance_date")).agg(
         F.expr(f"CAST(sum(granted) AS {TOTAL}) AS granted"), F.expr(f"CAST(sum(paid) AS {TOTAL}) AS spent")
     )

@@ -9,7 +9,7 @@ from larder.operators.constraints import valid_rows
 from larder.storage.scratch import materialize
 from larder.warehouse import marts, tables
 from larder.warehouse.settings import Tariff
-from larder.warehouse.star import Star, computed_settlement, delivered_orders
+from larder.warehouse.star import Star
 
 UNROUNDED = "decimal(28,4)"
 
@@ -31,7 +31,7 @@ def with_order_pay(orders: DataFrame, tariff: Tariff) -> DataFrame:
 
 def courier_order_pay(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """The courier ledger itemised: what each delivered order pays, in which tier, and its share of the tip."""
-    return with_order_pay(delivered_orders(star), tariff).selectExpr(
+    return with_order_pay(star.delivered_orders(), tariff).selectExpr(
         "delivery_key",
         "order_key",
         "courier_id",
@@ -46,7 +46,7 @@ def courier_order_pay(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
 
 def restaurant_monthly_statement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """Each restaurant's settled days by month, with its reward so far that year and the month before."""
-    days = valid_rows(computed_settlement(star, tariff), marts.mart_rules(tables.SETTLEMENT))
+    days = valid_rows(star.settlement(tariff), marts.mart_rules(tables.SETTLEMENT))
     months = days.groupBy("restaurant_id", month_of("settlement_date").alias("period")).agg(
         F.expr("max_by(restaurant_name, settlement_date) AS restaurant_name"),
         F.expr("CAST(count(*) AS int) AS day_count"),
@@ -71,10 +71,10 @@ def restaurant_monthly_statement(star: Star, tariff: Tariff = Tariff()) -> DataF
 
 def platform_margin_monthly(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """Each restaurant's monthly fees, less the courier pay of its orders, closed or not."""
-    pay = with_order_pay(delivered_orders(star), tariff).select("order_key", "order_pay")
-    orders, sales = star.read_all(tables.DM_ORDERS, tables.FCT_SALES)
-    amounts = sales.select("order_key", "total_sum").unionByName(pay, allowMissingColumns=True)
-    per_order = amounts.groupBy("order_key").agg(F.expr("sum(total_sum) AS total"), F.expr("sum(order_pay) AS pay"))
+    pay = with_order_pay(star.delivered_orders(), tariff).select("order_key", "order_pay")
+    amounts = star.order_totals.select("order_key", "total").unionByName(pay, allowMissingColumns=True)
+    per_order = amounts.groupBy("order_key").agg(F.expr("sum(total) AS total"), F.expr("sum(order_pay) AS pay"))
+    orders = star.read(tables.DM_ORDERS)
 
     def total(amount: str, condition: str) -> str:
         return f"CAST(coalesce(sum({amount}) FILTER (WHERE {condition}), 0) AS {UNROUNDED})"

@@ -19,6 +19,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the files matching a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern))

@@ -10,15 +10,20 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.constraints import breaks_any
 from larder.operators.joins import broadcast_if_small, same_key
 from larder.operators.merge import ACTIONS
-from larder.storage.files import NewFolder
+from larder.storage.files import Folder, NewFolder
 from larder.storage.journal import Journal
 from larder.storage.schema import Table, ddl, no_rows
+from larder.storage.scratch import materialize, materialize_measured
 
 # Every stored row also says which batch wrote it, and why.
 BATCH_COLUMNS = {"batch_no": "int", "action": "string"}
 
+# Joining a table of this size whole is quicker than narrowing it down first.
+SMALL_TABLE_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,12 +37,12 @@ class Batch:
 
 @dataclass(frozen=True)
 class Draft:
-    """A written batch that is not yet part of its table, with its row counts by action and rule."""
+    """A written batch that is not yet part of its table, with counts of its rows."""
 
     batch: Batch
     folder: NewFolder
     actions: dict[str, int]
-    broken_rules: dict[str, int]
+    invalid_rows: int
 
 
 class StoredTable:
@@ -76,18 +81,26 @@ class StoredTable:
             later = broadcast_if_small(later, sum(batch.replacing for batch in replacing))
             replaced = f"{same_key('old', 'new', self.table.key)} AND new.batch_no > old.batch_no"
             rows = rows.alias("old").join(later.alias("new"), F.expr(replaced), "left_anti")
-        return rows.where(f"batch_no > {after}") if after else rows
+        return rows.where(f"batch_no > {after} AND action <> 'deleted'") if after or replacing else rows
 
     def matching(self, batch: DataFrame, *keys: str) -> DataFrame:
         """The current rows that agree with some row of `batch` on the `keys` expressions.
 
-        A semi-join lets Spark broadcast a small batch's keys and scan the table in place, where the
-        outer join of a merge would shuffle all of it.
+        For a large table the batch's keys are measured first. Their range lets Parquet skip row groups,
+        and if they are few Spark broadcasts them, so that the table is scanned but never shuffled.
         """
-        if not self.row_count:
-            return self.read()
         wanted = batch.selectExpr(*keys)
-        return self.read().join(wanted, wanted.columns, "left_semi")
+        if self.row_count <= SMALL_TABLE_ROWS:
+            return self.read().join(wanted, wanted.columns, "left_semi")
+        leading, kind = wanted.dtypes[0]
+        extremes = F.expr(f"array(CAST(min({leading}) AS string), CAST(max({leading}) AS string))")
+        wanted, bounds = materialize_measured(wanted.distinct(), extremes)
+        in_range = F.col(leading).between(*(F.lit(bound).cast(kind) for bound in bounds))
+        return materialize(self.read().where(in_range).join(wanted, wanted.columns, "left_semi"))
+
+    def lookup(self, batch: DataFrame, *keys: str) -> DataFrame:
+        """The other side for an outer or anti join from `batch`: `matching`, or all of a small table."""
+        return self.read() if self.row_count <= SMALL_TABLE_ROWS else self.matching(batch, *keys)
 
     def rows_written(self, after: int = 0) -> int:
         """How many rows `read(after)` has to scan."""
@@ -128,15 +141,22 @@ class StoredTable:
         if len(self.batches) > 1:
             self.replace_with(self._write(self.read_with_batch(), self.last_batch))
 
+    def unused_folders(self) -> list[str]:
+        """The batch folders that were compacted away, replaced, or left behind by a stopped load."""
+        used = {batch.folder for batch in self.batches}
+        drafts_from = _folder_label(self.last_batch + 1)
+        names = Folder(self.spark, self.path).names("batch=*")
+        return [f"{self.path}/{name}" for name in names if name not in used and name < drafts_from]
+
     def _batches_after(self, number: int) -> list[Batch]:
         return [batch for batch in self.batches if batch.number > number]
 
     def _write(self, rows: DataFrame, number: int) -> Draft:
-        folder = NewFolder(self.spark, self.path, f"batch={number:06d}")
-        rules = self.table.rules
-        counted = {action: f"action = '{action}'" for action in ACTIONS} | rules
+        folder = NewFolder(self.spark, self.path, _folder_label(number))
+        tests = {action: f"action = '{action}'" for action in ACTIONS}
+        tests["invalid"] = breaks_any(self.table.rules)
+        metrics = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
         observation = Observation()
-        metrics = [F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()]
         changed = rows.observe(observation, *metrics).where("action <> 'unchanged'")
         changed.write.parquet(folder.path, partitionBy=list(self.table.partition_by))
 
@@ -144,7 +164,7 @@ class StoredTable:
         actions = {action: counts[action] for action in ACTIONS}
         written = sum(actions.values()) - actions["unchanged"]
         batch = Batch(number, folder.name, written, replacing=written - actions["inserted"])
-        return Draft(batch, folder, actions, {rule: counts[rule] for rule in rules if counts[rule]})
+        return Draft(batch, folder, actions, counts["invalid"])
 
     def _record(self, batches: list[Batch], row_count: int) -> None:
         self._journal.append(
@@ -155,3 +175,7 @@ class StoredTable:
             }
         )
         self.batches, self.row_count = batches, row_count
+
+
+def _folder_label(number: int) -> str:
+    return f"batch={number:08d}"

@@ -64,7 +64,7 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
     def draft_new(side: StoredTable, belongs: str) -> Draft:
         key = list(side.table.key)
         rows = batch.where(belongs).selectExpr(*side.table.columns)
-        return side.draft(insert_absent(side.matching(rows, *key), rows.dropDuplicates(key), key))
+        return side.draft(insert_absent(side.lookup(rows, *key), rows.dropDuplicates(key), key))
 
     order_draft, transaction_draft = in_parallel(
         warehouse.spark,
@@ -73,10 +73,10 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
     )
     new_orders = orders.scan([order_draft.batch])
     new_transactions = transactions.scan([transaction_draft.batch]).selectExpr(*TRANSACTIONS.columns)
-    found = matches(new_orders, transactions.matching(new_orders, "order_key").unionByName(new_transactions)).union(
-        matches(orders.matching(new_transactions, "order_key"), new_transactions)
+    found = matches(new_orders, transactions.lookup(new_orders, "order_key").unionByName(new_transactions)).union(
+        matches(orders.lookup(new_transactions, "order_key"), new_transactions)
     )
-    matched.publish(matched.draft(insert_absent(matched.matching(batch, "order_key"), found, SALE_MATCHES.key)))
+    matched.publish(matched.draft(insert_absent(matched.lookup(batch, "order_key"), found, SALE_MATCHES.key)))
     orders.publish(order_draft)
     transactions.publish(transaction_draft)
 

@@ -5,22 +5,40 @@ then the rows that still wait; the caller saves its cursor last. A load that sto
 the same input again, and its merge finds the published rows already there.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.operators.constraints import ConstraintError, Rules, duplicate_keys, orphans, violations
 from larder.operators.joins import union_all
-from larder.operators.merge import labelled, upsert
+from larder.operators.merge import upsert
 from larder.storage.schema import Table
 from larder.storage.table import Draft, StoredTable
 from larder.threads import in_parallel
 from larder.warehouse.store import LoadReport, Warehouse
 from larder.warehouse.tables import quarantine_of
 
+_AS_JSON = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+
+
+@dataclass(frozen=True)
+class Rejects:
+    """Those of `rows` that break `rules`. Quarantine keeps their `key` and `record` columns as JSON."""
+
+    rows: DataFrame
+    rules: Rules
+    key: Sequence[str]
+    record: Sequence[str] = ("* EXCEPT (rule)",)
+
+    def for_quarantine(self) -> DataFrame:
+        return violations(self.rows, self.rules).selectExpr(
+            f"to_json(struct({', '.join(self.key)}), {_AS_JSON}) AS record_key",
+            "rule",
+            f"to_json(struct({', '.join(self.record)}), {_AS_JSON}) AS record",
+        )
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -28,31 +46,19 @@ class Outcome:
 
     Attributes:
         changes: the output of a merge operator for the load's table.
-        rejected: the output of `rejections`.
-        pending: a pending table with all the rows that it is to hold from now on.
-        also: changes to the tables that accompany the load's own.
+        also: changes to the tables that accompany the load's own, such as its pending rows.
+        keys_checked: the changes mirror, key for key, a table whose keys were checked.
     """
 
     changes: DataFrame
-    rejected: DataFrame | None = None
-    pending: tuple[Table, DataFrame] | None = None
+    rejects: Sequence[Rejects] = ()
     also: Mapping[Table, DataFrame] = field(default_factory=dict)
+    keys_checked: bool = False
 
 
-def rejections(rows: DataFrame, rules: Rules, key: list[str], record: str = "*") -> DataFrame:
-    """Quarantine rows for every rule that `rows` break. `record` lists the columns to keep."""
-    options = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    kept = "* EXCEPT (rule)" if record == "*" else record
-    return violations(rows, rules).selectExpr(
-        f"to_json(struct({', '.join(key)}), {options}) AS record_key",
-        "rule",
-        f"to_json(struct({kept}), {options}) AS record",
-    )
-
-
-def refuse_rejected(table: Table, rejected: DataFrame, row_count: int | None = None) -> None:
+def refuse_rejects(table: Table, rejects: Sequence[Rejects], row_count: int | None = None) -> None:
     """Strict mode: raise an error that names the broken rules, if there are any."""
-    broken = dict(rejected.groupBy("rule").count().collect())
+    broken = _count_by_rule([violations(part.rows, part.rules) for part in rejects])
     if broken:
         raise ConstraintError(table.name, broken, row_count)
 
@@ -61,35 +67,30 @@ def commit(warehouse: Warehouse, load_name: str, target: StoredTable, outcome: O
     """Write, check and publish an outcome. The report leaves `rows_read` to the caller."""
 
     def draft_changes() -> tuple[StoredTable, Draft]:
-        return target, checked_draft(warehouse, target, outcome.changes)
+        draft = target.draft(outcome.changes)
+        if draft.invalid_rows or (draft.batch.rows and not outcome.keys_checked):
+            _enforce_constraints(warehouse, target, draft)
+        return target, draft
 
-    def draft_rejected() -> tuple[StoredTable, Draft]:
+    def draft_rejects() -> tuple[StoredTable, Draft]:
         quarantine = warehouse.open(quarantine_of(target.table))
-        changes = upsert(quarantine.read(), outcome.rejected.distinct(), quarantine.table.key)
-        return quarantine, quarantine.draft(changes)
+        rejected = union_all(part.for_quarantine() for part in outcome.rejects).distinct()
+        return quarantine, quarantine.draft(upsert(quarantine.read(), rejected, quarantine.table.key))
 
     def draft_other(table: Table, changes: DataFrame) -> tuple[StoredTable, Draft]:
         stored = warehouse.open(table)
         return stored, stored.draft(changes)
 
-    jobs = {table.name: partial(draft_other, table, changes) for table, changes in outcome.also.items()}
-    jobs["changes"] = draft_changes
-    if outcome.rejected is not None:
-        jobs["rejected"] = draft_rejected
-    if outcome.pending is not None:
-        pending_table, waiting = outcome.pending
-        jobs["pending"] = partial(draft_other, pending_table, labelled(waiting, "inserted"))
-
-    seen = {}
-    for role, (stored, draft) in zip(jobs, in_parallel(warehouse.spark, *jobs.values())):
-        (stored.replace_with if role == "pending" else stored.publish)(draft)
-        seen[role] = draft.actions
+    jobs = [draft_changes, *(partial(draft_other, *entry) for entry in outcome.also.items())]
+    drafts = in_parallel(warehouse.spark, *jobs, *([draft_rejects] if outcome.rejects else []))
+    for stored, draft in drafts:
+        stored.publish(draft)
 
-    actions = seen["changes"]
+    actions = drafts[0][1].actions
     return LoadReport(
         load_name,
-        rows_rejected=sum(seen.get("rejected", {}).values()),
-        rows_pending=sum(seen.get("pending", {}).values()),
+        rows_rejected=sum(drafts[-1][1].actions.values()) if outcome.rejects else 0,
+        rows_pending=sum(stored.row_count for stored, _ in drafts if stored.table.layer == "pending"),
         inserted=actions["inserted"],
         updated=actions["updated"],
         closed=actions["closed"],
@@ -98,28 +99,25 @@ def commit(warehouse: Warehouse, load_name: str, target: StoredTable, outcome: O
     )
 
 
-def checked_draft(warehouse: Warehouse, target: StoredTable, changes: DataFrame) -> Draft:
-    """Draft changes and hold them against the table's not-null, check, unique and foreign keys."""
-    draft = target.draft(changes)
-    broken = draft.broken_rules or _broken_keys(warehouse, target, draft)
+def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft) -> None:
+    """Discard a draft that breaks a not-null, check, unique or foreign-key constraint, and say which."""
+    table, rows = target.table, target.scan([draft.batch])
+    offenders = [duplicate_keys(rows, table.key).selectExpr("'unique_key' AS rule")]
+    if draft.invalid_rows:
+        offenders.append(violations(rows, table.rules))
+    for link in table.foreign_keys:
+        column = link.parent.surrogate
+        parent = warehouse.open(link.parent)
+        parents = parent.matching(rows, column) if target.row_count else parent.read()
+        offenders.append(orphans(rows, column, parents, column).selectExpr(f"'{column}_orphan' AS rule"))
+
+    broken = _count_by_rule(offenders)
     if broken:
         draft.folder.remove()
-        raise ConstraintError(target.table.name, broken)
-    return draft
+        raise ConstraintError(table.name, broken)
 
 
-def _broken_keys(warehouse: Warehouse, target: StoredTable, draft: Draft) -> dict[str, int]:
-    """Count repeated keys and orphans in one query over the draft's key columns."""
-    if not draft.batch.rows:
+def _count_by_rule(offenders: Sequence[DataFrame]) -> dict[str, int]:
+    if not offenders:
         return {}
-    rows = target.scan([draft.batch])
-    offenders = {"unique_key": duplicate_keys(rows, target.table.key)}
-    for link in target.table.foreign_keys:
-        column = link.parent.surrogate
-        parents = warehouse.read(link.parent)
-        if target.row_count:
-            # A later batch is small: keep only its parents rather than shuffle them all.
-            parents = parents.join(rows, column, "left_semi")
-        offenders[f"{column}_orphan"] = orphans(rows, column, parents, column)
-    found = union_all(found.select(F.lit(rule).alias("rule")) for rule, found in offenders.items())
-    return dict(found.groupBy("rule").count().collect())
+    return dict(union_all(part.select("rule") for part in offenders).groupBy("rule").count().collect())

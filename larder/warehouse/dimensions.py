@@ -18,8 +18,8 @@ from larder.operators.merge import insert_absent, upsert
 from larder.operators.temporal import join_version_at
 from larder.sources.records import courier_records, order_lines
 from larder.warehouse import tables
-from larder.warehouse.commit import Outcome, rejections
-from larder.warehouse.load import Load, Run
+from larder.warehouse.commit import Outcome, Rejects
+from larder.warehouse.load import Load, Run, Waiting
 from larder.warehouse.parsing import staged_documents
 from larder.warehouse.tables import START_OF_TIME, out_of_years, pending_of
 
@@ -39,11 +39,11 @@ def current_users(versions: DataFrame) -> DataFrame:
 def load_users(run: Run) -> Outcome:
     landed = run.new(tables.USER_VERSIONS)
     # All versions of the users concerned, since one that lands late must not undo a newer one.
-    versions = staged_documents(run.lookup(tables.USER_VERSIONS, landed, "object_id"), "user_docs")
+    versions = staged_documents(run.matching(tables.USER_VERSIONS, landed, "object_id"), "user_docs")
     stored = run.lookup(tables.DM_USERS, landed, "object_id AS user_id")
     return Outcome(
         upsert(stored, current_users(versions), ["user_id"]),
-        rejections(staged_documents(landed, "user_docs"), USER_RULES, ["_id", "update_ts"], "object_value"),
+        [Rejects(staged_documents(landed, "user_docs"), USER_RULES, ["_id", "update_ts"], ["object_value"])],
     )
 
 
@@ -67,23 +67,27 @@ def first_orders(orders: DataFrame) -> DataFrame:
     return orders.groupBy("restaurant_id").agg(F.expr("min(order_ts) AS first_used_at"))
 
 
-def restaurant_history(stored: DataFrame, versions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Name history, reaching back far enough for every order to find a version."""
-    history = extend_history(stored, restaurant_sightings(versions), ["restaurant_id"], ["restaurant_name"])
-    return backdate(history, first_orders(orders), ["restaurant_id"])
+def restaurant_names(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Name history, continued with the given restaurant documents."""
+    return extend_history(stored, restaurant_sightings(versions), ["restaurant_id"], ["restaurant_name"])
+
+
+def covering_orders(names: DataFrame, orders: DataFrame) -> DataFrame:
+    """Name history that reaches back far enough for each of the orders to find a version."""
+    return backdate(names, first_orders(orders), ["restaurant_id"])
 
 
 def load_restaurants(run: Run) -> Outcome:
     versions = staged_documents(run.new(tables.RESTAURANT_VERSIONS), "restaurant_docs")
-    orders = run.with_pending(run.new(tables.ORDER_RECORDS), ORDERS_OF_UNKNOWN_RESTAURANTS)
-    orders = orders.where("restaurant_id IS NOT NULL AND order_ts IS NOT NULL")
+    batch = run.with_woken(run.new(tables.ORDER_RECORDS))
+    orders = batch.where("restaurant_id IS NOT NULL AND order_ts IS NOT NULL")
     stored = run.all(tables.DM_RESTAURANTS)
     known = stored.select("restaurant_id").union(restaurant_sightings(versions).select("restaurant_id"))
     waiting = orders.join(known, "restaurant_id", "left_anti").selectExpr("*", "array('restaurant') AS missing")
     return Outcome(
-        restaurant_history(stored, versions, orders),
-        rejections(versions, RESTAURANT_RULES, ["_id", "update_ts"], "object_value"),
-        pending=(ORDERS_OF_UNKNOWN_RESTAURANTS, waiting),
+        covering_orders(restaurant_names(stored, versions), orders),
+        [Rejects(versions, RESTAURANT_RULES, ["_id", "update_ts"], ["object_value"])],
+        also=run.hold(waiting, tried=batch),
     )
 
 
@@ -92,6 +96,7 @@ RESTAURANTS = Load(
     tables.DM_RESTAURANTS,
     load_restaurants,
     reads=(tables.RESTAURANT_VERSIONS, tables.ORDER_RECORDS),
+    waiting=Waiting(ORDERS_OF_UNKNOWN_RESTAURANTS, {"restaurant_id": (tables.RESTAURANT_VERSIONS, "object_id")}),
 )
 
 # Couriers
@@ -115,7 +120,7 @@ def _merge_couriers(run: Run, staged: DataFrame) -> Outcome:
     sightings = courier_records(staged, "object_value")
     return Outcome(
         courier_history(run.all(tables.DM_COURIERS), sightings),
-        rejections(sightings, COURIER_RULES, ["feed_seq"], "object_value"),
+        [Rejects(sightings, COURIER_RULES, ["feed_seq"], ["object_value"])],
     )
 
 
@@ -148,9 +153,13 @@ def event_times(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def time_dimension(times: DataFrame) -> DataFrame:
-    """The distinct valid instants, split into calendar parts."""
-    instants = valid_rows(times, TIME_RULES).select("ts").distinct()
+def valid_instants(times: DataFrame) -> DataFrame:
+    """The distinct values of `ts` that the time dimension takes."""
+    return valid_rows(times, TIME_RULES).select("ts").distinct()
+
+
+def calendar_parts(instants: DataFrame) -> DataFrame:
+    """Each `ts` split into its date and time of day."""
     parts = instants.selectExpr(
         "ts", "year(ts) AS year", "month(ts) AS month", "day(ts) AS day", "CAST(ts AS date) AS date"
     )
@@ -161,8 +170,8 @@ def load_timestamps(run: Run) -> Outcome:
     times = event_times(run.new(tables.ORDER_RECORDS), run.new(tables.DELIVERY_RECORDS))
     stored = run.lookup(tables.DM_TIMESTAMPS, times, "ts")
     return Outcome(
-        insert_absent(stored, time_dimension(times), ["ts"]),
-        rejections(times, TIME_RULES, ["kind", "id", "ts"]),
+        insert_absent(stored, calendar_parts(valid_instants(times)), ["ts"]),
+        [Rejects(times, TIME_RULES, ["kind", "id", "ts"])],
     )
 
 
@@ -176,6 +185,7 @@ TIMESTAMPS = Load(
 # Products
 
 PRODUCT_KEY = ["restaurant_id", "product_id"]
+PRODUCTS_OF_ORDER = ("restaurant_id", "explode(order_items.id) AS product_id")
 PRODUCT_RULES = {
     "product_id_null": "product_id IS NULL",
     "product_name_null": "product_name IS NULL",
@@ -212,14 +222,14 @@ def product_history(stored: DataFrame, orders: DataFrame) -> DataFrame:
 
 def load_products(run: Run) -> Outcome:
     new_orders = run.new(tables.ORDER_RECORDS)
-    batch = run.with_pending(new_orders, ORDERS_AWAITING_RESTAURANT)
+    batch = run.with_woken(new_orders)
     orders = with_restaurant_when_written(batch, run.all(tables.DM_RESTAURANTS))
-    stored = run.lookup(tables.DM_PRODUCTS, batch, "restaurant_id", "explode(order_items.id) AS product_id")
+    stored = run.lookup(tables.DM_PRODUCTS, batch, *PRODUCTS_OF_ORDER)
     waiting = orders.where("restaurant_version IS NULL").selectExpr("*", "array('restaurant') AS missing")
     return Outcome(
         product_history(stored.where("is_current"), orders),
-        rejections(order_lines(new_orders), PRODUCT_RULES, ["order_key", "update_ts", "item_no"]),
-        pending=(ORDERS_AWAITING_RESTAURANT, waiting),
+        [Rejects(order_lines(new_orders), PRODUCT_RULES, ["order_key", "update_ts", "item_no"])],
+        also=run.hold(waiting, tried=batch),
     )
 
 
@@ -229,6 +239,7 @@ PRODUCTS = Load(
     load_products,
     reads=(tables.ORDER_RECORDS,),
     looks_up=(tables.DM_RESTAURANTS,),
+    waiting=Waiting(ORDERS_AWAITING_RESTAURANT, {"restaurant_id": (tables.DM_RESTAURANTS, "restaurant_id")}),
 )
 
 LOADS = (USERS, RESTAURANTS, COURIERS, TIMESTAMPS, PRODUCTS)

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame
 from larder.functions.numbers import MONEY
 from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import first_per_key
-from larder.operators.merge import insert_absent
+from larder.operators.joins import union_all
+from larder.operators.merge import insert_absent, labelled
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.temporal import join_version_at
 from larder.sources.records import order_lines, payment_lines
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
-from larder.warehouse.commit import Outcome, rejections
-from larder.warehouse.dimensions import PRODUCT_KEY
-from larder.warehouse.load import Load, Run
+from larder.warehouse.commit import Outcome, Rejects
+from larder.warehouse.dimensions import PRODUCT_KEY, PRODUCTS_OF_ORDER
+from larder.warehouse.load import Load, Run, Waiting
 from larder.warehouse.tables import never_negative, pending_of
 
 
@@ -69,30 +70,27 @@ def match_lines(orders: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def resolve_sales(pairs: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Look up each pair's product version at the order's time, and a header that has that time."""
-    looked_up = join_version_at(pairs, products, PRODUCT_KEY, "order_ts", product_version="version_no").join(
-        headers.selectExpr("order_key", "order_ts", "order_month"), ["order_key", "order_ts"], "left"
-    )
-    resolved = with_missing(looked_up, order="order_month", product="product_version")
+    priced = join_version_at(pairs, products, PRODUCT_KEY, "order_ts", product_version="version_no")
+    looked_up = priced.join(headers.selectExpr("order_key", "order_ts AS header_ts", "order_month"), "order_key", "left")
+    resolved = with_missing(looked_up, order="if(header_ts = order_ts, true, NULL)", product="product_version")
     return resolved.withColumnRenamed("restaurant_id", "seller_id").selectExpr(*tables.FCT_SALES.columns, "missing")
 
 
 def load_sales(run: Run) -> Outcome:
     new_orders, new_transactions = run.new(tables.ORDER_RECORDS), run.new(tables.BONUS_TRANSACTIONS)
     # Either half of a sale may come first, so an order that is new on one side is read on both.
-    touched = run.keys_of("order_key", new_orders, new_transactions, run.pending(PENDING_SALES))
-    orders, transactions, headers, stored = (
-        run.lookup(table, touched, "order_key")
-        for table in (tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS, tables.FCT_SALES)
-    )
-    key = tables.FCT_SALES.key
-    unsold = match_lines(orders, transactions).join(stored, list(key), "left_anti")
-    resolved = materialize(resolve_sales(unsold, headers, run.all(tables.DM_PRODUCTS)))
-    bad_items = rejections(sold_items(new_orders), ITEM_RULES, ["order_key", "update_ts", "item_no"])
-    bad_payments = rejections(paid_items(new_transactions), PAYMENT_RULES, ["event_id", "payment_no"])
+    touched = union_all(rows.select("order_key") for rows in (new_orders, new_transactions, run.woken()))
+    orders = run.matching(tables.ORDER_RECORDS, touched, "order_key")
+    pairs = match_lines(orders, run.matching(tables.BONUS_TRANSACTIONS, touched, "order_key"))
+    unsold = pairs.join(run.lookup(tables.FCT_SALES, touched, "order_key"), list(tables.FCT_SALES.key), "left_anti")
+    products = run.lookup(tables.DM_PRODUCTS, orders, *PRODUCTS_OF_ORDER)
+    resolved = materialize(resolve_sales(unsold, run.lookup(tables.DM_ORDERS, touched, "order_key"), products))
+    bad_items = Rejects(sold_items(new_orders), ITEM_RULES, ["order_key", "update_ts", "item_no"])
+    bad_payments = Rejects(paid_items(new_transactions), PAYMENT_RULES, ["event_id", "payment_no"])
     return Outcome(
-        ready(resolved).selectExpr("*", "'inserted' AS action"),
-        bad_items.union(bad_payments),
-        pending=(PENDING_SALES, held(resolved)),
+        labelled(ready(resolved), "inserted"),
+        [bad_items, bad_payments],
+        also=run.hold(held(resolved), tried=touched),
     )
 
 
@@ -102,6 +100,10 @@ SALES = Load(
     load_sales,
     reads=(tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS),
     looks_up=(tables.DM_ORDERS, tables.DM_PRODUCTS),
+    waiting=Waiting(
+        PENDING_SALES,
+        {"order_key": (tables.DM_ORDERS, "order_key"), "product_id": (tables.DM_PRODUCTS, "product_id")},
+    ),
 )
 
 # Deliveries
@@ -129,15 +131,15 @@ def order_deliveries(resolved: DataFrame) -> DataFrame:
 
 def load_order_deliveries(run: Run) -> Outcome:
     new_records = run.new(tables.DELIVERY_RECORDS)
-    batch = run.with_pending(new_records, PENDING_TIPS)
+    batch = run.with_woken(new_records)
     deliveries = run.lookup(tables.DM_DELIVERIES, batch, "delivery_id AS delivery_key")
     orders = run.lookup(tables.DM_ORDERS, batch, "order_id AS order_key")
     resolved = materialize(resolve_tips(batch, deliveries, orders))
     stored = run.lookup(tables.FCT_DELIVERIES, ready(resolved), "delivery_id AS delivery_key")
     return Outcome(
         insert_absent(stored, order_deliveries(resolved), tables.FCT_DELIVERIES.key),
-        rejections(new_records, TIP_AND_RATE_RULES, ["delivery_id", "order_ts"]),
-        pending=(PENDING_TIPS, held(resolved)),
+        [Rejects(new_records, TIP_AND_RATE_RULES, ["delivery_id", "order_ts"])],
+        also=run.hold(held(resolved), tried=batch),
     )
 
 
@@ -147,6 +149,10 @@ ORDER_DELIVERIES = Load(
     load_order_deliveries,
     reads=(tables.DELIVERY_RECORDS,),
     looks_up=(tables.DM_DELIVERIES, tables.DM_ORDERS),
+    waiting=Waiting(
+        PENDING_TIPS,
+        {"delivery_id": (tables.DM_DELIVERIES, "delivery_key"), "order_id": (tables.DM_ORDERS, "order_key")},
+    ),
 )
 
 LOADS = (SALES, ORDER_DELIVERIES)

@@ -1,7 +1,7 @@
 """Order and delivery headers: the dimensions that tie a fact to its user, restaurant, courier and time.
 
 A record whose dimensions are not all there is not lost. It waits in a pending table, which says what
-is `missing`, and is tried again on every run.
+is `missing`, and is tried again as soon as one of them gets a row for it.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,8 @@ from larder.operators.pending import held, ready, with_missing
 from larder.operators.temporal import join_version_at
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
-from larder.warehouse.commit import Outcome, rejections
-from larder.warehouse.load import Load, Run
+from larder.warehouse.commit import Outcome, Rejects
+from larder.warehouse.load import Load, Run, Waiting
 from larder.warehouse.tables import pending_of
 
 ORDER_RULES = {"status_null": "order_status IS NULL"}
@@ -45,7 +45,7 @@ def resolve_orders(
 
 def load_orders(run: Run) -> Outcome:
     new_orders = run.new(tables.ORDER_RECORDS)
-    batch = run.with_pending(new_orders, PENDING_ORDERS)
+    batch = run.with_woken(new_orders)
     resolved = materialize(
         resolve_orders(
             batch,
@@ -57,8 +57,8 @@ def load_orders(run: Run) -> Outcome:
     stored = run.lookup(tables.DM_ORDERS, ready(resolved), "order_key")
     return Outcome(
         upsert(stored, ready(resolved), ["order_key"], update=["order_status"]),
-        rejections(new_orders, ORDER_RULES, ["order_key", "update_ts"]),
-        pending=(PENDING_ORDERS, held(resolved)),
+        [Rejects(new_orders, ORDER_RULES, ["order_key", "update_ts"])],
+        also=run.hold(held(resolved), tried=batch),
     )
 
 
@@ -68,6 +68,14 @@ ORDERS = Load(
     load_orders,
     reads=(tables.ORDER_RECORDS,),
     looks_up=(tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS),
+    waiting=Waiting(
+        PENDING_ORDERS,
+        {
+            "user_id": (tables.DM_USERS, "user_id"),
+            "order_ts": (tables.DM_TIMESTAMPS, "ts"),
+            "restaurant_id": (tables.DM_RESTAURANTS, "restaurant_id"),
+        },
+    ),
 )
 
 
@@ -87,13 +95,13 @@ def delivery_headers(resolved: DataFrame) -> DataFrame:
 
 
 def load_deliveries(run: Run) -> Outcome:
-    batch = run.with_pending(run.new(tables.DELIVERY_RECORDS), PENDING_DELIVERIES)
+    batch = run.with_woken(run.new(tables.DELIVERY_RECORDS))
     timestamps = run.lookup(tables.DM_TIMESTAMPS, batch, "delivery_ts AS ts")
     resolved = materialize(resolve_deliveries(batch, timestamps, run.all(tables.DM_COURIERS)))
     stored = run.lookup(tables.DM_DELIVERIES, ready(resolved), "delivery_id AS delivery_key")
     return Outcome(
         insert_absent(stored, delivery_headers(resolved), ["delivery_key"]),
-        pending=(PENDING_DELIVERIES, held(resolved)),
+        also=run.hold(held(resolved), tried=batch),
     )
 
 
@@ -103,6 +111,10 @@ DELIVERIES = Load(
     load_deliveries,
     reads=(tables.DELIVERY_RECORDS,),
     looks_up=(tables.DM_TIMESTAMPS, tables.DM_COURIERS),
+    waiting=Waiting(
+        PENDING_DELIVERIES,
+        {"delivery_ts": (tables.DM_TIMESTAMPS, "ts"), "courier_id": (tables.DM_COURIERS, "courier_id")},
+    ),
 )
 
 LOADS = (ORDERS, DELIVERIES)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from larder.sources.tables import Sources
 from larder.storage.schema import Table
-from larder.threads import in_background
+from larder.threads import in_background, in_parallel
 from larder.warehouse import dimensions, facts, headers, marts, parsing, staging
 from larder.warehouse.load import Load
 from larder.warehouse.settings import Settings
@@ -86,8 +86,17 @@ def run_loads(
     return in_dependency_order(warehouse.spark, loads, run)
 
 
+def held_row_tables() -> list[Table]:
+    """The quarantine and pending tables of all loads."""
+    pending = [load.waiting.table for load in ALL_LOADS if isinstance(load, Load) and load.waiting]
+    return [quarantine_of(load.target) for load in ALL_LOADS] + pending
+
+
+def all_tables() -> list[Table]:
+    """Every table that the loads write."""
+    return [table for load in ALL_LOADS for table in load.outputs] + held_row_tables()
+
+
 def compact(warehouse: Warehouse) -> None:
-    """Rewrite each table and its quarantine as one batch, which keeps reads fast as batches add up."""
-    for load in ALL_LOADS:
-        for table in (*load.outputs, quarantine_of(load.target)):
-            warehouse.open(table).compact()
+    """Rewrite each table as one batch, which keeps reads fast as batches add up. No load may be running."""
+    in_parallel(warehouse.spark, *(warehouse.open(table).compact for table in all_tables()))

@@ -1,18 +1,33 @@
 """Loads that read other warehouse tables, each from where it left off."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from larder.operators.joins import union_all
+from larder.operators.merge import labelled, synchronize
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize, scratch_scope
-from larder.warehouse.commit import Outcome, commit, refuse_rejected
+from larder.warehouse.commit import Outcome, commit, refuse_rejects
 from larder.warehouse.settings import Settings
 from larder.warehouse.store import LoadReport, Warehouse
 
 
+@dataclass(frozen=True)
+class Waiting:
+    """Where a load holds the rows it cannot place yet, and when it tries them again.
+
+    `woken_by` maps a column of the pending `table` to the input table and column in which a new row
+    with the same value is reason for another try.
+    """
+
+    table: Table
+    woken_by: Mapping[str, tuple[Table, str]]
+
+
 class Run:
     """One run's view of a load's tables, fixed when the run starts.
 
@@ -23,8 +38,10 @@ class Run:
     def __init__(self, warehouse: Warehouse, load: "Load", settings: Settings):
         self.settings = settings
         self.cursor = warehouse.cursor(load.name)
-        self._warehouse = warehouse
+        self._waiting = load.waiting
         self._tables = {table: warehouse.open(table) for table in (*load.inputs, load.target)}
+        if load.waiting:
+            self._tables[load.waiting.table] = warehouse.open(load.waiting.table)
         self.target = self._tables[load.target]
         self.next_cursor = {table.name: self._tables[table].last_batch for table in load.inputs}
 
@@ -46,27 +63,37 @@ class Run:
     def all(self, table: Table) -> DataFrame:
         return self._tables[table].read()
 
-    def lookup(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-        """The rows of `table` that match a batch; all of them in the first run, which needs most."""
+    def matching(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
+        """The rows of `table` that share their `keys` with the batch. The first run takes all."""
         return self.all(table) if self.is_first else self._tables[table].matching(batch, *keys)
 
-    def keys_of(self, column: str, *batches: DataFrame) -> DataFrame:
-        """The distinct values of a column in several batches, ready for more than one `lookup`."""
-        keys = union_all(batch.select(column) for batch in batches).distinct()
-        return keys if self.is_first else materialize(keys)
-
-    def pending(self, table: Table) -> DataFrame:
-        """The rows that earlier runs left waiting."""
-        return self._warehouse.read(table)
-
-    def with_pending(self, records: DataFrame, pending: Table) -> DataFrame:
-        """New records, plus the waiting ones that they do not supersede."""
-        columns = [name for name in pending.columns if name != "missing"]
-        stored = self._warehouse.open(pending)
-        if not stored.row_count:
-            return records.selectExpr(*columns)
-        waiting = stored.read().join(records, list(pending.key), "left_anti")
-        return records.selectExpr(*columns).unionByName(waiting.selectExpr(*columns))
+    def lookup(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
+        """At least the `matching` rows, and more if that is cheaper."""
+        return self.all(table) if self.is_first else self._tables[table].lookup(batch, *keys)
+
+    def woken(self) -> DataFrame:
+        """The pending rows for which something that they wait for has come. The rest are left alone."""
+        arrivals = [
+            F.col(column).isin(self.new(table).select(arrival))
+            for column, (table, arrival) in self._waiting.woken_by.items()
+        ]
+        return self.all(self._waiting.table).where(reduce(or_, arrivals)).drop("missing")
+
+    def with_woken(self, records: DataFrame) -> DataFrame:
+        """New records, plus the `woken` ones that they do not supersede."""
+        pending = self._waiting.table
+        records = records.selectExpr(*(name for name in pending.columns if name != "missing"))
+        if not self._tables[pending].row_count:
+            return records
+        return materialize(records.unionByName(self.woken().join(records, list(pending.key), "left_anti")))
+
+    def hold(self, waiting: DataFrame, tried: DataFrame) -> dict[Table, DataFrame]:
+        """The changes by which, of all that this run `tried`, only the `waiting` rows are pending."""
+        pending = self._waiting.table
+        if not self._tables[pending].row_count:
+            return {pending: labelled(waiting, "inserted")}
+        earlier = self._tables[pending].matching(tried, *(name for name in pending.key if name in tried.columns))
+        return {pending: synchronize(earlier, waiting, pending.key)}
 
 
 @dataclass(frozen=True)
@@ -82,6 +109,7 @@ class Load:
     build: Callable[[Run], Outcome]
     reads: tuple[Table, ...]
     looks_up: tuple[Table, ...] = ()
+    waiting: Waiting | None = None
 
     @property
     def inputs(self) -> tuple[Table, ...]:
@@ -99,8 +127,8 @@ class Load:
             return warehouse.record(LoadReport(self.name, rows_stored=run.target.row_count))
         with scratch_scope():
             outcome = self.build(run)
-            if settings.strict and outcome.rejected is not None:
-                refuse_rejected(self.target, outcome.rejected)
+            if settings.strict:
+                refuse_rejects(self.target, outcome.rejects)
             report = commit(warehouse, self.name, run.target, outcome)
         warehouse.save_cursor(self.name, run.next_cursor)
         return warehouse.record(replace(report, rows_read=sum(map(run.count_new, self.reads))))

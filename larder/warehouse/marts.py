@@ -17,14 +17,23 @@ from larder.operators.merge import upsert
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
-from larder.warehouse.commit import Outcome, rejections
+from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.load import Load, Run
 from larder.warehouse.settings import PayTier, Tariff
 
 
-def settlement(orders: DataFrame, sales: DataFrame, restaurants: DataFrame, tariff: Tariff) -> DataFrame:
+def order_totals(sales: DataFrame) -> DataFrame:
+    """Each order's `total`, and the bonuses `paid` and `granted` on it."""
+    return sales.groupBy("order_key").agg(
+        F.expr("sum(total_sum) AS total"),
+        F.expr("sum(bonus_payment) AS paid"),
+        F.expr("sum(bonus_grant) AS granted"),
+    )
+
+
+def settlement(orders: DataFrame, totals: DataFrame, restaurants: DataFrame, tariff: Tariff) -> DataFrame:
     """Each restaurant-day's closed orders, before any check. A rename does not split a day."""
-    closed = orders.where("order_status = 'CLOSED'").join(order_totals(sales), "order_key")
+    closed = orders.where("order_status = 'CLOSED'").join(totals, "order_key")
     days = closed.groupBy("restaurant_id", F.expr("CAST(order_ts AS date) AS settlement_date")).agg(
         F.expr("max(restaurant_version) AS version_no"),
         F.expr("count(*) AS orders_count"),
@@ -44,20 +53,11 @@ def settlement(orders: DataFrame, sales: DataFrame, restaurants: DataFrame, tari
     )
 
 
-def order_totals(sales: DataFrame) -> DataFrame:
-    """Each order's `total`, and the bonuses `paid` and `granted` on it."""
-    return sales.groupBy("order_key").agg(
-        F.expr("sum(total_sum) AS total"),
-        F.expr("sum(bonus_payment) AS paid"),
-        F.expr("sum(bonus_grant) AS granted"),
-    )
-
-
-def delivered_orders(order_deliveries: DataFrame, sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivered_orders(order_deliveries: DataFrame, totals: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What couriers are paid for: each delivery of an order that has sales, whatever its status."""
     return (
         order_deliveries.selectExpr("delivery_key", "order_key", "order_month", "tip_sum", "rate")
-        .join(order_totals(sales).selectExpr("order_key", "total AS order_total"), "order_key")
+        .join(totals.selectExpr("order_key", "total AS order_total"), "order_key")
         .join(deliveries.selectExpr("delivery_key", "courier_id", "courier_version"), "delivery_key")
     )
 
@@ -124,7 +124,7 @@ def refresh(mart: Table, stored: DataFrame, computed: DataFrame) -> Outcome:
     computed = materialize(computed)
     fresh = mart.conform(valid_rows(computed, rules).selectExpr("*", "false AS is_stale"))
     lapsed = stored.join(fresh, key, "left_anti").withColumn("is_stale", F.lit(True))
-    return Outcome(upsert(stored, fresh.unionByName(lapsed), key), rejections(computed, rules, key))
+    return Outcome(upsert(stored, fresh.unionByName(lapsed), key), [Rejects(computed, rules, key)])
 
 
 def _touched_periods(run: Run, period: str, *inputs: Table) -> list[date] | None:
@@ -149,7 +149,7 @@ def load_settlement(run: Run) -> Outcome:
     in_scope = f"{_among('order_month', months)} AND {_among(order_day, days)}"
     computed = settlement(
         run.all(tables.DM_ORDERS).where(in_scope),
-        run.all(tables.FCT_SALES).where(in_scope),
+        order_totals(run.all(tables.FCT_SALES).where(in_scope)),
         run.all(tables.DM_RESTAURANTS),
         run.settings.tariff,
     )
@@ -160,7 +160,7 @@ def load_courier_ledger(run: Run) -> Outcome:
     months = _touched_periods(run, "order_month", tables.FCT_SALES, tables.FCT_DELIVERIES)
     delivered = delivered_orders(
         run.all(tables.FCT_DELIVERIES).where(_among("order_month", months)),
-        run.all(tables.FCT_SALES).where(_among("order_month", months)),
+        materialize(order_totals(run.all(tables.FCT_SALES).where(_among("order_month", months)))),
         run.all(tables.DM_DELIVERIES),
     )
     computed = courier_ledger(delivered, run.all(tables.DM_COURIERS), run.settings.tariff)

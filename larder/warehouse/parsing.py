@@ -29,9 +29,10 @@ def staged_documents(staged: DataFrame, source: str) -> DataFrame:
 def _overwrite(run: Run, records: DataFrame, table: Table, staged: DataFrame, *keys: str) -> Outcome:
     """Staging passes on only what changed, so records replace stored ones without being compared."""
     if not run.target.row_count:
-        return Outcome(labelled(records, "inserted"))
+        return Outcome(labelled(records, "inserted"), keys_checked=True)
     known = labelled(run.lookup(table, staged, *keys).select(*table.key), "updated")
-    return Outcome(records.join(known, list(table.key), "left").fillna({"action": "inserted"}))
+    changes = records.join(known, list(table.key), "left").fillna({"action": "inserted"})
+    return Outcome(changes, keys_checked=True)
 
 
 def parse_orders(run: Run) -> Outcome:

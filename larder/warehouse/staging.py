@@ -19,10 +19,10 @@ from larder.operators.merge import insert_absent, upsert
 from larder.operators.payloads import document_json
 from larder.sources.records import courier_records, delivery_records
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize, scratch_scope
+from larder.storage.scratch import materialize_measured, scratch_scope
 from larder.storage.table import StoredTable
 from larder.warehouse import tables
-from larder.warehouse.commit import Outcome, commit, refuse_rejected, rejections
+from larder.warehouse.commit import Outcome, Rejects, commit, refuse_rejects
 from larder.warehouse.settings import Settings
 from larder.warehouse.store import LoadReport, Warehouse
 from larder.warehouse.tables import START_OF_TIME, too_long
@@ -97,6 +97,10 @@ class StagingLoad(ABC):
         """The accepted rows in the form of the `versions` table."""
         raise NotImplementedError(f"{self.name} keeps no versions")
 
+    def cursor(self, warehouse: Warehouse) -> dict:
+        """Where the next run starts."""
+        return warehouse.cursor(self.name) or self.first_cursor
+
     def accepts(self, cursor: dict | None = None, settings: Settings = Settings()) -> str:
         """The SQL condition that a described row gets staged."""
         too_old = self.too_old(cursor or self.first_cursor, settings)
@@ -104,30 +108,31 @@ class StagingLoad(ABC):
 
     def run(self, warehouse: Warehouse, source: DataFrame, settings: Settings = Settings()) -> LoadReport:
         """Stage the rows of `source` that lie past the stored cursor."""
-        cursor = warehouse.cursor(self.name) or self.first_cursor
-        return self.stage(warehouse, self.unread(source, cursor, settings), settings)
+        return self.stage(warehouse, self.unread(source, self.cursor(warehouse), settings), settings)
 
     def stage(self, warehouse: Warehouse, batch: DataFrame, settings: Settings = Settings()) -> LoadReport:
         """Stage a batch of source rows. Staging it again changes nothing."""
         target = warehouse.open(self.target)
         target.create()
-        cursor = warehouse.cursor(self.name) or self.first_cursor
+        cursor = self.cursor(warehouse)
         accepts = self.accepts(cursor, settings)
+        counts = ["count(*)", f"count_if({breaks_any(self.rules)})", f"count_if({accepts})"]
+        summary = F.expr(f"struct({', '.join(counts + self.progress(accepts))})")
         with scratch_scope():
             rows = self.describe(batch)
-            if self.parses_json or target.row_count:
-                # Parse only once, and let Spark see how small the batch is beside the stored table.
-                rows = materialize(rows)
-            read, invalid, accepted, *progress = rows.selectExpr(
-                "count(*)", f"count_if({breaks_any(self.rules)})", f"count_if({accepts})", *self.progress(accepts)
-            ).first()
+            if self.parses_json:
+                rows, measured = materialize_measured(rows, summary)
+            else:
+                measured = rows.select(summary).first()[0]
+            read, invalid, accepted, *progress = measured
             if not read:
                 return warehouse.record(LoadReport(self.name, rows_stored=target.row_count))
 
-            rejected = rejections(rows, self.rules, self.source_key, ", ".join(batch.columns)) if invalid else None
-            if settings.strict and invalid:
-                refuse_rejected(self.target, rejected, invalid)
-            outcome = self._outcome(warehouse, target, rows.where(accepts), rejected)
+            rejects = [Rejects(rows, self.rules, self.source_key, batch.columns)] if invalid else []
+            if settings.strict:
+                refuse_rejects(self.target, rejects, invalid)
+            valid = rows.where(accepts)
+            outcome = Outcome(self.merge(target, valid), rejects, also=self._new_versions(warehouse, valid))
             report = commit(warehouse, self.name, target, outcome)
 
         next_cursor = self.advance(cursor, *progress)
@@ -135,15 +140,12 @@ class StagingLoad(ABC):
             warehouse.save_cursor(self.name, next_cursor)
         return warehouse.record(replace(report, rows_read=read, rows_rejected=read - accepted))
 
-    def _outcome(
-        self, warehouse: Warehouse, target: StoredTable, accepted: DataFrame, rejected: DataFrame | None
-    ) -> Outcome:
-        also = {}
-        if self.versions:
-            landed = self.landed_versions(accepted)
-            known = warehouse.open(self.versions).matching(landed, *self.versions.key)
-            also[self.versions] = insert_absent(known, landed, self.versions.key)
-        return Outcome(self.merge(target, accepted), rejected, also=also)
+    def _new_versions(self, warehouse: Warehouse, accepted: DataFrame) -> dict[Table, DataFrame]:
+        if not self.versions:
+            return {}
+        landed = self.landed_versions(accepted)
+        known = warehouse.open(self.versions).lookup(landed, *self.versions.key)
+        return {self.versions: insert_absent(known, landed, self.versions.key)}
 
 
 class RowStaging(StagingLoad):
@@ -169,7 +171,7 @@ class RowStaging(StagingLoad):
         return {"last_loaded_id": max(cursor["last_loaded_id"], last_id)}
 
     def merge(self, stored, accepted):
-        return upsert(stored.matching(accepted, "id"), accepted, ["id"])
+        return upsert(stored.lookup(accepted, "id"), accepted, ["id"])
 
 
 class DocumentStaging(StagingLoad):
@@ -200,8 +202,8 @@ class DocumentStaging(StagingLoad):
         return f"update_ts <= {instant_sql(START_OF_TIME)}"
 
     def progress(self, accepted):
-        last_read = "max(struct(update_ts, _id)) FILTER (WHERE update_ts IS NOT NULL AND _id IS NOT NULL)"
-        return [f"max(update_ts) FILTER (WHERE {accepted})", last_read]
+        last_read = "max(if(update_ts IS NULL OR _id IS NULL, NULL, struct(update_ts, _id)))"
+        return [f"max(if({accepted}, update_ts, NULL))", last_read]
 
     def advance(self, cursor, last_stored, last_read):
         moved = dict(cursor)
@@ -216,7 +218,7 @@ class DocumentStaging(StagingLoad):
 
     def merge(self, stored, accepted):
         latest = _as_json(last_per_key(accepted.drop("object_id"), ["_id"], "update_ts"))
-        known = stored.matching(accepted, "object_id")
+        known = stored.lookup(accepted, "object_id")
         return upsert(known, latest, ["object_id"], compare=["update_ts"], version="update_ts")
 
     def landed_versions(self, accepted):
@@ -242,7 +244,7 @@ class FeedStaging(StagingLoad):
     def merge(self, stored, accepted):
         key = self.target.key
         received = accepted.selectExpr(*self.staged_key, "payload AS object_value", "feed_seq")
-        known = stored.matching(received, *key)
+        known = stored.lookup(received, *key)
         latest = last_per_key(received, key, "feed_seq")
         return upsert(known, latest, key, compare=["object_value"], version="feed_seq")
 
@@ -312,7 +314,7 @@ class DeliveryStaging(FeedStaging):
         return f"order_ts < {instant_sql(self.lower_bound(cursor, settings))}"
 
     def progress(self, accepted):
-        return [f"max(order_ts) FILTER (WHERE {accepted})", "max(fetched_at)"]
+        return [f"max(if({accepted}, order_ts, NULL))", "max(fetched_at)"]
 
     def advance(self, cursor, last_stored, last_poll):
         return {

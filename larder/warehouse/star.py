@@ -1,9 +1,10 @@
 """The dimensional model as reports read it: from a warehouse, or derived straight from the sources."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import Future
+from functools import cached_property
 from threading import Lock
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,39 +14,80 @@ from larder.sources.records import bonus_transactions, courier_records, delivery
 from larder.sources.tables import Sources
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize
-from larder.threads import in_background
+from larder.threads import in_background, in_parallel
 from larder.warehouse import dimensions, facts, headers, marts, staging, tables
 from larder.warehouse.settings import Tariff
 from larder.warehouse.staging import StagingLoad
+from larder.warehouse.store import Warehouse
 
 
-class Star(Protocol):
-    """Anything that can supply warehouse tables. `Warehouse` and `DerivedStar` both do."""
+class Star(ABC):
+    """A supply of warehouse tables, and what the marts make of them."""
 
-    def read(self, table: Table) -> DataFrame: ...
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
 
-    def read_all(self, *wanted: Table) -> list[DataFrame]: ...
+    @abstractmethod
+    def read_all(self, *wanted: Table) -> list[DataFrame]:
+        """The rows of each table. Name facts before the dimensions they refer to."""
+
+    def read(self, table: Table) -> DataFrame:
+        return self.read_all(table)[0]
+
+    @cached_property
+    def order_totals(self) -> DataFrame:
+        """The sales added up by order, computed once."""
+        return materialize(marts.order_totals(self.read(tables.FCT_SALES)))
+
+    def delivered_orders(self) -> DataFrame:
+        """Every delivery that a courier is paid for."""
+        (tips, deliveries), totals = in_parallel(
+            self.spark, lambda: self.read_all(tables.FCT_DELIVERIES, tables.DM_DELIVERIES), lambda: self.order_totals
+        )
+        return marts.delivered_orders(tips, totals, deliveries)
+
+    def settlement(self, tariff: Tariff = Tariff()) -> DataFrame:
+        """The settlement's rows for all periods, including those that the mart would reject."""
+        totals = self.order_totals
+        orders, restaurants = self.read_all(tables.DM_ORDERS, tables.DM_RESTAURANTS)
+        return marts.settlement(orders, totals, restaurants, tariff)
+
+    def courier_ledger(self, tariff: Tariff = Tariff()) -> DataFrame:
+        """The courier ledger's rows for all periods, including those that the mart would reject."""
+        return marts.courier_ledger(self.delivered_orders(), self.read(tables.DM_COURIERS), tariff)
+
+
+class StoredStar(Star):
+    """The tables of a warehouse as they stand."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark)
+        self._warehouse = warehouse
+
+    def read_all(self, *wanted: Table) -> list[DataFrame]:
+        return [self._warehouse.read(table) for table in wanted]
 
 
-class DerivedStar:
+class DerivedStar(Star):
     """The rows that a first load would store, less their surrogate ids, computed on demand.
 
     It applies the loads' own rules but lands no JSON and keeps no quarantine or cursors, so it is the
-    quick way to answer a question from the sources, or to check a warehouse against them.
+    quick way to answer a question from the sources, or to check a warehouse against them. Whatever
+    several steps read is materialized once; the facts are left for their reader to compute.
     """
 
     def __init__(self, spark: SparkSession, sources: Sources):
-        self._spark = spark
+        super().__init__(spark)
         self._sources = sources
         self._started: dict[Table, Future] = {}
         self._lock = Lock()
         self._recipes: dict[Table, Callable[[], DataFrame]] = {
             tables.STG_RANKS: lambda: self._accepted(staging.RANKS),
             tables.STG_ACCOUNTS: lambda: self._accepted(staging.ACCOUNTS),
-            tables.BONUS_TRANSACTIONS: lambda: bonus_transactions(self._accepted(staging.EVENTS)),
+            tables.BONUS_TRANSACTIONS: self._transactions,
             tables.ORDER_RECORDS: self._order_records,
             tables.DELIVERY_RECORDS: self._delivery_records,
-            tables.DM_USERS: lambda: dimensions.current_users(self._accepted(staging.USERS)),
+            tables.DM_USERS: self._users,
             tables.DM_RESTAURANTS: self._restaurants,
             tables.DM_COURIERS: self._couriers,
             tables.DM_TIMESTAMPS: self._timestamps,
@@ -60,58 +102,58 @@ class DerivedStar:
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "DerivedStar":
         return cls(spark, Sources.from_folder(spark, source_dir))
 
-    def read(self, table: Table) -> DataFrame:
-        return self.read_all(table)[0]
-
     def read_all(self, *wanted: Table) -> list[DataFrame]:
-        """Derive tables side by side. Each is computed once, however many others need it."""
         with self._lock:
             for table in wanted:
                 if table not in self._started:
-                    self._started[table] = in_background(self._spark, self._derive, table)
+                    self._started[table] = in_background(self.spark, self._recipes[table])
         return [self._started[table].result() for table in wanted]
 
-    def _derive(self, table: Table) -> DataFrame:
-        return materialize(self._recipes[table]().selectExpr(*table.columns))
-
     def _accepted(self, load: StagingLoad) -> DataFrame:
         return load.describe(self._sources[load.source]).where(load.accepts())
 
+    def _transactions(self) -> DataFrame:
+        return materialize(bonus_transactions(self._accepted(staging.EVENTS)))
+
     def _order_records(self) -> DataFrame:
-        return last_per_key(order_records(self._accepted(staging.ORDERS)), ["order_key"], "update_ts")
+        versions = order_records(self._accepted(staging.ORDERS))
+        return materialize(last_per_key(versions, ["order_key"], "update_ts"))
 
     def _delivery_records(self) -> DataFrame:
         table = tables.DELIVERY_RECORDS
         accepted = delivery_records(self._sources["delivery_feed"]).where(staging.DELIVERIES.accepts())
-        return last_per_key(accepted.selectExpr(*table.columns, "feed_seq"), table.key, "feed_seq")
+        received = accepted.selectExpr(*table.columns, "feed_seq")
+        return materialize(last_per_key(received, table.key, "feed_seq").drop("feed_seq"))
+
+    def _users(self) -> DataFrame:
+        return materialize(dimensions.current_users(self._accepted(staging.USERS)))
 
     def _restaurants(self) -> DataFrame:
-        return dimensions.restaurant_history(
-            tables.DM_RESTAURANTS.empty(self._spark),
-            self._accepted(staging.RESTAURANTS),
-            self.read(tables.ORDER_RECORDS),
-        )
+        nothing = tables.DM_RESTAURANTS.empty(self.spark)
+        names = materialize(dimensions.restaurant_names(nothing, self._accepted(staging.RESTAURANTS)))
+        return materialize(dimensions.covering_orders(names, self.read(tables.ORDER_RECORDS)).drop("action"))
 
     def _couriers(self) -> DataFrame:
-        accepted = courier_records(self._sources["courier_feed"]).where(staging.COURIERS.accepts())
-        sightings = accepted.withColumnRenamed("fetched_at", "observed_at")
-        return dimensions.courier_history(tables.DM_COURIERS.empty(self._spark), sightings)
+        nothing = tables.DM_COURIERS.empty(self.spark)
+        sightings = self._accepted(staging.COURIERS).withColumnRenamed("fetched_at", "observed_at")
+        return materialize(dimensions.courier_history(nothing, sightings).drop("action"))
 
     def _timestamps(self) -> DataFrame:
-        records = self.read_all(tables.ORDER_RECORDS, tables.DELIVERY_RECORDS)
-        return dimensions.time_dimension(dimensions.event_times(*records))
+        times = dimensions.event_times(*self.read_all(tables.ORDER_RECORDS, tables.DELIVERY_RECORDS))
+        return dimensions.calendar_parts(materialize(dimensions.valid_instants(times)))
 
     def _products(self) -> DataFrame:
+        nothing = tables.DM_PRODUCTS.empty(self.spark)
         orders = dimensions.with_restaurant_when_written(*self.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS))
-        return dimensions.product_history(tables.DM_PRODUCTS.empty(self._spark), orders)
+        return materialize(dimensions.product_history(nothing, orders).drop("action"))
 
     def _orders(self) -> DataFrame:
         inputs = self.read_all(tables.ORDER_RECORDS, tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS)
-        return ready(headers.resolve_orders(*inputs))
+        return materialize(ready(headers.resolve_orders(*inputs)))
 
     def _deliveries(self) -> DataFrame:
         inputs = self.read_all(tables.DELIVERY_RECORDS, tables.DM_TIMESTAMPS, tables.DM_COURIERS)
-        return headers.delivery_headers(headers.resolve_deliveries(*inputs))
+        return materialize(headers.delivery_headers(headers.resolve_deliveries(*inputs)))
 
     def _sales(self) -> DataFrame:
         orders, transactions, order_headers, products = self.read_all(
@@ -121,19 +163,4 @@ class DerivedStar:
 
     def _order_deliveries(self) -> DataFrame:
         inputs = self.read_all(tables.DELIVERY_RECORDS, tables.DM_DELIVERIES, tables.DM_ORDERS)
-        return facts.order_deliveries(facts.resolve_tips(*inputs))
-
-
-def computed_settlement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
-    """The settlement's rows for all periods, including those that the mart would reject."""
-    return marts.settlement(*star.read_all(tables.DM_ORDERS, tables.FCT_SALES, tables.DM_RESTAURANTS), tariff)
-
-
-def delivered_orders(star: Star) -> DataFrame:
-    """Every delivery that a courier is paid for."""
-    return marts.delivered_orders(*star.read_all(tables.FCT_DELIVERIES, tables.FCT_SALES, tables.DM_DELIVERIES))
-
-
-def computed_ledger(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
-    """The courier ledger's rows for all periods, including those that the mart would reject."""
-    return marts.courier_ledger(delivered_orders(star), star.read(tables.DM_COURIERS), tariff)
+        return facts.order_deliveries(materialize(facts.resolve_tips(*inputs)))

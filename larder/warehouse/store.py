@@ -50,9 +50,6 @@ class Warehouse:
         """The table's current rows; none if it was never written. Later loads do not change them."""
         return self.open(table).read()
 
-    def read_all(self, *wanted: Table) -> list[DataFrame]:
-        return [self.read(table) for table in wanted]
-
     def cursor(self, load_name: str) -> dict:
         """How far a load has got; empty before its first run."""
         entry = self._journal("cursors", load_name).latest
