@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from larder.operators.scans import max_before, scan_in_slices
+from larder.storage.scratch import materialize
 
 # Up to this many thresholds are written into the query; more are merged with the values by sorting.
 INLINE_THRESHOLDS = 256
 
 
-def with_threshold_reached(rows: DataFrame, value: str, thresholds: DataFrame, threshold: str) -> DataFrame:
-    """Add the column `threshold`: its greatest value in `thresholds` that is at most `value`, or null."""
-    bounds = thresholds.select(threshold).distinct()
-    few = [row[0] for row in bounds.limit(INLINE_THRESHOLDS + 1).collect()]
+def join_highest_reached(rows: DataFrame, value: str, steps: DataFrame, threshold: str) -> DataFrame:
+    """Left-join each row to the step with the greatest `threshold` that is at most its `value`.
+
+    No two steps may have the same threshold.
+    """
+    few = [step[0] for step in steps.select(threshold).limit(INLINE_THRESHOLDS + 1).collect()]
     if len(few) <= INLINE_THRESHOLDS:
-        ladder = F.array(*map(F.lit, few)).cast(f"array<{bounds.dtypes[0][1]}>")
-        return rows.withColumn(threshold, F.array_max(F.filter(ladder, lambda bound: bound <= F.col(value))))
+        ladder = F.array(*map(F.lit, few)).cast(ArrayType(steps.schema[threshold].dataType))
+        highest = F.array_max(F.filter(ladder, lambda bound: bound <= F.col(value)))
+        return rows.withColumn(threshold, highest).join(F.broadcast(steps), threshold, "left")
 
-    steps = bounds.selectExpr(f"{threshold} AS point", "false AS is_value", f"{threshold} AS bound")
+    steps = materialize(steps)
+    bounds = steps.selectExpr(f"{threshold} AS point", "false AS is_value", f"{threshold} AS bound")
     values = rows.selectExpr(f"{value} AS point", "true AS is_value").distinct()
-    line = steps.unionByName(values, allowMissingColumns=True)
-    reached = scan_in_slices(line, [], ["point", "is_value"], **{threshold: max_before("bound")}).where("is_value")
-    return rows.join(reached, F.expr(f"{value} = point"), "left").select(*rows.columns, threshold)
+    line = bounds.unionByName(values, allowMissingColumns=True)
+    scanned = scan_in_slices(line, [], ["point", "is_value"], **{threshold: max_before("bound")})
+    reached = rows.join(scanned.where("is_value"), F.expr(f"{value} = point"), "left")
+    return reached.select(*rows.columns, threshold).join(steps, threshold, "left")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import TOTAL
 from larder.operators.dedupe import first_per_key
-from larder.operators.thresholds import with_threshold_reached
+from larder.operators.thresholds import join_highest_reached
 from larder.storage.scratch import materialize
 from larder.warehouse import marts, tables
 from larder.warehouse.star import Star
@@ -25,8 +25,7 @@ def bonus_rank_assignment(star: Star) -> DataFrame:
         "account_id", "user_id", f"CAST(coalesce(spent, 0) AS {TOTAL}) AS paid_sum"
     )
     threshold = "min_payment_threshold"
-    reached = with_threshold_reached(paid, "paid_sum", ranks, threshold)
-    return reached.join(first_per_key(ranks, [threshold], "id"), threshold, "left").selectExpr(
+    return join_highest_reached(paid, "paid_sum", first_per_key(ranks, [threshold], "id"), threshold).selectExpr(
         "account_id", "user_id", "paid_sum", "id AS rank_id", "name AS rank_name", "bonus_percent"
     )
 

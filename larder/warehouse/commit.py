@@ -75,7 +75,8 @@ def commit(warehouse: Warehouse, load_name: str, target: StoredTable, outcome: O
     def draft_rejects() -> tuple[StoredTable, Draft]:
         quarantine = warehouse.open(quarantine_of(target.table))
         rejected = union_all(part.for_quarantine() for part in outcome.rejects).distinct()
-        return quarantine, quarantine.draft(upsert(quarantine.read(), rejected, quarantine.table.key))
+        known = quarantine.lookup(rejected, "record_key")
+        return quarantine, quarantine.draft(upsert(known, rejected, quarantine.table.key))
 
     def draft_other(table: Table, changes: DataFrame) -> tuple[StoredTable, Draft]:
         stored = warehouse.open(table)
@@ -108,7 +109,7 @@ def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft
     for link in table.foreign_keys:
         column = link.parent.surrogate
         parent = warehouse.open(link.parent)
-        parents = parent.matching(rows, column) if target.row_count else parent.read()
+        parents = parent.lookup(rows, column) if target.row_count else parent.read()
         offenders.append(orphans(rows, column, parents, column).selectExpr(f"'{column}_orphan' AS rule"))
 
     broken = _count_by_rule(offenders)

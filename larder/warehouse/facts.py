@@ -114,19 +114,20 @@ PENDING_TIPS = pending_of(tables.FCT_DELIVERIES, tables.DELIVERY_RECORDS, "order
 
 def resolve_tips(records: DataFrame, deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     """Look up both headers of each delivery record that has a valid tip and rating."""
+    couriers = deliveries.selectExpr("delivery_key AS delivery_id", "courier_id", "courier_version")
     looked_up = (
         valid_rows(records, TIP_AND_RATE_RULES)
+        .selectExpr("delivery_id", "order_ts", "order_id", "rate", "tip_sum")
         .join(orders.selectExpr("order_key AS order_id", "order_month"), "order_id", "left")
-        .join(deliveries.selectExpr("delivery_key AS delivery_id", "true AS delivery_found"), "delivery_id", "left")
+        .join(couriers, "delivery_id", "left")
     )
-    resolved = with_missing(looked_up, order="order_month", delivery="delivery_found")
-    return resolved.selectExpr(*PENDING_TIPS.columns, "order_month")
+    return with_missing(looked_up, order="order_month", delivery="courier_version")
 
 
 def order_deliveries(resolved: DataFrame) -> DataFrame:
     """One fact per delivery and order, from its resolved record with the earliest order time."""
     first = first_per_key(ready(resolved), ["delivery_id", "order_id"], "order_ts")
-    return first.selectExpr("delivery_id AS delivery_key", "order_id AS order_key", "tip_sum", "rate", "order_month")
+    return first.withColumnsRenamed({"delivery_id": "delivery_key", "order_id": "order_key"}).drop("order_ts")
 
 
 def load_order_deliveries(run: Run) -> Outcome:

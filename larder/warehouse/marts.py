@@ -53,13 +53,9 @@ def settlement(orders: DataFrame, totals: DataFrame, restaurants: DataFrame, tar
     )
 
 
-def delivered_orders(order_deliveries: DataFrame, totals: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivered_orders(order_deliveries: DataFrame, totals: DataFrame) -> DataFrame:
     """What couriers are paid for: each delivery of an order that has sales, whatever its status."""
-    return (
-        order_deliveries.selectExpr("delivery_key", "order_key", "order_month", "tip_sum", "rate")
-        .join(totals.selectExpr("order_key", "total AS order_total"), "order_key")
-        .join(deliveries.selectExpr("delivery_key", "courier_id", "courier_version"), "delivery_key")
-    )
+    return order_deliveries.join(totals.selectExpr("order_key", "total AS order_total"), "order_key")
 
 
 def pay_tier(tariff: Tariff, total: str = "sum(rate)", count: str = "count(rate)") -> Column:
@@ -157,12 +153,10 @@ def load_settlement(run: Run) -> Outcome:
 
 
 def load_courier_ledger(run: Run) -> Outcome:
-    months = _touched_periods(run, "order_month", tables.FCT_SALES, tables.FCT_DELIVERIES)
-    delivered = delivered_orders(
-        run.all(tables.FCT_DELIVERIES).where(_among("order_month", months)),
-        materialize(order_totals(run.all(tables.FCT_SALES).where(_among("order_month", months)))),
-        run.all(tables.DM_DELIVERIES),
-    )
+    facts = (tables.FCT_SALES, tables.FCT_DELIVERIES)
+    months = _touched_periods(run, "order_month", *facts)
+    sales, tips = (run.all(fact).where(_among("order_month", months)) for fact in facts)
+    delivered = delivered_orders(tips, materialize(order_totals(sales)))
     computed = courier_ledger(delivered, run.all(tables.DM_COURIERS), run.settings.tariff)
     in_scope = _among("make_date(settlement_year, settlement_month, 1)", months)
     return refresh(tables.COURIER_LEDGER, run.all(tables.COURIER_LEDGER).where(in_scope), computed)
@@ -180,7 +174,7 @@ COURIER_LEDGER = Load(
     tables.COURIER_LEDGER,
     load_courier_ledger,
     reads=(tables.FCT_SALES, tables.FCT_DELIVERIES),
-    looks_up=(tables.DM_DELIVERIES, tables.DM_COURIERS),
+    looks_up=(tables.DM_COURIERS,),
 )
 
 LOADS = (SETTLEMENT, COURIER_LEDGER)

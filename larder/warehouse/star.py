@@ -41,10 +41,8 @@ class Star(ABC):
 
     def delivered_orders(self) -> DataFrame:
         """Every delivery that a courier is paid for."""
-        (tips, deliveries), totals = in_parallel(
-            self.spark, lambda: self.read_all(tables.FCT_DELIVERIES, tables.DM_DELIVERIES), lambda: self.order_totals
-        )
-        return marts.delivered_orders(tips, totals, deliveries)
+        tips, totals = in_parallel(self.spark, lambda: self.read(tables.FCT_DELIVERIES), lambda: self.order_totals)
+        return marts.delivered_orders(tips, totals)
 
     def settlement(self, tariff: Tariff = Tariff()) -> DataFrame:
         """The settlement's rows for all periods, including those that the mart would reject."""

@@ -203,7 +203,7 @@ DM_DELIVERIES = Table(
     ),
 )
 
-# Facts.
+# Facts. They repeat those columns of their headers that never change and that the marts need.
 
 SALE_MEASURES = ("count", "price", "total_sum", "bonus_payment", "bonus_grant")
 
@@ -242,6 +242,8 @@ FCT_DELIVERIES = Table(
         "order_key": "string",
         "tip_sum": MONEY,
         "rate": RATING,
+        "courier_id": "string",
+        "courier_version": "int",
         "order_month": "date",
     },
     key=("delivery_key", "order_key"),

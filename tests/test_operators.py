@@ -14,7 +14,7 @@ from larder.operators.constraints import duplicate_keys, orphans, valid_rows, vi
 from larder.operators.history import END_OF_TIME, HISTORY_COLUMNS, broken_intervals, extend_history
 from larder.operators.merge import apply_changes, insert_absent, synchronize, upsert
 from larder.operators.temporal import join_version_at
-from larder.operators.thresholds import with_threshold_reached
+from larder.operators.thresholds import join_highest_reached
 from larder.quality.intervals import repair_history
 from larder.storage.schema import no_rows
 from larder.storage.scratch import materialize
@@ -173,8 +173,9 @@ def test_components_follow_long_chains_stars_and_cycles(spark, any_size):
 
 def test_threshold_reached_is_the_greatest_not_above_the_value(spark, any_size):
     amounts = frame(spark, "amount int", zip([-1, 0, 9, 10, 10, 500, None]))
-    reached = with_threshold_reached(amounts, "amount", frame(spark, "bar int", zip([10, 0, 10, 99])), "bar")
-    assert values(reached) == [(None, None), (-1, None), (0, 0), (9, 0), (10, 10), (10, 10), (500, 99)]
+    steps = frame(spark, "bar int, name string", [(10, "b"), (0, "a"), (99, "c")])
+    reached = values(join_highest_reached(amounts, "amount", steps, "bar"), "amount", "name")
+    assert reached == [(None, None), (-1, None), (0, "a"), (9, "a"), (10, "b"), (10, "b"), (500, "c")]
 
 
 def test_batches_split_equal_times_by_key(spark, as_if_large):
