@@ -65,8 +65,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     continuous.catch_up(warehouse, streams, _settings(args))
     if not args.once:
         warehouse.spark.streams.resetTerminated()
-        continuous.start_all(warehouse, streams, timedelta(minutes=args.cycle_minutes), _settings(args))
-        warehouse.spark.streams.awaitAnyTermination()
+        with continuous.running(warehouse, streams, timedelta(minutes=args.cycle_minutes), _settings(args)):
+            warehouse.spark.streams.awaitAnyTermination()
 
 
 def _status(warehouse: Warehouse, args: Namespace) -> None:

@@ -71,8 +71,11 @@ def predicted_minutes(delivery_feed: DataFrame, order_docs: DataFrame, split: da
         "hour": "hour(order_ts)",
         "basket": "if(item_count > 8, 8, item_count)",
     }
-    scored = predict_by_effects(examples.selectExpr("*", "ln(minutes) AS target"), features, split, f"ln({PRIOR_MINUTES})")
-    return scored.selectExpr("delivery_id AS delivery_key", "minutes AS actual_minutes", "exp(score) AS predicted_minutes")
+    examples = examples.selectExpr("*", "ln(minutes) AS target")
+    scored = predict_by_effects(examples, features, split, f"ln({PRIOR_MINUTES})")
+    return scored.selectExpr(
+        "delivery_id AS delivery_key", "minutes AS actual_minutes", "exp(score) AS predicted_minutes"
+    )
 
 
 def low_rating_risk(delivery_feed: DataFrame, split: datetime) -> DataFrame:

@@ -38,7 +38,8 @@ def incremental_resume(
         for run_no, view in enumerate(views, start=1):
             report = load.run(warehouse, view[load.source])
             cursor = load.cursor(warehouse)
-            runs.append((load.source, run_no, report.rows_read, cursor.get("last_loaded_id"), cursor.get("last_read_ts")))
+            reached = (cursor.get("last_loaded_id"), cursor.get("last_read_ts"))
+            runs.append((load.source, run_no, report.rows_read, *reached))
         return runs
 
     outbox, orders = in_parallel(spark, partial(runs_of, staging.EVENTS), partial(runs_of, staging.ORDERS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import TOTAL, items_total, number_text
-from larder.functions.times import instant, instant_sql, time_text
+from larder.functions.times import instant, instant_sql
 from larder.operators.dedupe import last_per_key
 from larder.operators.payloads import with_record
 from larder.plans.aggregates import rated_deliveries
@@ -25,7 +25,9 @@ def project_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.selectExpr("order_key", "item_no", "product_id", "price", "quantity", "quantity * price AS line_total")
 
 
-def filter_status(spark: SparkSession, source_dir: str, statuses: tuple[str, ...] = ("CLOSED", "CANCELLED")) -> DataFrame:
+def filter_status(
+    spark: SparkSession, source_dir: str, statuses: tuple[str, ...] = ("CLOSED", "CANCELLED")
+) -> DataFrame:
     """The distinct order versions whose status is exactly one of `statuses`."""
     versions = read_source(spark, source_dir, "order_docs").where(F.col("final_status").isin(*statuses))
     return versions.selectExpr("_id AS order_key", "update_ts", "final_status AS order_status").distinct()

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.times import instant_sql
 from larder.operators.temporal import join_version_at
@@ -42,15 +43,16 @@ def join_snowflake(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(orders.select("order_sk", "order_key", "restaurant_sk", "user_sk"), "order_sk")
         .join(restaurants.select("restaurant_sk", "restaurant_name"), "restaurant_sk")
         .join(users.select("user_sk", "user_name"), "user_sk")
-        .select("delivery_key", "order_key", "courier_name", "restaurant_name", "user_name", "delivered_on", "rate", "tip_sum")
+        .drop("delivery_sk", "courier_sk", "timestamp_sk", "order_sk", "restaurant_sk", "user_sk")
     )
 
 
 def join_left_existing(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The users written from `cutoff` on, beside the name and login they had before, if any."""
     sources = Sources.from_folder(spark, source_dir)
-    stored = dimensions.current_users(sources.before(cutoff)["user_docs"]).toDF("user_id", "stored_name", "stored_login")
-    return dimensions.current_users(sources.since(cutoff)["user_docs"]).join(stored, "user_id", "left")
+    stored = dimensions.current_users(sources.before(cutoff)["user_docs"])
+    batch = dimensions.current_users(sources.since(cutoff)["user_docs"])
+    return batch.join(stored.toDF("user_id", "stored_name", "stored_login"), "user_id", "left")
 
 
 def join_anti_new(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -76,9 +78,15 @@ def join_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_version_as_of(spark: SparkSession, source_dir: str, as_of: datetime = CUTOFF) -> DataFrame:
     """Every order under its restaurant's name when it was placed, and at the reporting time `as_of`."""
-    orders, restaurants = DerivedStar.from_folder(spark, source_dir).read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS)
+    star = DerivedStar.from_folder(spark, source_dir)
+    orders, restaurants = star.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS)
     at_order = join_version_at(
-        orders, restaurants, ["restaurant_id"], "order_ts", version_at_order="version_no", name_at_order="restaurant_name"
+        orders,
+        restaurants,
+        ["restaurant_id"],
+        "order_ts",
+        version_at_order="version_no",
+        name_at_order="restaurant_name",
     )
     moment = instant_sql(as_of)
     reported = restaurants.where(f"active_from <= {moment} AND {moment} < active_to").selectExpr(
@@ -105,6 +113,7 @@ def join_nested_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_correlated_min(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each restaurant was first written and when its first order was placed, if it has one."""
     sources = Sources.from_folder(spark, source_dir)
-    restaurants = sources["restaurant_docs"].groupBy("_id").agg({"update_ts": "min"}).toDF("restaurant_id", "first_written")
+    versions = sources["restaurant_docs"].withColumnRenamed("_id", "restaurant_id")
+    restaurants = versions.groupBy("restaurant_id").agg(F.expr("min(update_ts) AS first_written"))
     orders = dimensions.first_orders(latest_orders(sources["order_docs"], "restaurant_id", "order_ts"))
     return restaurants.join(orders.withColumnRenamed("first_used_at", "first_order_ts"), "restaurant_id", "left")

@@ -38,6 +38,11 @@ def run_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return status.table_sizes(loaded_warehouse(spark, source_dir, *ALL_LOADS))
 
 
+def held_rows_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every load; report how many rows each table quarantined or left pending, and why."""
+    return status.held_rows(loaded_warehouse(spark, source_dir, *ALL_LOADS))
+
+
 def run_warehouse_restart(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Add a later batch to a warehouse, stopping between the sales facts and their cursor on the way."""
     sources, warehouse = Sources.from_folder(spark, source_dir), Warehouse.temporary(spark)

@@ -49,7 +49,8 @@ def insert_if_absent(spark: SparkSession, source_dir: str, cutoff: datetime = CU
 
     def first_reports(feed: DataFrame) -> DataFrame:
         named = delivery_records(feed).where("delivery_id IS NOT NULL")
-        return first_per_key(named.select("delivery_id", "feed_seq", "order_id", "courier_id"), ["delivery_id"], "feed_seq")
+        reports = named.select("delivery_id", "feed_seq", "order_id", "courier_id")
+        return first_per_key(reports, ["delivery_id"], "feed_seq")
 
     stored, batch = table_and_batch(spark, source_dir, "delivery_feed", cutoff, first_reports)
     return merge.apply_changes(stored, merge.insert_absent(stored, batch, ["delivery_id"]), ["delivery_id"])

@@ -34,15 +34,16 @@ def payload_fields(sources: Sources) -> DataFrame:
         for name in ("courier_feed", "delivery_feed")
     ]
     records = with_record(union_all([events, *feeds]), "payload", "map<string, variant>")
-    fields = records.selectExpr("*", "explode_outer(record) AS (name, value)").where("record IS NULL OR name IS NOT NULL")
-    json_type = """CASE WHEN name IS NULL THEN 'broken' ELSE CASE left(schema_of_variant(value), 4)
+    # Broken text counts as one field with no name and no value. A JSON null is a value.
+    fields = records.selectExpr("*", "explode(coalesce(record, map('', CAST(NULL AS variant)))) AS (name, value)")
+    json_type = """CASE WHEN value IS NULL THEN 'broken' ELSE CASE left(schema_of_variant(value), 4)
         WHEN 'STRI' THEN 'string'
         WHEN 'BOOL' THEN 'boolean'
         WHEN 'VOID' THEN 'null'
         WHEN 'ARRA' THEN 'array'
         WHEN 'OBJE' THEN 'object'
         ELSE 'number' END END AS json_type"""
-    typed = fields.selectExpr("source_table", "kind", "coalesce(name, '') AS field_name", json_type, "seen_at")
+    typed = fields.selectExpr("source_table", "kind", "name AS field_name", json_type, "seen_at")
     return typed.groupBy("source_table", "kind", "field_name", "json_type").agg(
         F.expr("count(*) AS row_count"), F.expr("min(seen_at) AS first_seen"), F.expr("max(seen_at) AS last_seen")
     )
@@ -54,7 +55,8 @@ def order_edits(order_docs: DataFrame) -> DataFrame:
 
     def with_earlier(versions: DataFrame, scan: Scanner) -> DataFrame:
         distinct = last_per_key(versions, ["order_key", "update_ts"], "update_ts")
-        return scan(distinct, ["order_key"], ["update_ts"], previous_ts=previous("update_ts"), earlier=previous("state"))
+        before = {"previous_ts": previous("update_ts"), "earlier": previous("state")}
+        return scan(distinct, ["order_key"], ["update_ts"], **before)
 
     versions = order_records(order_docs).selectExpr("order_key", "update_ts", state)
     edits = by_group_size(versions, ["order_key"], with_earlier).selectExpr(
@@ -95,7 +97,9 @@ def hot_keys(order_docs: DataFrame, delivery_feed: DataFrame, min_percent: int =
     Counting exactly is as cheap as sketching here, since rows are added up before the shuffle.
     """
     kinds = ("restaurant", "user", "courier")
-    keys = order_docs.selectExpr("stack(2, 'restaurant', restaurant.id, 'user', order_user.id) AS (key_kind, key_value)")
+    keys = order_docs.selectExpr(
+        "stack(2, 'restaurant', restaurant.id, 'user', order_user.id) AS (key_kind, key_value)"
+    )
     keys = keys.union(delivery_records(delivery_feed).selectExpr("'courier'", "courier_id"))
     counted = keys.where("key_value IS NOT NULL").groupBy("key_kind", "key_value").count()
     sums = ", ".join(f"coalesce(sum(if(key_kind = '{kind}', count, 0)), 0) AS {kind}" for kind in kinds)

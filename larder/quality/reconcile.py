@@ -99,7 +99,9 @@ def order_groups(delivery_feed: DataFrame) -> DataFrame:
         per_order.join(groups, "order_key", "left").selectExpr("*", "coalesce(component, order_key) AS group_key")
     )
     sizes = members.groupBy("group_key").agg(
-        F.expr("count(*) AS order_count"), F.expr("sum(deliveries) AS delivery_count"), F.expr("sum(links) AS link_count")
+        F.expr("count(*) AS order_count"),
+        F.expr("sum(deliveries) AS delivery_count"),
+        F.expr("sum(links) AS link_count"),
     )
     return members.join(materialize(sizes), "group_key").select(
         "order_key", "group_key", "order_count", "delivery_count", "link_count"

@@ -44,11 +44,12 @@ def wide_sales(star: Star) -> DataFrame:
     sales, orders, users, restaurants, products = star.read_all(
         tables.FCT_SALES, tables.DM_ORDERS, tables.DM_USERS, tables.DM_RESTAURANTS, tables.DM_PRODUCTS
     )
+    named_restaurants = restaurants.withColumnRenamed("version_no", "restaurant_version")
     return (
         sales.drop("order_ts", "order_month")
         .join(orders, "order_key")
         .join(_product_versions(products), PRODUCT_VERSION)
-        .join(restaurants.withColumnRenamed("version_no", "restaurant_version"), ["restaurant_id", "restaurant_version"])
+        .join(named_restaurants, ["restaurant_id", "restaurant_version"])
         .join(users, "user_id")
         .selectExpr(*WIDE_SALES.columns)
     )

@@ -50,7 +50,9 @@ def matches(orders: DataFrame, transactions: DataFrame) -> DataFrame:
 
     lines = "filter(coalesce(payments, array()), line -> array_contains(product_ids, line.product_id)) AS lines"
     paired = orders.join(transactions, ["order_key", "order_date"]).selectExpr(*SALE_MATCHES.key, lines)
-    return paired.selectExpr(*SALE_MATCHES.key, "size(lines) AS matched_lines", total("bonus_payment"), total("bonus_grant"))
+    return paired.selectExpr(
+        *SALE_MATCHES.key, "size(lines) AS matched_lines", total("bonus_payment"), total("bonus_grant")
+    )
 
 
 def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:

@@ -1,15 +1,23 @@
 """The continuous warehouse, run on a folder of source tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.streaming.continuous import catch_up
+from larder.streaming.continuous import running, wait_until_current
 from larder.streaming.runner import source_streams
 from larder.warehouse.status import table_sizes
 from larder.warehouse.store import Warehouse
 
 
-def stream_warehouse_continuous(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The size of every table, once each load's streaming query has drained what the folder holds."""
+def stream_warehouse_continuous(
+    spark: SparkSession, source_dir: str, cycle: timedelta = timedelta(milliseconds=500)
+) -> DataFrame:
+    """The number of current rows in every table, once independent streams have carried the sources through.
+
+    The cycle is cut short from its usual 15 minutes, since a row needs up to six of them to reach a mart.
+    """
     warehouse = Warehouse.temporary(spark)
-    catch_up(warehouse, source_streams(spark, source_dir))
-    return table_sizes(warehouse)
+    with running(warehouse, source_streams(spark, source_dir), cycle) as queries:
+        wait_until_current(queries)
+    return table_sizes(warehouse, with_closed_versions=False)

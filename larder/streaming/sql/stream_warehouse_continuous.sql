@@ -1,0 +1,3 @@
+SELECT w.load_name, w.layer, coalesce(d.key_count, w.row_count) AS row_count
+FROM run_warehouse w
+LEFT JOIN run_dimensions d ON replace(d.table_name, 'dm_', 'dim_') = w.load_name

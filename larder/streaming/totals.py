@@ -89,7 +89,13 @@ RESTAURANT_DAYS = RunningTotals(
     totals=Table(
         "live",
         "restaurant_days",
-        {"restaurant_id": "string", "order_day": "date", "orders_count": "bigint", "total_sum": TOTAL, "through_batch": "int"},
+        {
+            "restaurant_id": "string",
+            "order_day": "date",
+            "orders_count": "bigint",
+            "total_sum": TOTAL,
+            "through_batch": "int",
+        },
         key=("restaurant_id", "order_day"),
     ),
     counts_if="order_status = 'CLOSED' AND restaurant_id IS NOT NULL AND order_day IS NOT NULL",

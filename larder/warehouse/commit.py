@@ -66,32 +66,33 @@ def refuse_rejects(table: Table, rejects: Sequence[Rejects], row_count: int | No
 def commit(warehouse: Warehouse, load_name: str, target: StoredTable, outcome: Outcome) -> LoadReport:
     """Write, check and publish an outcome. The report leaves `rows_read` to the caller."""
 
-    def draft_changes() -> tuple[StoredTable, Draft]:
+    def draft_changes() -> Draft:
         draft = target.draft(outcome.changes)
         if draft.invalid_rows or (draft.batch.rows and not outcome.keys_checked):
             _enforce_constraints(warehouse, target, draft)
-        return target, draft
+        return draft
 
-    def draft_rejects() -> tuple[StoredTable, Draft]:
-        quarantine = warehouse.open(quarantine_of(target.table))
+    def draft_rejects() -> Draft:
         rejected = union_all(part.for_quarantine() for part in outcome.rejects).distinct()
-        known = quarantine.lookup(rejected, "record_key")
-        return quarantine, quarantine.draft(upsert(known, rejected, quarantine.table.key))
+        return quarantine.draft(upsert(quarantine.lookup(rejected, "record_key"), rejected, quarantine.table.key))
 
-    def draft_other(table: Table, changes: DataFrame) -> tuple[StoredTable, Draft]:
+    quarantine = warehouse.open(quarantine_of(target.table))
+    writers = {target: draft_changes}
+    if outcome.rejects:
+        writers[quarantine] = draft_rejects
+    for table, changes in outcome.also.items():
         stored = warehouse.open(table)
-        return stored, stored.draft(changes)
+        writers[stored] = partial(stored.draft, changes)
 
-    jobs = [draft_changes, *(partial(draft_other, *entry) for entry in outcome.also.items())]
-    drafts = in_parallel(warehouse.spark, *jobs, *([draft_rejects] if outcome.rejects else []))
-    for stored, draft in drafts:
+    drafts = dict(zip(writers, in_parallel(warehouse.spark, *writers.values())))
+    for stored, draft in drafts.items():
         stored.publish(draft)
 
-    actions = drafts[0][1].actions
+    actions = drafts[target].actions
     return LoadReport(
         load_name,
-        rows_rejected=sum(drafts[-1][1].actions.values()) if outcome.rejects else 0,
-        rows_pending=sum(stored.row_count for stored, _ in drafts if stored.table.layer == "pending"),
+        rows_rejected=sum(drafts[quarantine].actions.values()) if outcome.rejects else 0,
+        rows_pending=sum(stored.row_count for stored in drafts if stored.table.layer == "pending"),
         inserted=actions["inserted"],
         updated=actions["updated"],
         closed=actions["closed"],

@@ -71,7 +71,8 @@ def match_lines(orders: DataFrame, transactions: DataFrame) -> DataFrame:
 def resolve_sales(pairs: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
     """Look up each pair's product version at the order's time, and a header that has that time."""
     priced = join_version_at(pairs, products, PRODUCT_KEY, "order_ts", product_version="version_no")
-    looked_up = priced.join(headers.selectExpr("order_key", "order_ts AS header_ts", "order_month"), "order_key", "left")
+    stored = headers.selectExpr("order_key", "order_ts AS header_ts", "order_month")
+    looked_up = priced.join(stored, "order_key", "left")
     resolved = with_missing(looked_up, order="if(header_ts = order_ts, true, NULL)", product="product_version")
     return resolved.withColumnRenamed("restaurant_id", "seller_id").selectExpr(*tables.FCT_SALES.columns, "missing")
 

@@ -86,7 +86,11 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         key = rng.choice(orders)
         amounts = [0, 1.005, "2.5", 0.004996, 95], [None, -0.004, -0.005, "n/a", True, 1e12, 10**15, [1]]
         lines = [
-            {"product_id": mostly(products, [None, 5]), "bonus_payment": mostly(*amounts), "bonus_grant": mostly(*amounts)}
+            {
+                "product_id": mostly(products, [None, 5]),
+                "bonus_payment": mostly(*amounts),
+                "bonus_grant": mostly(*amounts),
+            }
             for _ in range(rng.randint(1, 6))
         ]
         fields = {

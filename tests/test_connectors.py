@@ -94,7 +94,8 @@ def test_the_command_line_stages_exports_that_use_the_order_systems_field_names(
     assert [warehouse.open(load.target).row_count for load in staging.ORDER_SYSTEM] == [1, 1, 0]
     staged = warehouse.read(tables.STG_ORDERS).first()
     landed = json.loads(staged.object_value)
-    assert (staged.update_ts, landed["order_date"], landed["order_user"]) == (at(written), "2024-03-01 12:00:00", {"id": "u1"})
+    assert staged.update_ts == at(written)
+    assert (landed["order_date"], landed["order_user"]) == ("2024-03-01 12:00:00", {"id": "u1"})
 
 
 def test_a_malformed_export_line_fails_the_read(spark, tmp_path):

@@ -106,7 +106,9 @@ def test_predictions_ignore_what_happened_later_and_cope_without_history(spark):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, training_dir):
-    daily = "SELECT restaurant_id, order_ts::DATE, count(*) FROM current_orders WHERE final_status = 'CLOSED' GROUP BY ALL"
+    daily = """
+        SELECT restaurant_id, order_ts::DATE, count(*) FROM current_orders
+        WHERE final_status = 'CLOSED' GROUP BY ALL"""
     counts = defaultdict(int, {(key, day): n for key, day, n in rows_of(training_dir, standalone(daily))})
     forecast = values(queries.forecast_restaurant_orders(spark, training_dir))
     trading = {key for key, day in counts if key and day and date(2023, 12, 1) <= day <= date(2024, 3, 17)}

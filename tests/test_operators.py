@@ -76,7 +76,8 @@ def test_upsert_by_version_ignores_older_rows_and_notes_newer_repeats(spark):
 def test_insert_absent_and_synchronize(spark):
     stored, batch = (frame(spark, "id int, text string", rows) for rows in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")]))
     assert values(insert_absent(stored, batch, ["id"])) == [(3, "b", "inserted")]
-    assert values(synchronize(stored, batch, ["id"])) == [(1, "a", "deleted"), (2, "b", "updated"), (3, "b", "inserted")]
+    changes = synchronize(stored, batch, ["id"])
+    assert values(changes) == [(1, "a", "deleted"), (2, "b", "updated"), (3, "b", "inserted")]
 
 
 def test_constraints_treat_null_as_sql_does(spark):
@@ -144,7 +145,8 @@ def test_point_in_time_join_neither_drops_nor_doubles_rows(spark, any_size):
         return next((n for k, n, _, start, end in versions if k == key and moment and start <= moment < end), None)
 
     history = frame(spark, "key string, version_no int, name string, " + INTERVALS.partition(", ")[2], versions)
-    joined = join_version_at(frame(spark, "key string, ts timestamp_ntz", probes), history, ["key"], "ts", n="version_no")
+    rows = frame(spark, "key string, ts timestamp_ntz", probes)
+    joined = join_version_at(rows, history, ["key"], "ts", n="version_no")
     assert sorted(values(joined), key=repr) == sorted(((*probe, covering(*probe)) for probe in probes), key=repr)
 
 

@@ -52,7 +52,8 @@ def test_times_in_a_daylight_saving_gap_stay_put(spark):
 
 def test_a_payload_must_be_exactly_one_object(spark):
     whole = ["{}", ' {"_id": "a"}\n', '{"other": {"x": [1, {"x": 1, "x": 2}]}}']
-    broken = ["", " ", "null", "5", '"a"', "[{}]", "{", "{}}", "{}]", "{} x", "{}{}", "{},{}", "{},", '{"a": NaN}', "{a: 1}"]
+    not_objects = ["", " ", "null", "5", '"a"', "[{}]"]
+    broken = [*not_objects, "{", "{}}", "{}]", "{} x", "{}{}", "{},{}", "{},", '{"a": NaN}', "{a: 1}"]
     flags = dict(courier_records(feed(spark, whole + broken)).select("payload", "is_broken").collect())
     assert flags == dict.fromkeys(whole, False) | dict.fromkeys(broken, True)
 
@@ -93,8 +94,8 @@ def test_huge_numbers_break_range_rules_and_not_null_rules(spark):
 
 
 def test_a_bad_payment_line_spoils_no_other(spark):
-    lines = '[7, null, {"product_id": 5, "bonus_payment": 12345678901234.56789, "bonus_grant": "x", "bonus_grant": "1"}]'
-    lists = [lines, '"[{}]"', '{"product_id": "p"}', '[{}], "product_payments": 3']
+    line = '{"product_id": 5, "bonus_payment": 12345678901234.56789, "bonus_grant": "x", "bonus_grant": "1"}'
+    lists = [f"[7, null, {line}]", '"[{}]"', '{"product_id": "p"}', '[{}], "product_payments": 3']
     events = [event(number, f'{{"order_id": "o", "product_payments": {text}}}') for number, text in enumerate(lists)]
     read = payment_lines(bonus_transactions(source(spark, "bonus_outbox", events)))
     assert values(read, "event_id", "payment_no", "product_id", "bonus_payment", "bonus_grant") == [
@@ -152,7 +153,8 @@ def size(elements):
 )
 def test_staging_holds_each_latest_document_as_canonical_json(spark, mixed_dir, query, name, longest_id, extras):
     versions = sorted(pq.read_table(f"{mixed_dir}/{name}.parquet").to_pylist(), key=lambda doc: doc["update_ts"])
-    latest = {doc["_id"]: doc for doc in versions if doc["update_ts"] > at("2022-01-01") and len(doc["_id"]) <= longest_id}
+    accepted = [doc for doc in versions if doc["update_ts"] > at("2022-01-01") and len(doc["_id"]) <= longest_id]
+    latest = {doc["_id"]: doc for doc in accepted}
     staged = query(spark, mixed_dir).collect()
     assert sorted(row.object_id for row in staged) == sorted(latest)
     for row in staged:

@@ -8,6 +8,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from larder import cli
 from larder.operators.history import END_OF_TIME
 from larder.storage.table import StoredTable
 from larder.streaming import continuous, ingest, matching, totals
@@ -73,7 +74,7 @@ def test_an_older_version_never_overwrites_a_newer_one(warehouse, drain):
 
 
 def test_the_first_valid_tip_stays(warehouse, drain):
-    first = [delivery(1, "d1", "o1", tip_sum=-1), delivery(2, "d1", "o1", tip_sum=7), delivery(3, "d1", "o1", tip_sum=8)]
+    first = [delivery(seq, "d1", "o1", tip_sum=tip) for seq, tip in [(1, -1), (2, 7), (3, 8)]]
     drain(ingest.keep_first_tips, delivery_feed=first)
     drain(ingest.keep_first_tips, delivery_feed=[*first, delivery(4, "d1", "o1", tip_sum=9), delivery(5, "d1", "o2")])
     assert values(warehouse.read(ingest.FIRST_TIPS), "feed_seq", "tip_sum") == [(2, 7), (5, 0)]
@@ -144,12 +145,8 @@ def test_sales_match_whichever_side_comes_first(warehouse, drain, drain_with_cra
 def test_independent_loads_reach_the_marts_when_facts_overtake_their_dimensions(warehouse, inbox, arrive):
     def run_until_current():
         streams = source_streams(warehouse.spark, str(inbox))
-        queries = continuous.start_all(warehouse, streams, cycle=timedelta(milliseconds=500))
-        try:
+        with continuous.running(warehouse, streams, cycle=timedelta(milliseconds=500)) as queries:
             continuous.wait_until_current(queries)
-        finally:
-            for query in queries:
-                query.stop()
 
     arrive(
         order_docs=[order("o1", [item("p1", 4000)])],
@@ -163,3 +160,9 @@ def test_independent_loads_reach_the_marts_when_facts_overtake_their_dimensions(
     run_until_current()
     assert values(warehouse.read(tables.SETTLEMENT), "restaurant_name", "restaurant_reward_sum") == [("Oven", 3000)]
     assert values(warehouse.read(tables.COURIER_LEDGER), "courier_name", "courier_reward_sum") == [("Cy", 400)]
+
+
+def test_the_command_line_drains_a_backlog_in_order(warehouse, inbox, arrive):
+    arrive(user_docs=[user("u1", "Ann"), user("u1", "Anna", written="2024-02-01")])
+    cli.main(["stream", "--once", "--sources", str(inbox), "--warehouse", warehouse.root])
+    assert values(warehouse.read(tables.DM_USERS), "user_name") == [("Anna",)]

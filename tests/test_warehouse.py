@@ -16,7 +16,20 @@ from larder.warehouse.jobs import ALL_LOADS, run_loads
 from larder.warehouse.settings import Settings, Tariff
 from larder.warehouse.star import StoredStar
 from larder.warehouse.store import Warehouse
-from tests.rows import NOON, at, courier, delivery, frame, item, order, restaurant, sources_of, transaction, user, values
+from tests.rows import (
+    NOON,
+    at,
+    courier,
+    delivery,
+    frame,
+    item,
+    order,
+    restaurant,
+    sources_of,
+    transaction,
+    user,
+    values,
+)
 
 RENAMED = "2024-03-20 12:00:00"
 DAY_2, DAY_3, DAY_4, DAY_5 = (f"2024-03-0{day} 12:00:00" for day in (2, 3, 4, 5))
@@ -105,7 +118,8 @@ def test_ledger_pays_for_cancelled_orders_but_not_for_those_without_an_event(loa
 
 
 def test_a_late_rating_reprices_the_month_under_the_later_name_and_a_correction_does_not(loaded):
-    month = values(loaded.read(tables.COURIER_LEDGER), "courier_name", "rate_avg", "courier_order_sum", "courier_tips_sum")
+    ledger = loaded.read(tables.COURIER_LEDGER)
+    month = values(ledger, "courier_name", "rate_avg", "courier_order_sum", "courier_tips_sum")
     assert month == [("Cyril", *amounts("3.75", "450.02", "30.10"))]
 
 
@@ -186,11 +200,13 @@ def test_the_command_line_reports_from_a_stored_warehouse(loaded, tmp_path, caps
 
 def test_tiers_follow_the_exact_mean_and_the_tariff(spark):
     ratings = {"a": ["3.99"], "b": ["4"], "c": ["4", "5"], "d": ["4.89", "4.9"], "e": ["4.9"]}
-    rows = [(key, Decimal(rate), Decimal(total)) for key in ratings for rate, total in zip(ratings[key] * 2, (1000, 5000))]
+    totals = amounts("1000", "5000")
+    rows = [(key, Decimal(rate), total) for key in ratings for rate, total in zip(ratings[key] * 2, totals)]
     delivered = frame(spark, "courier_id string, rate decimal(4,2), order_total decimal(24,2)", rows).selectExpr(
         "*", "DATE '2024-03-01' AS order_month", "1 AS courier_version", "10.00 AS tip_sum"
     )
-    couriers = frame(spark, "courier_id string, version_no int, courier_name string", [(key, 1, key) for key in ratings])
+    names = [(key, 1, key) for key in ratings]
+    couriers = frame(spark, "courier_id string, version_no int, courier_name string", names)
 
     def pay(tariff):
         return values(marts.courier_ledger(delivered, couriers, tariff), "rate_avg", "courier_reward_sum")
