@@ -12,14 +12,17 @@ BONUS = "decimal(19,5)"
 NUMBER_TEXT = r"\A-?\d+(\.\d+)?([eE][+-]?\d{1,4})?\z"
 
 
-def number_text(text: Column) -> Column:
-    """The text if it spells a number, else null.
-
-    Keeping the digits lets each reader round once, straight to its own type, with `try_cast`.
-    """
+def number_text(text: Column | str) -> Column:
+    """A text column where it spells a number, however large, and null elsewhere."""
+    text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(NUMBER_TEXT), text)
 
 
+def read_number(text: Column | str, kind: str) -> Column:
+    """The number in a text column, rounded once to the decimal type `kind`; null if it does not fit."""
+    return number_text(text).try_cast(kind)
+
+
 def items_total(items: str) -> Column:
     """What a list of order items costs, each line rounded to cents; incomplete lines are free."""
     line = "coalesce(round(item.quantity * item.price, 2), 0)"

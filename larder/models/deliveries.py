@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import instant_sql, minutes_between
-from larder.models.ratings import UNROUNDED_RATE
 from larder.sources.records import latest_deliveries, latest_orders
 from larder.storage.scratch import materialize, materialize_measured
 
+EXAMPLE_COLUMNS = ("delivery_id", "order_ts", "minutes", "target")
 LONGEST_MINUTES = 240
 LOW_RATING = 4
 
@@ -30,7 +30,7 @@ PRIOR_RISK = 0.5
 def predict_by_effects(
     examples: DataFrame, features: Mapping[str, str], split: datetime, prior: str, link: str = "{0}"
 ) -> DataFrame:
-    """Learn `target` from the examples ordered before `split`, and add a `score` to the others.
+    """Learn `target` from the examples ordered before `split`, and give the others a `score`.
 
     Args:
         features: name and SQL expression of each categorical feature.
@@ -38,7 +38,8 @@ def predict_by_effects(
         link: SQL template for the scale on which effects add up; `score` is on that scale.
     """
     is_past = f"order_ts < {instant_sql(split)}"
-    described = examples.selectExpr("*", *(f"CAST({value} AS string) AS {name}" for name, value in features.items()))
+    categories = (f"CAST({value} AS string) AS {name}" for name, value in features.items())
+    described = examples.selectExpr(*EXAMPLE_COLUMNS, *categories)
     overall = F.expr(f"(coalesce(sum(if({is_past}, target, 0)), 0) + {prior}) / (count_if({is_past}) + 1)")
     described, mean = materialize_measured(described, overall)
 
@@ -53,7 +54,7 @@ def predict_by_effects(
         own = effects.where(f"feature = '{name}'").selectExpr(f"value AS {name}", f"effect AS {name}_effect")
         scored = scored.join(own, name, "left")
     total = " + ".join(f"coalesce({name}_effect, 0)" for name in features)
-    return scored.selectExpr(*examples.columns, f"{baseline} + {total} AS score")
+    return scored.selectExpr(*EXAMPLE_COLUMNS, f"{baseline} + {total} AS score")
 
 
 def predicted_minutes(delivery_feed: DataFrame, order_docs: DataFrame, split: datetime) -> DataFrame:
@@ -61,17 +62,17 @@ def predicted_minutes(delivery_feed: DataFrame, order_docs: DataFrame, split: da
 
     Only what is known when the order is placed is used. Effects multiply, as the log is modelled.
     """
-    deliveries = latest_deliveries(delivery_feed, "courier_id", "order_id AS order_key", "order_ts", "delivery_ts")
+    deliveries = latest_deliveries(delivery_feed, "courier_id", "order_id", "order_ts", "delivery_ts")
     timed = deliveries.withColumn("minutes", minutes_between("order_ts", "delivery_ts"))
     orders = latest_orders(order_docs, "restaurant_id", "array_size(order_items) AS item_count")
-    examples = timed.where(f"minutes > 0 AND minutes <= {LONGEST_MINUTES}").join(orders, "order_key", "left")
+    plausible = timed.where(f"minutes > 0 AND minutes <= {LONGEST_MINUTES}").selectExpr("*", "ln(minutes) AS target")
+    examples = plausible.join(orders, F.expr("order_id = order_key"), "left")
     features = {
         "courier": "courier_id",
         "restaurant": "restaurant_id",
         "hour": "hour(order_ts)",
         "basket": "if(item_count > 8, 8, item_count)",
     }
-    examples = examples.selectExpr("*", "ln(minutes) AS target")
     scored = predict_by_effects(examples, features, split, f"ln({PRIOR_MINUTES})")
     return scored.selectExpr(
         "delivery_id AS delivery_key", "minutes AS actual_minutes", "exp(score) AS predicted_minutes"
@@ -80,11 +81,10 @@ def predicted_minutes(delivery_feed: DataFrame, order_docs: DataFrame, split: da
 
 def low_rating_risk(delivery_feed: DataFrame, split: datetime) -> DataFrame:
     """Whether each delivery ordered from `split` on was rated low, and the risk predicted for that."""
-    deliveries = latest_deliveries(
-        delivery_feed, "courier_id", "address", "order_ts", "delivery_ts", f"{UNROUNDED_RATE} AS rate"
-    ).withColumn("minutes", minutes_between("order_ts", "delivery_ts"))
-    examples = deliveries.where("minutes IS NOT NULL AND rate BETWEEN 1 AND 5").selectExpr(
-        "*", f"if(rate < {LOW_RATING}, 1D, 0D) AS target"
+    deliveries = latest_deliveries(delivery_feed, "courier_id", "address", "order_ts", "delivery_ts", "exact_rate")
+    timed = deliveries.withColumn("minutes", minutes_between("order_ts", "delivery_ts"))
+    examples = timed.where("minutes IS NOT NULL AND exact_rate BETWEEN 1 AND 5").selectExpr(
+        "*", f"if(exact_rate < {LOW_RATING}, 1D, 0D) AS target"
     )
     features = {
         "courier": "courier_id",

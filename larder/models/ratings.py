@@ -7,15 +7,15 @@ from larder.operators.joins import broadcast_if_small
 from larder.sources.records import latest_deliveries, latest_orders
 from larder.storage.scratch import materialize
 
-UNROUNDED_RATE = "try_cast(rate_digits AS decimal(38,30))"
-
 
 def given_ratings(delivery_feed: DataFrame, order_docs: DataFrame) -> DataFrame:
     """The `courier_id`, `user_id` and `rate` of each delivery that was rated from 1 to 5."""
-    deliveries = latest_deliveries(delivery_feed, "courier_id", "order_id AS order_key", f"{UNROUNDED_RATE} AS rate")
-    rated = deliveries.where("courier_id IS NOT NULL AND rate BETWEEN 1 AND 5")
+    deliveries = latest_deliveries(delivery_feed, "courier_id", "order_id", "exact_rate")
+    rated = deliveries.where("courier_id IS NOT NULL AND exact_rate BETWEEN 1 AND 5").selectExpr(
+        "order_id AS order_key", "courier_id", "CAST(exact_rate AS double) AS rate"
+    )
     buyers = latest_orders(order_docs, "user_id").where("user_id IS NOT NULL")
-    return rated.join(buyers, "order_key").selectExpr("courier_id", "user_id", "CAST(rate AS double) AS rate")
+    return rated.join(buyers, "order_key").select("courier_id", "user_id", "rate")
 
 
 def adjusted_ratings(ratings: DataFrame, sweeps: int = 10, shrinkage: float = 5) -> DataFrame:

@@ -13,6 +13,11 @@ _END_MARKER = "<end of payload>"
 _DOCUMENT_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
+def computed_once(value: Column) -> Column:
+    """`value` behind a generator. Spark would otherwise copy it into each filter that it pushes down."""
+    return F.explode(F.array(value))
+
+
 def with_record(rows: DataFrame, column: str, shape: str) -> DataFrame:
     """Add `record`: the JSON object in `column`, read as the struct or map type `shape`.
 
@@ -25,8 +30,7 @@ def with_record(rows: DataFrame, column: str, shape: str) -> DataFrame:
     parsed = spread(rows, column).selectExpr("*", f"try_parse_json({wrapped}) AS parsed")
     is_complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARKER}'"
     record = f"CASE WHEN {is_complete} THEN try_variant_get(parsed, '$[0]', '{shape}') END"
-    # A filter cannot be pushed below a generator, where it would parse the text again for each field.
-    return parsed.selectExpr("* EXCEPT (parsed)", f"explode(array({record})) AS record")
+    return parsed.select(F.expr("* EXCEPT (parsed)"), computed_once(F.expr(record)).alias("record"))
 
 
 def document_json(schema: StructType) -> Column:
@@ -37,9 +41,9 @@ def document_json(schema: StructType) -> Column:
     return F.to_json(F.expr(_sorted_fields("", schema)), _DOCUMENT_FORMAT)
 
 
-def read_document(column: str, schema: str) -> Column:
+def read_document(column: str, schema: StructType) -> Column:
     """A document written by `document_json`, as a struct. Malformed text is an error."""
-    return F.from_json(column, schema, {"mode": "FAILFAST"})
+    return computed_once(F.from_json(column, schema, {"mode": "FAILFAST"}))
 
 
 def _sorted_fields(prefix: str, struct: StructType) -> str:

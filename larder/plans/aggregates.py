@@ -86,5 +86,5 @@ def union_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct instants at which finished orders were placed or deliveries reported handed over."""
     sources = Sources.from_folder(spark, source_dir)
     orders = latest_orders(sources["order_docs"], "order_status", "order_ts")
-    times = dimensions.event_times(orders, delivery_records(sources["delivery_feed"]))
+    times = dimensions.event_times(orders, delivery_records(sources["delivery_feed"], "delivery_ts"))
     return times.where("ts IS NOT NULL").select("ts").distinct()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import TOTAL, items_total, number_text
+from larder.functions.numbers import TOTAL, items_total, read_number
 from larder.functions.times import instant, instant_sql
 from larder.operators.dedupe import last_per_key
 from larder.operators.payloads import with_record
@@ -56,7 +56,7 @@ def cast_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     types = {"user_id": "decimal(18,0)", "amount": "decimal(14,2)", "valid_days": "decimal(4,0)"}
     coupons = read_source(spark, source_dir, "bonus_outbox").where("event_type = 'coupon_issued'")
     records = with_record(coupons, "event_value", "struct<user_id: string, amount: string, valid_days: string>")
-    numbers = (number_text(F.col(f"record.{name}")).try_cast(kind).alias(name) for name, kind in types.items())
+    numbers = (read_number(f"record.{name}", kind).alias(name) for name, kind in types.items())
     return records.select("id", "event_ts", *numbers).selectExpr(
         "id",
         "CAST(user_id AS bigint) AS account_id",

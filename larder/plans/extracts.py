@@ -10,13 +10,12 @@ from larder.operators.merge import insert_absent
 from larder.plans.cursors import EARLY_CUTOFF, last_event_before
 from larder.plans.first_load import loaded_table
 from larder.plans.next_batch import CUTOFF
-from larder.sources.records import delivery_records, order_lines, order_records
+from larder.sources.records import delivery_records, order_lines
 from larder.sources.tables import read_source
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize
 from larder.warehouse import staging
 from larder.warehouse.commit import Outcome, Rejects, commit
-from larder.warehouse.parsing import staged_documents
+from larder.warehouse.parsing import staged_orders
 from larder.warehouse.settings import Settings
 from larder.warehouse.store import Warehouse
 from larder.warehouse.tables import TIME
@@ -54,7 +53,7 @@ def land_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_staged_slice(spark: SparkSession, source_dir: str, cursor: datetime = CUTOFF) -> DataFrame:
     """The item lines in the staged JSON of the orders last written at or after `cursor`."""
     recent = loaded_table(spark, source_dir, staging.ORDERS).where(f"update_ts >= {instant_sql(cursor)}")
-    return order_lines(order_records(staged_documents(recent, "order_docs"))).selectExpr(
+    return order_lines(staged_orders(recent)).selectExpr(
         "order_key",
         "item_no",
         "update_ts",
@@ -70,13 +69,12 @@ def scan_staged_slice(spark: SparkSession, source_dir: str, cursor: datetime = C
 
 def conform_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivery record as a typed row, stored and read back. Broken JSON is quarantined."""
-    records = delivery_records(read_source(spark, source_dir, "delivery_feed"))
-    records = materialize(records.selectExpr(*TYPED_DELIVERIES.columns, "if(is_broken, payload, NULL) AS broken"))
-    warehouse = Warehouse.temporary(spark)
+    feed, warehouse = read_source(spark, source_dir, "delivery_feed"), Warehouse.temporary(spark)
     target = warehouse.open(TYPED_DELIVERIES)
+    records = delivery_records(feed, *_DELIVERY_FIELDS).where("NOT is_broken")
     outcome = Outcome(
-        insert_absent(target.read(), records.where("broken IS NULL"), TYPED_DELIVERIES.key),
-        [Rejects(records, {"broken_json": "broken IS NOT NULL"}, ["feed_seq"], ["broken AS payload"])],
+        insert_absent(target.read(), records, TYPED_DELIVERIES.key),
+        [Rejects(delivery_records(feed), {"broken_json": "is_broken"}, ["feed_seq"], ["payload"])],
     )
     commit(warehouse, TYPED_DELIVERIES.name, target, outcome)
     return target.read()

@@ -44,8 +44,8 @@ def loaded_table(spark: SparkSession, source_dir: str, load: AnyLoad) -> DataFra
 
 
 def _staged_with(spark: SparkSession, source_dir: str, load: staging.DocumentStaging, *fields: str) -> DataFrame:
-    documents = staged_documents(loaded_table(spark, source_dir, load), load.source)
-    return documents.selectExpr("_id AS object_id", "update_ts", "object_value", *fields)
+    documents = staged_documents(loaded_table(spark, source_dir, load), load.source, *fields)
+    return documents.withColumnRenamed("_id", "object_id")
 
 
 def stg_bonus_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,12 +65,14 @@ def stg_bonus_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's latest version as staged JSON, with its status and item count read back from it."""
-    return _staged_with(spark, source_dir, staging.ORDERS, "final_status", "array_size(order_items) AS item_count")
+    orders = _staged_with(spark, source_dir, staging.ORDERS, "final_status", "order_items")
+    return orders.selectExpr("* EXCEPT (order_items)", "array_size(order_items) AS item_count")
 
 
 def stg_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each restaurant's latest version as staged JSON, with its name and menu size read back from it."""
-    return _staged_with(spark, source_dir, staging.RESTAURANTS, "name", "array_size(menu) AS menu_count")
+    restaurants = _staged_with(spark, source_dir, staging.RESTAURANTS, "name", "menu")
+    return restaurants.selectExpr("* EXCEPT (menu)", "array_size(menu) AS menu_count")
 
 
 def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:

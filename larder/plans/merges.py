@@ -48,7 +48,7 @@ def insert_if_absent(spark: SparkSession, source_dir: str, cutoff: datetime = CU
     """The order and courier first reported for each delivery; later reports change nothing."""
 
     def first_reports(feed: DataFrame) -> DataFrame:
-        named = delivery_records(feed).where("delivery_id IS NOT NULL")
+        named = delivery_records(feed, "order_id", "courier_id").where("delivery_id IS NOT NULL")
         reports = named.select("delivery_id", "feed_seq", "order_id", "courier_id")
         return first_per_key(reports, ["delivery_id"], "feed_seq")
 

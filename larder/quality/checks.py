@@ -61,7 +61,8 @@ def order_violations(order_docs: DataFrame) -> DataFrame:
 def delivery_violations(delivery_feed: DataFrame) -> DataFrame:
     """Every rule that each received delivery record breaks. Broken JSON breaks only one."""
     rules = {"broken_json": "is_broken"} | _only_if("NOT is_broken", DELIVERY_RULES)
-    return violations(delivery_records(delivery_feed), rules).select("feed_seq", "rule", "delivery_id")
+    fields = ("order_id", "courier_id", "order_ts", "delivery_ts", "rate", "rate_digits", "tip_sum", "tip_digits")
+    return violations(delivery_records(delivery_feed, *fields), rules).select("feed_seq", "rule", "delivery_id")
 
 
 def master_data_violations(sources: Sources) -> DataFrame:
@@ -86,7 +87,7 @@ def repeated_keys(sources: Sources) -> DataFrame:
     sale_lines = latest_orders(sources["order_docs"], "order_items.id AS product_ids").selectExpr(
         "'sale_line' AS check_name", "order_key AS key_1", "explode(product_ids) AS key_2"
     )
-    deliveries = delivery_records(sources["delivery_feed"]).selectExpr(
+    deliveries = delivery_records(sources["delivery_feed"], "order_id").selectExpr(
         "stack(2, 'delivery', delivery_id, '', 'delivery_order', delivery_id, order_id) AS (check_name, key_1, key_2)"
     )
     snapshots = courier_records(sources["courier_feed"]).withColumn("key_2", time_text("fetched_at"))
@@ -108,11 +109,12 @@ def dangling_links(sources: Sources) -> DataFrame:
         )
 
     orders = latest_orders(sources["order_docs"], "user_id", "restaurant_id")
-    deliveries = delivery_records(sources["delivery_feed"])
+    deliveries = delivery_records(sources["delivery_feed"], "order_id", "courier_id")
+    transactions = bonus_transactions(sources["bonus_outbox"], with_amounts=False)
     children = [
         links(orders, "order", "order_key", user="user_id", restaurant="restaurant_id"),
         links(deliveries, "delivery", "feed_seq", order="order_id", courier="courier_id"),
-        links(bonus_transactions(sources["bonus_outbox"]), "event", "event_id", order="order_key"),
+        links(transactions, "event", "event_id", order="order_key"),
         links(sources["bonus_users"], "account", "id", user="order_user_id"),
     ]
     parents = [
@@ -121,8 +123,9 @@ def dangling_links(sources: Sources) -> DataFrame:
         sources["order_docs"].selectExpr("'order:' || _id AS id"),
         courier_records(sources["courier_feed"]).selectExpr("'courier:' || courier_id AS id"),
     ]
+    known = union_all(parents).distinct()
     wanted = union_all(children).selectExpr("*", "kind || ':' || missing_key AS parent")
-    return orphans(wanted, "parent", union_all(parents), "id").select("relation", "child_key", "missing_key")
+    return orphans(wanted, "parent", known, "id").select("relation", "child_key", "missing_key")
 
 
 def rejected_mart_rows(star: Star, tariff: Tariff = Tariff()) -> DataFrame:

@@ -75,7 +75,7 @@ def delivery_lag(delivery_feed: DataFrame) -> DataFrame:
 
     A look-back shorter than a record's lag would have missed it.
     """
-    usable = delivery_records(delivery_feed).where(
+    usable = delivery_records(delivery_feed, "order_ts").where(
         f"delivery_id IS NOT NULL AND order_ts >= {instant_sql(START_OF_TIME)}"
     )
     records = materialize(
@@ -100,7 +100,7 @@ def hot_keys(order_docs: DataFrame, delivery_feed: DataFrame, min_percent: int =
     keys = order_docs.selectExpr(
         "stack(2, 'restaurant', restaurant.id, 'user', order_user.id) AS (key_kind, key_value)"
     )
-    keys = keys.union(delivery_records(delivery_feed).selectExpr("'courier'", "courier_id"))
+    keys = keys.union(delivery_records(delivery_feed, "courier_id").selectExpr("'courier'", "courier_id"))
     counted = keys.where("key_value IS NOT NULL").groupBy("key_kind", "key_value").count()
     sums = ", ".join(f"coalesce(sum(if(key_kind = '{kind}', count, 0)), 0) AS {kind}" for kind in kinds)
     counts, totals = materialize_measured(counted, F.expr(f"struct({sums})"))

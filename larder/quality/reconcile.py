@@ -41,7 +41,8 @@ def bonus_lines(order_docs: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
     latest = latest_orders(order_docs, "order_status", "order_date", "order_items.id AS product_ids")
     closed = materialize(latest.where("order_status = 'CLOSED'").select("order_key", "order_date", "product_ids"))
     items = closed.selectExpr("order_key", "explode(product_ids) AS product_id", "true AS is_item", "false AS is_dated")
-    paid = bonus_transactions(bonus_outbox).join(closed.selectExpr("order_key", "order_date AS placed"), "order_key")
+    transactions = bonus_transactions(bonus_outbox, with_amounts=False)
+    paid = transactions.join(closed.selectExpr("order_key", "order_date AS placed"), "order_key")
     payments = paid.selectExpr("order_key", "explode(payments.product_id)", "false", "order_date = placed")
     counts = items.union(payments).where("product_id IS NOT NULL").groupBy("order_key", "product_id").agg(
         F.expr("count_if(is_item) AS item_lines"),
@@ -56,14 +57,14 @@ def bonus_lines(order_docs: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
     return counts.selectExpr("*", problem).where("problem IS NOT NULL")
 
 
-def _order_links(delivery_feed: DataFrame) -> DataFrame:
-    linked = delivery_records(delivery_feed).where("delivery_id IS NOT NULL AND order_id IS NOT NULL")
-    return linked.withColumnRenamed("order_id", "order_key")
+def _order_links(delivery_feed: DataFrame, *columns: str) -> DataFrame:
+    records = delivery_records(delivery_feed, "order_id", *columns).withColumnRenamed("order_id", "order_key")
+    return records.where("delivery_id IS NOT NULL AND order_key IS NOT NULL")
 
 
 def order_deliveries(order_docs: DataFrame, delivery_feed: DataFrame) -> DataFrame:
     """Orders that were delivered never, more than once, without being closed, or without existing."""
-    delivered = _order_links(delivery_feed).groupBy("order_key").agg(
+    delivered = _order_links(delivery_feed, "courier_id").groupBy("order_key").agg(
         F.expr("count(DISTINCT delivery_id) AS deliveries"), F.expr("count(DISTINCT courier_id) AS couriers")
     )
     problem = """CASE

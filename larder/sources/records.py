@@ -1,20 +1,33 @@
 """Typed views of the sources' documents and JSON payloads. Nothing is validated here."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import BONUS, MONEY, RATING, number_text
+from larder.functions.numbers import BONUS, MONEY, RATING, number_text, read_number
 from larder.functions.times import read_time
 from larder.operators.dedupe import last_per_key
-from larder.operators.payloads import with_record
+from larder.operators.payloads import computed_once, with_record
 
 _COURIER = "struct<_id: string, name: string>"
-_DELIVERY = """struct<
-    delivery_id: string, order_id: string, courier_id: string, address: string,
-    order_ts: string, delivery_ts: string, rate: string, tip_sum: string>"""
-_TRANSACTION = """struct<
-    order_id: string, order_date: string,
-    product_payments: array<struct<product_id: string, bonus_payment: string, bonus_grant: string>>>"""
+
+# Each column that can be read from a delivery payload: its JSON field, and how that is read.
+# `rate` and `tip_sum` are rounded to two places, and null if they then do not fit their types.
+DELIVERY_COLUMNS = {
+    "delivery_id": ("delivery_id", F.col),
+    "order_id": ("order_id", F.col),
+    "courier_id": ("courier_id", F.col),
+    "address": ("address", F.col),
+    "order_ts": ("order_ts", read_time),
+    "delivery_ts": ("delivery_ts", read_time),
+    "rate": ("rate", partial(read_number, kind=RATING)),
+    "exact_rate": ("rate", partial(read_number, kind="decimal(38,30)")),
+    "rate_digits": ("rate", number_text),
+    "tip_sum": ("tip_sum", partial(read_number, kind=MONEY)),
+    "tip_digits": ("tip_sum", number_text),
+}
+PAYMENT_AMOUNTS = ("bonus_payment", "bonus_grant")
 
 
 def order_records(documents: DataFrame) -> DataFrame:
@@ -75,54 +88,42 @@ def courier_records(rows: DataFrame, payload: str = "payload") -> DataFrame:
     )
 
 
-def delivery_records(rows: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the fields of a delivery payload, and `is_broken`.
-
-    `rate` and `tip_sum` are rounded to two places and null if they do not fit their types;
-    `rate_digits` and `tip_digits` keep the numbers as they came.
-    """
-    rate, tip = (number_text(F.expr(f"record.{name}")) for name in ("rate", "tip_sum"))
-    return with_record(rows, payload, _DELIVERY).select(
-        F.expr("* EXCEPT (record)"),
-        F.expr("record IS NULL AS is_broken"),
-        "record.delivery_id",
-        "record.order_id",
-        "record.courier_id",
-        "record.address",
-        read_time("record.order_ts").alias("order_ts"),
-        read_time("record.delivery_ts").alias("delivery_ts"),
-        rate.alias("rate_digits"),
-        tip.alias("tip_digits"),
-        rate.try_cast(RATING).alias("rate"),
-        tip.try_cast(MONEY).alias("tip_sum"),
-    )
+def delivery_records(rows: DataFrame, *columns: str, payload: str = "payload") -> DataFrame:
+    """Add `is_broken`, `delivery_id` and the given `DELIVERY_COLUMNS`. Only their fields are converted."""
+    wanted = {name: DELIVERY_COLUMNS[name] for name in ("delivery_id", *columns)}
+    shape = _text_fields(*dict.fromkeys(field for field, _ in wanted.values()))
+    typed = F.struct(*(read(f"record.{field}").alias(name) for name, (field, read) in wanted.items()))
+    converted = with_record(rows, payload, shape).withColumn("typed", computed_once(typed))
+    return converted.selectExpr("* EXCEPT (record, typed)", "record IS NULL AS is_broken", "typed.*")
 
 
 def latest_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """The id, `feed_seq` and given `delivery_records` columns of each delivery's last record."""
-    named = delivery_records(feed).where("delivery_id IS NOT NULL")
+    """The id, `feed_seq` and given `DELIVERY_COLUMNS` of each delivery's last record."""
+    named = delivery_records(feed, *columns).where("delivery_id IS NOT NULL")
     return last_per_key(named.selectExpr("delivery_id", "feed_seq", *columns), ["delivery_id"], "feed_seq")
 
 
-def bonus_transactions(events: DataFrame) -> DataFrame:
+def bonus_transactions(events: DataFrame, with_amounts: bool = True) -> DataFrame:
     """The outbox's bonus transactions that name an order, with their list of `payments`."""
-    transactions = with_record(events.where("event_type = 'bonus_transaction'"), "event_value", _TRANSACTION)
-    payments = F.transform(
-        "record.product_payments",
-        lambda line: F.struct(
-            line["product_id"].alias("product_id"),
-            *(number_text(line[name]).try_cast(BONUS).alias(name) for name in ("bonus_payment", "bonus_grant")),
-        ),
-    )
-    return transactions.where("record.order_id IS NOT NULL").select(
-        F.expr("id AS event_id"),
-        F.expr("record.order_id AS order_key"),
-        "record.order_date",
-        payments.alias("payments"),
+
+    def typed(line: Column) -> Column:
+        amounts = (read_number(line[name], BONUS).alias(name) for name in PAYMENT_AMOUNTS)
+        return F.struct(line["product_id"].alias("product_id"), *amounts)
+
+    line = _text_fields("product_id", *(PAYMENT_AMOUNTS if with_amounts else ()))
+    shape = f"struct<order_id: string, order_date: string, product_payments: array<{line}>>"
+    records = with_record(events.where("event_type = 'bonus_transaction'"), "event_value", shape)
+    transactions = records.where("record.order_id IS NOT NULL").selectExpr(
+        "id AS event_id", "record.order_id AS order_key", "record.order_date", "record.product_payments AS payments"
     )
+    return transactions.withColumn("payments", F.transform("payments", typed)) if with_amounts else transactions
 
 
 def payment_lines(transactions: DataFrame) -> DataFrame:
     """One row per element of `payments`, numbered from 1."""
     exploded = transactions.selectExpr("* EXCEPT (payments)", "posexplode(payments) AS (position, line)")
     return exploded.selectExpr("* EXCEPT (position, line)", "position + 1 AS payment_no", "line.*")
+
+
+def _text_fields(*names: str) -> str:
+    return f"struct<{', '.join(f'{name}: string' for name in names)}>"

@@ -1,5 +1,6 @@
 """Matching closed orders with bonus transactions as both stream in, whichever comes first."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -9,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.operators.merge import insert_absent
 from larder.sources.records import bonus_transactions
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize
 from larder.storage.table import Draft, StoredTable
 from larder.streaming.runner import start
 from larder.threads import in_parallel
@@ -25,7 +25,7 @@ CLOSED_ORDERS = Table(
     key=("order_key", "update_ts"),
     nullable=("product_ids",),
 )
-TRANSACTIONS = Table("live", "transactions", tables.BONUS_TRANSACTIONS.columns, ("event_id",), nullable=("payments",))
+TRANSACTIONS = replace(tables.BONUS_TRANSACTIONS, layer="live")
 SALE_MATCHES = Table(
     "live",
     "sale_matches",
@@ -60,25 +60,24 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
 
     The matches are stored first. Until a side is stored as well, a replay finds its rows new again.
     """
-    batch = materialize(both_sides)
     orders, transactions, matched = map(warehouse.open, (CLOSED_ORDERS, TRANSACTIONS, SALE_MATCHES))
 
-    def draft_new(side: StoredTable, belongs: str) -> Draft:
-        key = list(side.table.key)
-        rows = batch.where(belongs).selectExpr(*side.table.columns)
-        return side.draft(insert_absent(side.lookup(rows, *key), rows.dropDuplicates(key), key))
+    def draft_new(side: StoredTable, rows: DataFrame) -> Draft:
+        return side.draft(insert_absent(side.lookup(rows, *side.table.key), rows, side.table.key))
 
+    versions = both_sides.where("id IS NULL").select(*CLOSED_ORDERS.columns).distinct()
+    events = both_sides.where("id IS NOT NULL").select("id", "event_type", "event_value").distinct()
     order_draft, transaction_draft = in_parallel(
         warehouse.spark,
-        partial(draft_new, orders, "event_id IS NULL"),
-        partial(draft_new, transactions, "event_id IS NOT NULL"),
+        partial(draft_new, orders, versions),
+        partial(draft_new, transactions, bonus_transactions(events)),
     )
     new_orders = orders.scan([order_draft.batch])
     new_transactions = transactions.scan([transaction_draft.batch]).selectExpr(*TRANSACTIONS.columns)
     found = matches(new_orders, transactions.lookup(new_orders, "order_key").unionByName(new_transactions)).union(
         matches(orders.lookup(new_transactions, "order_key"), new_transactions)
     )
-    matched.publish(matched.draft(insert_absent(matched.lookup(batch, "order_key"), found, SALE_MATCHES.key)))
+    matched.publish(matched.draft(insert_absent(matched.lookup(found, "order_key"), found, SALE_MATCHES.key)))
     orders.publish(order_draft)
     transactions.publish(transaction_draft)
 
@@ -87,8 +86,8 @@ def keep_sale_matches(
     documents: DataFrame, events: DataFrame, warehouse: Warehouse, cycle: timedelta | None = None
 ) -> StreamingQuery:
     """Append to `SALE_MATCHES` as soon as both an order and its transaction have come."""
-    closed = documents.where("final_status = 'CLOSED'").selectExpr(
+    closed = documents.where("final_status = 'CLOSED' AND order_date IS NOT NULL").selectExpr(
         "_id AS order_key", "update_ts", "order_date", "order_items.id AS product_ids"
     )
-    both_sides = closed.unionByName(bonus_transactions(events), allowMissingColumns=True)
-    return start(both_sides.where("order_date IS NOT NULL"), warehouse, SALE_MATCHES.name, add_matches, cycle)
+    both_sides = closed.unionByName(events, allowMissingColumns=True)
+    return start(both_sides, warehouse, SALE_MATCHES.name, add_matches, cycle)

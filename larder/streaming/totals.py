@@ -168,7 +168,8 @@ def restaurant_days(warehouse: Warehouse, tariff: Tariff = Tariff()) -> DataFram
 
 def keep_courier_months(feed: DataFrame, warehouse: Warehouse, cycle: timedelta | None = None) -> StreamingQuery:
     """Keep each courier's monthly ratings and tips current as delivery records are corrected."""
-    keyed = delivery_records(feed).where("delivery_id IS NOT NULL AND order_ts IS NOT NULL")
+    parsed = delivery_records(feed, "order_ts", "courier_id", "rate", "tip_sum")
+    keyed = parsed.where("delivery_id IS NOT NULL AND order_ts IS NOT NULL")
     records = keyed.withColumn("order_month", month_of("order_ts")).selectExpr(*COURIER_MONTHS.records.columns)
     return start(records, warehouse, COURIER_MONTHS.totals.name, COURIER_MONTHS.apply, cycle)
 

@@ -39,11 +39,12 @@ def current_users(versions: DataFrame) -> DataFrame:
 def load_users(run: Run) -> Outcome:
     landed = run.new(tables.USER_VERSIONS)
     # All versions of the users concerned, since one that lands late must not undo a newer one.
-    versions = staged_documents(run.matching(tables.USER_VERSIONS, landed, "object_id"), "user_docs")
+    concerned = run.matching(tables.USER_VERSIONS, landed, "object_id")
+    new_versions, versions = (staged_documents(rows, "user_docs", "name", "login") for rows in (landed, concerned))
     stored = run.lookup(tables.DM_USERS, landed, "object_id AS user_id")
     return Outcome(
         upsert(stored, current_users(versions), ["user_id"]),
-        [Rejects(staged_documents(landed, "user_docs"), USER_RULES, ["_id", "update_ts"], ["object_value"])],
+        [Rejects(new_versions, USER_RULES, ["_id", "update_ts"], ["object_value"])],
     )
 
 
@@ -78,7 +79,7 @@ def covering_orders(names: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def load_restaurants(run: Run) -> Outcome:
-    versions = staged_documents(run.new(tables.RESTAURANT_VERSIONS), "restaurant_docs")
+    versions = staged_documents(run.new(tables.RESTAURANT_VERSIONS), "restaurant_docs", "name")
     batch = run.with_woken(run.new(tables.ORDER_RECORDS))
     orders = batch.where("restaurant_id IS NOT NULL AND order_ts IS NOT NULL")
     stored = run.all(tables.DM_RESTAURANTS)

@@ -9,7 +9,7 @@ from larder.operators.joins import union_all
 from larder.operators.merge import insert_absent, labelled
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.temporal import join_version_at
-from larder.sources.records import order_lines, payment_lines
+from larder.sources.records import PAYMENT_AMOUNTS, order_lines, payment_lines
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
@@ -25,10 +25,8 @@ def _measure_rules(*measures: str) -> dict[str, str]:
 
 # Sales
 
-ITEM_MEASURES = ("count", "price", "total_sum")
-PAYMENT_MEASURES = ("bonus_payment", "bonus_grant")
-ITEM_RULES = _measure_rules(*ITEM_MEASURES)
-PAYMENT_RULES = _measure_rules(*PAYMENT_MEASURES)
+ITEM_RULES = _measure_rules("count", "price", "total_sum")
+PAYMENT_RULES = _measure_rules(*PAYMENT_AMOUNTS)
 PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES)
 
 # The two systems must spell the order date alike; it is compared as text.
@@ -51,7 +49,7 @@ def sold_items(orders: DataFrame) -> DataFrame:
 
 def paid_items(transactions: DataFrame) -> DataFrame:
     """Payment lines with their measures as the fact stores them."""
-    amounts = (f"try_cast({name} AS {MONEY}) AS {name}" for name in PAYMENT_MEASURES)
+    amounts = (f"try_cast({name} AS {MONEY}) AS {name}" for name in PAYMENT_AMOUNTS)
     return payment_lines(transactions).selectExpr(*LINE_KEY, "event_id", "payment_no", *amounts)
 
 

@@ -5,6 +5,7 @@ lets each scan only the columns it needs.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from larder.operators.merge import labelled
 from larder.operators.payloads import read_document
@@ -16,14 +17,18 @@ from larder.warehouse.commit import Outcome
 from larder.warehouse.load import Load, Run
 
 
-def staged_documents(staged: DataFrame, source: str) -> DataFrame:
-    """Staged JSON back in the shape of its source table, with the full-precision `update_ts`."""
-    parsed = staged.withColumn("document", read_document("object_value", SCHEMAS[source]))
-    # The generator keeps filters from being pushed below the parse, which would repeat it.
-    once = parsed.selectExpr("object_id", "update_ts", "object_value", "explode(array(document)) AS document")
-    return once.selectExpr(
-        "object_id AS _id", "update_ts", "document.* EXCEPT (_id, update_ts)", "object_value"
-    )
+def staged_documents(staged: DataFrame, source: str, *fields: str) -> DataFrame:
+    """The `_id`, full-precision `update_ts` and `object_value` of staged documents, and some of their fields."""
+    declared = StructType.fromDDL(SCHEMAS[source])
+    document = read_document("object_value", StructType([declared[name] for name in fields]))
+    parsed = staged.withColumn("document", document)
+    return parsed.selectExpr("object_id AS _id", "update_ts", "object_value", "document.*")
+
+
+def staged_orders(staged: DataFrame) -> DataFrame:
+    """Staged order documents as `order_records`."""
+    fields = ("order_date", "final_status", "order_user", "restaurant", "order_items")
+    return order_records(staged_documents(staged, "order_docs", *fields))
 
 
 def _overwrite(run: Run, records: DataFrame, table: Table, staged: DataFrame, *keys: str) -> Outcome:
@@ -37,13 +42,13 @@ def _overwrite(run: Run, records: DataFrame, table: Table, staged: DataFrame, *k
 
 def parse_orders(run: Run) -> Outcome:
     staged = run.new(tables.STG_ORDERS)
-    records = order_records(staged_documents(staged, "order_docs"))
+    records = staged_orders(staged)
     return _overwrite(run, records, tables.ORDER_RECORDS, staged, "object_id AS order_key")
 
 
 def parse_deliveries(run: Run) -> Outcome:
     staged = run.new(tables.STG_DELIVERIES)
-    records = delivery_records(staged, "object_value")
+    records = delivery_records(staged, *tables.DELIVERY_RECORDS.columns, payload="object_value")
     keys = ("object_id AS delivery_id", "update_ts AS order_ts")
     return _overwrite(run, records, tables.DELIVERY_RECORDS, staged, *keys)
 

@@ -302,7 +302,7 @@ class DeliveryStaging(FeedStaging):
         return source.where(f"fetched_at >= {instant_sql(last_poll)}") if last_poll else source
 
     def describe(self, batch):
-        return delivery_records(batch).selectExpr(*batch.columns, "is_broken", "delivery_id", "order_ts")
+        return delivery_records(batch, "order_ts")
 
     def lower_bound(self, cursor: dict, settings: Settings) -> datetime:
         """The earliest order time that a run takes, and so asks the service for."""

@@ -119,7 +119,7 @@ class DerivedStar(Star):
 
     def _delivery_records(self) -> DataFrame:
         table = tables.DELIVERY_RECORDS
-        accepted = delivery_records(self._sources["delivery_feed"]).where(staging.DELIVERIES.accepts())
+        accepted = delivery_records(self._sources["delivery_feed"], *table.columns).where(staging.DELIVERIES.accepts())
         received = accepted.selectExpr(*table.columns, "feed_seq")
         return materialize(last_per_key(received, table.key, "feed_seq").drop("feed_seq"))
 

@@ -72,7 +72,8 @@ def test_a_second_poll_asks_from_the_lookback_and_its_records_win(warehouse, tmp
     assert warehouse.open(tables.COURIER_VERSIONS).row_count == 2
 
     def cursor_after(since):
-        return paged.next_cursor(delivery_records(paged.read_since(warehouse.spark, files, since)), "order_ts", since)
+        records = delivery_records(paged.read_since(warehouse.spark, files, since), "order_ts")
+        return paged.next_cursor(records, "order_ts", since)
 
     assert cursor_after(at("2022-01-01")) == at("2024-03-02 12:00:00.5")
     assert cursor_after(at("2025-01-01")) == at("2025-01-01")

@@ -82,7 +82,7 @@ def test_numbers_are_exact_and_rounded_once(spark):
     }
     no_tips = ["999999999999.995", "1e300", '"1,5"', '"NaN"', '""', '"5 "', "true", "[5]", '{"a": 5}', "null"]
     payloads = [f'{{"tip_sum": {text}, "rate": 4}}' for text in [*tips, *no_tips]]
-    read = values(delivery_records(feed(spark, payloads)), "feed_seq", "tip_sum", "rate")
+    read = values(delivery_records(feed(spark, payloads), "tip_sum", "rate"), "feed_seq", "tip_sum", "rate")
     assert [tip for _, tip, _ in read] == [*map(Decimal, tips.values()), *[None] * len(no_tips)]
     assert {rate for _, _, rate in read} == {4}
 
