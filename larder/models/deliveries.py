@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import instant_sql, minutes_between
+from larder.operators.joins import as_lookup
 from larder.sources.records import latest_deliveries, latest_orders
 from larder.storage.scratch import materialize, materialize_measured
 
@@ -66,7 +67,7 @@ def predicted_minutes(delivery_feed: DataFrame, order_docs: DataFrame, split: da
     timed = deliveries.withColumn("minutes", minutes_between("order_ts", "delivery_ts"))
     orders = latest_orders(order_docs, "restaurant_id", "array_size(order_items) AS item_count")
     plausible = timed.where(f"minutes > 0 AND minutes <= {LONGEST_MINUTES}").selectExpr("*", "ln(minutes) AS target")
-    examples = plausible.join(orders, F.expr("order_id = order_key"), "left")
+    examples = plausible.join(as_lookup(orders), F.expr("order_id = order_key"), "left")
     features = {
         "courier": "courier_id",
         "restaurant": "restaurant_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import broadcast_if_small
+from larder.operators.joins import as_lookup
 from larder.sources.records import latest_deliveries, latest_orders
 from larder.storage.scratch import materialize
 
@@ -15,7 +15,7 @@ def given_ratings(delivery_feed: DataFrame, order_docs: DataFrame) -> DataFrame:
         "order_id AS order_key", "courier_id", "CAST(exact_rate AS double) AS rate"
     )
     buyers = latest_orders(order_docs, "user_id").where("user_id IS NOT NULL")
-    return rated.join(buyers, "order_key").select("courier_id", "user_id", "rate")
+    return rated.join(as_lookup(buyers), "order_key").select("courier_id", "user_id", "rate")
 
 
 def adjusted_ratings(ratings: DataFrame, sweeps: int = 10, shrinkage: float = 5) -> DataFrame:
@@ -38,7 +38,7 @@ def adjusted_ratings(ratings: DataFrame, sweeps: int = 10, shrinkage: float = 5)
 
     with_user_effect = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(sweeps - 1):
-        couriers = broadcast_if_small(fit("courier_id", with_user_effect), courier_count)
+        couriers = as_lookup(fit("courier_id", with_user_effect), courier_count)
         users = materialize(fit("user_id", pairs.join(couriers, "courier_id")))
         with_user_effect = pairs.join(users, "user_id")
 

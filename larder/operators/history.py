@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import instant_sql
 from larder.operators.dedupe import last_per_key
+from larder.operators.joins import as_lookup
 from larder.operators.merge import labelled
 from larder.operators.scans import Scanner, by_group_size, count_before, following, previous
 
@@ -97,7 +98,7 @@ def backdate(history: DataFrame, first_uses: DataFrame, key: Sequence[str]) -> D
         "active_from": F.expr(f"if({moves}, first_used_at, active_from)"),
         "action": F.expr(f"if({moves} AND action = 'unchanged', 'updated', action)"),
     }
-    return history.join(first_uses, list(key), "left").withColumns(moved).drop("first_used_at")
+    return history.join(as_lookup(first_uses), list(key), "left").withColumns(moved).drop("first_used_at")
 
 
 def audit_intervals(history: DataFrame, key: Sequence[str]) -> DataFrame:

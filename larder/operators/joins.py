@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.sizing import is_tiny
+
 # A few tens of megabytes of ids and numbers.
 BROADCAST_ROWS = 500_000
 
@@ -15,13 +17,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
-def as_lookup(aggregate: DataFrame, row_count: int) -> DataFrame:
-    """Ready an aggregate of at most `row_count` narrow rows for joining back to skewed rows.
+def as_lookup(aggregate: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Ready an aggregate for a join from rows that may be skewed; `row_count` bounds its size, if known.
 
-    Spark splits a join's hot partitions only if it shuffles both sides for that join. An aggregate too
-    large to broadcast is therefore rebalanced, so that its own partitioning is not reused.
+    Spark splits a join's hot partitions only if it shuffles both sides for that join. An aggregate not
+    known to be small is therefore rebalanced, so that its own partitioning is not reused.
     """
-    return F.broadcast(aggregate) if row_count <= BROADCAST_ROWS else aggregate.hint("rebalance")
+    if row_count is not None and row_count <= BROADCAST_ROWS:
+        return F.broadcast(aggregate)
+    return aggregate if is_tiny(aggregate) else aggregate.hint("rebalance")
 
 
 def same_key(left: str, right: str, key: Sequence[str]) -> str:

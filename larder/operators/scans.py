@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.sizing import input_bytes
+from larder.operators.sizing import is_tiny
 from larder.storage.scratch import materialize
 
 # Keys are counted in hash buckets, which bounds the result of the count. A bucket is hot if it has
@@ -19,8 +19,6 @@ from larder.storage.scratch import materialize
 COUNT_BUCKETS = 65_536
 HOT_ROWS = 100_000
 HOT_SHARE = 1 / 4096
-# An input that a single task could sort is not worth counting.
-ONE_TASK_BYTES = 8 << 20
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -123,7 +121,7 @@ def by_group_size(
 
 
 def _hot_buckets(rows: DataFrame, bucket: str) -> list[int]:
-    if input_bytes(rows) < ONE_TASK_BYTES:
+    if is_tiny(rows):
         return []
     sizes = dict(rows.groupBy(F.expr(bucket)).count().where(f"count > {HOT_ROWS}").collect())
     fair_share = sum(sizes.values()) * HOT_SHARE

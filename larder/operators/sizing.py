@@ -1,21 +1,27 @@
-"""Choosing a plan by the size of the input, which Spark knows from listing its files."""
+"""Shortcuts for inputs so small that planning for scale would cost more than the work itself."""
 
 from pyspark.sql import DataFrame
 
-# Spark gives a scan task no less than this, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 << 20
-# Below this, parsing in one task is quicker than a shuffle.
+# Any task can process this much by itself, however it is skewed.
+ONE_TASK_BYTES = 8 << 20
+
+# Below this, parsing in one task is quicker than a shuffle; above, a few tasks are.
 WORTH_SPREADING_BYTES = 1 << 20
+SPREAD_TASKS = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that `rows` reads. An input of unknown size counts as enormous."""
+    """The stored size of all that `rows` reads, known from the file listing. Unknown counts as enormous."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    return input_bytes(rows) < ONE_TASK_BYTES
+
+
 def spread(rows: DataFrame, column: str) -> DataFrame:
     """Deal a batch that Spark would read in one or two tasks out to several, ahead of costly parsing."""
-    if rows.isStreaming or not WORTH_SPREADING_BYTES < input_bytes(rows) < 2 * SMALLEST_SPLIT_BYTES:
+    if rows.isStreaming or not WORTH_SPREADING_BYTES < input_bytes(rows) < ONE_TASK_BYTES:
         return rows
-    return rows.repartition(8, column)
+    return rows.repartition(SPREAD_TASKS, column)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import TOTAL, items_total, read_number
 from larder.functions.times import instant, instant_sql
 from larder.operators.dedupe import last_per_key
+from larder.operators.joins import as_lookup
 from larder.operators.payloads import with_record
 from larder.plans.aggregates import rated_deliveries
 from larder.plans.joins import join_correlated_min
@@ -85,7 +86,7 @@ def tiered_payout(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff(
     """What each rated delivery would pay on the order's own total, without waiting for bonus events."""
     orders = latest_orders(read_source(spark, source_dir, "order_docs"), "order_items")
     totals = orders.select(F.expr("order_key AS order_id"), items_total("order_items").alias("order_total"))
-    paid = with_order_pay(rated_deliveries(spark, source_dir).join(totals, "order_id"), tariff)
+    paid = with_order_pay(rated_deliveries(spark, source_dir).join(as_lookup(totals), "order_id"), tariff)
     return paid.select("delivery_id", "courier_id", "order_total", "tier", "order_pay", "minimum_applied")
 
 

@@ -118,12 +118,12 @@ def dangling_links(sources: Sources) -> DataFrame:
         links(sources["bonus_users"], "account", "id", user="order_user_id"),
     ]
     parents = [
-        sources["user_docs"].selectExpr("'user:' || _id AS id"),
-        sources["restaurant_docs"].selectExpr("'restaurant:' || _id AS id"),
-        sources["order_docs"].selectExpr("'order:' || _id AS id"),
-        courier_records(sources["courier_feed"]).selectExpr("'courier:' || courier_id AS id"),
+        sources["user_docs"].selectExpr("'user' AS kind", "_id"),
+        sources["restaurant_docs"].selectExpr("'restaurant' AS kind", "_id"),
+        sources["order_docs"].selectExpr("'order' AS kind", "_id"),
+        courier_records(sources["courier_feed"]).selectExpr("'courier' AS kind", "courier_id AS _id"),
     ]
-    known = union_all(parents).distinct()
+    known = union_all(parents).distinct().selectExpr("kind || ':' || _id AS id")
     wanted = union_all(children).selectExpr("*", "kind || ':' || missing_key AS parent")
     return orphans(wanted, "parent", known, "id").select("relation", "child_key", "missing_key")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larder.operators.constraints import breaks_any
 from larder.operators.joins import broadcast_if_small, same_key
 from larder.operators.merge import ACTIONS
+from larder.operators.sizing import is_tiny
 from larder.storage.files import Folder, NewFolder
 from larder.storage.journal import Journal
 from larder.storage.schema import Table, ddl, no_rows
@@ -86,11 +87,11 @@ class StoredTable:
     def matching(self, batch: DataFrame, *keys: str) -> DataFrame:
         """The current rows that agree with some row of `batch` on the `keys` expressions.
 
-        For a large table the batch's keys are measured first. Their range lets Parquet skip row groups,
-        and if they are few Spark broadcasts them, so that the table is scanned but never shuffled.
+        Unless both are small, the batch's keys are measured first. Their range lets Parquet skip row
+        groups, and if they are few Spark broadcasts them, so that the table is scanned but not shuffled.
         """
         wanted = batch.selectExpr(*keys)
-        if self.row_count <= SMALL_TABLE_ROWS:
+        if not self.row_count or (self.row_count <= SMALL_TABLE_ROWS and is_tiny(wanted)):
             return self.read().join(wanted, wanted.columns, "left_semi")
         leading, kind = wanted.dtypes[0]
         extremes = F.expr(f"array(CAST(min({leading}) AS string), CAST(max({leading}) AS string))")

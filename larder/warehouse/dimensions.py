@@ -17,6 +17,7 @@ from larder.operators.history import backdate, extend_history
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.temporal import join_version_at
 from larder.sources.records import courier_records, order_lines
+from larder.storage.schema import ForeignKey
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.load import Load, Run, Waiting
@@ -97,7 +98,9 @@ RESTAURANTS = Load(
     tables.DM_RESTAURANTS,
     load_restaurants,
     reads=(tables.RESTAURANT_VERSIONS, tables.ORDER_RECORDS),
-    waiting=Waiting(ORDERS_OF_UNKNOWN_RESTAURANTS, {"restaurant_id": (tables.RESTAURANT_VERSIONS, "object_id")}),
+    waiting=Waiting(
+        ORDERS_OF_UNKNOWN_RESTAURANTS, {"restaurant": ForeignKey(tables.RESTAURANT_VERSIONS, ("restaurant_id",))}
+    ),
 )
 
 # Couriers
@@ -240,7 +243,7 @@ PRODUCTS = Load(
     load_products,
     reads=(tables.ORDER_RECORDS,),
     looks_up=(tables.DM_RESTAURANTS,),
-    waiting=Waiting(ORDERS_AWAITING_RESTAURANT, {"restaurant_id": (tables.DM_RESTAURANTS, "restaurant_id")}),
+    waiting=Waiting(ORDERS_AWAITING_RESTAURANT, {"restaurant": ForeignKey(tables.DM_RESTAURANTS, ("restaurant_id",))}),
 )
 
 LOADS = (USERS, RESTAURANTS, COURIERS, TIMESTAMPS, PRODUCTS)

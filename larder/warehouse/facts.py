@@ -10,6 +10,7 @@ from larder.operators.merge import insert_absent, labelled
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.temporal import join_version_at
 from larder.sources.records import PAYMENT_AMOUNTS, order_lines, payment_lines
+from larder.storage.schema import ForeignKey
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
@@ -27,7 +28,7 @@ def _measure_rules(*measures: str) -> dict[str, str]:
 
 ITEM_RULES = _measure_rules("count", "price", "total_sum")
 PAYMENT_RULES = _measure_rules(*PAYMENT_AMOUNTS)
-PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES)
+PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES, "seller_id")
 
 # The two systems must spell the order date alike; it is compared as text.
 LINE_KEY = ["order_key", "order_date", "product_id"]
@@ -101,7 +102,10 @@ SALES = Load(
     looks_up=(tables.DM_ORDERS, tables.DM_PRODUCTS),
     waiting=Waiting(
         PENDING_SALES,
-        {"order_key": (tables.DM_ORDERS, "order_key"), "product_id": (tables.DM_PRODUCTS, "product_id")},
+        {
+            "order": ForeignKey(tables.DM_ORDERS, ("order_key",)),
+            "product": ForeignKey(tables.DM_PRODUCTS, ("seller_id", "product_id")),
+        },
     ),
 )
 
@@ -151,7 +155,10 @@ ORDER_DELIVERIES = Load(
     looks_up=(tables.DM_DELIVERIES, tables.DM_ORDERS),
     waiting=Waiting(
         PENDING_TIPS,
-        {"delivery_id": (tables.DM_DELIVERIES, "delivery_key"), "order_id": (tables.DM_ORDERS, "order_key")},
+        {
+            "delivery": ForeignKey(tables.DM_DELIVERIES, ("delivery_id",)),
+            "order": ForeignKey(tables.DM_ORDERS, ("order_id",)),
+        },
     ),
 )
 

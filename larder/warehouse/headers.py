@@ -13,6 +13,7 @@ from larder.operators.dedupe import first_per_key
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.temporal import join_version_at
+from larder.storage.schema import ForeignKey
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
@@ -71,9 +72,9 @@ ORDERS = Load(
     waiting=Waiting(
         PENDING_ORDERS,
         {
-            "user_id": (tables.DM_USERS, "user_id"),
-            "order_ts": (tables.DM_TIMESTAMPS, "ts"),
-            "restaurant_id": (tables.DM_RESTAURANTS, "restaurant_id"),
+            "user": ForeignKey(tables.DM_USERS, ("user_id",)),
+            "time": ForeignKey(tables.DM_TIMESTAMPS, ("order_ts",)),
+            "restaurant": ForeignKey(tables.DM_RESTAURANTS, ("restaurant_id",)),
         },
     ),
 )
@@ -81,9 +82,8 @@ ORDERS = Load(
 
 def resolve_deliveries(records: DataFrame, timestamps: DataFrame, couriers: DataFrame) -> DataFrame:
     """Look up each delivery record's time, and its courier's version at hand-over."""
-    looked_up = join_version_at(records, couriers, ["courier_id"], "delivery_ts", courier_version="version_no").join(
-        timestamps.selectExpr("ts AS delivery_ts", "true AS time_found"), "delivery_ts", "left"
-    )
+    versioned = join_version_at(records, couriers, ["courier_id"], "delivery_ts", courier_version="version_no")
+    looked_up = versioned.join(timestamps.selectExpr("ts AS delivery_ts", "true AS time_found"), "delivery_ts", "left")
     resolved = with_missing(looked_up, time="time_found", courier="courier_version")
     return resolved.selectExpr(*PENDING_DELIVERIES.columns, "courier_version")
 
@@ -113,7 +113,10 @@ DELIVERIES = Load(
     looks_up=(tables.DM_TIMESTAMPS, tables.DM_COURIERS),
     waiting=Waiting(
         PENDING_DELIVERIES,
-        {"delivery_ts": (tables.DM_TIMESTAMPS, "ts"), "courier_id": (tables.DM_COURIERS, "courier_id")},
+        {
+            "time": ForeignKey(tables.DM_TIMESTAMPS, ("delivery_ts",)),
+            "courier": ForeignKey(tables.DM_COURIERS, ("courier_id",)),
+        },
     ),
 )
 

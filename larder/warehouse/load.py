@@ -2,14 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from larder.operators.joins import union_all
 from larder.operators.merge import labelled, synchronize
-from larder.storage.schema import Table
+from larder.storage.schema import ForeignKey, Table
 from larder.storage.scratch import materialize, scratch_scope
 from larder.warehouse.commit import Outcome, commit, refuse_rejects
 from larder.warehouse.settings import Settings
@@ -20,12 +18,12 @@ from larder.warehouse.store import LoadReport, Warehouse
 class Waiting:
     """Where a load holds the rows it cannot place yet, and when it tries them again.
 
-    `woken_by` maps a column of the pending `table` to the input table and column in which a new row
-    with the same value is reason for another try.
+    `woken_by` says for each thing that can be `missing` in which input table it would turn up, and which
+    pending columns hold the start of its key there.
     """
 
     table: Table
-    woken_by: Mapping[str, tuple[Table, str]]
+    woken_by: Mapping[str, ForeignKey]
 
 
 class Run:
@@ -73,11 +71,14 @@ class Run:
 
     def woken(self) -> DataFrame:
         """The pending rows for which something that they wait for has come. The rest are left alone."""
-        arrivals = [
-            F.col(column).isin(self.new(table).select(arrival))
-            for column, (table, arrival) in self._waiting.woken_by.items()
+        pending = self._tables[self._waiting.table]
+        woken = [
+            pending.matching(self.new(link.parent), *map("{} AS {}".format, link.parent.key, link.columns))
+            .where(f"array_contains(missing, '{name}')")
+            .drop("missing")
+            for name, link in self._waiting.woken_by.items()
         ]
-        return self.all(self._waiting.table).where(reduce(or_, arrivals)).drop("missing")
+        return union_all(woken).distinct()
 
     def with_woken(self, records: DataFrame) -> DataFrame:
         """New records, plus the `woken` ones that they do not supersede."""

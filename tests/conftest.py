@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from larder.operators import joins, scans, temporal, thresholds
+from larder.operators import joins, scans, sizing, temporal, thresholds
 from larder.session import build_session
 from larder.storage import table
 from larder.warehouse.store import Warehouse
@@ -48,7 +48,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Lower every size threshold, so that a few rows take the plans meant for large and skewed inputs."""
-    monkeypatch.setattr(scans, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(scans, "HOT_ROWS", 4)
     monkeypatch.setattr(temporal, "LONG_HISTORY", 2)
     monkeypatch.setattr(thresholds, "INLINE_THRESHOLDS", 1)
