@@ -1,13 +1,15 @@
 """Each table as a first load stores it, with whatever upstream loads it needs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.sources.tables import Sources
-from larder.warehouse import dimensions, facts, headers, marts, staging, tables
+from larder.storage.scratch import scratch_scope
+from larder.warehouse import dimensions, facts, headers, marts, parsing, staging, tables
 from larder.warehouse.commit import commit
 from larder.warehouse.jobs import AnyLoad, run_loads, with_upstream
 from larder.warehouse.load import Load
-from larder.warehouse.parsing import staged_documents
 from larder.warehouse.settings import Tariff
 from larder.warehouse.star import DerivedStar
 from larder.warehouse.store import Warehouse
@@ -44,7 +46,7 @@ def loaded_table(spark: SparkSession, source_dir: str, load: AnyLoad) -> DataFra
 
 
 def _staged_with(spark: SparkSession, source_dir: str, load: staging.DocumentStaging, *fields: str) -> DataFrame:
-    documents = staged_documents(loaded_table(spark, source_dir, load), load.source, *fields)
+    documents = parsing.staged_documents(loaded_table(spark, source_dir, load), load.source, *fields)
     return documents.withColumnRenamed("_id", "object_id")
 
 
@@ -121,8 +123,11 @@ def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The deliveries whose time and courier version are known."""
-    return loaded_table(spark, source_dir, headers.DELIVERIES).selectExpr(*tables.DM_DELIVERIES.columns)
+    """The deliveries whose time and courier version are known. The order system is not needed for them."""
+    loads = [*staging.DELIVERY_SYSTEM, parsing.DELIVERIES, dimensions.COURIERS, dimensions.TIMESTAMPS]
+    warehouse = Warehouse.temporary(spark)
+    run_loads(warehouse, [*loads, headers.DELIVERIES], Sources.from_folder(spark, source_dir))
+    return warehouse.read(tables.DM_DELIVERIES).selectExpr(*tables.DM_DELIVERIES.columns)
 
 
 def fact_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,20 +140,22 @@ def fact_order_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded_table(spark, source_dir, facts.ORDER_DELIVERIES).selectExpr(*TIP_COLUMNS)
 
 
-def _stored_mart(spark: SparkSession, load: Load, computed: DataFrame) -> DataFrame:
+def _stored_mart(spark: SparkSession, load: Load, compute: Callable[[], DataFrame]) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     mart = warehouse.open(load.target)
-    warehouse.record(commit(warehouse, load.name, mart, marts.refresh(load.target, mart.read(), computed)))
+    with scratch_scope():
+        outcome = marts.refresh(load.target, mart.read(), compute())
+        warehouse.record(commit(warehouse, load.name, mart, outcome))
     return mart.read().drop("is_stale")
 
 
 def mart_settlement(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
     """What each restaurant is owed per day. Only the mart is stored; its inputs are derived."""
-    computed = DerivedStar.from_folder(spark, source_dir).settlement(tariff)
-    return _stored_mart(spark, marts.SETTLEMENT, computed)
+    star = DerivedStar.from_folder(spark, source_dir)
+    return _stored_mart(spark, marts.SETTLEMENT, lambda: star.settlement(tariff))
 
 
 def mart_courier_ledger(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
     """What each courier is owed per month. Only the mart is stored; its inputs are derived."""
-    computed = DerivedStar.from_folder(spark, source_dir).courier_ledger(tariff)
-    return _stored_mart(spark, marts.COURIER_LEDGER, computed)
+    star = DerivedStar.from_folder(spark, source_dir)
+    return _stored_mart(spark, marts.COURIER_LEDGER, lambda: star.courier_ledger(tariff))

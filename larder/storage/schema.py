@@ -10,11 +10,21 @@ from larder.functions.keys import surrogate_id
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A link to `parent`, whose key the child holds in `columns`."""
+    """A link to `parent`, whose key, or the start of it, the child holds in `columns`."""
 
     parent: "Table"
     columns: tuple[str, ...]
 
+    @property
+    def as_parent_key(self) -> list[str]:
+        """SQL expressions that give the child's columns the parent's names."""
+        return [f"{own} AS {theirs}" for own, theirs in zip(self.columns, self.parent.key)]
+
+    @property
+    def as_child_columns(self) -> list[str]:
+        """SQL expressions that give the parent's key the child's names."""
+        return [f"{theirs} AS {own}" for own, theirs in zip(self.columns, self.parent.key)]
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

@@ -17,13 +17,13 @@ from larder.operators.sizing import is_tiny
 from larder.storage.files import Folder, NewFolder
 from larder.storage.journal import Journal
 from larder.storage.schema import Table, ddl, no_rows
-from larder.storage.scratch import materialize, materialize_measured
+from larder.storage.scratch import materialize_measured
 
 # Every stored row also says which batch wrote it, and why.
 BATCH_COLUMNS = {"batch_no": "int", "action": "string"}
 
 # Joining a table of this size whole is quicker than narrowing it down first.
-SMALL_TABLE_ROWS = 2_000_000
+SMALL_TABLE_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -90,14 +90,13 @@ class StoredTable:
         Unless both are small, the batch's keys are measured first. Their range lets Parquet skip row
         groups, and if they are few Spark broadcasts them, so that the table is scanned but not shuffled.
         """
-        wanted = batch.selectExpr(*keys)
-        if not self.row_count or (self.row_count <= SMALL_TABLE_ROWS and is_tiny(wanted)):
-            return self.read().join(wanted, wanted.columns, "left_semi")
-        leading, kind = wanted.dtypes[0]
-        extremes = F.expr(f"array(CAST(min({leading}) AS string), CAST(max({leading}) AS string))")
-        wanted, bounds = materialize_measured(wanted.distinct(), extremes)
-        in_range = F.col(leading).between(*(F.lit(bound).cast(kind) for bound in bounds))
-        return materialize(self.read().where(in_range).join(wanted, wanted.columns, "left_semi"))
+        rows, wanted = self.read(), batch.selectExpr(*keys)
+        if self.row_count > SMALL_TABLE_ROWS or (self.row_count and not is_tiny(wanted)):
+            leading, kind = wanted.dtypes[0]
+            extremes = F.expr(f"array(CAST(min({leading}) AS string), CAST(max({leading}) AS string))")
+            wanted, bounds = materialize_measured(wanted.distinct(), extremes)
+            rows = rows.where(F.col(leading).between(*(F.lit(bound).cast(kind) for bound in bounds)))
+        return rows.join(wanted, wanted.columns, "left_semi")
 
     def lookup(self, batch: DataFrame, *keys: str) -> DataFrame:
         """The other side for an outer or anti join from `batch`: `matching`, or all of a small table."""
@@ -139,9 +138,14 @@ class StoredTable:
             draft.folder.remove()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch. They keep their batch numbers, so cursors hold."""
+        """Rewrite the current rows as one batch, clustered by key so that `matching` can skip most files.
+
+        Rows keep their batch numbers, so cursors stay valid.
+        """
         if len(self.batches) > 1:
-            self.replace_with(self._write(self.read_with_batch(), self.last_batch))
+            order = (*self.table.partition_by, *self.table.key)
+            clustered = self.read_with_batch().repartitionByRange(*order).sortWithinPartitions(*order)
+            self.replace_with(self._write(clustered, self.last_batch))
 
     def unused_folders(self) -> list[str]:
         """The batch folders that were compacted away, replaced, or left behind by a stopped load."""

@@ -77,7 +77,8 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
     found = matches(new_orders, transactions.lookup(new_orders, "order_key").unionByName(new_transactions)).union(
         matches(orders.lookup(new_transactions, "order_key"), new_transactions)
     )
-    matched.publish(matched.draft(insert_absent(matched.lookup(found, "order_key"), found, SALE_MATCHES.key)))
+    touched = new_orders.select("order_key").union(new_transactions.select("order_key"))
+    matched.publish(matched.draft(insert_absent(matched.lookup(touched, "order_key"), found, SALE_MATCHES.key)))
     orders.publish(order_draft)
     transactions.publish(transaction_draft)
 

@@ -110,7 +110,7 @@ def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft
     for link in table.foreign_keys:
         column = link.parent.surrogate
         parent = warehouse.open(link.parent)
-        parents = parent.lookup(rows, column) if target.row_count else parent.read()
+        parents = parent.lookup(rows, *link.as_parent_key) if target.row_count else parent.read()
         offenders.append(orphans(rows, column, parents, column).selectExpr(f"'{column}_orphan' AS rule"))
 
     broken = _count_by_rule(offenders)

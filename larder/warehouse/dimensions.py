@@ -228,7 +228,7 @@ def load_products(run: Run) -> Outcome:
     new_orders = run.new(tables.ORDER_RECORDS)
     batch = run.with_woken(new_orders)
     orders = with_restaurant_when_written(batch, run.all(tables.DM_RESTAURANTS))
-    stored = run.lookup(tables.DM_PRODUCTS, batch, *PRODUCTS_OF_ORDER)
+    stored = run.matching(tables.DM_PRODUCTS, batch, *PRODUCTS_OF_ORDER)
     waiting = orders.where("restaurant_version IS NULL").selectExpr("*", "array('restaurant') AS missing")
     return Outcome(
         product_history(stored.where("is_current"), orders),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from larder.operators.joins import union_all
 from larder.operators.merge import labelled, synchronize
+from larder.operators.sizing import is_tiny
 from larder.storage.schema import ForeignKey, Table
 from larder.storage.scratch import materialize, scratch_scope
 from larder.warehouse.commit import Outcome, commit, refuse_rejects
@@ -61,19 +62,22 @@ class Run:
     def all(self, table: Table) -> DataFrame:
         return self._tables[table].read()
 
-    def matching(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-        """The rows of `table` that share their `keys` with the batch. The first run takes all."""
-        return self.all(table) if self.is_first else self._tables[table].matching(batch, *keys)
-
     def lookup(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-        """At least the `matching` rows, and more if that is cheaper."""
+        """At least the rows of `table` that share their `keys` with the batch, to be joined once."""
         return self.all(table) if self.is_first else self._tables[table].lookup(batch, *keys)
 
+    def matching(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
+        """Just those rows, fetched once for repeated use. The first run takes the whole table."""
+        if self.is_first:
+            return self.all(table)
+        rows = self._tables[table].matching(batch, *keys)
+        return rows if is_tiny(rows) else materialize(rows)
+
     def woken(self) -> DataFrame:
         """The pending rows for which something that they wait for has come. The rest are left alone."""
         pending = self._tables[self._waiting.table]
         woken = [
-            pending.matching(self.new(link.parent), *map("{} AS {}".format, link.parent.key, link.columns))
+            pending.matching(self.new(link.parent), *link.as_child_columns)
             .where(f"array_contains(missing, '{name}')")
             .drop("missing")
             for name, link in self._waiting.woken_by.items()
