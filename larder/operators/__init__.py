@@ -1 +1,4 @@
-"""DataFrame operators that know nothing about restaurants or couriers."""
+"""DataFrame operators that know nothing about restaurants or couriers.
+
+They put column names into SQL expressions, so the names must be plain identifiers.
+"""

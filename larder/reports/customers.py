@@ -7,13 +7,12 @@ from larder.functions.numbers import TOTAL
 from larder.operators.dedupe import first_per_key
 from larder.operators.thresholds import join_highest_reached
 from larder.storage.scratch import materialize
-from larder.warehouse import marts, tables
+from larder.warehouse import tables
 from larder.warehouse.star import Star
 
 
 def _closed_order_totals(star: Star) -> DataFrame:
-    sales, orders = star.read_all(tables.FCT_SALES, tables.DM_ORDERS)
-    return marts.order_totals(sales).join(orders.where("order_status = 'CLOSED'"), "order_key")
+    return star.order_totals.join(star.read(tables.DM_ORDERS).where("order_status = 'CLOSED'"), "order_key")
 
 
 def bonus_rank_assignment(star: Star) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Reading the order system's collections from JSON exports."""
+"""Reading the order system's collections, from JSON exports or through a Spark connector."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from larder.functions.times import instant_sql
@@ -12,23 +12,22 @@ from larder.sources.tables import SCHEMAS
 # The columns that the order system itself calls by another name.
 NATIVE_FIELD_NAMES = {"order_date": "date", "order_user": "user"}
 
+# With these, a malformed line fails the read instead of turning into nulls.
+STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
-def read_export(
-    spark: SparkSession,
-    path: str,
-    source: str,
-    after: datetime | None = None,
-    field_names: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The documents of an export, one per line, that were updated after a cursor.
 
-    Nothing is inferred, and a malformed line fails the read instead of turning into nulls.
+def read_collection(reader: DataFrameReader, source: str, field_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Load a collection with the declared schema of its source table; nothing is inferred.
 
     Args:
-        field_names: the JSON field that holds each column, where it is not the column's own name.
+        field_names: the document field that holds each column, where it is not the column's own name.
     """
-    declared = StructType.fromDDL(SCHEMAS[source])
-    names = field_names or {}
-    exported = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in declared])
-    documents = spark.read.json(path, exported, mode="FAILFAST", allowSingleQuotes=False).toDF(*declared.names)
-    return documents.where(f"update_ts > {instant_sql(after)}") if after else documents
+    declared, names = StructType.fromDDL(SCHEMAS[source]), field_names or {}
+    stored = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in declared])
+    return reader.schema(stored).load().toDF(*declared.names)
+
+
+def read_export(spark: SparkSession, path: str, source: str, after: datetime) -> DataFrame:
+    """The documents of a JSON export, one per line, that were updated after a cursor."""
+    documents = read_collection(spark.read.format("json").options(path=path, **STRICT_JSON), source)
+    return documents.where(f"update_ts > {instant_sql(after)}")

@@ -13,6 +13,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for readers that do not share Spark's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

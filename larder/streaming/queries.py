@@ -19,5 +19,5 @@ def stream_warehouse_continuous(
     """
     warehouse = Warehouse.temporary(spark)
     with running(warehouse, source_streams(spark, source_dir), cycle) as queries:
-        wait_until_current(queries)
+        wait_until_current(warehouse, queries)
     return table_sizes(warehouse, with_closed_versions=False)

@@ -198,6 +198,7 @@ def keep_outbox_volume(
     """Count events and broken payloads per time window and type into `OUTBOX_VOLUME`.
 
     The state is one small row per window and type, so it needs no watermark and no late event is lost.
+    It keeps the number of shuffle partitions that the session has at the first start; a few are enough.
     """
     checked = with_record(events, "event_value", "struct<user_id: string>")
     counts = checked.groupBy(F.window("event_ts", window), "event_type").agg(

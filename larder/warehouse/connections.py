@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from larder.sources import paged
-from larder.sources.documents import NATIVE_FIELD_NAMES, read_export
+from larder.sources.documents import NATIVE_FIELD_NAMES, STRICT_JSON, read_collection
 from larder.sources.pages import Fetcher, HttpPages
 from larder.sources.relational import read_past_id
 from larder.sources.tables import Sources
@@ -29,11 +29,18 @@ def with_bonus_database(sources: Sources, warehouse: Warehouse, options: Mapping
     return sources.replace(**{load.source: partial(read, load) for load in staging.BONUS_SYSTEM})
 
 
-def with_order_exports(sources: Sources, warehouse: Warehouse, folder: str) -> Sources:
-    """Take the order system's collections from the JSON exports in `<folder>/<collection>`."""
+def with_order_collections(sources: Sources, warehouse: Warehouse, options: Mapping[str, str]) -> Sources:
+    """Take the order system's collections from a Spark data source, by default from JSON exports.
+
+    Args:
+        options: the source's `format` and options, in which `{collection}` stands for a collection's name.
+    """
 
     def read(source: str) -> DataFrame:
-        return read_export(warehouse.spark, f"{folder}/{COLLECTIONS[source]}", source, field_names=NATIVE_FIELD_NAMES)
+        own = {name: value.replace("{collection}", COLLECTIONS[source]) for name, value in options.items()}
+        kind = own.pop("format", "json")
+        reader = warehouse.spark.read.format(kind).options(**(STRICT_JSON | own if kind == "json" else own))
+        return read_collection(reader, source, NATIVE_FIELD_NAMES)
 
     return sources.replace(**{source: partial(read, source) for source in COLLECTIONS})
 
@@ -58,7 +65,7 @@ def connect(sources: Sources, warehouse: Warehouse, config: Mapping, now: dateti
     if "bonus_system" in config:
         sources = with_bonus_database(sources, warehouse, config["bonus_system"])
     if "order_system" in config:
-        sources = with_order_exports(sources, warehouse, config["order_system"]["exports"])
+        sources = with_order_collections(sources, warehouse, config["order_system"])
     if "delivery_system" in config:
         service = config["delivery_system"]
         couriers, deliveries = (

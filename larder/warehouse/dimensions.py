@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import MONEY
-from larder.functions.times import instant, time_text
+from larder.functions.times import instant, instant_sql, time_text
 from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import last_per_key
-from larder.operators.history import backdate, extend_history
+from larder.operators.history import END_OF_TIME, backdate, extend_history
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.temporal import join_version_at
 from larder.sources.records import courier_records, order_lines
@@ -207,15 +207,29 @@ def with_restaurant_when_written(orders: DataFrame, restaurants: DataFrame) -> D
     return join_version_at(orders, restaurants, ["restaurant_id"], "update_ts", restaurant_version="version_no")
 
 
-def product_history(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """Name and price history from the items of orders that have a `restaurant_version`."""
+def product_sightings(orders: DataFrame) -> DataFrame:
+    """The name and price shown by each valid item of the orders that have a `restaurant_version`."""
     lines = order_lines(orders.where("restaurant_version IS NOT NULL"))
-    sightings = valid_rows(lines, PRODUCT_RULES).selectExpr(
+    return valid_rows(lines, PRODUCT_RULES).selectExpr(
         "*", f"try_cast(price AS {MONEY}) AS product_price", "update_ts AS observed_at"
     )
+
+
+def product_lifetimes(orders: DataFrame) -> DataFrame:
+    """`product_history` with each product's versions merged into one, which takes no sort."""
+    return product_sightings(orders).select(*PRODUCT_KEY).distinct().selectExpr(
+        "*",
+        "1 AS version_no",
+        f"{instant_sql(START_OF_TIME)} AS active_from",
+        f"{instant_sql(END_OF_TIME)} AS active_to",
+    )
+
+
+def product_history(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """Name and price history, continued with the `product_sightings` of the orders."""
     return extend_history(
         stored,
-        sightings,
+        product_sightings(orders),
         PRODUCT_KEY,
         ["product_name", "product_price"],
         carried=["restaurant_version"],

@@ -107,6 +107,17 @@ class DerivedStar(Star):
                     self._started[table] = in_background(self.spark, self._recipes[table])
         return [self._started[table].result() for table in wanted]
 
+    @cached_property
+    def order_totals(self) -> DataFrame:
+        """Totals depend on whether a sale has a product version, not on which, so no history is built."""
+        (orders, transactions, order_headers), products = in_parallel(
+            self.spark,
+            lambda: self.read_all(tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS),
+            lambda: materialize(dimensions.product_lifetimes(self._orders_with_restaurant())),
+        )
+        sales = facts.resolve_sales(facts.match_lines(orders, transactions), order_headers, products)
+        return materialize(marts.order_totals(ready(sales)))
+
     def _accepted(self, load: StagingLoad) -> DataFrame:
         return load.describe(self._sources[load.source]).where(load.accepts())
 
@@ -142,8 +153,10 @@ class DerivedStar(Star):
 
     def _products(self) -> DataFrame:
         nothing = tables.DM_PRODUCTS.empty(self.spark)
-        orders = dimensions.with_restaurant_when_written(*self.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS))
-        return materialize(dimensions.product_history(nothing, orders).drop("action"))
+        return materialize(dimensions.product_history(nothing, self._orders_with_restaurant()).drop("action"))
+
+    def _orders_with_restaurant(self) -> DataFrame:
+        return dimensions.with_restaurant_when_written(*self.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS))
 
     def _orders(self) -> DataFrame:
         inputs = self.read_all(tables.ORDER_RECORDS, tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS)

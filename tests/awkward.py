@@ -37,7 +37,7 @@ UNUSUAL_TIMES = [
     "2099-12-31 00:00:00",
     "2500-01-01 00:00:00",
 ]
-NAMES = ["Ann", "Ann", "ann", "Ann ", "Bo", "", 'É "q" \\ \n\t😀', "É"]
+NAMES = ["Ann", "Ann", "ann", "Ann ", "Bo", "", 'É "q" \\ \n\t😀', "E\u0301"]
 BROKEN = ["", "null", "[]", '[{"_id": "c1"}]', '{"_id": "c1"', '{"_id": "c1"} x', "{'_id': 'c1'}", '{"_id": "c1"}{}']
 
 
@@ -60,7 +60,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     restaurants = ["r1", "r2", "r3", "r4", "r5", "r6", "", LONG]
     couriers = ["c1", "c2", "c3", "", "77"]
     products = ["p1", "p2", "p3", "", "5"]
-    orders = [*(f"o{number}" for number in range(260)), "", "😀", "￿", LONG]
+    orders = [*(f"o{number}" for number in range(260)), "", "😀", "\uffff", LONG]
     placed = {key: rng.choice(READABLE) for key in orders}
     sellers = {key: rng.choice(restaurants) for key in orders}
 

@@ -89,7 +89,7 @@ def test_the_command_line_stages_exports_that_use_the_order_systems_field_names(
     for collection, document in documents.items():
         (tmp_path / collection).write_text(json.dumps(document))
     config = tmp_path / "connections.json"
-    config.write_text(json.dumps({"order_system": {"exports": str(tmp_path)}}))
+    config.write_text(json.dumps({"order_system": {"path": f"{tmp_path}/{{collection}}"}}))
 
     cli.main(["load", "order-system", "--connections", str(config), "--warehouse", warehouse.root])
     assert [warehouse.open(load.target).row_count for load in staging.ORDER_SYSTEM] == [1, 1, 0]

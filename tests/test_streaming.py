@@ -146,7 +146,7 @@ def test_independent_loads_reach_the_marts_when_facts_overtake_their_dimensions(
     def run_until_current():
         streams = source_streams(warehouse.spark, str(inbox))
         with continuous.running(warehouse, streams, cycle=timedelta(milliseconds=500)) as queries:
-            continuous.wait_until_current(queries)
+            continuous.wait_until_current(warehouse, queries)
 
     arrive(
         order_docs=[order("o1", [item("p1", 4000)])],
