@@ -44,8 +44,13 @@ STATUS_VIEWS = {
 
 
 def _settings(args: Namespace) -> Settings:
-    lookback = None if args.lookback_days is None else timedelta(days=args.lookback_days)
-    return Settings(strict=args.strict, batch_cap=args.batch_cap, lookback=lookback, full_refresh=args.full_refresh)
+    return Settings(
+        strict=args.strict,
+        batch_cap=args.batch_cap,
+        lookback=None if args.lookback_days is None else timedelta(days=args.lookback_days),
+        full_refresh=args.full_refresh,
+        compact_after=args.compact_after,
+    )
 
 
 def _no_source(name: str) -> DataFrame:
@@ -56,7 +61,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     settings = _settings(args)
     sources = Sources.from_folder(warehouse.spark, args.sources) if args.sources else Sources(_no_source)
     if args.connections:
-        sources = connect(sources, warehouse, json.loads(args.connections.read_text()), datetime.now(), settings)
+        sources = connect(sources, warehouse, json.loads(args.connections.read_text()), args.as_of, settings)
     jobs.run_loads(warehouse, jobs.GROUPS[args.group], sources, settings)
 
 
@@ -102,6 +107,7 @@ def build_parser() -> ArgumentParser:
     load.add_argument("group", choices=jobs.GROUPS)
     load.add_argument("--sources", help="folder with a <table>.parquet for each source table")
     load.add_argument("--connections", type=Path, help="JSON file naming the systems to read directly")
+    load.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="time to stamp a poll with")
     load.add_argument("--batch-cap", type=int, help="most rows to stage per id or time cursor")
     load.add_argument("--full-refresh", action="store_true", help="recompute the marts for all periods")
 
@@ -114,6 +120,7 @@ def build_parser() -> ArgumentParser:
     for sub in (load, stream):
         sub.add_argument("--strict", action="store_true", help="fail on an invalid row instead of quarantining it")
         sub.add_argument("--lookback-days", type=float, help="skip delivery records that come later than this")
+        sub.add_argument("--compact-after", type=int, help="compact a table once it has more batches than this")
 
     show = command("status", _status, "show sizes, cursors, held rows or control totals")
     show.add_argument("view", choices=STATUS_VIEWS)

@@ -87,6 +87,7 @@ def scan_in_slices(
         F.expr(f"{scan.summary.format(value=scan.value, order=rank)} AS total_{name}")
         for name, scan in scans.items()
     ]
+    # This window sees one row per slice, so it stays small even if there is no key.
     across = _over(key, ["slice_no"])
     carried = sliced.groupBy(*piece).agg(*totals).selectExpr(
         *piece,

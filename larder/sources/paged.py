@@ -67,11 +67,6 @@ def read_since(
     return read_pages(spark.range(1, numPartitions=1).select(bounded), fetch, **paging)
 
 
-def next_cursor(records: DataFrame, column: str, cursor: datetime) -> datetime:
-    """Where the next read starts: at `column` of the last record, or at `cursor` if none came."""
-    return records.selectExpr(f"max_by({column}, record_offset)").first()[0] or cursor
-
-
 def as_feed(records: DataFrame, fetched_at: datetime) -> DataFrame:
     """One poll's records in the shape of a feed table, numbered after those of any earlier poll."""
     first_seq = int((fetched_at - _FEED_EPOCH).total_seconds()) << 32

@@ -63,7 +63,9 @@ def refuse_rejects(table: Table, rejects: Sequence[Rejects], row_count: int | No
         raise ConstraintError(table.name, broken, row_count)
 
 
-def commit(warehouse: Warehouse, load_name: str, target: StoredTable, outcome: Outcome) -> LoadReport:
+def commit(
+    warehouse: Warehouse, load_name: str, target: StoredTable, outcome: Outcome, compact_after: int | None = None
+) -> LoadReport:
     """Write, check and publish an outcome. The report leaves `rows_read` to the caller."""
 
     def draft_changes() -> Draft:
@@ -87,6 +89,8 @@ def commit(warehouse: Warehouse, load_name: str, target: StoredTable, outcome: O
     drafts = dict(zip(writers, in_parallel(warehouse.spark, *writers.values())))
     for stored, draft in drafts.items():
         stored.publish(draft)
+        if compact_after and len(stored.batches) > compact_after:
+            stored.compact()
 
     actions = drafts[target].actions
     return LoadReport(

@@ -134,6 +134,6 @@ class Load:
             outcome = self.build(run)
             if settings.strict:
                 refuse_rejects(self.target, outcome.rejects)
-            report = commit(warehouse, self.name, run.target, outcome)
+            report = commit(warehouse, self.name, run.target, outcome, settings.compact_after)
         warehouse.save_cursor(self.name, run.next_cursor)
         return warehouse.record(replace(report, rows_read=sum(map(run.count_new, self.reads))))

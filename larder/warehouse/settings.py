@@ -43,10 +43,12 @@ class Settings:
         lookback: skip delivery records whose order is this much older than the newest one stored.
             By default no record is too late.
         full_refresh: recompute the marts for all periods, as a changed tariff requires.
+        compact_after: have a load compact any of its tables that has more batches than this.
     """
 
     strict: bool = False
     batch_cap: int | None = None
     lookback: timedelta | None = None
     full_refresh: bool = False
+    compact_after: int | None = None
     tariff: Tariff = Tariff()

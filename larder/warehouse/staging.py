@@ -133,7 +133,7 @@ class StagingLoad(ABC):
                 refuse_rejects(self.target, rejects, invalid)
             valid = rows.where(accepts)
             outcome = Outcome(self.merge(target, valid), rejects, also=self._new_versions(warehouse, valid))
-            report = commit(warehouse, self.name, target, outcome)
+            report = commit(warehouse, self.name, target, outcome, settings.compact_after)
 
         next_cursor = self.advance(cursor, *progress)
         if next_cursor != cursor:

@@ -10,8 +10,8 @@ import pytest
 
 from larder import cli
 from larder.sources import paged, pages
+from larder.sources.delivery_service import deliveries_since
 from larder.sources.documents import read_export
-from larder.sources.records import delivery_records
 from larder.warehouse import connections, staging, tables
 from larder.warehouse.jobs import run_loads
 from larder.warehouse.settings import Settings
@@ -72,8 +72,7 @@ def test_a_second_poll_asks_from_the_lookback_and_its_records_win(warehouse, tmp
     assert warehouse.open(tables.COURIER_VERSIONS).row_count == 2
 
     def cursor_after(since):
-        records = delivery_records(paged.read_since(warehouse.spark, files, since), "order_ts")
-        return paged.next_cursor(records, "order_ts", since)
+        return deliveries_since(warehouse.spark, files, since)[1]
 
     assert cursor_after(at("2022-01-01")) == at("2024-03-02 12:00:00.5")
     assert cursor_after(at("2025-01-01")) == at("2025-01-01")

@@ -22,6 +22,13 @@ def test_a_capped_load_gets_through_rows_that_share_one_instant(warehouse):
     assert [run(warehouse, staging.ORDERS, orders, batch_cap=2).inserted for _ in range(4)] == [2, 2, 1, 0]
 
 
+def test_a_load_can_keep_its_table_compact(warehouse):
+    for event_id in range(3):
+        run(warehouse, staging.EVENTS, [event(event_id, "{}")], compact_after=2)
+    stored = warehouse.open(tables.STG_EVENTS)
+    assert (len(stored.batches), values(stored.read(after=1), "id")) == (1, [(1,), (2,)])
+
+
 def test_an_empty_run_leaves_table_and_cursor_alone(warehouse):
     events = [event(event_id, "{}") for event_id in (-1, 0, 7)]
     assert [run(warehouse, staging.EVENTS, events).rows_read for _ in range(2)] == [2, 0]
