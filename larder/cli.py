@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from larder.quality import checks, reconcile
+from larder.quality import queries as quality
 from larder.reports import customers, payouts, sales
 from larder.session import build_session
 from larder.sources.tables import Sources
@@ -34,6 +35,20 @@ REPORTS = {
     "held-payouts": checks.rejected_mart_rows,
     "order-outcomes": reconcile.orders_to_settlement,
 }
+SOURCE_CHECKS = {
+    "orders": quality.check_order_rows,
+    "deliveries": quality.check_delivery_rows,
+    "master-data": quality.check_rows,
+    "unique-keys": quality.check_unique,
+    "foreign-keys": quality.check_foreign_keys,
+    "bonus-lines": quality.reconcile_bonus_lines,
+    "order-deliveries": quality.reconcile_order_deliveries,
+    "order-groups": quality.delivery_order_groups,
+    "order-edits": quality.detect_changes,
+    "payload-fields": quality.profile_payload_fields,
+    "delivery-lag": quality.delivery_cursor_lag,
+    "hot-keys": quality.approx_hot_keys,
+}
 STATUS_VIEWS = {
     "sizes": status.table_sizes,
     "cursors": Warehouse.cursors,
@@ -53,41 +68,51 @@ def _settings(args: Namespace) -> Settings:
     )
 
 
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse)
+
+
 def _no_source(name: str) -> DataFrame:
     raise ValueError(f"Neither --sources nor --connections says where {name} comes from")
 
 
-def _load(warehouse: Warehouse, args: Namespace) -> None:
-    settings = _settings(args)
+def _load(args: Namespace) -> None:
+    warehouse, settings = _warehouse(args), _settings(args)
     sources = Sources.from_folder(warehouse.spark, args.sources) if args.sources else Sources(_no_source)
     if args.connections:
         sources = connect(sources, warehouse, json.loads(args.connections.read_text()), args.as_of, settings)
     jobs.run_loads(warehouse, jobs.GROUPS[args.group], sources, settings)
 
 
-def _stream(warehouse: Warehouse, args: Namespace) -> None:
+def _stream(args: Namespace) -> None:
+    warehouse, settings = _warehouse(args), _settings(args)
     streams = source_streams(warehouse.spark, args.sources)
-    continuous.catch_up(warehouse, streams, _settings(args))
+    continuous.catch_up(warehouse, streams, settings)
     if not args.once:
         warehouse.spark.streams.resetTerminated()
-        with continuous.running(warehouse, streams, timedelta(minutes=args.cycle_minutes), _settings(args)):
+        with continuous.running(warehouse, streams, timedelta(minutes=args.cycle_minutes), settings):
             warehouse.spark.streams.awaitAnyTermination()
 
 
-def _status(warehouse: Warehouse, args: Namespace) -> None:
-    view = STATUS_VIEWS[args.view](warehouse)
+def _status(args: Namespace) -> None:
+    view = STATUS_VIEWS[args.view](_warehouse(args))
     view.orderBy(*view.columns).show(args.rows, truncate=False)
 
 
-def _report(warehouse: Warehouse, args: Namespace) -> None:
-    REPORTS[args.name](StoredStar(warehouse)).write.parquet(args.output)
+def _report(args: Namespace) -> None:
+    REPORTS[args.name](StoredStar(_warehouse(args))).write.parquet(args.output)
+
 
+def _check(args: Namespace) -> None:
+    SOURCE_CHECKS[args.name](build_session(), args.sources).write.parquet(args.output)
 
-def _compact(warehouse: Warehouse, _args: Namespace) -> None:
-    jobs.compact(warehouse)
 
+def _compact(args: Namespace) -> None:
+    jobs.compact(_warehouse(args))
 
-def _unused(warehouse: Warehouse, _args: Namespace) -> None:
+
+def _unused(args: Namespace) -> None:
+    warehouse = _warehouse(args)
     for table in jobs.all_tables():
         for folder in warehouse.open(table).unused_folders():
             print(folder)
@@ -97,9 +122,10 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="larder", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action, summary: str) -> ArgumentParser:
+    def command(name: str, action, summary: str, on_warehouse: bool = True) -> ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+        if on_warehouse:
+            sub.add_argument("--warehouse", required=True, help="the warehouse's root folder")
         sub.set_defaults(action=action)
         return sub
 
@@ -128,7 +154,13 @@ def build_parser() -> ArgumentParser:
 
     report = command("report", _report, "write a report as Parquet")
     report.add_argument("name", choices=REPORTS)
-    report.add_argument("--output", required=True, help="a folder that does not exist yet")
+
+    check = command("check", _check, "write what a check of the sources finds as Parquet", on_warehouse=False)
+    check.add_argument("name", choices=SOURCE_CHECKS)
+    check.add_argument("--sources", required=True, help="folder with a <table>.parquet for each source table")
+
+    for sub in (report, check):
+        sub.add_argument("--output", required=True, help="a folder that does not exist yet")
 
     command("compact", _compact, "rewrite each table as one batch")
     command("unused", _unused, "list the batch folders that no table needs any more")
@@ -139,4 +171,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
-    args.action(Warehouse(build_session(), args.warehouse), args)
+    args.action(args)

@@ -1,5 +1,7 @@
 """Reading and writing JSON payloads."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -10,6 +12,8 @@ from larder.operators.sizing import spread
 # parsed as `[payload, "marker"]`, and is complete only if the marker comes out second.
 _END_MARKER = "<end of payload>"
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 _DOCUMENT_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
@@ -18,18 +22,24 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_record(rows: DataFrame, column: str, shape: str) -> DataFrame:
+def with_record(rows: DataFrame, column: str, shape: str, verbatim: Sequence[str] = ()) -> DataFrame:
     """Add `record`: the JSON object in `column`, read as the struct or map type `shape`.
 
     The record is null unless the text is exactly one object. A field of the wrong kind reads as null
     and spoils no other. Parsing goes through the variant type because `from_json` passes numbers
     through doubles; this turns on the session setting by which the last of a repeated key counts.
+
+    Args:
+        verbatim: paths of the string fields, such as ids, in which a number must keep its spelling.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = f"""'[' || {column} || ',"{_END_MARKER}"]'"""
-    parsed = spread(rows, column).selectExpr("*", f"try_parse_json({wrapped}) AS parsed")
     is_complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARKER}'"
-    record = f"CASE WHEN {is_complete} THEN try_variant_get(parsed, '$[0]', '{shape}') END"
+    parsed = (
+        spread(rows, column)
+        .selectExpr("*", f"""try_parse_json('[' || {column} || ',"{_END_MARKER}"]') AS parsed""")
+        .withColumn("parsed", F.expr(f"CASE WHEN {is_complete} THEN try_variant_get(parsed, '$[0]', '{shape}') END"))
+    )
+    record = _respelt_as_sent("parsed", column, shape, verbatim) if verbatim else "parsed"
     return parsed.select(F.expr("* EXCEPT (parsed)"), computed_once(F.expr(record)).alias("record"))
 
 
@@ -46,6 +56,16 @@ def read_document(column: str, schema: StructType) -> Column:
     return computed_once(F.from_json(column, schema, {"mode": "FAILFAST"}))
 
 
+def _respelt_as_sent(record: str, column: str, shape: str, paths: Sequence[str]) -> str:
+    """The parser turns 7.0 into 7, so the rare record with such a field is read again with it quoted."""
+    fields = ", ".join(f"{record}.{path}" for path in paths)
+    names = "|".join(path.rpartition(".")[2] for path in paths)
+    number_field = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})'
+    quoted = f"""regexp_replace({column}, r'{number_field}', '$1"$2"')"""
+    has_number = f"concat_ws(';', '', {fields}, '') RLIKE ';[-.E0-9]++;'"
+    return f"if({has_number}, try_variant_get(try_parse_json({quoted}), '$', '{shape}'), {record})"
+
+
 def _sorted_fields(prefix: str, struct: StructType) -> str:
     names = sorted(struct.fieldNames())
     fields = (f"{_with_sorted_keys(f'{prefix}`{name}`', struct[name].dataType)} AS `{name}`" for name in names)

@@ -80,7 +80,7 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 def courier_records(rows: DataFrame, payload: str = "payload") -> DataFrame:
     """Add `courier_id`, `courier_name` and `is_broken` from a courier payload."""
-    return with_record(rows, payload, _COURIER).selectExpr(
+    return with_record(rows, payload, _COURIER, verbatim=["_id", "name"]).selectExpr(
         "* EXCEPT (record)",
         "record IS NULL AS is_broken",
         "record._id AS courier_id",
@@ -93,7 +93,8 @@ def delivery_records(rows: DataFrame, *columns: str, payload: str = "payload") -
     wanted = {name: DELIVERY_COLUMNS[name] for name in ("delivery_id", *columns)}
     shape = _text_fields(*dict.fromkeys(field for field, _ in wanted.values()))
     typed = F.struct(*(read(f"record.{field}").alias(name) for name, (field, read) in wanted.items()))
-    converted = with_record(rows, payload, shape).withColumn("typed", computed_once(typed))
+    texts = [field for field, read in wanted.values() if read is F.col]
+    converted = with_record(rows, payload, shape, verbatim=texts).withColumn("typed", computed_once(typed))
     return converted.selectExpr("* EXCEPT (record, typed)", "record IS NULL AS is_broken", "typed.*")
 
 
@@ -112,7 +113,8 @@ def bonus_transactions(events: DataFrame, with_amounts: bool = True) -> DataFram
 
     line = _text_fields("product_id", *(PAYMENT_AMOUNTS if with_amounts else ()))
     shape = f"struct<order_id: string, order_date: string, product_payments: array<{line}>>"
-    records = with_record(events.where("event_type = 'bonus_transaction'"), "event_value", shape)
+    texts = ["order_id", "order_date", "product_payments.product_id"]
+    records = with_record(events.where("event_type = 'bonus_transaction'"), "event_value", shape, verbatim=texts)
     transactions = records.where("record.order_id IS NOT NULL").selectExpr(
         "id AS event_id", "record.order_id AS order_key", "record.order_date", "record.product_payments AS payments"
     )

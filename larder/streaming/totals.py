@@ -200,7 +200,7 @@ def keep_outbox_volume(
     The state is one small row per window and type, so it needs no watermark and no late event is lost.
     It keeps the number of shuffle partitions that the session has at the first start; a few are enough.
     """
-    checked = with_record(events, "event_value", "struct<user_id: string>")
+    checked = with_record(events, "event_value", "struct<>")
     counts = checked.groupBy(F.window("event_ts", window), "event_type").agg(
         F.expr("count(*) AS event_count"),
         F.expr("count_if(record IS NULL) AS broken_count"),

@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one run of a load did. `closed` counts versions that were given an end."""
+    """What one run of a load did.
+
+    In a history, `inserted` counts the versions opened and `closed` those given an end. `rows_rejected`
+    counts the source rows that staging left out; in later loads, one entry for each rule that a row broke.
+    """
 
     load_name: str
     rows_read: int = 0

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from larder import cli
 from larder.sources import paged, pages
@@ -15,7 +16,7 @@ from larder.sources.documents import read_export
 from larder.warehouse import connections, staging, tables
 from larder.warehouse.jobs import run_loads
 from larder.warehouse.settings import Settings
-from tests.rows import at, sources_of, values
+from tests.rows import at, order, sources_of, values, write_sources
 
 
 def write_pages(files: pages.PageFiles, listing: dict, records: list[str], page_size: int = 50) -> None:
@@ -98,6 +99,15 @@ def test_the_command_line_stages_exports_that_use_the_order_systems_field_names(
     assert (landed["order_date"], landed["order_user"]) == ("2024-03-01 12:00:00", {"id": "u1"})
 
 
+def test_the_command_line_checks_a_source_folder_and_replaces_no_output(spark, tmp_path):
+    folder = write_sources(tmp_path / "sources", order_docs=[order("o1", user=None), order("o2")])
+    command = ["check", "orders", "--sources", folder, "--output", str(tmp_path / "found")]
+    cli.main(command)
+    assert values(spark.read.parquet(str(tmp_path / "found"))) == [("o1", 0, "user_null")]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        cli.main(command)
+
+
 def test_a_malformed_export_line_fails_the_read(spark, tmp_path):
     # The line is cut off on purpose.
     (tmp_path / "users.json").write_text('{"_id": "u1", "update_ts": "2024-01-01 00:00:00"}\n{"_id": "u2", "na')

@@ -37,7 +37,7 @@ def test_cursors_reach_the_scan(spark, mixed_dir, plan_of, load, cursor, pushed)
 
 def test_a_payload_is_parsed_once_however_many_rules_read_it(spark, mixed_dir, plan_of):
     plan = plan_of(quality.check_delivery_rows(spark, mixed_dir))
-    assert (plan.count("parseJson"), plan.count("Exchange")) == (1, 0)
+    assert (plan.count("parseJson(concat"), plan.count("Exchange")) == (1, 0)
 
 
 def test_order_edits_take_one_shuffle_and_only_the_columns_they_compare(spark, mixed_dir, plan_of):

@@ -65,6 +65,10 @@ def test_text_fields_follow_json(spark):
         '{"n\\u0061me": "\\ud83d\\ude00\\n"}': "😀\n",
         '{"Name": "other case"}': None,
         '{"name": 100000000000000000000000}': "100000000000000000000000",
+        '{"name":7.0}': "7.0",
+        '{"name" : -1.50E+2 , "_id": "\\"name\\": 5,"}': "-1.50E+2",
+        '{"name": "\\"name\\": 5}"}': '"name": 5}',
+        '{"name": 07}': None,
         '{"name": ""}': "",
     }
     assert dict(courier_records(feed(spark, names)).select("payload", "courier_name").collect()) == names
@@ -94,14 +98,14 @@ def test_huge_numbers_break_range_rules_and_not_null_rules(spark):
 
 
 def test_a_bad_payment_line_spoils_no_other(spark):
-    line = '{"product_id": 5, "bonus_payment": 12345678901234.56789, "bonus_grant": "x", "bonus_grant": "1"}'
+    line = '{"product_id": 5.0, "bonus_payment": 12345678901234.56789, "bonus_grant": "x", "bonus_grant": "1"}'
     lists = [f"[7, null, {line}]", '"[{}]"', '{"product_id": "p"}', '[{}], "product_payments": 3']
     events = [event(number, f'{{"order_id": "o", "product_payments": {text}}}') for number, text in enumerate(lists)]
     read = payment_lines(bonus_transactions(source(spark, "bonus_outbox", events)))
     assert values(read, "event_id", "payment_no", "product_id", "bonus_payment", "bonus_grant") == [
         (0, 1, None, None, None),
         (0, 2, None, None, None),
-        (0, 3, "5", Decimal("12345678901234.56789"), 1),
+        (0, 3, "5.0", Decimal("12345678901234.56789"), 1),
     ]
 
 
