@@ -21,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if root:
             return root
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = NewFolder(spark, tempfile.gettempdir(), "larder")
         context.setCheckpointDir(folder.path)
@@ -54,14 +54,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into shared Parquet files.
 
     Unlike a cache, the result survives the loss of any executor. It also cuts the lineage and gives
     Spark a measured size to choose join strategies by.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path, mode="append")
+    rows.write.parquet(path, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
