@@ -9,15 +9,14 @@ compared through recipes about a fiftieth of their size.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.rows import counted_lookup, keep_rows, row_key
+from larder.llm.rows import counted_lookup, keep_rows, row_key, sized_lookup
 from larder.llm.texts import text_or_empty
 from larder.operators.joins import as_lookup
-from larder.storage.scratch import materialize, materialize_measured
+from larder.storage.scratch import materialize
 
 # A sentence or line of at most 256 characters, or the whole of an empty text.
 SENTENCE = r"(?s)[^.\n]{0,255}.|\A\z"
 MAX_CHUNK_SENTENCES = 256
-BROADCAST_CHUNK_BYTES = 16 << 20
 
 
 def find_copies(docs: DataFrame, chunk_sentences: int = 16, digest_bits: int = 64) -> DataFrame:
@@ -89,8 +88,5 @@ def _colliding_chunks(chunks: DataFrame) -> DataFrame:
     texts = chunks.select("digest", "chunk")
     ambiguous = counted_lookup(texts.distinct().groupBy("digest").count().where("count > 1"))
     variants = texts.join(ambiguous, "digest", "left_semi").distinct()
-    variants, size = materialize_measured(
-        variants.selectExpr("*", "row_number() OVER (PARTITION BY digest ORDER BY chunk) AS variant"),
-        F.expr("coalesce(sum(octet_length(chunk) + 32), 0)"),
-    )
-    return F.broadcast(variants) if size <= BROADCAST_CHUNK_BYTES else variants
+    numbered = variants.selectExpr("*", "row_number() OVER (PARTITION BY digest ORDER BY chunk) AS variant")
+    return sized_lookup(numbered, F.octet_length("chunk"))

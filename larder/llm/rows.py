@@ -7,6 +7,9 @@ from larder.llm.texts import text_or_empty
 from larder.operators.joins import broadcast_if_small
 from larder.storage.scratch import materialize_measured
 
+BROADCAST_BYTES = 16 << 20
+ROW_OVERHEAD_BYTES = 48
+
 
 def row_key() -> Column:
     """Sixteen bytes that stand for a row's `doc_id` and text, since ids alone may be null or repeated."""
@@ -28,6 +31,12 @@ def counted_lookup(narrow_rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*materialize_measured(narrow_rows, F.count("*")))
 
 
+def sized_lookup(rows: DataFrame, text_bytes: Column) -> DataFrame:
+    """`counted_lookup` for rows with texts of any length, which are measured in bytes."""
+    rows, size = materialize_measured(rows, F.sum(F.coalesce(text_bytes, F.lit(0)) + ROW_OVERHEAD_BYTES))
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, one per `row_key`. `verdicts` has `row_key` and `kept` for every row."""
     exceptions = counted_lookup(

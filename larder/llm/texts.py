@@ -1,11 +1,13 @@
 """Running numpy and Arrow code over the texts of a corpus, a bounded number of bytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,18 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def broadcast_model[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Send a model of bounded size to the executors, together with its code. Tasks call the result to get it."""
+    shared, loaded = spark.sparkContext.broadcast(cloudpickle.dumps(model)), []
+
+    def load() -> Model:
+        if not loaded:
+            loaded.append(pickle.loads(shared.value))
+        return loaded[0]
+
+    return load
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches down to `batch_bytes` of their last column. A longer text stays whole, in a batch of its own."""
     for batch in batches:
