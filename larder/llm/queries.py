@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.exact_dedup import find_copies
+from larder.llm.jaccard_join import jaccard_join
+from larder.llm.lm_scoring import fit_language_model, score_texts
 from larder.llm.packing import pack_documents
+from larder.llm.piece_codec import encode_nbest
 from larder.llm.repetition import COUNTS, SHARE_LIMITS, judge_repetition
 from larder.llm.substring_dedup import remove_repeats
 from larder.llm.tokenizing import vocabulary_path
+from larder.llm.toxicity import fit_toxicity, score_toxicity
+from larder.llm.warc import read_warc, write_warc
+from larder.storage.scratch import scratch_folder
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -19,7 +26,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's `doc_id` falls into one of `folds` stable folds. A null id falls into none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +55,37 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its group of identical texts and the row of it that stays."""
     return find_copies(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class and number of links at a Jaccard index of 0.8 on five-word n-grams."""
+    return jaccard_join(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model trained on six of seven folds, and under its unigrams."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best SentencePiece segmentations of every document, each checked by decoding it."""
+    return encode_nbest(read_table(spark, folder, "documents"), vocabulary_path(PIECE_MODEL), n_best=3)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page's record says after all pages were written to WARC files and read back."""
+    archives = scratch_folder(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), archives)
+    return read_warc(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from the labels of four of five folds, with its evidence."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model, carry=["doc_id", held_out.alias("held_out")])
