@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.sizing import is_tiny
-
 # A few tens of megabytes of ids and numbers.
 BROADCAST_ROWS = 500_000
 
@@ -25,7 +23,7 @@ def as_lookup(aggregate: DataFrame, row_count: int | None = None) -> DataFrame:
     """
     if row_count is not None and row_count <= BROADCAST_ROWS:
         return F.broadcast(aggregate)
-    return aggregate if is_tiny(aggregate) else aggregate.hint("rebalance")
+    return aggregate.hint("rebalance")
 
 
 def same_key(left: str, right: str, key: Sequence[str]) -> str:
