@@ -4,7 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -15,15 +15,19 @@ from larder.reports import customers, payouts, sales
 from larder.session import build_session
 from larder.sources.tables import Sources
 from larder.streaming import continuous
+from larder.streaming.live import LIVE_TABLES
 from larder.streaming.runner import LOAD_CYCLE, source_streams
 from larder.warehouse import jobs, status
+from larder.warehouse.backfill import restate
 from larder.warehouse.connections import connect
 from larder.warehouse.settings import Settings
 from larder.warehouse.star import StoredStar
 from larder.warehouse.store import Warehouse
+from larder.warehouse.takeover import import_warehouse
 
 REPORTS = {
     "courier-pay": payouts.courier_order_pay,
+    "double-pay": payouts.courier_double_pay,
     "statements": payouts.restaurant_monthly_statement,
     "margin": payouts.platform_margin_monthly,
     "wide-sales": sales.wide_sales,
@@ -53,6 +57,7 @@ STATUS_VIEWS = {
     "sizes": status.table_sizes,
     "cursors": Warehouse.cursors,
     "held": status.held_rows,
+    "waiting": lambda warehouse: status.pending_order_ages(warehouse, datetime.now()),
     "facts": status.fact_totals,
     "payables": status.payables,
 }
@@ -80,7 +85,7 @@ def _load(args: Namespace) -> None:
     warehouse, settings = _warehouse(args), _settings(args)
     sources = Sources.from_folder(warehouse.spark, args.sources) if args.sources else Sources(_no_source)
     if args.connections:
-        sources = connect(sources, warehouse, json.loads(args.connections.read_text()), args.as_of, settings)
+        sources = connect(sources, warehouse, json.loads(args.connections.read_text()), args.as_of)
     jobs.run_loads(warehouse, jobs.GROUPS[args.group], sources, settings)
 
 
@@ -94,6 +99,14 @@ def _stream(args: Namespace) -> None:
             warehouse.spark.streams.awaitAnyTermination()
 
 
+def _restate(args: Namespace) -> None:
+    restate(_warehouse(args), args.start, args.end)
+
+
+def _import(args: Namespace) -> None:
+    import_warehouse(args.old, _warehouse(args))
+
+
 def _status(args: Namespace) -> None:
     view = STATUS_VIEWS[args.view](_warehouse(args))
     view.orderBy(*view.columns).show(args.rows, truncate=False)
@@ -108,12 +121,12 @@ def _check(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    jobs.compact(_warehouse(args))
+    jobs.compact(_warehouse(args), jobs.all_tables() + LIVE_TABLES)
 
 
 def _unused(args: Namespace) -> None:
     warehouse = _warehouse(args)
-    for table in jobs.all_tables():
+    for table in jobs.all_tables() + LIVE_TABLES:
         for folder in warehouse.open(table).unused_folders():
             print(folder)
 
@@ -148,6 +161,13 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--lookback-days", type=float, help="skip delivery records that come later than this")
         sub.add_argument("--compact-after", type=int, help="compact a table once it has more batches than this")
 
+    period = command("restate", _restate, "rebuild a period's headers, facts and marts from current staging")
+    period.add_argument("--start", required=True, type=date.fromisoformat, help="the period's first day")
+    period.add_argument("--end", required=True, type=date.fromisoformat, help="the day after its last")
+
+    takeover = command("import", _import, "take over a warehouse that is linked by serial ids")
+    takeover.add_argument("--old", required=True, help="folder with a Parquet table for each dimension and fact")
+
     show = command("status", _status, "show sizes, cursors, held rows or control totals")
     show.add_argument("view", choices=STATUS_VIEWS)
     show.add_argument("--rows", type=int, default=200, help="most rows to print")

@@ -2,7 +2,7 @@
 
 Each package keeps them in its `sql` folder, one SELECT per file. A statement may read the source
 tables and, by file name, any other statement. `early_<name>` is `<name>` over the source rows that had
-arrived before the cut-off of the two-run plans.
+arrived before the cut-off of the two-run plans, and `restated_<name>` is `<name>` after a restatement.
 """
 
 import re
@@ -10,7 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _RELATION = re.compile(r"(?<!DISTINCT )\b(FROM|JOIN)\s+(\w+)")
-_EARLY = "early_"
+_VARIANTS = ("early", "restated")
 
 
 @cache
@@ -41,11 +41,12 @@ def standalone(query: str) -> str:
 
 def _definition(name: str) -> str | None:
     known = statements()
-    if name in known or name.removeprefix(_EARLY) not in known:
+    variant, _, base = name.partition("_")
+    if name in known or variant not in _VARIANTS or base not in known:
         return known.get(name)
 
-    def earlier(match: re.Match) -> str:
+    def of_variant(match: re.Match) -> str:
         keyword, relation = match.groups()
-        return f"{keyword} {_EARLY}{relation}" if relation in known or _EARLY + relation in known else match[0]
+        return f"{keyword} {variant}_{relation}" if relation in known or f"{variant}_{relation}" in known else match[0]
 
-    return _RELATION.sub(earlier, known[name.removeprefix(_EARLY)])
+    return _RELATION.sub(of_variant, known[base])

@@ -30,9 +30,10 @@ def read_time(column: str) -> Column:
     return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp_ntz"))
 
 
-def time_text(column: str) -> Column:
+def time_text(column: Column | str) -> Column:
     """A time as `yyyy-MM-dd HH:mm:ss.SSSSSS`."""
-    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), F.col(column).cast("string"), 1)
+    time = F.col(column) if isinstance(column, str) else column
+    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), time.cast("string"), 1)
 
 
 def month_of(column: str) -> Column:

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from larder.operators.sizing import spread
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The next number outside any string, and all that precedes it.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)(-?\d[\d.eE+-]*+)'
+# A field whose number the parser would pass through a double: it has an exponent or too many digits.
+_INEXACT_NUMBER = r":\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
 
-# Spark's JSON readers stop after the first value and accept whatever follows it. So a payload is
-# parsed as `[payload, "marker"]`, and is complete only if the marker comes out second.
-_END_MARKER = "<end of payload>"
-
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-
-_DOCUMENT_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
+_DOCUMENT_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": _WHOLE_SECONDS, "timestampFormat": _WHOLE_SECONDS}
 
 
 def computed_once(value: Column) -> Column:
@@ -25,21 +24,25 @@ def computed_once(value: Column) -> Column:
 def with_record(rows: DataFrame, column: str, shape: str, verbatim: Sequence[str] = ()) -> DataFrame:
     """Add `record`: the JSON object in `column`, read as the struct or map type `shape`.
 
-    The record is null unless the text is exactly one object. A field of the wrong kind reads as null
-    and spoils no other. Parsing goes through the variant type because `from_json` passes numbers
-    through doubles; this turns on the session setting by which the last of a repeated key counts.
+    The record is null unless the text is exactly one object. A string field that holds another kind of value
+    reads as that value's JSON text, numbers exactly; any other field of the wrong kind reads as null. Neither
+    spoils another field. Parsing goes through the variant type because `from_json` passes numbers through
+    doubles; this turns on the session setting by which the last of a repeated key counts.
 
     Args:
         verbatim: paths of the string fields, such as ids, in which a number must keep its spelling.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_complete = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARKER}'"
+    # Spark's JSON readers stop after the first value and accept whatever follows it. So the payload is parsed
+    # in a list with its own digest, which it cannot contain, and is complete only if that comes out second.
+    is_complete = "try_variant_get(parsed, '$[1]', 'string') = digest"
     parsed = (
-        spread(rows, column)
-        .selectExpr("*", f"""try_parse_json('[' || {column} || ',"{_END_MARKER}"]') AS parsed""")
+        rows.selectExpr("*", f"md5({column}) AS digest")
+        .selectExpr("*", f"""try_parse_json('[' || {column} || ',"' || digest || '"]') AS parsed""")
         .withColumn("parsed", F.expr(f"CASE WHEN {is_complete} THEN try_variant_get(parsed, '$[0]', '{shape}') END"))
+        .drop("digest")
     )
-    record = _respelt_as_sent("parsed", column, shape, verbatim) if verbatim else "parsed"
+    record = _respelt_as_sent("parsed", column, shape, verbatim) if shape.startswith("struct") else "parsed"
     return parsed.select(F.expr("* EXCEPT (parsed)"), computed_once(F.expr(record)).alias("record"))
 
 
@@ -52,18 +55,17 @@ def document_json(schema: StructType) -> Column:
 
 
 def read_document(column: str, schema: StructType) -> Column:
-    """A document written by `document_json`, as a struct. Malformed text is an error."""
-    return computed_once(F.from_json(column, schema, {"mode": "FAILFAST"}))
+    """A document written by `document_json`, as a struct. A field of another kind than declared is null."""
+    return computed_once(F.from_json(column, schema))
 
 
 def _respelt_as_sent(record: str, column: str, shape: str, paths: Sequence[str]) -> str:
-    """The parser turns 7.0 into 7, so the rare record with such a field is read again with it quoted."""
-    fields = ", ".join(f"{record}.{path}" for path in paths)
-    names = "|".join(path.rpartition(".")[2] for path in paths)
-    number_field = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})'
-    quoted = f"""regexp_replace({column}, r'{number_field}', '$1"$2"')"""
-    has_number = f"concat_ws(';', '', {fields}, '') RLIKE ';[-.E0-9]++;'"
-    return f"if({has_number}, try_variant_get(try_parse_json({quoted}), '$', '{shape}'), {record})"
+    """The parser turns 7.0 into 7 and rounds 1e400, so a rare record like that is read again with numbers quoted."""
+    fields = "".join(f"{record}.{path}, " for path in paths)
+    altered = f"concat_ws(';', '', {fields}'') RLIKE ';[-.E0-9]++;' OR {column} RLIKE r'{_INEXACT_NUMBER}'"
+    quoted = f"""regexp_replace({column}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    reread = f"try_variant_get(try_parse_json({quoted}), '$', '{shape}')"
+    return f"if({record} IS NOT NULL AND ({altered}), {reread}, {record})"
 
 
 def _sorted_fields(prefix: str, struct: StructType) -> str:

@@ -11,14 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.sizing import is_tiny
-from larder.storage.scratch import materialize
+from larder.operators.joins import broadcast_if_small
+from larder.storage.scratch import materialize, materialize_measured
 
-# Keys are counted in hash buckets, which bounds the result of the count. A bucket is hot if it has
-# more than HOT_ROWS rows and more than HOT_SHARE of the rows of all such buckets.
-COUNT_BUCKETS = 65_536
+# A key with more rows than this is hot, however large the input.
 HOT_ROWS = 100_000
-HOT_SHARE = 1 / 4096
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -109,24 +106,18 @@ def by_group_size(
 ) -> DataFrame:
     """Run `compute(rows, scanner)`, giving it the sliced scanner for the rows of hot keys.
 
-    Every row is processed; the count taken here only decides by which plan. The rows of ordinary keys
-    come partitioned by key, so that all of `compute`'s steps on them share one shuffle.
+    Every row is processed; the count taken here only decides by which plan. It reads `rows` once more, so
+    they should be stored or materialized. The rows of ordinary keys come partitioned by key, so that all of
+    `compute`'s steps on them share one shuffle.
     """
-    bucket = f"pmod(xxhash64({', '.join(key)}), {COUNT_BUCKETS})"
-    hot = _hot_buckets(rows, bucket)
-    if not hot:
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    hot, count = materialize_measured(hashed.groupBy("key_hash").count().where(f"count > {HOT_ROWS}"), F.count("*"))
+    if not count:
         return compute(rows.repartition(*key), scan_whole_groups)
-    is_hot = f"{bucket} IN ({', '.join(map(str, hot))})"
-    ordinary = compute(rows.where(f"NOT {is_hot}").repartition(*key), scan_whole_groups)
-    return ordinary.unionByName(compute(rows.where(is_hot), scan_in_slices))
-
-
-def _hot_buckets(rows: DataFrame, bucket: str) -> list[int]:
-    if is_tiny(rows):
-        return []
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().where(f"count > {HOT_ROWS}").collect())
-    fair_share = sum(sizes.values()) * HOT_SHARE
-    return [number for number, size in sizes.items() if size > fair_share]
+    ordinary, crowded = (
+        hashed.join(broadcast_if_small(hot, count), "key_hash", how).drop("key_hash") for how in ("anti", "semi")
+    )
+    return compute(ordinary.repartition(*key), scan_whole_groups).unionByName(compute(crowded, scan_in_slices))
 
 
 def _over(key: Sequence[str], order: Sequence[str]) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.times import instant_sql
 from larder.operators.joins import same_key
 from larder.operators.scans import max_before, scan_in_slices
 from larder.storage.scratch import materialize
@@ -12,6 +13,9 @@ from larder.storage.scratch import materialize
 # Up to this many versions, testing a row against each version of its key is the cheapest join.
 LONG_HISTORY = 512
 
+# Before and after every time that can be read from a source.
+NO_TIME, AFTER_ALL_TIMES = "0000-01-01", "10000-01-01"
+
 
 def join_version_at(
     rows: DataFrame, history: DataFrame, key: Sequence[str], at: str, **take: str
@@ -37,6 +41,18 @@ def join_version_at(
     return everything.select(*rows.columns, *take)
 
 
+def with_margins(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A gapless history with a version of nulls before each key's first and after its last, so that any time has one."""
+    margins = f"""stack(2,
+        0, {instant_sql(NO_TIME)}, first_from,
+        last_no + 1, last_to, {instant_sql(AFTER_ALL_TIMES)}
+    ) AS (version_no, active_from, active_to)"""
+    spans = history.groupBy(*key).agg(
+        F.expr("min(active_from) AS first_from"), F.expr("max(active_to) AS last_to"), F.expr("max(version_no) AS last_no")
+    )
+    return history.unionByName(spans.selectExpr(*key, margins), allowMissingColumns=True)
+
+
 def _join_covering(
     rows: DataFrame, history: DataFrame, on: list[str], at: str, take: dict[str, str]
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """How loads keep their place and account for their rows."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -38,11 +39,12 @@ def incremental_resume(
         for run_no, view in enumerate(views, start=1):
             report = load.run(warehouse, view[load.source])
             cursor = load.cursor(warehouse)
-            reached = (cursor.get("last_loaded_id"), cursor.get("last_read_ts"))
+            reached = (cursor.get("last_loaded_id"), cursor.get("last_loaded_ts"))
             runs.append((load.source, run_no, report.rows_read, *reached))
         return runs
 
-    outbox, orders = in_parallel(spark, partial(runs_of, staging.EVENTS), partial(runs_of, staging.ORDERS))
+    each_order_once = replace(staging.ORDERS, passes_rejects=True)
+    outbox, orders = in_parallel(spark, partial(runs_of, staging.EVENTS), partial(runs_of, each_order_once))
     schema = "source_table string, run_no int, rows_read bigint, last_loaded_id bigint, last_loaded_ts string"
     runs = spark.createDataFrame(outbox + orders, schema)
     return runs.withColumn("last_loaded_ts", F.col("last_loaded_ts").cast("timestamp_ntz"))

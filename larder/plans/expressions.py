@@ -37,7 +37,8 @@ def filter_status(
 def json_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The account, order and first product that each outbox event names; null where it has none."""
     shape = "struct<user_id: string, order_id: string, product_payments: array<struct<product_id: string>>>"
-    return with_record(read_source(spark, source_dir, "bonus_outbox"), "event_value", shape).selectExpr(
+    ids = ["user_id", "order_id", "product_payments.product_id"]
+    return with_record(read_source(spark, source_dir, "bonus_outbox"), "event_value", shape, ids).selectExpr(
         "id",
         "record IS NULL AS is_broken",
         "record.user_id AS account_id",

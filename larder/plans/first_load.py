@@ -89,7 +89,7 @@ def stg_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stg_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last record received for each delivery and order time."""
-    return loaded_table(spark, source_dir, staging.DELIVERIES).drop("feed_seq")
+    return loaded_table(spark, source_dir, staging.DELIVERIES).drop("feed_seq", "order_month")
 
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:

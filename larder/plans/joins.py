@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import instant_sql
-from larder.operators.temporal import join_version_at
+from larder.functions.times import instant, instant_sql
+from larder.operators.temporal import NO_TIME, join_version_at, with_margins
 from larder.plans.next_batch import CUTOFF
 from larder.sources.records import bonus_transactions, latest_orders, payment_lines
 from larder.sources.tables import Sources, read_source
+from larder.storage.scratch import materialize
 from larder.warehouse import dimensions, facts, tables
 from larder.warehouse.star import DerivedStar
 
@@ -80,21 +81,16 @@ def join_version_as_of(spark: SparkSession, source_dir: str, as_of: datetime = C
     """Every order under its restaurant's name when it was placed, and at the reporting time `as_of`."""
     star = DerivedStar.from_folder(spark, source_dir)
     orders, restaurants = star.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS)
-    at_order = join_version_at(
-        orders,
-        restaurants,
-        ["restaurant_id"],
-        "order_ts",
-        version_at_order="version_no",
-        name_at_order="restaurant_name",
-    )
     moment = instant_sql(as_of)
     reported = restaurants.where(f"active_from <= {moment} AND {moment} < active_to").selectExpr(
         "restaurant_id", "version_no AS version_as_of", "restaurant_name AS name_as_of"
     )
-    return at_order.join(reported, "restaurant_id", "left").select(
-        "order_key", "restaurant_id", "order_ts", "version_at_order", "name_at_order", "version_as_of", "name_as_of"
-    )
+    versions = restaurants.selectExpr("*", "version_no AS version_at_order", "restaurant_name AS name_at_order")
+    # Orders are joined only once, because a second join on the restaurant would keep Spark from splitting a busy one.
+    both = materialize(with_margins(versions, ["restaurant_id"]).join(reported, "restaurant_id", "left"))
+    dated = orders.select("order_key", "restaurant_id", "order_ts", F.coalesce("order_ts", instant(NO_TIME)).alias("ts"))
+    taken = {name: name for name in ("version_at_order", "name_at_order", "version_as_of", "name_as_of")}
+    return join_version_at(dated, both, ["restaurant_id"], "ts", **taken).drop("ts")
 
 
 def join_lateral_unnest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Whole layers built from the sources, each summarised from what it stored."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.first_load import loaded_warehouse
-from larder.plans.next_batch import CUTOFF
+from larder.plans.next_batch import CUTOFF, run_twice
 from larder.plans.recovery import run_with_stop
 from larder.sources.tables import Sources
 from larder.warehouse import facts, marts, staging, status
+from larder.warehouse.backfill import restate
 from larder.warehouse.jobs import ALL_LOADS, DIMENSION_LOADS, run_loads
 from larder.warehouse.store import Warehouse
 
@@ -50,3 +51,15 @@ def run_warehouse_restart(spark: SparkSession, source_dir: str, cutoff: datetime
     run_with_stop(warehouse, ALL_LOADS, sources, before_cursor_of=facts.SALES)
     run_loads(warehouse, ALL_LOADS, sources)
     return status.table_sizes(warehouse)
+
+
+def run_warehouse_backfill(
+    spark: SparkSession, source_dir: str, start: date = date(2024, 2, 1), end: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Restate a period of a warehouse loaded in two runs; report each month's rows and amounts before and after."""
+    warehouse, key = run_twice(spark, source_dir, CUTOFF, *ALL_LOADS).warehouse, ["load_name", "period"]
+    before = status.monthly_amounts(warehouse).toDF(*key, "rows_before", "amount_before")
+    restate(warehouse, start, end)
+    after = status.monthly_amounts(warehouse).toDF(*key, "rows_after", "amount_after")
+    figures = ("rows_before", "rows_after", "amount_before", "amount_after")
+    return before.join(after, key, "full").selectExpr(*key, *(f"coalesce({name}, 0) AS {name}" for name in figures))

@@ -19,16 +19,19 @@ from larder.plans.first_load import (
     TIP_COLUMNS,
     USER_COLUMNS,
 )
+from larder.quality.reconcile import settlement_differences
 from larder.sources.tables import Sources
 from larder.storage.schema import Table
 from larder.storage.table import StoredTable
-from larder.warehouse import dimensions, facts, headers, marts, staging, tables
+from larder.warehouse import dimensions, facts, headers, marts, staging, status, tables
 from larder.warehouse.jobs import AnyLoad, run_loads, with_upstream
 from larder.warehouse.load import Load
 from larder.warehouse.settings import Settings
+from larder.warehouse.star import DerivedStar
 from larder.warehouse.store import Warehouse
 
 CUTOFF = datetime(2024, 3, 15, 19)
+SECOND_RUN = datetime(2024, 4, 22)
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ def dim_restaurants_merge(spark: SparkSession, source_dir: str, cutoff: datetime
 
 
 def dim_couriers_merge(
-    spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF, as_of: datetime = datetime(2024, 4, 22)
+    spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF, as_of: datetime = SECOND_RUN
 ) -> DataFrame:
     """Courier history caught up from the current staging table, all changes being dated `as_of`."""
     sources, warehouse = Sources.from_folder(spark, source_dir), Warehouse.temporary(spark)
@@ -127,6 +130,17 @@ def late_dimension_rows(spark: SparkSession, source_dir: str, cutoff: datetime =
     return held.selectExpr("order_key", *flags, "coalesce(outcome, 'waiting') AS outcome")
 
 
+def pending_order_age(
+    spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF, as_of: datetime = SECOND_RUN
+) -> DataFrame:
+    """How long, and for what, orders had waited after the run at `cutoff` and after the second run `as_of`."""
+    sources, warehouse, reports = Sources.from_folder(spark, source_dir), Warehouse.temporary(spark), []
+    for run_no, (visible, moment) in enumerate([(sources.before(cutoff), cutoff), (sources, as_of)], start=1):
+        run_loads(warehouse, with_upstream(headers.ORDERS), visible)
+        reports.append(status.pending_order_ages(warehouse, moment).selectExpr(f"{run_no} AS run_no", "*"))
+    return union_all(reports)
+
+
 def surrogate_key(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The id of every user and restaurant version, beside the id it had after the first run."""
     runs = run_twice(spark, source_dir, cutoff, dimensions.USERS, dimensions.RESTAURANTS)
@@ -172,3 +186,9 @@ def mart_settlement_refresh(spark: SparkSession, source_dir: str, cutoff: dateti
 def mart_courier_ledger_refresh(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The courier ledger, with how the second run restated it. One late rating can reprice a month."""
     return _restated(spark, source_dir, cutoff, marts.COURIER_LEDGER, "courier_reward_sum")
+
+
+def settlement_drift(spark: SparkSession, source_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Where the settlement kept through both runs differs from a rebuild: the price of never correcting facts."""
+    kept = run_twice(spark, source_dir, cutoff, marts.SETTLEMENT).warehouse.read(tables.SETTLEMENT)
+    return settlement_differences(kept, DerivedStar.from_folder(spark, source_dir))

@@ -1,16 +1,6 @@
-WITH resolved AS (
-    SELECT o.order_key, o.user_id, o.restaurant_id, r.version_no AS restaurant_version, o.order_ts,
-           o.final_status AS order_status
-    FROM staged_orders o
-    JOIN dim_users u ON u.user_id = o.user_id
-    JOIN merged_timestamps t ON t.ts = o.order_ts
-    JOIN dim_restaurants_merge r
-        ON r.restaurant_id = o.restaurant_id AND r.active_from <= o.order_ts AND o.order_ts < r.active_to
-    WHERE o.final_status IS NOT NULL
-)
-SELECT r.*, 'inserted' AS action FROM resolved r ANTI JOIN early_dim_orders e USING (order_key)
+SELECT r.*, 'inserted' AS action FROM merged_resolved_orders r ANTI JOIN early_dim_orders e USING (order_key)
 UNION ALL
 SELECT e.* EXCLUDE (order_status), coalesce(r.order_status, e.order_status),
        if(r.order_status <> e.order_status, 'updated', 'unchanged')
 FROM early_dim_orders e
-LEFT JOIN resolved r ON r.order_key = e.order_key
+LEFT JOIN merged_resolved_orders r ON r.order_key = e.order_key

@@ -33,7 +33,9 @@ WITH quarantined(table_name, reason) AS (
         if(product_name IS NULL, 'product_name_null', NULL),
         CASE WHEN price IS NULL THEN 'price_null' WHEN price <= -0.005 THEN 'price_negative' END,
         if(abs(price) >= 999999999999.995, 'price_overflow', NULL)])
-    FROM staged_order_lines
+    FROM staged_order_lines l
+    SEMI JOIN dim_restaurants r
+        ON r.restaurant_id = l.restaurant_id AND r.active_from <= l.update_ts AND l.update_ts < r.active_to
     UNION ALL
     SELECT 'dm_orders', 'status_null' FROM staged_orders WHERE final_status IS NULL
     UNION ALL
@@ -42,13 +44,17 @@ WITH quarantined(table_name, reason) AS (
     FROM (
         SELECT 'fct_product_sales' AS table_name, unnest(['count', 'price', 'total_sum']) AS measure,
                unnest([round(quantity), price, quantity * price]) AS amount
-        FROM staged_order_lines
+        FROM staged_order_lines i
+        SEMI JOIN (SELECT * FROM outbox_payment_lines WHERE event_id > -1) p USING (order_key, order_date, product_id)
         UNION ALL
         SELECT 'fct_product_sales', unnest(['bonus_payment', 'bonus_grant']), unnest([bonus_payment, bonus_grant])
-        FROM outbox_payment_lines WHERE event_id > -1
+        FROM outbox_payment_lines p SEMI JOIN staged_order_lines i USING (order_key, order_date, product_id)
+        WHERE event_id > -1
         UNION ALL
         SELECT 'fct_order_deliveries', unnest(['tip_sum', 'rate']), unnest([tip_sum, abs(rate)])
-        FROM staged_deliveries
+        FROM staged_deliveries d
+        SEMI JOIN dim_orders o ON o.order_key = d.order_id
+        SEMI JOIN dim_deliveries h ON h.delivery_key = d.delivery_id
     )
     UNION ALL
     SELECT if(mart = 'ledger', 'dm_courier_ledger', 'dm_settlement_report'), rule FROM check_mart_rows
@@ -88,7 +94,6 @@ WITH quarantined(table_name, reason) AS (
     FROM staged_deliveries d
     LEFT JOIN dim_orders o ON o.order_key = d.order_id
     LEFT JOIN dim_deliveries h ON h.delivery_key = d.delivery_id
-    WHERE d.tip_sum >= 0 AND d.rate IS NOT NULL
 )
 SELECT table_name, held_in, reason, count(*) AS row_count
 FROM (SELECT *, 'quarantine' AS held_in FROM quarantined UNION ALL SELECT *, 'pending' FROM pending)

@@ -12,6 +12,15 @@ from larder.warehouse import marts, tables
 from larder.warehouse.settings import Tariff
 from larder.warehouse.star import Star
 
+SETTLEMENT_DIFFERENCES = {
+    "orders_diff": "orders_count",
+    "total_diff": "orders_total_sum",
+    "bonus_payment_diff": "orders_bonus_payment_sum",
+    "bonus_granted_diff": "orders_bonus_granted_sum",
+    "fee_diff": "order_processing_fee",
+    "reward_diff": "restaurant_reward_sum",
+}
+
 
 def orders_to_settlement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """For every staged order, whether it was settled or the first step at which it dropped out."""
@@ -36,6 +45,26 @@ def orders_to_settlement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     return traced.selectExpr("order_key", outcome, "ordered_sum", f"CAST(coalesce(total, 0) AS {TOTAL}) AS fact_sum")
 
 
+def settlement_differences(kept: DataFrame, star: Star, tariff: Tariff = Tariff()) -> DataFrame:
+    """The restaurant-days on which a `kept` settlement and one rebuilt from `star` differ, as rebuilt less kept."""
+    mart = tables.SETTLEMENT
+    rebuilt = valid_rows(star.settlement(tariff), marts.mart_rules(mart)).withColumn("is_stale", F.lit(False))
+    compared = kept.alias("kept").join(mart.conform(rebuilt).alias("rebuilt"), list(mart.key), "full")
+    differences = compared.selectExpr(
+        *mart.key,
+        """CASE WHEN rebuilt.orders_count IS NULL THEN 'only_kept'
+                WHEN kept.orders_count IS NULL THEN 'only_rebuilt'
+                ELSE 'changed' END AS drift""",
+        "kept.restaurant_reward_sum AS kept_reward",
+        "rebuilt.restaurant_reward_sum AS rebuilt_reward",
+        *(
+            f"CAST(coalesce(rebuilt.{column}, 0) - coalesce(kept.{column}, 0) AS {mart.columns[column]}) AS {name}"
+            for name, column in SETTLEMENT_DIFFERENCES.items()
+        ),
+    )
+    return differences.where(" OR ".join(f"{name} <> 0" for name in SETTLEMENT_DIFFERENCES))
+
+
 def bonus_lines(order_docs: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
     """The products of closed orders whose items and bonus payment lines do not match one to one."""
     latest = latest_orders(order_docs, "order_status", "order_date", "order_items.id AS product_ids")

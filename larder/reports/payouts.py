@@ -44,6 +44,26 @@ def courier_order_pay(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     )
 
 
+def courier_double_pay(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
+    """Per month, the pay for orders delivered more than once, and how much of it came after each first delivery."""
+    handed_over = star.read(tables.DM_DELIVERIES).select("delivery_key", "delivery_ts")
+    paid = with_order_pay(star.delivered_orders(), tariff).join(handed_over, "delivery_key")
+    orders = paid.groupBy("order_month", "order_key").agg(
+        F.expr("count(*) AS deliveries"),
+        F.expr(f"CAST(sum(order_pay) AS {UNROUNDED}) AS pay"),
+        F.expr("min_by(order_pay, struct(delivery_ts, delivery_key)) AS first_pay"),
+    )
+    repeated = "FILTER (WHERE deliveries > 1)"
+    months = orders.groupBy("order_month").agg(
+        F.expr(f"count(*) {repeated} AS order_count"),
+        F.expr(f"sum(deliveries) {repeated} AS delivery_count"),
+        F.expr(f"CAST(sum(pay) {repeated} AS {TOTAL}) AS pay_sum"),
+        F.expr(f"CAST(sum(pay - first_pay) {repeated} AS {TOTAL}) AS extra_pay"),
+        F.expr(f"CAST(sum(pay) AS {TOTAL}) AS month_pay"),
+    )
+    return months.where("order_count > 0")
+
+
 def restaurant_monthly_statement(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """Each restaurant's settled days by month, with its reward so far that year and the month before."""
     days = valid_rows(star.settlement(tariff), marts.mart_rules(tables.SETTLEMENT))

@@ -14,6 +14,11 @@ def courier_order_pay(spark: SparkSession, source_dir: str, tariff: Tariff = Tar
     return payouts.courier_order_pay(DerivedStar.from_folder(spark, source_dir), tariff)
 
 
+def courier_double_pay(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
+    """What orders that were delivered more than once cost in courier pay, per month."""
+    return payouts.courier_double_pay(DerivedStar.from_folder(spark, source_dir), tariff)
+
+
 def restaurant_monthly_statement(spark: SparkSession, source_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
     """Daily settlements rolled up to monthly statements."""
     return payouts.restaurant_monthly_statement(DerivedStar.from_folder(spark, source_dir), tariff)

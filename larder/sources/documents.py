@@ -3,31 +3,62 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.functions.times import instant_sql
+from larder.operators.payloads import JSON_STRING, with_record
 from larder.sources.tables import SCHEMAS
 
-# The columns that the order system itself calls by another name.
-NATIVE_FIELD_NAMES = {"order_date": "date", "order_user": "user"}
+# The fields that the order system itself calls by another name than the warehouse does.
+NATIVE_FIELD_NAMES = {"date": "order_date", "user": "order_user"}
 
 # With these, a malformed line fails the read instead of turning into nulls.
 STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
+# A document store's wrappers in compact JSON. Quotes inside a string are escaped, so no text can match.
+_WRAPPED_ID = rf'\{{"\$oid":({JSON_STRING})\}}'
+_WRAPPED_TIME = r'\{"\$date":"(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?Z?"\}'
 
-def read_collection(reader: DataFrameReader, source: str, field_names: Mapping[str, str] | None = None) -> DataFrame:
-    """Load a collection with the declared schema of its source table; nothing is inferred.
+
+def whole_documents(lines: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
+    """The lines of an export, in `value`, as `_id`, `update_ts` and the whole document in `object_value`.
+
+    Every field is kept, declared or not, with keys sorted at every depth. `{"$oid": ...}` becomes the id and
+    `{"$date": "..."}` the time in whole seconds, without a change of zone. A malformed line fails the read.
 
     Args:
-        field_names: the document field that holds each column, where it is not the column's own name.
+        renamed: new names for top-level fields.
     """
-    declared, names = StructType.fromDDL(SCHEMAS[source]), field_names or {}
-    stored = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in declared])
-    return reader.schema(stored).load().toDF(*declared.names)
+    parsed = with_record(lines.where("trim(value) <> ''"), "value", "map<string, variant>")
+    fields = F.coalesce("record", F.raise_error(F.expr("'Not a JSON document: ' || left(value, 100)")))
+    if renamed:
+        names = F.create_map(*(F.lit(name) for pair in renamed.items() for name in pair))
+        fields = F.transform_keys(fields, lambda name, _: F.coalesce(names[name], name))
+    canonical = F.to_json(F.to_variant_object(fields))
+    plain = F.regexp_replace(F.regexp_replace(canonical, _WRAPPED_ID, "$1"), _WRAPPED_TIME, '"$1 $2"')
+    return parsed.select(
+        _unwrapped(fields["_id"], "$oid").alias("_id"),
+        _unwrapped(fields["update_ts"], "$date").cast("timestamp_ntz").alias("update_ts"),
+        plain.alias("object_value"),
+    )
+
+
+def read_collection(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """A collection with all its fields, from the Spark source that `options` describe; by default JSON lines."""
+    options = dict(options)
+    kind = options.pop("format", "json")
+    if kind == "json":
+        return whole_documents(spark.read.load(format="text", **options), NATIVE_FIELD_NAMES)
+    documents = spark.read.load(format=kind, **options).withColumnsRenamed(NATIVE_FIELD_NAMES)
+    return documents.withColumns({"_id": F.expr("string(_id)"), "update_ts": F.expr("to_timestamp_ntz(update_ts)")})
 
 
 def read_export(spark: SparkSession, path: str, source: str, after: datetime) -> DataFrame:
-    """The documents of a JSON export, one per line, that were updated after a cursor."""
-    documents = read_collection(spark.read.format("json").options(path=path, **STRICT_JSON), source)
+    """The documents of a JSON export that were updated after a cursor, typed by the source's declared schema."""
+    documents = spark.read.options(**STRICT_JSON).json(path, SCHEMAS[source])
     return documents.where(f"update_ts > {instant_sql(after)}")
+
+
+def _unwrapped(value: Column, wrapper: str) -> Column:
+    return F.coalesce(F.try_variant_get(value, f"$['{wrapper}']", "string"), value.try_cast("string"))

@@ -11,6 +11,9 @@ from larder.storage.scratch import materialize
 # What the bonus system's database calls each source table.
 DATABASE_TABLES = {"bonus_outbox": "outbox", "bonus_ranks": "ranks", "bonus_users": "users"}
 
+# Times are read as wall-clock times, so that no zone can shift them.
+_READ_OPTIONS = {"fetchsize": 10_000, "preferTimestampNTZ": True}
+
 
 def read_past_id(
     spark: SparkSession, options: Mapping[str, str], source: str, last_id: int, connections: int = 8
@@ -26,7 +29,7 @@ def read_past_id(
     table = DATABASE_TABLES[source]
 
     def query(**specific) -> DataFrame:
-        return spark.read.format("jdbc").options(**{"fetchsize": 10_000, **options, **specific}).load()
+        return spark.read.format("jdbc").options(**{**_READ_OPTIONS, **options, **specific}).load()
 
     bounds = f"SELECT min(id) AS low, max(id) AS high FROM {table} WHERE id > {last_id:d}"
     low, high = (last_id if bound is None else bound for bound in query(query=bounds).first())

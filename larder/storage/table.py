@@ -13,18 +13,13 @@ from pyspark.sql import functions as F
 from larder.operators.constraints import breaks_any
 from larder.operators.joins import broadcast_if_small, same_key
 from larder.operators.merge import ACTIONS
-from larder.operators.sizing import is_tiny
 from larder.storage.files import Folder, NewFolder
 from larder.storage.journal import Journal
 from larder.storage.schema import Table, ddl, no_rows
-from larder.storage.scratch import materialize_measured
 
 # Every stored row also says which batch wrote it, and why.
 BATCH_COLUMNS = {"batch_no": "int", "action": "string"}
 
-# Joining a table of this size whole is quicker than narrowing it down first.
-SMALL_TABLE_ROWS = 500_000
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -74,7 +69,7 @@ class StoredTable:
 
     def read_with_batch(self, after: int = 0) -> DataFrame:
         """As `read`, with the `batch_no` and `action` of each row's last change."""
-        batches = self._batches_after(after)
+        batches = [batch for batch in self.batches if batch.number > after]
         rows = self.scan(batches)
         replacing = [batch for batch in batches[1:] if batch.replacing]
         if replacing:
@@ -84,27 +79,13 @@ class StoredTable:
             rows = rows.alias("old").join(later.alias("new"), F.expr(replaced), "left_anti")
         return rows.where(f"batch_no > {after} AND action <> 'deleted'") if after or replacing else rows
 
-    def matching(self, batch: DataFrame, *keys: str) -> DataFrame:
-        """The current rows that agree with some row of `batch` on the `keys` expressions.
+    def matching(self, batch: DataFrame, *keys: str, within: str = "true") -> DataFrame:
+        """The current rows `within` some partitions that agree with a row of `batch` on the `keys` expressions.
 
-        Unless both are small, the batch's keys are measured first. Their range lets Parquet skip row
-        groups, and if they are few Spark broadcasts them, so that the table is scanned but not shuffled.
+        Spark broadcasts the keys of a batch that it knows to be small, so the table is not shuffled.
         """
-        rows, wanted = self.read(), batch.selectExpr(*keys)
-        if self.row_count > SMALL_TABLE_ROWS or (self.row_count and not is_tiny(wanted)):
-            leading, kind = wanted.dtypes[0]
-            extremes = F.expr(f"array(CAST(min({leading}) AS string), CAST(max({leading}) AS string))")
-            wanted, bounds = materialize_measured(wanted.distinct(), extremes)
-            rows = rows.where(F.col(leading).between(*(F.lit(bound).cast(kind) for bound in bounds)))
-        return rows.join(wanted, wanted.columns, "left_semi")
-
-    def lookup(self, batch: DataFrame, *keys: str) -> DataFrame:
-        """The other side for an outer or anti join from `batch`: `matching`, or all of a small table."""
-        return self.read() if self.row_count <= SMALL_TABLE_ROWS else self.matching(batch, *keys)
-
-    def rows_written(self, after: int = 0) -> int:
-        """How many rows `read(after)` has to scan."""
-        return sum(batch.rows for batch in self._batches_after(after))
+        wanted = batch.selectExpr(*keys)
+        return self.read().where(within).join(wanted, wanted.columns, "left_semi").select(*self.table.stored_columns)
 
     def scan(self, batches: list[Batch]) -> DataFrame:
         """Every row of the given batches, whether or not it has been replaced since."""
@@ -132,13 +113,13 @@ class StoredTable:
 
     def replace_with(self, draft: Draft) -> None:
         """Make a draft the whole table."""
-        if draft.batch.rows or self.rows_written():
+        if draft.batch.rows or any(batch.rows for batch in self.batches):
             self._record([draft.batch], draft.batch.rows)
         else:
             draft.folder.remove()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one batch, clustered by key so that `matching` can skip most files.
+        """Rewrite the current rows as one batch, clustered by key.
 
         Rows keep their batch numbers, so cursors stay valid.
         """
@@ -154,9 +135,6 @@ class StoredTable:
         names = Folder(self.spark, self.path).names("batch=*")
         return [f"{self.path}/{name}" for name in names if name not in used and name < drafts_from]
 
-    def _batches_after(self, number: int) -> list[Batch]:
-        return [batch for batch in self.batches if batch.number > number]
-
     def _write(self, rows: DataFrame, number: int) -> Draft:
         folder = NewFolder(self.spark, self.path, _folder_label(number))
         tests = {action: f"action = '{action}'" for action in ACTIONS}

@@ -63,7 +63,7 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
     orders, transactions, matched = map(warehouse.open, (CLOSED_ORDERS, TRANSACTIONS, SALE_MATCHES))
 
     def draft_new(side: StoredTable, rows: DataFrame) -> Draft:
-        return side.draft(insert_absent(side.lookup(rows, *side.table.key), rows, side.table.key))
+        return side.draft(insert_absent(side.matching(rows, *side.table.key), rows, side.table.key))
 
     versions = both_sides.where("id IS NULL").select(*CLOSED_ORDERS.columns).distinct()
     events = both_sides.where("id IS NOT NULL").select("id", "event_type", "event_value").distinct()
@@ -74,11 +74,11 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
     )
     new_orders = orders.scan([order_draft.batch])
     new_transactions = transactions.scan([transaction_draft.batch]).selectExpr(*TRANSACTIONS.columns)
-    found = matches(new_orders, transactions.lookup(new_orders, "order_key").unionByName(new_transactions)).union(
-        matches(orders.lookup(new_transactions, "order_key"), new_transactions)
+    found = matches(new_orders, transactions.matching(new_orders, "order_key").unionByName(new_transactions)).union(
+        matches(orders.matching(new_transactions, "order_key"), new_transactions)
     )
     touched = new_orders.select("order_key").union(new_transactions.select("order_key"))
-    matched.publish(matched.draft(insert_absent(matched.lookup(touched, "order_key"), found, SALE_MATCHES.key)))
+    matched.publish(matched.draft(insert_absent(matched.matching(touched, "order_key"), found, SALE_MATCHES.key)))
     orders.publish(order_draft)
     transactions.publish(transaction_draft)
 

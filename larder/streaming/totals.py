@@ -49,12 +49,12 @@ class RunningTotals:
         records, totals = warehouse.open(self.records), warehouse.open(self.totals)
         key, group = self.records.key, list(self.totals.key)
         latest = materialize(last_per_key(batch, key, self.version))
-        draft = records.draft(upsert(records.lookup(latest, *key), latest, key, version=self.version))
+        draft = records.draft(upsert(records.matching(latest, *key), latest, key, version=self.version))
         if draft.batch.rows:
             added = records.scan([draft.batch])
             signed = self._signed(added, 1).union(self._signed(records.matching(added, *key), -1))
             sums = (F.expr(f"sum({name}) AS {name}_change") for name in self.measures)
-            moved = signed.groupBy(*group).agg(*sums).join(totals.lookup(signed, *group), group, "left")
+            moved = signed.groupBy(*group).agg(*sums).join(totals.matching(signed, *group), group, "left")
             number = draft.batch.number
             changes = moved.where(f"NOT through_batch <=> {number}").selectExpr(
                 *group,

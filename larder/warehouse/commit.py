@@ -46,13 +46,15 @@ class Outcome:
 
     Attributes:
         changes: the output of a merge operator for the load's table.
-        also: changes to the tables that accompany the load's own, such as its pending rows.
+        also: changes to accompanying tables that are published after the load's own, such as its pending rows.
+        first: such changes that are published before it, because a rerun would not find them again.
         keys_checked: the changes mirror, key for key, a table whose keys were checked.
     """
 
     changes: DataFrame
     rejects: Sequence[Rejects] = ()
     also: Mapping[Table, DataFrame] = field(default_factory=dict)
+    first: Mapping[Table, DataFrame] = field(default_factory=dict)
     keys_checked: bool = False
 
 
@@ -76,15 +78,17 @@ def commit(
 
     def draft_rejects() -> Draft:
         rejected = union_all(part.for_quarantine() for part in outcome.rejects).distinct()
-        return quarantine.draft(upsert(quarantine.lookup(rejected, "record_key"), rejected, quarantine.table.key))
+        return quarantine.draft(upsert(quarantine.matching(rejected, "record_key"), rejected, quarantine.table.key))
+
+    def accompanying(changes: Mapping[Table, DataFrame]) -> dict:
+        opened = {warehouse.open(table): rows for table, rows in changes.items()}
+        return {stored: partial(stored.draft, rows) for stored, rows in opened.items()}
 
     quarantine = warehouse.open(quarantine_of(target.table))
-    writers = {target: draft_changes}
+    writers = accompanying(outcome.first) | {target: draft_changes}
     if outcome.rejects:
         writers[quarantine] = draft_rejects
-    for table, changes in outcome.also.items():
-        stored = warehouse.open(table)
-        writers[stored] = partial(stored.draft, changes)
+    writers |= accompanying(outcome.also)
 
     drafts = dict(zip(writers, in_parallel(warehouse.spark, *writers.values())))
     for stored, draft in drafts.items():
@@ -114,8 +118,9 @@ def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft
     for link in table.foreign_keys:
         column = link.parent.surrogate
         parent = warehouse.open(link.parent)
-        parents = parent.lookup(rows, *link.as_parent_key) if target.row_count else parent.read()
-        offenders.append(orphans(rows, column, parents, column).selectExpr(f"'{column}_orphan' AS rule"))
+        parents = parent.matching(rows, *link.as_parent_key) if target.row_count else parent.read()
+        unknown = orphans(rows.select(column).distinct(), column, parents, column)
+        offenders.append(unknown.selectExpr(f"'{column}_orphan' AS rule"))
 
     broken = _count_by_rule(offenders)
     if broken:

@@ -1,25 +1,49 @@
 """Sources that are read from the live systems, each asked only for what its load has not seen."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from larder.sources import paged
-from larder.sources.documents import NATIVE_FIELD_NAMES, STRICT_JSON, read_collection
+from larder.sources.documents import read_collection
 from larder.sources.pages import Fetcher, HttpPages
 from larder.sources.relational import read_past_id
 from larder.sources.tables import Sources
 from larder.warehouse import staging
-from larder.warehouse.settings import Settings
 from larder.warehouse.staging import StagingLoad
 from larder.warehouse.store import Warehouse
+from larder.warehouse.tables import START_OF_TIME
 
 # What the order system calls each collection.
 COLLECTIONS = {"order_docs": "orders", "restaurant_docs": "restaurants", "user_docs": "users"}
 
 
+@dataclass(frozen=True)
+class Polling:
+    """How the delivery service is polled.
+
+    Attributes:
+        readers: how many requests may be under way. One reader asks for the pages in order, which is the only
+            safe way while a listing can change.
+        lookback_days: how far behind the stored cursor deliveries are asked for; records turn up as much as two
+            weeks late. None asks from the cursor itself.
+    """
+
+    page_size: int = paged.PAGE_SIZE
+    readers: int = 1
+    lookback_days: float | None = 15
+
+    def ask_from(self, warehouse: Warehouse, now: datetime) -> datetime:
+        """The earliest order time that a poll asks for. A look-back ignores a cursor that lies in the future."""
+        newest = datetime.fromisoformat(staging.DELIVERIES.cursor(warehouse)["last_loaded_ts"])
+        if self.lookback_days is not None:
+            newest = max(START_OF_TIME, min(newest, now) - timedelta(days=self.lookback_days))
+        return newest.replace(microsecond=0)
+
+
 def with_bonus_database(sources: Sources, warehouse: Warehouse, options: Mapping[str, str]) -> Sources:
     """Take the bonus tables from a database, given Spark's JDBC `options`."""
 
@@ -38,29 +62,32 @@ def with_order_collections(sources: Sources, warehouse: Warehouse, options: Mapp
 
     def read(source: str) -> DataFrame:
         own = {name: value.replace("{collection}", COLLECTIONS[source]) for name, value in options.items()}
-        kind = own.pop("format", "json")
-        reader = warehouse.spark.read.format(kind).options(**(STRICT_JSON | own if kind == "json" else own))
-        return read_collection(reader, source, NATIVE_FIELD_NAMES)
+        return read_collection(warehouse.spark, own)
 
     return sources.replace(**{source: partial(read, source) for source in COLLECTIONS})
 
 
 def with_delivery_service(
-    sources: Sources, warehouse: Warehouse, couriers: Fetcher, deliveries: Fetcher, now: datetime, settings: Settings
+    sources: Sources,
+    warehouse: Warehouse,
+    couriers: Fetcher,
+    deliveries: Fetcher,
+    now: datetime,
+    polling: Polling = Polling(),
 ) -> Sources:
-    """Poll the delivery service. Deliveries are asked for from the look-back, or else from the start."""
-    spark, load = warehouse.spark, staging.DELIVERIES
+    """Poll the delivery service for its courier list, and for the deliveries from the stored cursor on."""
+    spark, paging = warehouse.spark, {"page_size": polling.page_size, "readers": polling.readers}
+
+    def poll_couriers() -> DataFrame:
+        return paged.as_feed(paged.read_snapshot(spark, couriers, **paging), now)
 
     def poll_deliveries() -> DataFrame:
-        since = load.lower_bound(load.cursor(warehouse), settings)
-        return paged.as_feed(paged.read_since(spark, deliveries, since), now)
+        return paged.as_feed(paged.read_since(spark, deliveries, polling.ask_from(warehouse, now), **paging), now)
 
-    return sources.replace(
-        courier_feed=lambda: paged.as_feed(paged.read_snapshot(spark, couriers), now), delivery_feed=poll_deliveries
-    )
+    return sources.replace(courier_feed=poll_couriers, delivery_feed=poll_deliveries)
 
 
-def connect(sources: Sources, warehouse: Warehouse, config: Mapping, now: datetime, settings: Settings) -> Sources:
+def connect(sources: Sources, warehouse: Warehouse, config: Mapping, now: datetime) -> Sources:
     """Replace the tables of each system that has a section in `config`, as the README describes it."""
     if "bonus_system" in config:
         sources = with_bonus_database(sources, warehouse, config["bonus_system"])
@@ -72,5 +99,6 @@ def connect(sources: Sources, warehouse: Warehouse, config: Mapping, now: dateti
             HttpPages(f"{service['url']}/{resource}", service.get("headers", {}))
             for resource in ("couriers", "deliveries")
         )
-        sources = with_delivery_service(sources, warehouse, couriers, deliveries, now, settings)
+        polling = Polling(**{name: value for name, value in service.items() if name not in ("url", "headers")})
+        sources = with_delivery_service(sources, warehouse, couriers, deliveries, now, polling)
     return sources

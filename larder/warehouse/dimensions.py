@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import MONEY
-from larder.functions.times import instant, instant_sql, time_text
+from larder.functions.times import instant, time_text
 from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import last_per_key
-from larder.operators.history import END_OF_TIME, backdate, extend_history
+from larder.operators.history import backdate, extend_history
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.temporal import join_version_at
 from larder.sources.records import courier_records, order_lines
@@ -40,7 +40,7 @@ def current_users(versions: DataFrame) -> DataFrame:
 def load_users(run: Run) -> Outcome:
     landed = run.new(tables.USER_VERSIONS)
     # All versions of the users concerned, since one that lands late must not undo a newer one.
-    concerned = run.matching(tables.USER_VERSIONS, landed, "object_id")
+    concerned = run.fetch(tables.USER_VERSIONS, landed, "object_id")
     new_versions, versions = (staged_documents(rows, "user_docs", "name", "login") for rows in (landed, concerned))
     stored = run.lookup(tables.DM_USERS, landed, "object_id AS user_id")
     return Outcome(
@@ -190,6 +190,8 @@ TIMESTAMPS = Load(
 
 PRODUCT_KEY = ["restaurant_id", "product_id"]
 PRODUCTS_OF_ORDER = ("restaurant_id", "explode(order_items.id) AS product_id")
+LINE_ID = ("order_key", "update_ts", "item_no")
+SIGHTING_PRECEDENCE = ("order_key", "-item_no")
 PRODUCT_RULES = {
     "product_id_null": "product_id IS NULL",
     "product_name_null": "product_name IS NULL",
@@ -215,16 +217,6 @@ def product_sightings(orders: DataFrame) -> DataFrame:
     )
 
 
-def product_lifetimes(orders: DataFrame) -> DataFrame:
-    """`product_history` with each product's versions merged into one, which takes no sort."""
-    return product_sightings(orders).select(*PRODUCT_KEY).distinct().selectExpr(
-        "*",
-        "1 AS version_no",
-        f"{instant_sql(START_OF_TIME)} AS active_from",
-        f"{instant_sql(END_OF_TIME)} AS active_to",
-    )
-
-
 def product_history(stored: DataFrame, orders: DataFrame) -> DataFrame:
     """Name and price history, continued with the `product_sightings` of the orders."""
     return extend_history(
@@ -233,20 +225,30 @@ def product_history(stored: DataFrame, orders: DataFrame) -> DataFrame:
         PRODUCT_KEY,
         ["product_name", "product_price"],
         carried=["restaurant_version"],
-        tie_break=["order_key", "-item_no"],
+        tie_break=SIGHTING_PRECEDENCE,
         first_from=START_OF_TIME,
     )
 
 
+def late_sightings(stored: DataFrame, orders: DataFrame) -> Rejects:
+    """The sightings that contradict a closed version. Facts refer to it, so they cannot be fitted in any more."""
+    closed = stored.where("NOT is_current").selectExpr(
+        *PRODUCT_KEY, "version_no", "active_from", "active_to", "struct(product_name, product_price) AS shown"
+    )
+    late = join_version_at(product_sightings(orders), closed, PRODUCT_KEY, "observed_at", shown="shown")
+    deciding = last_per_key(late.where("shown IS NOT NULL"), [*PRODUCT_KEY, "observed_at"], *SIGHTING_PRECEDENCE)
+    return Rejects(deciding, {"too_late": "shown <> struct(product_name, product_price)"}, LINE_ID)
+
+
 def load_products(run: Run) -> Outcome:
-    new_orders = run.new(tables.ORDER_RECORDS)
-    batch = run.with_woken(new_orders)
+    batch = run.with_woken(run.new(tables.ORDER_RECORDS))
     orders = with_restaurant_when_written(batch, run.all(tables.DM_RESTAURANTS))
-    stored = run.matching(tables.DM_PRODUCTS, batch, *PRODUCTS_OF_ORDER)
+    stored = run.fetch(tables.DM_PRODUCTS, batch, *PRODUCTS_OF_ORDER)
     waiting = orders.where("restaurant_version IS NULL").selectExpr("*", "array('restaurant') AS missing")
+    invalid = Rejects(order_lines(orders.where("restaurant_version IS NOT NULL")), PRODUCT_RULES, LINE_ID)
     return Outcome(
         product_history(stored.where("is_current"), orders),
-        [Rejects(order_lines(new_orders), PRODUCT_RULES, ["order_key", "update_ts", "item_no"])],
+        [invalid, late_sightings(stored, orders)],
         also=run.hold(waiting, tried=batch),
     )
 
@@ -258,6 +260,8 @@ PRODUCTS = Load(
     reads=(tables.ORDER_RECORDS,),
     looks_up=(tables.DM_RESTAURANTS,),
     waiting=Waiting(ORDERS_AWAITING_RESTAURANT, {"restaurant": ForeignKey(tables.DM_RESTAURANTS, ("restaurant_id",))}),
+    # An early order has no restaurant version until that load has read it, and would be overtaken by later ones.
+    follows=RESTAURANTS,
 )
 
 LOADS = (USERS, RESTAURANTS, COURIERS, TIMESTAMPS, PRODUCTS)

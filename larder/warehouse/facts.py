@@ -14,8 +14,9 @@ from larder.storage.schema import ForeignKey
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
-from larder.warehouse.dimensions import PRODUCT_KEY, PRODUCTS_OF_ORDER
+from larder.warehouse.dimensions import LINE_ID, PRODUCT_KEY, PRODUCTS, PRODUCTS_OF_ORDER
 from larder.warehouse.load import Load, Run, Waiting
+from larder.warehouse.periods import filing_month, with_months
 from larder.warehouse.tables import never_negative, pending_of
 
 
@@ -28,7 +29,7 @@ def _measure_rules(*measures: str) -> dict[str, str]:
 
 ITEM_RULES = _measure_rules("count", "price", "total_sum")
 PAYMENT_RULES = _measure_rules(*PAYMENT_AMOUNTS)
-PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES, "seller_id")
+PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES, "seller_id", "order_ts")
 
 # The two systems must spell the order date alike; it is compared as text.
 LINE_KEY = ["order_key", "order_date", "product_id"]
@@ -76,21 +77,39 @@ def resolve_sales(pairs: DataFrame, headers: DataFrame, products: DataFrame) ->
     return resolved.withColumnRenamed("restaurant_id", "seller_id").selectExpr(*tables.FCT_SALES.columns, "missing")
 
 
+def rejected_lines(orders: DataFrame, transactions: DataFrame) -> list[Rejects]:
+    """The invalid lines that are half of a pair, each once however many partners it has."""
+    items, payments = sold_items(orders), paid_items(transactions)
+    return [
+        Rejects(items.join(payments, LINE_KEY, "left_semi"), ITEM_RULES, LINE_ID),
+        Rejects(payments.join(items, LINE_KEY, "left_semi"), PAYMENT_RULES, ["event_id", "payment_no"]),
+    ]
+
+
+def _headers_of(run: Run, batch: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """The headers of a batch's orders, and the condition for their months, in which all their facts lie."""
+    found = run.lookup(tables.DM_ORDERS, batch, key).select("order_key", "order_ts", "order_month")
+    return (found, "true") if run.is_first else with_months(found)
+
+
 def load_sales(run: Run) -> Outcome:
-    new_orders, new_transactions = run.new(tables.ORDER_RECORDS), run.new(tables.BONUS_TRANSACTIONS)
     # Either half of a sale may come first, so an order that is new on one side is read on both.
-    touched = union_all(rows.select("order_key") for rows in (new_orders, new_transactions, run.woken()))
-    orders = run.matching(tables.ORDER_RECORDS, touched, "order_key")
-    pairs = match_lines(orders, run.matching(tables.BONUS_TRANSACTIONS, touched, "order_key"))
-    unsold = pairs.join(run.lookup(tables.FCT_SALES, touched, "order_key"), list(tables.FCT_SALES.key), "left_anti")
-    products = run.lookup(tables.DM_PRODUCTS, orders, *PRODUCTS_OF_ORDER)
-    resolved = materialize(resolve_sales(unsold, run.lookup(tables.DM_ORDERS, touched, "order_key"), products))
-    bad_items = Rejects(sold_items(new_orders), ITEM_RULES, ["order_key", "update_ts", "item_no"])
-    bad_payments = Rejects(paid_items(new_transactions), PAYMENT_RULES, ["event_id", "payment_no"])
+    # The halves spell the date alike and are therefore filed under the same month.
+    woken = run.woken().withColumn("order_month", filing_month("order_ts"))
+    news = run.new(tables.ORDER_RECORDS), run.new(tables.BONUS_TRANSACTIONS), woken
+    touched, in_months = with_months(union_all(rows.select("order_key", "order_month") for rows in news))
+    orders = run.fetch(tables.ORDER_RECORDS, touched, "order_key", within=in_months)
+    transactions = run.fetch(tables.BONUS_TRANSACTIONS, touched, "order_key", within=in_months)
+
+    order_headers, in_header_months = _headers_of(run, touched, "order_key")
+    sold = run.lookup(tables.FCT_SALES, touched, "order_key", within=in_header_months)
+    unsold = match_lines(orders, transactions).join(sold, list(tables.FCT_SALES.key), "left_anti")
+    products = run.fetch(tables.DM_PRODUCTS, orders, *PRODUCTS_OF_ORDER)
+    resolved = materialize(resolve_sales(unsold, order_headers, products))
     return Outcome(
         labelled(ready(resolved), "inserted"),
-        [bad_items, bad_payments],
-        also=run.hold(held(resolved), tried=touched),
+        rejected_lines(orders, transactions),
+        also=run.hold(held(resolved), tried=orders.select("order_key")),
     )
 
 
@@ -107,6 +126,8 @@ SALES = Load(
             "product": ForeignKey(tables.DM_PRODUCTS, ("seller_id", "product_id")),
         },
     ),
+    # Otherwise a sale could be tied to a product version that its own batch of orders is about to close.
+    follows=PRODUCTS,
 )
 
 # Deliveries
@@ -116,11 +137,10 @@ PENDING_TIPS = pending_of(tables.FCT_DELIVERIES, tables.DELIVERY_RECORDS, "order
 
 
 def resolve_tips(records: DataFrame, deliveries: DataFrame, orders: DataFrame) -> DataFrame:
-    """Look up both headers of each delivery record that has a valid tip and rating."""
+    """Look up both headers of each delivery record."""
     couriers = deliveries.selectExpr("delivery_key AS delivery_id", "courier_id", "courier_version")
     looked_up = (
-        valid_rows(records, TIP_AND_RATE_RULES)
-        .selectExpr("delivery_id", "order_ts", "order_id", "rate", "tip_sum")
+        records.selectExpr("delivery_id", "order_ts", "order_id", "rate", "tip_sum")
         .join(orders.selectExpr("order_key AS order_id", "order_month"), "order_id", "left")
         .join(couriers, "delivery_id", "left")
     )
@@ -128,21 +148,25 @@ def resolve_tips(records: DataFrame, deliveries: DataFrame, orders: DataFrame) -
 
 
 def order_deliveries(resolved: DataFrame) -> DataFrame:
-    """One fact per delivery and order, from its resolved record with the earliest order time."""
-    first = first_per_key(ready(resolved), ["delivery_id", "order_id"], "order_ts")
+    """One fact per delivery and order, from its valid resolved record with the earliest order time."""
+    first = first_per_key(valid_rows(ready(resolved), TIP_AND_RATE_RULES), ["delivery_id", "order_id"], "order_ts")
     return first.withColumnsRenamed({"delivery_id": "delivery_key", "order_id": "order_key"}).drop("order_ts")
 
 
+def rejected_tips(resolved: DataFrame) -> Rejects:
+    """The invalid records that have both headers. The others wait, and are judged when their headers come."""
+    return Rejects(ready(resolved), TIP_AND_RATE_RULES, ["delivery_id", "order_ts"])
+
+
 def load_order_deliveries(run: Run) -> Outcome:
-    new_records = run.new(tables.DELIVERY_RECORDS)
-    batch = run.with_woken(new_records)
+    batch = run.with_woken(run.new(tables.DELIVERY_RECORDS))
     deliveries = run.lookup(tables.DM_DELIVERIES, batch, "delivery_id AS delivery_key")
-    orders = run.lookup(tables.DM_ORDERS, batch, "order_id AS order_key")
+    orders, in_header_months = _headers_of(run, batch, "order_id AS order_key")
     resolved = materialize(resolve_tips(batch, deliveries, orders))
-    stored = run.lookup(tables.FCT_DELIVERIES, ready(resolved), "delivery_id AS delivery_key")
+    stored = run.lookup(tables.FCT_DELIVERIES, ready(resolved), "delivery_id AS delivery_key", within=in_header_months)
     return Outcome(
         insert_absent(stored, order_deliveries(resolved), tables.FCT_DELIVERIES.key),
-        [Rejects(new_records, TIP_AND_RATE_RULES, ["delivery_id", "order_ts"])],
+        [rejected_tips(resolved)],
         also=run.hold(held(resolved), tried=batch),
     )
 

@@ -44,6 +44,10 @@ def resolve_orders(
     return resolved.select(*PENDING_ORDERS.columns, "restaurant_version", month_of("order_ts").alias("order_month"))
 
 
+def rejected_orders(orders: DataFrame) -> Rejects:
+    return Rejects(orders, ORDER_RULES, ["order_key", "update_ts"])
+
+
 def load_orders(run: Run) -> Outcome:
     new_orders = run.new(tables.ORDER_RECORDS)
     batch = run.with_woken(new_orders)
@@ -58,7 +62,7 @@ def load_orders(run: Run) -> Outcome:
     stored = run.lookup(tables.DM_ORDERS, ready(resolved), "order_key")
     return Outcome(
         upsert(stored, ready(resolved), ["order_key"], update=["order_status"]),
-        [Rejects(new_orders, ORDER_RULES, ["order_key", "update_ts"])],
+        [rejected_orders(new_orders)],
         also=run.hold(held(resolved), tried=batch),
     )
 

@@ -97,6 +97,6 @@ def all_tables() -> list[Table]:
     return [table for load in ALL_LOADS for table in load.outputs] + held_row_tables()
 
 
-def compact(warehouse: Warehouse) -> None:
-    """Rewrite each table as one batch, which keeps reads fast as batches add up. No load may be running."""
-    in_parallel(warehouse.spark, *(warehouse.open(table).compact for table in all_tables()))
+def compact(warehouse: Warehouse, tables: Sequence[Table] | None = None) -> None:
+    """Rewrite each table, by default those of the loads, as one batch. No load may be running."""
+    in_parallel(warehouse.spark, *(warehouse.open(table).compact for table in tables or all_tables()))

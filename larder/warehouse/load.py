@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from larder.operators.joins import union_all
 from larder.operators.merge import labelled, synchronize
-from larder.operators.sizing import is_tiny
 from larder.storage.schema import ForeignKey, Table
 from larder.storage.scratch import materialize, scratch_scope
+from larder.storage.table import BATCH_COLUMNS
 from larder.warehouse.commit import Outcome, commit, refuse_rejects
 from larder.warehouse.settings import Settings
 from larder.warehouse.store import LoadReport, Warehouse
@@ -38,11 +38,16 @@ class Run:
         self.settings = settings
         self.cursor = warehouse.cursor(load.name)
         self._waiting = load.waiting
+        # Read before any table is opened, so that the lookups hold all that this cursor stands for.
+        leader = warehouse.cursor(load.follows.name) if load.follows else {}
         self._tables = {table: warehouse.open(table) for table in (*load.inputs, load.target)}
         if load.waiting:
             self._tables[load.waiting.table] = warehouse.open(load.waiting.table)
         self.target = self._tables[load.target]
         self.next_cursor = {table.name: self._tables[table].last_batch for table in load.inputs}
+        if load.follows:
+            shared = (table.name for table in load.reads if table in load.follows.reads)
+            self.next_cursor |= {name: max(leader.get(name, 0), self.cursor.get(name, 0)) for name in shared}
 
     @property
     def is_first(self) -> bool:
@@ -54,24 +59,30 @@ class Run:
 
     def new(self, table: Table) -> DataFrame:
         """The rows of an input that were added or changed since the last run."""
-        return self._tables[table].read(after=self.cursor.get(table.name, 0))
+        rows = self._tables[table].read_with_batch(after=self.cursor.get(table.name, 0))
+        return rows.where(f"batch_no <= {self.next_cursor[table.name]}").drop(*BATCH_COLUMNS)
 
     def count_new(self, table: Table) -> int:
-        return self._tables[table].rows_written(after=self.cursor.get(table.name, 0))
+        """The number of `new` rows. The journal knows it when they are one batch that was never compacted."""
+        stored, last = self._tables[table], self.next_cursor[table.name]
+        unread = last - self.cursor.get(table.name, 0)
+        if unread == 1 and last == stored.last_batch and (last == 1 or len(stored.batches) > 1):
+            return stored.batches[-1].rows
+        return self.new(table).count() if unread else 0
 
     def all(self, table: Table) -> DataFrame:
         return self._tables[table].read()
 
-    def lookup(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-        """At least the rows of `table` that share their `keys` with the batch, to be joined once."""
-        return self.all(table) if self.is_first else self._tables[table].lookup(batch, *keys)
+    def lookup(self, table: Table, batch: DataFrame, *keys: str, within: str = "true") -> DataFrame:
+        """The rows `within` some partitions that share their `keys` with the batch. The first run needs them all."""
+        return self.all(table) if self.is_first else self._tables[table].matching(batch, *keys, within=within)
 
-    def matching(self, table: Table, batch: DataFrame, *keys: str) -> DataFrame:
-        """Just those rows, fetched once for repeated use. The first run takes the whole table."""
-        if self.is_first:
-            return self.all(table)
-        rows = self._tables[table].matching(batch, *keys)
-        return rows if is_tiny(rows) else materialize(rows)
+    def fetch(self, table: Table, batch: DataFrame, *keys: str, within: str = "true") -> DataFrame:
+        """`lookup`, done once for repeated use. Rows of batches that this run may not take yet are left out."""
+        stored, rows = self._tables[table], self.lookup(table, batch, *keys, within=within)
+        deferred = stored.read(after=self.next_cursor.get(table.name, stored.last_batch))
+        rows = rows.join(deferred, list(table.key), "left_anti")
+        return rows if self.is_first else materialize(rows)
 
     def woken(self) -> DataFrame:
         """The pending rows for which something that they wait for has come. The rest are left alone."""
@@ -106,7 +117,8 @@ class Load:
     """A load that keeps `target` in step with the tables it `reads` and the ones it `looks_up`.
 
     Lookups are opened after the tables that refer to them, so they hold every row referred to even
-    while other loads are running.
+    while other loads are running. Of an input that it shares with the load it `follows`, a load takes only
+    the batches which that one has read, and leaves the rest for its next run.
     """
 
     name: str
@@ -115,6 +127,7 @@ class Load:
     reads: tuple[Table, ...]
     looks_up: tuple[Table, ...] = ()
     waiting: Waiting | None = None
+    follows: "Load | None" = None
 
     @property
     def inputs(self) -> tuple[Table, ...]:

@@ -1,10 +1,9 @@
 """What restaurants are owed per day, and couriers per month.
 
-Amounts stay exact until they are rounded once, to cents. A refresh recomputes only the periods that
-have new facts or changed orders.
+Amounts stay exact until they are rounded once, to cents. A refresh recomputes only the days and the
+courier-months that have new facts or changed orders.
 """
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +18,15 @@ from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.load import Load, Run
+from larder.warehouse.periods import among
 from larder.warehouse.settings import PayTier, Tariff
 
+# SQL for the first day of the month that a row of each mart is about.
+MONTH_OF = {
+    tables.SETTLEMENT: "trunc(settlement_date, 'month')",
+    tables.COURIER_LEDGER: "make_date(settlement_year, settlement_month, 1)",
+}
+
 
 def order_totals(sales: DataFrame) -> DataFrame:
     """Each order's `total`, and the bonuses `paid` and `granted` on it."""
@@ -131,35 +137,36 @@ def _touched_periods(run: Run, period: str, *inputs: Table) -> list[date] | None
     return [row.period for row in periods.distinct().collect()]
 
 
-def _among(period: str, dates: Iterable[date] | None) -> str:
-    if dates is None:
-        return "true"
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(set(dates)))
-    return f"{period} IN ({literals})" if literals else "false"
-
-
 def load_settlement(run: Run) -> Outcome:
     order_day = "CAST(order_ts AS date)"
     days = _touched_periods(run, order_day, tables.FCT_SALES, tables.DM_ORDERS)
     months = days and [day.replace(day=1) for day in days]
-    in_scope = f"{_among('order_month', months)} AND {_among(order_day, days)}"
+    in_scope = f"{among('order_month', months)} AND {among(order_day, days)}"
     computed = settlement(
         run.all(tables.DM_ORDERS).where(in_scope),
         order_totals(run.all(tables.FCT_SALES).where(in_scope)),
         run.all(tables.DM_RESTAURANTS),
         run.settings.tariff,
     )
-    return refresh(tables.SETTLEMENT, run.all(tables.SETTLEMENT).where(_among("settlement_date", days)), computed)
+    return refresh(tables.SETTLEMENT, run.all(tables.SETTLEMENT).where(among("settlement_date", days)), computed)
 
 
 def load_courier_ledger(run: Run) -> Outcome:
     facts = (tables.FCT_SALES, tables.FCT_DELIVERIES)
     months = _touched_periods(run, "order_month", *facts)
-    sales, tips = (run.all(fact).where(_among("order_month", months)) for fact in facts)
+    sales, tips = (run.all(fact).where(among("order_month", months)) for fact in facts)
+    stored = run.all(tables.COURIER_LEDGER)
+    if months is not None:
+        key = ["courier_id", "order_month"]
+        resold = tips.join(run.new(tables.FCT_SALES), "order_key", "left_semi")
+        touched = materialize(resold.unionByName(run.new(tables.FCT_DELIVERIES)).select(*key).distinct())
+        tips = materialize(tips.join(touched, key, "left_semi"))
+        sales = sales.join(tips, "order_key", "left_semi")
+        dated = stored.withColumn("order_month", F.expr(MONTH_OF[tables.COURIER_LEDGER]))
+        stored = dated.join(touched, key, "left_semi").drop("order_month")
     delivered = delivered_orders(tips, materialize(order_totals(sales)))
     computed = courier_ledger(delivered, run.all(tables.DM_COURIERS), run.settings.tariff)
-    in_scope = _among("make_date(settlement_year, settlement_month, 1)", months)
-    return refresh(tables.COURIER_LEDGER, run.all(tables.COURIER_LEDGER).where(in_scope), computed)
+    return refresh(tables.COURIER_LEDGER, stored, computed)
 
 
 SETTLEMENT = Load(

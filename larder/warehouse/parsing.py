@@ -4,17 +4,22 @@ Five loads read orders and three read deliveries. Parsing each payload once spar
 lets each scan only the columns it needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from larder.functions.times import read_time
 from larder.operators.merge import labelled
 from larder.operators.payloads import read_document
 from larder.sources.records import bonus_transactions, delivery_records, order_records
 from larder.sources.tables import SCHEMAS
-from larder.storage.schema import Table
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome
 from larder.warehouse.load import Load, Run
+from larder.warehouse.periods import among, filing_month
+
+DELIVERY_FIELDS = [name for name in tables.DELIVERY_RECORDS.columns if name != "order_month"]
 
 
 def staged_documents(staged: DataFrame, source: str, *fields: str) -> DataFrame:
@@ -31,31 +36,41 @@ def staged_orders(staged: DataFrame) -> DataFrame:
     return order_records(staged_documents(staged, "order_docs", *fields))
 
 
-def _overwrite(run: Run, records: DataFrame, table: Table, staged: DataFrame, *keys: str) -> Outcome:
-    """Staging passes on only what changed, so records replace stored ones without being compared."""
+def _overwrite(run: Run, records: DataFrame, known: Callable[[], DataFrame]) -> Outcome:
+    """Staging passes on only what changed, so records replace the `known` ones without being compared."""
     if not run.target.row_count:
         return Outcome(labelled(records, "inserted"), keys_checked=True)
-    known = labelled(run.lookup(table, staged, *keys).select(*table.key), "updated")
-    changes = records.join(known, list(table.key), "left").fillna({"action": "inserted"})
+    key = list(run.target.table.key)
+    changes = records.join(labelled(known().select(*key), "updated"), key, "left").fillna({"action": "inserted"})
     return Outcome(changes, keys_checked=True)
 
 
 def parse_orders(run: Run) -> Outcome:
     staged = run.new(tables.STG_ORDERS)
-    records = staged_orders(staged)
-    return _overwrite(run, records, tables.ORDER_RECORDS, staged, "object_id AS order_key")
+    records = staged_orders(staged).withColumn("order_month", filing_month("order_ts"))
+    # An edit can move an order to another month, so its key is looked for in all of them.
+    return _overwrite(run, records, lambda: run.target.matching(staged, "object_id AS order_key"))
 
 
 def parse_deliveries(run: Run) -> Outcome:
     staged = run.new(tables.STG_DELIVERIES)
-    records = delivery_records(staged, *tables.DELIVERY_RECORDS.columns, payload="object_value")
-    keys = ("object_id AS delivery_id", "update_ts AS order_ts")
-    return _overwrite(run, records, tables.DELIVERY_RECORDS, staged, *keys)
+
+    def known() -> DataFrame:
+        in_months = among("order_month", staged.selectExpr("collect_set(order_month)").first()[0])
+        return run.target.matching(staged, "object_id AS delivery_id", "update_ts AS order_ts", within=in_months)
+
+    return _overwrite(run, delivery_records(staged, *DELIVERY_FIELDS, payload="object_value"), known)
 
 
 def parse_transactions(run: Run) -> Outcome:
     staged = run.new(tables.STG_EVENTS)
-    return _overwrite(run, bonus_transactions(staged), tables.BONUS_TRANSACTIONS, staged, "id AS event_id")
+    dated = bonus_transactions(staged).withColumn("order_ts", read_time("order_date"))
+
+    def known() -> DataFrame:
+        first_id = staged.selectExpr("coalesce(min(id), 0)").first()[0]
+        return run.target.matching(staged, "id AS event_id", within=f"event_id >= {first_id}")
+
+    return _overwrite(run, dated.withColumn("order_month", filing_month("order_ts")), known)
 
 
 ORDERS = Load("parse_orders", tables.ORDER_RECORDS, parse_orders, reads=(tables.STG_ORDERS,))

@@ -1,7 +1,7 @@
 """The eight loads that copy the source systems into staging.
 
-`run` pulls what lies past the load's cursor. `stage` takes a batch that is handed to it, as a stream
-does. Either way invalid rows are quarantined, the rest are upserted, and the cursor moves last.
+`run` pulls what lies past the load's cursor. `stage` takes batches that are handed to it in any order, as
+a stream does. Either way invalid rows are quarantined, the rest are upserted, and the cursor moves last.
 """
 
 from abc import ABC, abstractmethod
@@ -23,6 +23,7 @@ from larder.storage.scratch import materialize_measured, scratch_scope
 from larder.storage.table import StoredTable
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects, commit, refuse_rejects
+from larder.warehouse.periods import among, filing_month
 from larder.warehouse.settings import Settings
 from larder.warehouse.store import LoadReport, Warehouse
 from larder.warehouse.tables import START_OF_TIME, too_long
@@ -49,6 +50,8 @@ class StagingLoad(ABC):
 
     inputs = ()
     parses_json = False
+    # A SQL aggregate over a batch that tells which part of the target it can touch.
+    extent = "0"
 
     @property
     def outputs(self) -> tuple[Table, ...]:
@@ -90,8 +93,12 @@ class StagingLoad(ABC):
         """The cursor after a batch that is not empty. It never moves backwards."""
 
     @abstractmethod
-    def merge(self, stored: StoredTable, accepted: DataFrame) -> DataFrame:
-        """The changes that the accepted rows make to the target."""
+    def merge(self, stored: StoredTable, accepted: DataFrame, extent) -> DataFrame:
+        """The changes that the accepted rows make to the target, given the value of `extent`."""
+
+    def with_news(self, stored: StoredTable, accepted: DataFrame) -> DataFrame:
+        """The accepted rows, less any that the `versions` table has no need of because they repeat the target."""
+        return accepted
 
     def landed_versions(self, accepted: DataFrame) -> DataFrame:
         """The accepted rows in the form of the `versions` table."""
@@ -108,23 +115,29 @@ class StagingLoad(ABC):
 
     def run(self, warehouse: Warehouse, source: DataFrame, settings: Settings = Settings()) -> LoadReport:
         """Stage the rows of `source` that lie past the stored cursor."""
-        return self.stage(warehouse, self.unread(source, self.cursor(warehouse), settings), settings)
+        return self.stage(warehouse, self.unread(source, self.cursor(warehouse), settings), settings, in_order=True)
+
+    def stage(
+        self, warehouse: Warehouse, batch: DataFrame, settings: Settings = Settings(), in_order: bool = False
+    ) -> LoadReport:
+        """Stage a batch of source rows. Staging it again changes nothing.
 
-    def stage(self, warehouse: Warehouse, batch: DataFrame, settings: Settings = Settings()) -> LoadReport:
-        """Stage a batch of source rows. Staging it again changes nothing."""
+        A newer record that repeats the stored values is written only so that an older one cannot overtake it.
+        When batches come `in_order` it is not, and later loads get no work from it.
+        """
         target = warehouse.open(self.target)
         target.create()
         cursor = self.cursor(warehouse)
         accepts = self.accepts(cursor, settings)
         counts = ["count(*)", f"count_if({breaks_any(self.rules)})", f"count_if({accepts})"]
-        summary = F.expr(f"struct({', '.join(counts + self.progress(accepts))})")
+        summary = F.expr(f"struct({', '.join([*counts, self.extent, *self.progress(accepts)])})")
         with scratch_scope():
             rows = self.describe(batch)
-            if self.parses_json:
+            if self.parses_json or "object_value" in batch.columns:
                 rows, measured = materialize_measured(rows, summary)
             else:
                 measured = rows.select(summary).first()[0]
-            read, invalid, accepted, *progress = measured
+            read, invalid, accepted, extent, *progress = measured
             if not read:
                 return warehouse.record(LoadReport(self.name, rows_stored=target.row_count))
 
@@ -132,7 +145,10 @@ class StagingLoad(ABC):
             if settings.strict:
                 refuse_rejects(self.target, rejects, invalid)
             valid = rows.where(accepts)
-            outcome = Outcome(self.merge(target, valid), rejects, also=self._new_versions(warehouse, valid))
+            changes = self.merge(target, valid, extent)
+            if in_order:
+                changes, valid = changes.replace("confirmed", "unchanged", "action"), self.with_news(target, valid)
+            outcome = Outcome(changes, rejects, first=self._new_versions(warehouse, valid))
             report = commit(warehouse, self.name, target, outcome, settings.compact_after)
 
         next_cursor = self.advance(cursor, *progress)
@@ -144,7 +160,7 @@ class StagingLoad(ABC):
         if not self.versions:
             return {}
         landed = self.landed_versions(accepted)
-        known = warehouse.open(self.versions).lookup(landed, *self.versions.key)
+        known = warehouse.open(self.versions).matching(landed, *self.versions.key)
         return {self.versions: insert_absent(known, landed, self.versions.key)}
 
 
@@ -153,6 +169,7 @@ class RowStaging(StagingLoad):
 
     first_cursor = {"last_loaded_id": FIRST_ID}
     source_key = ["id"]
+    extent = f"coalesce(min(id), {FIRST_ID})"
 
     @property
     def rules(self):
@@ -170,18 +187,22 @@ class RowStaging(StagingLoad):
     def advance(self, cursor, last_id):
         return {"last_loaded_id": max(cursor["last_loaded_id"], last_id)}
 
-    def merge(self, stored, accepted):
-        return upsert(stored.lookup(accepted, "id"), accepted, ["id"])
+    def merge(self, stored, accepted, extent):
+        return upsert(stored.matching(accepted, "id", within=f"id >= {extent}"), accepted, ["id"])
 
 
+@dataclass(frozen=True)
 class DocumentStaging(StagingLoad):
-    """A document collection, landed as JSON along its `update_ts`.
+    """A document collection, landed as JSON along its `update_ts`. Documents may come as columns or as `object_value`.
 
-    Besides the newest time stored, the cursor holds the time and id of the last document read,
-    quarantined or not. A capped run may stop among equal times, and the next goes on from that id.
+    The cursor holds the time and id of the newest document stored. A capped run may stop among equal times,
+    and the next goes on from that id. A quarantined document, whose time may be far ahead, is read again
+    until a stored one is newer. With `passes_rejects` it moves the cursor too, and no row is read twice.
     """
 
-    first_cursor = {"last_loaded_ts": FIRST_TS, "last_read_ts": FIRST_TS, "last_read_id": ""}
+    passes_rejects: bool = False
+
+    first_cursor = {"last_loaded_ts": FIRST_TS}
     source_key = ["_id", "update_ts"]
 
     @property
@@ -190,10 +211,16 @@ class DocumentStaging(StagingLoad):
         return required | dict(self.target.checks)
 
     def unread(self, source, cursor, settings):
-        position = {"update_ts": instant(cursor["last_read_ts"])}
-        if cursor["last_read_ts"] != FIRST_TS:
-            position["_id"] = F.lit(cursor["last_read_id"])
-        return oldest(source.where(past(position)), ["update_ts", "_id"], settings.batch_cap)
+        position = {"update_ts": instant(cursor["last_loaded_ts"])}
+        if "last_loaded_key" in cursor:
+            position["_id"] = F.lit(cursor["last_loaded_key"])
+        backlog = source.where(past(position))
+        if settings.batch_cap is None or self.passes_rejects:
+            return oldest(backlog, ["update_ts", "_id"], settings.batch_cap)
+        # Invalid rows do not count towards the cap, or a run of them would hold up all that follows.
+        described, invalid = self.describe(backlog), F.expr(breaks_any(self.rules))
+        capped = oldest(described.where(~invalid), ["update_ts", "_id"], settings.batch_cap)
+        return capped.union(described.where(invalid)).drop("object_id")
 
     def describe(self, batch):
         return batch.selectExpr("*", "_id AS object_id")
@@ -202,23 +229,18 @@ class DocumentStaging(StagingLoad):
         return f"update_ts <= {instant_sql(START_OF_TIME)}"
 
     def progress(self, accepted):
-        last_read = "max(if(update_ts IS NULL OR _id IS NULL, NULL, struct(update_ts, _id)))"
-        return [f"max(if({accepted}, update_ts, NULL))", last_read]
-
-    def advance(self, cursor, last_stored, last_read):
-        moved = dict(cursor)
-        if last_stored:
-            moved["last_loaded_ts"] = max(cursor["last_loaded_ts"], cursor_text(last_stored))
-        if last_read:
-            position = (cursor_text(last_read["update_ts"]), last_read["_id"])
-            moved["last_read_ts"], moved["last_read_id"] = max(
-                position, (cursor["last_read_ts"], cursor["last_read_id"])
-            )
-        return moved
-
-    def merge(self, stored, accepted):
+        counts = "update_ts IS NOT NULL AND _id IS NOT NULL" if self.passes_rejects else accepted
+        return [f"max(if({counts}, struct(update_ts, _id), NULL))"]
+
+    def advance(self, cursor, newest):
+        reached = (cursor_text(newest["update_ts"]), newest["_id"]) if newest else ()
+        if reached < (cursor["last_loaded_ts"], cursor.get("last_loaded_key", "")):
+            return cursor
+        return {"last_loaded_ts": reached[0], "last_loaded_key": reached[1]}
+
+    def merge(self, stored, accepted, extent):
         latest = _as_json(last_per_key(accepted.drop("object_id"), ["_id"], "update_ts"))
-        known = stored.lookup(accepted, "object_id")
+        known = stored.matching(accepted, "object_id")
         return upsert(known, latest, ["object_id"], compare=["update_ts"], version="update_ts")
 
     def landed_versions(self, accepted):
@@ -226,8 +248,8 @@ class DocumentStaging(StagingLoad):
 
 
 def _as_json(documents: DataFrame) -> DataFrame:
-    payload = document_json(documents.schema).alias("object_value")
-    return documents.select(F.expr("_id AS object_id"), "update_ts", payload)
+    payload = F.col("object_value") if "object_value" in documents.columns else document_json(documents.schema)
+    return documents.select(F.expr("_id AS object_id"), "update_ts", payload.alias("object_value"))
 
 
 class FeedStaging(StagingLoad):
@@ -239,12 +261,16 @@ class FeedStaging(StagingLoad):
     @property
     @abstractmethod
     def staged_key(self) -> list[str]:
-        """SQL expressions that give the target's key columns."""
+        """SQL expressions that give the target's key and partition columns."""
+
+    def partitions(self, extent) -> str:
+        """The SQL condition that holds for all stored rows which a batch of this `extent` can touch."""
+        return "true"
 
-    def merge(self, stored, accepted):
+    def merge(self, stored, accepted, extent):
         key = self.target.key
         received = accepted.selectExpr(*self.staged_key, "payload AS object_value", "feed_seq")
-        known = stored.lookup(received, *key)
+        known = stored.matching(received, *key, within=self.partitions(extent))
         latest = last_per_key(received, key, "feed_seq")
         return upsert(known, latest, key, compare=["object_value"], version="feed_seq")
 
@@ -275,6 +301,13 @@ class CourierStaging(FeedStaging):
     def advance(self, cursor):
         return cursor
 
+    def with_news(self, stored, accepted):
+        if not stored.row_count:
+            return accepted
+        known = stored.read().selectExpr("object_id AS courier_id", "object_value AS payload")
+        changed = accepted.join(known, ["courier_id", "payload"], "left_anti").select("courier_id")
+        return accepted.join(changed, "courier_id", "left_semi")
+
     def landed_versions(self, accepted):
         return accepted.selectExpr(
             *self.staged_key, "fetched_at AS update_ts", "payload AS object_value", "feed_seq"
@@ -285,11 +318,12 @@ class DeliveryStaging(FeedStaging):
     """Delivery records, keyed by delivery and order time.
 
     Records turn up days after their order, so a run resumes from the last poll it read, not from the
-    newest order time. That time is kept too: a look-back is measured from it.
+    newest order time. That time is kept too: polls and look-backs start from it.
     """
 
     first_cursor = {"last_loaded_ts": FIRST_TS}
-    staged_key = ["delivery_id AS object_id", "order_ts AS update_ts"]
+    staged_key = ["delivery_id AS object_id", "order_ts AS update_ts", "order_month"]
+    extent = "collect_set(CAST(order_month AS string))"
     rules = {
         "broken_json": "is_broken",
         "delivery_id_null": "NOT is_broken AND delivery_id IS NULL",
@@ -302,10 +336,13 @@ class DeliveryStaging(FeedStaging):
         return source.where(f"fetched_at >= {instant_sql(last_poll)}") if last_poll else source
 
     def describe(self, batch):
-        return delivery_records(batch, "order_ts")
+        return delivery_records(batch, "order_ts").withColumn("order_month", filing_month("order_ts"))
+
+    def partitions(self, extent):
+        return among("order_month", extent)
 
     def lower_bound(self, cursor: dict, settings: Settings) -> datetime:
-        """The earliest order time that a run takes, and so asks the service for."""
+        """The earliest order time that a run takes."""
         if settings.lookback is None or not cursor:
             return START_OF_TIME
         return max(START_OF_TIME, datetime.fromisoformat(cursor["last_loaded_ts"]) - settings.lookback)

@@ -15,7 +15,7 @@ from larder.sources.tables import Sources
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize
 from larder.threads import in_background, in_parallel
-from larder.warehouse import dimensions, facts, headers, marts, staging, tables
+from larder.warehouse import dimensions, facts, headers, marts, parsing, staging, tables
 from larder.warehouse.settings import Tariff
 from larder.warehouse.staging import StagingLoad
 from larder.warehouse.store import Warehouse
@@ -107,17 +107,6 @@ class DerivedStar(Star):
                     self._started[table] = in_background(self.spark, self._recipes[table])
         return [self._started[table].result() for table in wanted]
 
-    @cached_property
-    def order_totals(self) -> DataFrame:
-        """Totals depend on whether a sale has a product version, not on which, so no history is built."""
-        (orders, transactions, order_headers), products = in_parallel(
-            self.spark,
-            lambda: self.read_all(tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS),
-            lambda: materialize(dimensions.product_lifetimes(self._orders_with_restaurant())),
-        )
-        sales = facts.resolve_sales(facts.match_lines(orders, transactions), order_headers, products)
-        return materialize(marts.order_totals(ready(sales)))
-
     def _accepted(self, load: StagingLoad) -> DataFrame:
         return load.describe(self._sources[load.source]).where(load.accepts())
 
@@ -129,10 +118,10 @@ class DerivedStar(Star):
         return materialize(last_per_key(versions, ["order_key"], "update_ts"))
 
     def _delivery_records(self) -> DataFrame:
-        table = tables.DELIVERY_RECORDS
-        accepted = delivery_records(self._sources["delivery_feed"], *table.columns).where(staging.DELIVERIES.accepts())
-        received = accepted.selectExpr(*table.columns, "feed_seq")
-        return materialize(last_per_key(received, table.key, "feed_seq").drop("feed_seq"))
+        fields = parsing.DELIVERY_FIELDS
+        accepted = delivery_records(self._sources["delivery_feed"], *fields).where(staging.DELIVERIES.accepts())
+        received = accepted.selectExpr(*fields, "feed_seq")
+        return materialize(last_per_key(received, tables.DELIVERY_RECORDS.key, "feed_seq").drop("feed_seq"))
 
     def _users(self) -> DataFrame:
         return materialize(dimensions.current_users(self._accepted(staging.USERS)))
@@ -153,10 +142,8 @@ class DerivedStar(Star):
 
     def _products(self) -> DataFrame:
         nothing = tables.DM_PRODUCTS.empty(self.spark)
-        return materialize(dimensions.product_history(nothing, self._orders_with_restaurant()).drop("action"))
-
-    def _orders_with_restaurant(self) -> DataFrame:
-        return dimensions.with_restaurant_when_written(*self.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS))
+        orders = dimensions.with_restaurant_when_written(*self.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS))
+        return materialize(dimensions.product_history(nothing, orders).drop("action"))
 
     def _orders(self) -> DataFrame:
         inputs = self.read_all(tables.ORDER_RECORDS, tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS)

@@ -59,6 +59,10 @@ class Warehouse:
         entry = self._journal("cursors", load_name).latest
         return json.loads(entry["workflow_settings"]) if entry else {}
 
+    def cursor_folder(self, load_name: str) -> Folder:
+        """The folder that gains a file whenever a load's cursor moves."""
+        return Folder(self.spark, f"{self.root}/service/cursors/{load_name}")
+
     def save_cursor(self, load_name: str, cursor: dict) -> None:
         journal = self._journal("cursors", load_name)
         journal.append(

@@ -64,9 +64,10 @@ STG_COURIERS = Table(
 STG_DELIVERIES = Table(
     "stg",
     "deliverysystem_deliveries",
-    _DOCUMENT | {"feed_seq": "bigint"},
+    _DOCUMENT | {"feed_seq": "bigint", "order_month": "date"},
     key=("object_id", "update_ts"),
     checks=_SHORT_ID,
+    partition_by=("order_month",),
 )
 
 # Every landed version, so that a dimension misses none however long it lags behind staging.
@@ -90,9 +91,11 @@ ORDER_RECORDS = Table(
         "user_id": "string",
         "restaurant_id": "string",
         "order_items": ORDER_ITEMS,
+        "order_month": "date",
     },
     key=("order_key",),
     nullable=("order_date", "order_ts", "order_status", "user_id", "restaurant_id", "order_items"),
+    partition_by=("order_month",),
 )
 DELIVERY_RECORDS = Table(
     "stg",
@@ -105,9 +108,11 @@ DELIVERY_RECORDS = Table(
         "delivery_ts": TIME,
         "rate": RATING,
         "tip_sum": MONEY,
+        "order_month": "date",
     },
     key=("delivery_id", "order_ts"),
     nullable=("order_id", "courier_id", "delivery_ts", "rate", "tip_sum"),
+    partition_by=("order_month",),
 )
 BONUS_TRANSACTIONS = Table(
     "stg",
@@ -117,9 +122,11 @@ BONUS_TRANSACTIONS = Table(
         "order_key": "string",
         "order_date": "string",
         "payments": f"array<struct<product_id: string, bonus_payment: {BONUS}, bonus_grant: {BONUS}>>",
+        "order_month": "date",
     },
     key=("event_id",),
     nullable=("order_date", "payments"),
+    partition_by=("order_month",),
 )
 
 # Dimensions.

@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from larder.operators import joins, scans, sizing, temporal, thresholds
+from larder.operators import joins, scans, temporal, thresholds
 from larder.session import build_session
-from larder.storage import table
 from larder.warehouse.store import Warehouse
 from tests.awkward import awkward_rows
 from tests.rows import write_sources
@@ -31,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,12 +49,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Lower every size threshold, so that a few rows take the plans meant for large and skewed inputs."""
-    monkeypatch.setattr(sizing, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(scans, "HOT_ROWS", 4)
     monkeypatch.setattr(temporal, "LONG_HISTORY", 2)
     monkeypatch.setattr(thresholds, "INLINE_THRESHOLDS", 1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(table, "SMALL_TABLE_ROWS", 0)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     yield

@@ -2,7 +2,6 @@
 
 import io
 import json
-from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,11 +11,11 @@ from pyspark.errors import AnalysisException
 from larder import cli
 from larder.sources import paged, pages
 from larder.sources.delivery_service import deliveries_since
-from larder.sources.documents import read_export
+from larder.sources.documents import read_collection, read_export, whole_documents
 from larder.warehouse import connections, staging, tables
 from larder.warehouse.jobs import run_loads
-from larder.warehouse.settings import Settings
-from tests.rows import at, order, sources_of, values, write_sources
+from larder.warehouse.parsing import staged_orders
+from tests.rows import at, frame, order, sources_of, values, write_sources
 
 
 def write_pages(files: pages.PageFiles, listing: dict, records: list[str], page_size: int = 50) -> None:
@@ -60,17 +59,20 @@ def test_http_requests_carry_the_parameters_and_headers(monkeypatch):
     assert "made-up" not in repr(fetch)
 
 
-def test_a_second_poll_asks_from_the_lookback_and_its_records_win(warehouse, tmp_path):
-    files, settings = pages.PageFiles(str(tmp_path / "pages")), Settings(lookback=timedelta(days=1))
+def test_later_polls_ask_from_the_cursor_and_pass_on_only_what_changed(warehouse, tmp_path):
+    files = pages.PageFiles(str(tmp_path / "pages"))
+    unasked = '{"delivery_id": "d0", "order_ts": "2022-06-01 12:00:00"}'
     first, corrected = (f'{{"delivery_id": "d1", "order_ts": "2024-03-02 12:00:00.5", "rate": {n}}}' for n in (1, 5))
     write_pages(files, {"sort_field": "date", "from": "2022-01-01 00:00:00"}, ["{}", first])
-    write_pages(files, {"sort_field": "date", "from": "2024-03-01 12:00:00"}, [corrected])
+    write_pages(files, {"sort_field": "date", "from": "2024-02-16 12:00:00"}, [unasked, corrected])
     write_pages(files, {"sort_field": "id"}, ['{"_id": "c1"}'])
-    for now in map(at, ("2024-03-03", "2024-03-04")):
-        sources = connections.with_delivery_service(sources_of(warehouse.spark), warehouse, files, files, now, settings)
-        run_loads(warehouse, staging.DELIVERY_SYSTEM, sources, settings)
-    assert values(warehouse.read(tables.STG_DELIVERIES), "object_value") == [(corrected,)]
-    assert warehouse.open(tables.COURIER_VERSIONS).row_count == 2
+    for now in map(at, ("2024-03-03", "2024-03-04", "2024-03-05")):
+        sources = connections.with_delivery_service(sources_of(warehouse.spark), warehouse, files, files, now)
+        run_loads(warehouse, staging.DELIVERY_SYSTEM, sources)
+    assert values(warehouse.read(tables.STG_DELIVERIES), "object_value") == [(unasked,), (corrected,)]
+    written = (tables.STG_DELIVERIES, tables.STG_COURIERS, tables.COURIER_VERSIONS)
+    assert [warehouse.open(table).last_batch for table in written] == [2, 1, 1]
+    assert connections.Polling(lookback_days=1).ask_from(warehouse, at("2024-01-10")) == at("2024-01-09")
 
     def cursor_after(since):
         return deliveries_since(warehouse.spark, files, since)[1]
@@ -99,6 +101,35 @@ def test_the_command_line_stages_exports_that_use_the_order_systems_field_names(
     assert (landed["order_date"], landed["order_user"]) == ("2024-03-01 12:00:00", {"id": "u1"})
 
 
+def test_an_export_lands_whole_with_plain_ids_and_times(warehouse):
+    lookalike = '{"$oid":"a"} {"$date":"2024-03-10T02:30:00Z"} é😀'
+    exported = {
+        "update_ts": {"$date": "2024-03-10T02:30:00.000001Z"},
+        "_id": {"$oid": 'o"1'},
+        "undeclared": [{"z": {"$oid": "p"}, "at": {"$date": "2024-01-01T00:00:00.999Z"}, "price": 12345678901234567.89}],
+        "note": lookalike,
+        "order_items": "none",
+        "final_status": "OPEN",
+        "restaurant": None,
+    }
+    staging.ORDERS.run(warehouse, whole_documents(frame(warehouse.spark, "value string", [(json.dumps(exported),)])))
+    staged = warehouse.read(tables.STG_ORDERS)
+    [(key, written, text)] = values(staged)
+    assert (key, written) == ('o"1', at("2024-03-10 02:30:00.000001"))
+    undeclared = [{"at": "2024-01-01 00:00:00", "price": 12345678901234567.89, "z": "p"}]
+    assert json.loads(text) == exported | {"_id": key, "update_ts": "2024-03-10 02:30:00", "undeclared": undeclared}
+    assert json.dumps(json.loads(text)) == json.dumps(json.loads(text), sort_keys=True) and "é😀" in text
+    assert values(staged_orders(staged), "order_status", "order_items") == [("OPEN", None)]
+
+
+def test_a_connector_lands_undeclared_columns_too(warehouse, tmp_path):
+    rows = frame(warehouse.spark, "_id int, update_ts string, floor int", [(7, "2024-03-10 02:30:00", 3)])
+    rows.write.parquet(f"{tmp_path}/users")
+    staging.USERS.run(warehouse, read_collection(warehouse.spark, {"format": "parquet", "path": f"{tmp_path}/users"}))
+    landed = '{"_id":"7","floor":3,"update_ts":"2024-03-10 02:30:00"}'
+    assert values(warehouse.read(tables.STG_USERS), "object_value") == [(landed,)]
+
+
 def test_the_command_line_checks_a_source_folder_and_replaces_no_output(spark, tmp_path):
     folder = write_sources(tmp_path / "sources", order_docs=[order("o1", user=None), order("o2")])
     command = ["check", "orders", "--sources", folder, "--output", str(tmp_path / "found")]
@@ -113,6 +144,8 @@ def test_a_malformed_export_line_fails_the_read(spark, tmp_path):
     (tmp_path / "users.json").write_text('{"_id": "u1", "update_ts": "2024-01-01 00:00:00"}\n{"_id": "u2", "na')
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_export(spark, str(tmp_path), "user_docs", after=at("2022-01-01")).collect()
+    with pytest.raises(Exception, match="Not a JSON document"):
+        read_collection(spark, {"path": str(tmp_path)}).collect()
 
 
 def test_bonus_tables_are_staged_from_a_database_past_their_cursor(warehouse, tmp_path):
@@ -125,9 +158,9 @@ def test_bonus_tables_are_staged_from_a_database_past_their_cursor(warehouse, tm
         "CREATE TABLE ranks (id int, name varchar(20), bonus_percent numeric(9,5), min_payment_threshold int)"
     )
 
-    def stage():
+    def stage(load=staging.RANKS):
         sources = connections.with_bonus_database(sources_of(warehouse.spark), warehouse, {"url": url})
-        return run_loads(warehouse, [staging.RANKS], sources)[0].rows_read
+        return run_loads(warehouse, [load], sources)[0].rows_read
 
     assert stage() == 0
     database.execute("INSERT INTO ranks VALUES (1, 'Crumb', 1.23456, 0), (40, 'Retired', 0, -1)")
@@ -135,3 +168,8 @@ def test_bonus_tables_are_staged_from_a_database_past_their_cursor(warehouse, tm
     database.execute("INSERT INTO ranks VALUES (41, 'Spoon', 2, 100), (2, 'Missed', 0, 0)")
     assert stage() == 1
     assert values(warehouse.read(tables.STG_RANKS)) == [(1, "Crumb", Decimal("1.23456"), 0), (41, "Spoon", 2, 100)]
+
+    database.execute("CREATE TABLE outbox (id int, event_ts timestamp, event_type varchar(9), event_value varchar(9))")
+    database.execute("INSERT INTO outbox VALUES (1, '2024-03-10 02:30:00.5', 'note', '{}')")
+    assert stage(staging.EVENTS) == 1
+    assert values(warehouse.read(tables.STG_EVENTS), "event_ts") == [(at("2024-03-10 02:30:00.5"),)]

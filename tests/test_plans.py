@@ -10,6 +10,7 @@ from larder.reports import queries as reports
 from larder.sources.tables import read_source
 from larder.warehouse import staging
 from larder.warehouse.settings import Settings
+from tests.rows import order, restaurant, write_sources
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def plan_of(capsys):
     "load, cursor, pushed",
     [
         (staging.EVENTS, {"last_loaded_id": 7}, "GreaterThan(id,7)"),
-        (staging.ORDERS, {"last_read_ts": "2024-01-01 00:00:00", "last_read_id": "a"}, "GreaterThan(update_ts"),
+        (staging.ORDERS, {"last_loaded_ts": "2024-01-01 00:00:00", "last_loaded_key": "a"}, "GreaterThan(update_ts"),
         (staging.DELIVERIES, {"last_read_ts": "2024-01-01 00:00:00"}, "GreaterThanOrEqual(fetched_at"),
     ],
     ids=["id", "time and key", "poll"],
@@ -58,12 +59,28 @@ def test_top_products_are_cut_down_before_they_are_shuffled(spark, mixed_dir, pl
     assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Python"))
 
 
-def test_a_hot_key_is_split_when_joined_to_a_lookup(spark, as_if_large, plan_of):
+@pytest.fixture
+def session(spark, as_if_large):
+    """A session without broadcasts or forced splitting, in which a few kilobytes are a skewed partition."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_a_busy_restaurant_is_split_in_the_as_of_join(session, plan_of, tmp_path):
+    orders = [order(f"o{number}", restaurant="busy" if number % 20 else f"r{number}") for number in range(5000)]
+    folder = write_sources(tmp_path, order_docs=orders, restaurant_docs=[restaurant("busy", "Oven")])
+    joined = joins.join_version_as_of(session, folder)
+    assert len(joined.collect()) == 5000
+    final_plan = plan_of(joined).partition("Initial Plan")[0]
+    assert final_plan.count("SortMergeJoin") == final_plan.count("skew=true") == 1
+
+
+def test_a_hot_key_is_split_when_joined_to_a_lookup(session, plan_of):
     rows = session.range(20_000, numPartitions=4).selectExpr("id", "if(id % 20 = 0, id, 1) AS key")
     joined = rows.join(as_lookup(rows.groupBy("key").agg(F.min("id").alias("first"))), "key")
     assert len(joined.collect()) == 20_000

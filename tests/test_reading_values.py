@@ -9,11 +9,11 @@ import pytest
 
 from larder.functions.keys import surrogate_id
 from larder.functions.times import read_time, seconds_between, time_text
-from larder.plans import extracts, first_load
+from larder.plans import expressions, extracts, first_load
 from larder.quality.checks import delivery_violations
 from larder.quality.profile import payload_fields
 from larder.sources.records import bonus_transactions, courier_records, delivery_records, payment_lines
-from tests.rows import at, delivery, event, frame, record, source, sources_of, values
+from tests.rows import at, delivery, event, frame, record, source, sources_of, values, write_sources
 
 
 def feed(spark, payloads):
@@ -54,6 +54,7 @@ def test_a_payload_must_be_exactly_one_object(spark):
     whole = ["{}", ' {"_id": "a"}\n', '{"other": {"x": [1, {"x": 1, "x": 2}]}}']
     not_objects = ["", " ", "null", "5", '"a"', "[{}]"]
     broken = [*not_objects, "{", "{}}", "{}]", "{} x", "{}{}", "{},{}", "{},", '{"a": NaN}', "{a: 1}"]
+    broken.append('{"_id":"d"},"<end of payload>"] junk')
     flags = dict(courier_records(feed(spark, whole + broken)).select("payload", "is_broken").collect())
     assert flags == dict.fromkeys(whole, False) | dict.fromkeys(broken, True)
 
@@ -69,6 +70,7 @@ def test_text_fields_follow_json(spark):
         '{"name" : -1.50E+2 , "_id": "\\"name\\": 5,"}': "-1.50E+2",
         '{"name": "\\"name\\": 5}"}': '"name": 5}',
         '{"name": 07}': None,
+        '{"name": {"a": true}}': '{"a":true}',
         '{"name": ""}': "",
     }
     assert dict(courier_records(feed(spark, names)).select("payload", "courier_name").collect()) == names
@@ -82,6 +84,8 @@ def test_numbers_are_exact_and_rounded_once(spark):
         "0.00499999999999999999999": "0.00",
         "999999999999.99499999": "999999999999.99",
         "1.5e2": "150",
+        "4.99999999999999999e-3": "0.00",
+        "0.00" + "4" + "9" * 40: "0.00",
         '"15E-1"': "1.5",
     }
     no_tips = ["999999999999.995", "1e300", '"1,5"', '"NaN"', '""', '"5 "', "true", "[5]", '{"a": 5}', "null"]
@@ -93,8 +97,15 @@ def test_numbers_are_exact_and_rounded_once(spark):
 
 def test_huge_numbers_break_range_rules_and_not_null_rules(spark):
     rows = [delivery(1, "d", "o", rate=1e60, tip_sum=-1e60), delivery(2, "d", "o", rate=-99.994, tip_sum=1e60)]
+    rows.append(record(3, delivery(3, "d", "o", rate=777)["payload"].replace("777", "1e400")))
     found = delivery_violations(source(spark, "delivery_feed", rows))
-    assert values(found, "feed_seq", "rule") == [(1, "rate_overflow"), (1, "tip_negative")]
+    assert values(found, "feed_seq", "rule") == [(1, "rate_overflow"), (1, "tip_negative"), (3, "rate_overflow")]
+
+
+def test_extracted_ids_keep_their_spelling(spark, tmp_path):
+    payload = '{"user_id": 7.0, "order_id": 1e2, "product_payments": [{"product_id": 0.50}]}'
+    folder = write_sources(tmp_path, bonus_outbox=[event(1, payload)])
+    assert values(expressions.json_extract(spark, folder)) == [(1, False, "7.0", "1e2", "0.50")]
 
 
 def test_a_bad_payment_line_spoils_no_other(spark):

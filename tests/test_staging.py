@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from larder.operators.constraints import ConstraintError
-from larder.warehouse import dimensions, staging, tables
+from larder.warehouse import dimensions, parsing, staging, tables
 from larder.warehouse.jobs import run_loads
 from larder.warehouse.settings import Settings
 from larder.warehouse.tables import quarantine_of
@@ -37,10 +37,22 @@ def test_an_empty_run_leaves_table_and_cursor_alone(warehouse):
     assert values(warehouse.audit(), "run_no", "inserted", "rows_stored") == [(1, 2, 2), (2, 0, 2)]
 
 
-def test_a_quarantined_document_is_read_only_once_but_is_not_the_newest_stored(warehouse):
-    users = [user("u1", written="2024-01-01"), user("x" * 101, written="2024-02-01")]
-    assert [run(warehouse, staging.USERS, users).rows_rejected for _ in range(2)] == [1, 0]
-    assert staging.USERS.cursor(warehouse)["last_loaded_ts"] == "2024-01-01 00:00:00.000000"
+@pytest.mark.parametrize("batch_cap", [None, 1])
+def test_a_quarantined_document_never_moves_the_cursor(warehouse, batch_cap):
+    invalid = [order("x" * 101, written=written) for written in ("2024-02-01", "2099-01-01")]
+    orders = [order("o1", written="2024-01-01"), *invalid]
+    run(warehouse, staging.ORDERS, orders, batch_cap=batch_cap)
+    assert staging.ORDERS.cursor(warehouse)["last_loaded_ts"] == "2024-01-01 00:00:00.000000"
+    run(warehouse, staging.ORDERS, [*orders, order("o2", written="2024-03-01")], batch_cap=batch_cap)
+    assert values(warehouse.read(tables.STG_ORDERS), "object_id") == [("o1",), ("o2",)]
+    assert warehouse.open(quarantine_of(tables.STG_ORDERS)).row_count == 2
+
+
+def test_the_audit_counts_only_new_rows_after_compaction(warehouse):
+    run(warehouse, staging.EVENTS, [event(event_id, "{}") for event_id in range(100)])
+    assert parsing.TRANSACTIONS.run(warehouse).rows_read == 100
+    run(warehouse, staging.EVENTS, [event(100, "{}")], compact_after=1)
+    assert parsing.TRANSACTIONS.run(warehouse).rows_read == 1
 
 
 def test_quarantine_keeps_the_row_and_its_rule_once_however_often_it_is_read(warehouse):
@@ -57,7 +69,7 @@ def test_quarantine_keeps_the_row_and_its_rule_once_however_often_it_is_read(war
 
 def test_feed_records_may_be_staged_in_any_order(warehouse, any_size):
     for seq, name in [(1, "A"), (3, "A"), (2, "B")]:
-        run(warehouse, staging.COURIERS, [courier(seq, "c1", name)])
+        staging.COURIERS.stage(warehouse, source(warehouse.spark, "courier_feed", [courier(seq, "c1", name)]))
     assert values(warehouse.read(tables.STG_COURIERS)) == [("c1", '{"_id": "c1", "name": "A"}', 3)]
 
 

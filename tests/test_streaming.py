@@ -144,9 +144,7 @@ def test_sales_match_whichever_side_comes_first(warehouse, drain, drain_with_cra
 
 def test_independent_loads_reach_the_marts_when_facts_overtake_their_dimensions(warehouse, inbox, arrive):
     def run_until_current():
-        streams = source_streams(warehouse.spark, str(inbox))
-        with continuous.running(warehouse, streams, cycle=timedelta(milliseconds=500)) as queries:
-            continuous.wait_until_current(warehouse, queries)
+        continuous.run_until_current(warehouse, source_streams(warehouse.spark, str(inbox)))
 
     arrive(
         order_docs=[order("o1", [item("p1", 4000)])],

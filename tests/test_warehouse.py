@@ -1,4 +1,4 @@
-"""A small business worked out by hand, loaded in two batches with the plans meant for large tables."""
+"""A small business worked out by hand, loaded in two batches."""
 
 from dataclasses import replace
 from datetime import date
@@ -10,7 +10,6 @@ import pytest
 from larder import cli
 from larder.plans.recovery import run_with_stop
 from larder.reports.sales import export_wide_sales
-from larder.storage import table
 from larder.warehouse import headers, jobs, marts, status, tables
 from larder.warehouse.jobs import ALL_LOADS, run_loads
 from larder.warehouse.settings import Settings, Tariff
@@ -95,10 +94,8 @@ def loaded(spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     run_loads(warehouse, ALL_LOADS, sources_of(spark, **FIRST_BATCH))
     first = {declared: warehouse.read(declared) for declared in jobs.all_tables()}
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(table, "SMALL_TABLE_ROWS", 0)
-        run_with_stop(warehouse, ALL_LOADS, sources_of(spark, **SECOND_BATCH), before_cursor_of=headers.ORDERS)
-        run_loads(warehouse, ALL_LOADS, sources_of(spark, **SECOND_BATCH))
+    run_with_stop(warehouse, ALL_LOADS, sources_of(spark, **SECOND_BATCH), before_cursor_of=headers.ORDERS)
+    run_loads(warehouse, ALL_LOADS, sources_of(spark, **SECOND_BATCH))
     return SimpleNamespace(warehouse=warehouse, first=first, read=warehouse.read)
 
 
