@@ -27,7 +27,7 @@ class BlockMaxIndex:
         np.maximum.at(self.block_max.ravel(), cells, weights)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and scores of the `k` best vectors that share a term with the query; ties go to the lower number."""
+        """The numbers and scores of the `k` best vectors that share a term with the query. Lower numbers win ties."""
         bounds = weights @ self.block_max[terms] * SLACK
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         best, scores, wave = np.empty(0, np.int64), np.empty(0), FIRST_WAVE

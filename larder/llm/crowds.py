@@ -67,7 +67,8 @@ def cliques(members: DataFrame, crowd: DataFrame, similarity: Similarity, pairwi
             centre_texts = batch["centre"].dictionary_encode()
             centre_sets = _separate(*gram_sets(centre_texts.dictionary, similarity.n))
             near = []
-            for grams, index in zip(_separate(*gram_sets(batch["text"], similarity.n)), centre_texts.indices.to_numpy()):
+            own_sets = _separate(*gram_sets(batch["text"], similarity.n))
+            for grams, index in zip(own_sets, centre_texts.indices.to_numpy()):
                 shared = len(np.intersect1d(grams, centre_sets[index], assume_unique=True))
                 near.append(close.holds(shared, len(grams) + len(centre_sets[index]) - shared))
             yield batch.select(["node", "clique"]).filter(near)

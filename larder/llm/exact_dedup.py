@@ -52,7 +52,7 @@ def chunk_recipes(docs: DataFrame, chunk_sentences: int = 16, digest_bits: int =
     """
     chunks = content_chunks(docs, chunk_sentences).withColumn("digest", _digest(digest_bits))
     identified = chunks.join(_colliding_chunks(chunks), ["digest", "chunk"], "left")
-    steps = F.array_sort(F.collect_set(F.struct("position", "digest", F.coalesce("variant", F.lit(0)).alias("variant"))))
+    steps = F.array_sort(F.collect_set(F.expr("struct(position, digest, coalesce(variant, 0) AS variant)")))
     return identified.groupBy("row_key", "doc_id", "text_sha256").agg(
         F.flatten(F.transform(steps, lambda step: F.array(step["digest"], step["variant"]))).alias("recipe"),
         F.count_if(F.col("position") == 0).alias("copies"),

@@ -173,7 +173,9 @@ def _tile_links(members: DataFrame, nodes: DataFrame, docs: DataFrame, settings:
         return rows.repartition(shuffle_partitions(rows), *TILE_KEY).sortWithinPartitions(*TILE_KEY)
 
     tiled = _tile_members(members, settings.slice_load).join(nodes.select("node", "size", "copies", "bands"), "node")
-    needed = materialize(by_tile(tiled).mapInArrow(lambda rows: members_with_candidates(rows, similarity), tiled.schema))
+    needed = materialize(
+        by_tile(tiled).mapInArrow(lambda rows: members_with_candidates(rows, similarity), tiled.schema)
+    )
     with_texts = needed.join(_texts_of(needed, nodes, docs).drop("size"), "node")
     return by_tile(with_texts).mapInArrow(lambda rows: verified_links(rows, similarity), LINKS)
 

@@ -65,7 +65,8 @@ def _broken(node: Column) -> Column:
     text = F.to_json(node["value"])
     types = F.create_map(*(F.lit(part) for pair in TYPE_BY_FIRST_CHARACTER.items() for part in pair))
     kind = F.coalesce(types[F.left(text, F.lit(1))], F.lit("number"))
-    number, length = F.when(kind == "number", _value(node, "double")), F.when(kind == "string", F.length(_value(node, "string")))
+    number = F.when(kind == "number", _value(node, "double"))
+    length = F.when(kind == "string", F.length(_value(node, "string")))
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     holds = {
         "type": F.array_contains(allowed, kind) | F.array_contains(allowed, "integer") & (number % 1).eqNullSafe(0),

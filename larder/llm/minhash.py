@@ -54,7 +54,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The most selective banding of at most `max_hashes` that finds a pair at the threshold with chance `recall`."""
+        """The most selective banding within `max_hashes` that finds a pair at the threshold with chance `recall`."""
         for rows in range(max_hashes, 0, -1):
             if cls(max_hashes // rows, rows).recall(threshold) >= recall:
                 return cls(1 if threshold == 1 else ceil(log(1 - recall) / log(1 - threshold**rows)), rows)

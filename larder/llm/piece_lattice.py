@@ -58,7 +58,8 @@ class PieceVocabulary:
             scores[ordinary] = np.log(odds / odds.sum())
         scores[byte_ids] = scores[ordinary].min() - FALLBACK_PENALTY
 
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)}, key=lambda p: (len(p), p))
+        prefixes = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
+        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         inseparable = np.zeros((256, 256), bool)
         inseparable[:, 0x80:0xC0] = True

@@ -31,7 +31,6 @@ from larder.llm.arrays import (
     item_sums,
     merge_ranges,
     offsets_of,
-    owners,
     portions,
     ranges,
     run_offsets,

@@ -163,6 +163,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         later_dependency="later",
         dependency_cycle="step IS NULL",
     )
+    broken_keywords = violations(F.col("value"), F.expr("nvl2(value, parameters, NULL)"))
     call = F.struct(
         F.expr("step IS NULL AS unordered"),
         "step",
@@ -172,7 +173,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         "depends_on",
         F.expr("to_json(coalesce(value, CAST(arguments AS variant))) AS arguments"),
         F.expr("if(first.message = message AND first.place = place, result.text, NULL) AS result"),
-        _merged(F.array(problems, violations(F.col("value"), F.expr("nvl2(value, parameters, NULL)")))).alias("problems"),
+        _merged(F.array(problems, broken_keywords)).alias("problems"),
     )
     return joined.select("message", call.alias("call"))
 

@@ -67,7 +67,8 @@ def test_odd_rows_survive_the_round_trip(spark):
 
 def test_unusable_ids_spell_nothing(spark):
     lone_byte = int(vocabulary().byte_ids[0xC3])
-    rows = spark.createDataFrame([(1, None), (2, [1, None, 262, -4, 99999, 2]), (3, [lone_byte])], "doc_id long, ids array<int>")
+    lists = [(1, None), (2, [1, None, 262, -4, 99999, 2]), (3, [lone_byte])]
+    rows = spark.createDataFrame(lists, "doc_id long, ids array<int>")
     assert same_rows(decode_ids(rows, vocabulary_path(PIECE_MODEL)).collect(), [(1, ""), (2, "in"), (3, "�")])
 
 

@@ -52,7 +52,8 @@ def test_measures_equal_brute_force(spark):
 
 def test_verdicts_name_the_rules_that_a_text_breaks(spark):
     slogan = " buy the best cheap pills"
-    rows = [(1, prose(1, 200)), (2, prose(2, 19)), (3, None), (4, "".join(prose(i, 8) + slogan + " " for i in range(9)))]
+    advert = "".join(f"{prose(seed, 8)}{slogan} " for seed in range(9))
+    rows = [(1, prose(1, 200)), (2, prose(2, 19)), (3, None), (4, advert)]
     verdicts = {row.doc_id: row for row in judge_repetition(documents(spark, rows)).collect()}
     assert [(verdicts[key].base_failed, verdicts[key].kept) for key in (1, 2, 3, 4)] == [
         (False, True),

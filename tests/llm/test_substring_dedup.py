@@ -38,7 +38,8 @@ def test_suffixes_are_in_lexicographic_order_within_each_bucket(parts, depth):
     text = b"".join(parts)
     count = len(text) - depth + 1
     keys = [(start >= count // 3, text[start : start + depth]) for start in range(count)]
-    order, ranks = sort_suffixes(np.frombuffer(text, np.uint8), np.arange(count), np.array([0, count // 3, count]), depth)
+    buckets = np.array([0, count // 3, count])
+    order, ranks = sort_suffixes(np.frombuffer(text, np.uint8), np.arange(count), buckets, depth)
     ordered = sorted(keys)
     assert [keys[start] for start in order] == ordered
     assert list(ranks[1:] == ranks[:-1]) == [one == other for one, other in zip(ordered, ordered[1:])]
@@ -61,7 +62,7 @@ def test_every_window_has_one_anchor_and_equal_windows_agree():
 def test_removal_equals_brute_force(spark, length, options):
     draw, shared = random.Random(1), prose(0, 200) + "é漢😀" * 30
     cuts = [(draw.randrange(len(shared)), draw.randrange(30, 120)) for _ in range(300)]
-    rows = [(index // 2, prose(index + 1, 9) + shared[start : start + size]) for index, (start, size) in enumerate(cuts)]
+    rows = [(index // 2, prose(index + 1, 9) + shared[start:][:size]) for index, (start, size) in enumerate(cuts)]
     rows += [*odd_rows(), (1000, "a" * 49), (1001, "a" * 50), (1002, "b" + "a" * 300), (1003, shared), (1004, shared)]
     assert same_rows(found(remove_repeats(documents(spark, rows), length, **options)), brute_force(rows, length))
 

@@ -51,7 +51,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, archives):
 
 def test_files_are_sorted_rolled_and_listed_in_the_manifest(spark, archives):
     files, manifest = contents(archives), sorted(read_manifest(spark, str(archives)).collect())
-    assert {row.file: row.sha256 for row in manifest} == {name: sha256(data).hexdigest() for name, data in files.items()}
+    checksums = {name: sha256(data).hexdigest() for name, data in files.items()}
+    assert {row.file: row.sha256 for row in manifest} == checksums
     assert len(manifest) > len({row.shard for row in manifest}) > 1
     assert all(row.bytes <= SMALL_FILES.file_bytes or row.records == 1 for row in manifest)
 
