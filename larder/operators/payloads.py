@@ -13,7 +13,11 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)(-?\d[\d.eE+-]*+)'
 _INEXACT_NUMBER = r":\s*+-?(?:[\d.]{39}|[\d.]++[eE])"
 
 _WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
-_DOCUMENT_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": _WHOLE_SECONDS, "timestampFormat": _WHOLE_SECONDS}
+_DOCUMENT_FORMAT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": _WHOLE_SECONDS,
+    "timestampNTZFormat": _WHOLE_SECONDS,
+}
 
 
 def computed_once(value: Column) -> Column:

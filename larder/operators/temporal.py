@@ -42,13 +42,15 @@ def join_version_at(
 
 
 def with_margins(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A gapless history with a version of nulls before each key's first and after its last, so that any time has one."""
+    """A gapless history with a version of nulls before and after each key's own, so that any time has one."""
     margins = f"""stack(2,
         0, {instant_sql(NO_TIME)}, first_from,
         last_no + 1, last_to, {instant_sql(AFTER_ALL_TIMES)}
     ) AS (version_no, active_from, active_to)"""
     spans = history.groupBy(*key).agg(
-        F.expr("min(active_from) AS first_from"), F.expr("max(active_to) AS last_to"), F.expr("max(version_no) AS last_no")
+        F.expr("min(active_from) AS first_from"),
+        F.expr("max(active_to) AS last_to"),
+        F.expr("max(version_no) AS last_no"),
     )
     return history.unionByName(spans.selectExpr(*key, margins), allowMissingColumns=True)
 

@@ -88,7 +88,8 @@ def join_version_as_of(spark: SparkSession, source_dir: str, as_of: datetime = C
     versions = restaurants.selectExpr("*", "version_no AS version_at_order", "restaurant_name AS name_at_order")
     # Orders are joined only once, because a second join on the restaurant would keep Spark from splitting a busy one.
     both = materialize(with_margins(versions, ["restaurant_id"]).join(reported, "restaurant_id", "left"))
-    dated = orders.select("order_key", "restaurant_id", "order_ts", F.coalesce("order_ts", instant(NO_TIME)).alias("ts"))
+    dated = orders.select("order_key", "restaurant_id", "order_ts")
+    dated = dated.withColumn("ts", F.coalesce("order_ts", instant(NO_TIME)))
     taken = {name: name for name in ("version_at_order", "name_at_order", "version_as_of", "name_as_of")}
     return join_version_at(dated, both, ["restaurant_id"], "ts", **taken).drop("ts")
 

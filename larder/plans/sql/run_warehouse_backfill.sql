@@ -1,6 +1,6 @@
 WITH months AS (
     SELECT DISTINCT date_trunc('month', order_ts)::DATE AS period
-    FROM (SELECT order_key, order_ts FROM dim_orders_merge UNION ALL SELECT order_key, order_ts FROM restated_dim_orders) o
+    FROM (SELECT * EXCLUDE (action) FROM dim_orders_merge UNION ALL SELECT * FROM restated_dim_orders) o
     SEMI JOIN restated_keys k USING (order_key)
 ), amounts(restated, load_name, moment, amount) AS (
     SELECT false, 'fact_product_sales', order_ts, total_sum

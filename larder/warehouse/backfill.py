@@ -35,7 +35,9 @@ def restate(warehouse: Warehouse, start: date, end: date, tariff: Tariff = Tarif
     in_partitions = f"order_month BETWEEN DATE '{start.replace(day=1)}' AND DATE '{end}'"
     stored, records = warehouse.read(tables.DM_ORDERS), warehouse.read(tables.ORDER_RECORDS)
     with scratch_scope():
-        old_keys, new_keys = (rows.where(in_partitions).where(in_period).select("order_key") for rows in (stored, records))
+        old_keys, new_keys = (
+            rows.where(in_partitions).where(in_period).select("order_key") for rows in (stored, records)
+        )
         job = _Restatement(warehouse, materialize(old_keys.union(new_keys).distinct()))
         orders = materialize(job.concerned(tables.ORDER_RECORDS))
         lookups = map(warehouse.read, (tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS))
@@ -96,7 +98,8 @@ class _Restatement:
     def replace(self, wanted: Mapping[Table, DataFrame], rejects: Sequence[Rejects]) -> LoadReport:
         """Make the concerned rows of a table, and then of its pending table, equal the `wanted` ones."""
         (target, changes), *also = (
-            (table, synchronize(self.concerned(table), table.conform(rows), table.key)) for table, rows in wanted.items()
+            (table, synchronize(self.concerned(table), table.conform(rows), table.key))
+            for table, rows in wanted.items()
         )
         return self.store(target, Outcome(changes, rejects, dict(also)))
 

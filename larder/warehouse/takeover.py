@@ -95,4 +95,5 @@ def _convert(rows: DataFrame, table: Table, parents: dict[Table, DataFrame]) ->
     def numbered(versions: DataFrame, scan: Scanner) -> DataFrame:
         return scan(versions, key, ["id"], earlier=count_before(), next_id=following("id"))
 
-    return by_group_size(rows, key, numbered).selectExpr("*", "earlier + 1 AS version_no", "next_id IS NULL AS is_current")
+    versions = by_group_size(rows, key, numbered)
+    return versions.selectExpr("*", "earlier + 1 AS version_no", "next_id IS NULL AS is_current")

@@ -106,7 +106,9 @@ def test_an_export_lands_whole_with_plain_ids_and_times(warehouse):
     exported = {
         "update_ts": {"$date": "2024-03-10T02:30:00.000001Z"},
         "_id": {"$oid": 'o"1'},
-        "undeclared": [{"z": {"$oid": "p"}, "at": {"$date": "2024-01-01T00:00:00.999Z"}, "price": 12345678901234567.89}],
+        "undeclared": [
+            {"z": {"$oid": "p"}, "at": {"$date": "2024-01-01T00:00:00.999Z"}, "price": 12345678901234567.89}
+        ],
         "note": lookalike,
         "order_items": "none",
         "final_status": "OPEN",

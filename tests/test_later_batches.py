@@ -71,7 +71,10 @@ def test_loads_that_overtake_each_other_store_the_rows_of_an_ordered_run(ordered
 
 def test_a_price_seen_too_late_for_the_history_is_recorded(warehouse):
     run_loads(warehouse, with_upstream(dimensions.PRODUCTS), sources_of(warehouse.spark, **FIRST_BATCH))
-    late = [order("agrees", [item("p1", 1000)], "2024-01-10 12:00:00"), order("differs", [item("p1", 1)], "2024-01-11 12:00:00")]
+    late = [
+        order("agrees", [item("p1", 1000)], "2024-01-10 12:00:00"),
+        order("differs", [item("p1", 1)], "2024-01-11 12:00:00"),
+    ]
     staging.ORDERS.stage(warehouse, source(warehouse.spark, "order_docs", late))
     run_loads(warehouse, [parsing.ORDERS, dimensions.RESTAURANTS, dimensions.PRODUCTS])
     held = warehouse.read(quarantine_of(tables.DM_PRODUCTS))

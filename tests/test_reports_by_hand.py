@@ -34,7 +34,10 @@ DECEMBER, JANUARY, NEXT_DAY = "2023-12-05 12:00:00", "2024-01-05 12:00:00", "202
 
 def lines(rows) -> list[str]:
     """Each row as its values between spaces, without trailing zeros."""
-    return [" ".join(f"{one.normalize():f}" if isinstance(one, Decimal) else str(one) for one in row) for row in values(rows)]
+    return [
+        " ".join(f"{one.normalize():f}" if isinstance(one, Decimal) else str(one) for one in row)
+        for row in values(rows)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -63,7 +63,10 @@ def test_restating_applies_edits_of_the_period_even_after_a_stop(warehouse, monk
     assert values(warehouse.read(tables.COURIER_LEDGER), "settlement_month", "courier_reward_sum") == [(4, 219)]
     headers = values(warehouse.read(tables.DM_ORDERS), "order_key", "month(order_month)")
     assert headers == [("moved", 4), ("outside", 1), ("repriced", 3)]
-    assert values(status.held_rows(warehouse)) == [("dm_orders", "pending", "user", 1), ("fct_product_sales", "pending", "order", 1)]
+    assert values(status.held_rows(warehouse)) == [
+        ("dm_orders", "pending", "user", 1),
+        ("fct_product_sales", "pending", "order", 1),
+    ]
     assert (last_batches(warehouse, restated), values(warehouse.cursors())) == (before_rerun, cursors)
 
 
@@ -78,7 +81,9 @@ OLD_TABLES = {
     "dm_restaurants(id, restaurant_id, restaurant_name, active_from, active_to)": versions(
         ("30, 'r1', 'Oven'", "2024-01-01", OPEN), ("8, 'r1', 'Forgotten'", "2023-01-01", "2024-01-01")
     ),
-    "dm_couriers(id, courier_id, courier_name, active_from, active_to)": versions(("2, 'c1', 'Cy'", "2022-01-01", OPEN)),
+    "dm_couriers(id, courier_id, courier_name, active_from, active_to)": versions(
+        ("2, 'c1', 'Cy'", "2022-01-01", OPEN)
+    ),
     "dm_timestamps(id, ts, year, month, day, date, time)": ", ".join(
         f"({minute}, TIMESTAMP_NTZ '2024-03-01 12:{minute}', 2024, 3, 1, DATE '2024-03-01', '12:{minute}:00.000000')"
         for minute in ("00", "40")
@@ -118,7 +123,10 @@ def test_imported_history_is_numbered_and_the_loads_carry_on_from_it(warehouse,
 
 @pytest.mark.parametrize(
     "damage, rule",
-    [({"dm_users": "(4, 'u1', 'A', 'a'), (4, 'u2', 'B', 'b')"}, "unique_id"), ({"dm_users": "(9, 'u1', 'A', 'a')"}, "user_id_null")],
+    [
+        ({"dm_users": "(4, 'u1', 'A', 'a'), (4, 'u2', 'B', 'b')"}, "unique_id"),
+        ({"dm_users": "(9, 'u1', 'A', 'a')"}, "user_id_null"),
+    ],
 )
 def test_a_damaged_warehouse_is_refused(warehouse, tmp_path, damage, rule):
     with pytest.raises(ConstraintError, match=rule):
