@@ -39,10 +39,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """A text needs `min_words` words, at most `max_repeat_percent` of them repeated, and no share over its limit."""
+    """A text needs `min_words` words, at most `max_repeat_percent` of them repeated, and no share over its limit.
+
+    A header that is also the footer is a large share of a short text, but no flaw. The `dup_` limits therefore
+    spare a text with one to `forgiven_lines` duplicate lines and at most `forgiven_words` repeated words.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
+    forgiven_lines: int = 2
+    forgiven_words: int = 60
     share_limits: Mapping[str, float] = field(default_factory=SHARE_LIMITS.copy)
 
 
@@ -55,7 +61,11 @@ def judge_repetition(
     `broken_rules` names the shares over their limit; a share at its limit passes. `kept` needs neither.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    broken = [F.when(F.col(name) > limit, name) for name, limit in rules.share_limits.items()]
+    forgiven = F.col("n_dup_lines").between(1, rules.forgiven_lines) & (F.col("n_repeat_words") <= rules.forgiven_words)
+    broken = [
+        F.when((F.col(name) > limit) & ~(forgiven & name.startswith("dup_")), name)
+        for name, limit in rules.share_limits.items()
+    ]
     return (
         measure_repetition(docs, carry)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)

@@ -64,8 +64,15 @@ def test_verdicts_name_the_rules_that_a_text_breaks(spark):
     assert "dup_5gram_share" in verdicts[4].broken_rules and "dup_6gram_share" not in verdicts[4].broken_rules
 
 
+def test_a_header_repeated_as_the_footer_is_forgiven(spark):
+    header = "the weekly letter of the made up gardening club"
+    docs = documents(spark, [(1, f"{header}\n{prose(1, 60)}\n{header}")])
+    assert judge_repetition(docs).first().kept
+    assert "dup_9gram_share" in judge_repetition(docs, RepetitionRules(forgiven_lines=0)).first().broken_rules
+
+
 def test_a_share_at_its_limit_passes(spark):
-    rules = RepetitionRules(min_words=1, share_limits={"dup_line_share": 0.25})
+    rules = RepetitionRules(min_words=1, forgiven_lines=0, share_limits={"dup_line_share": 0.25})
     verdicts = judge_repetition(documents(spark, [(1, "a\nb\nc\na"), (2, "a\nb\na")]), rules)
     assert same_rows(verdicts.select("doc_id", "kept").collect(), [(1, True), (2, False)])
 
