@@ -41,6 +41,8 @@ from larder.llm.texts import numbered, text_or_empty
 
 UNIQUE, SHARED, HOT = 0, 1, 2
 BLOCKS_PER_TASK = 4
+# What a row weighs besides its text, so that a block of empty texts is bounded too.
+ROW_BYTES = 16
 SUFFIXES_PER_SORT = 1 << 16
 LAST_ID = np.iinfo(np.int64).max
 ANSWERS = "block int, bucket int, question int, answer binary"
@@ -73,7 +75,7 @@ def remove_repeats(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
         text_or_empty().cast("binary").alias("text"),
     )
-    needed = ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    needed = ceil((rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1) / block_bytes)
     tasks = max(shuffle_partitions(docs), ceil(needed / BLOCKS_PER_TASK))
     search = _RepeatSearch(min_bytes, tasks * ceil(needed / tasks), hot_count, whole_characters)
 

@@ -104,7 +104,7 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = Archiv
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of a committed set of archives."""
-    return spark.read.schema(MANIFEST_COLUMNS).json(f"{folder}/{MANIFEST}")
+    return spark.read.json(f"{folder}/{MANIFEST}", MANIFEST_COLUMNS, mode="FAILFAST")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
