@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.merge import insert_absent
-from larder.sources.records import bonus_transactions
 from larder.storage.schema import Table
 from larder.storage.table import Draft, StoredTable
 from larder.streaming.runner import start
 from larder.threads import in_parallel
 from larder.warehouse import tables
+from larder.warehouse.parsing import filed_transactions
 from larder.warehouse.store import Warehouse
 
 BONUS_TOTAL = "decimal(28,5)"
@@ -70,7 +70,7 @@ def add_matches(warehouse: Warehouse, both_sides: DataFrame) -> None:
     order_draft, transaction_draft = in_parallel(
         warehouse.spark,
         partial(draft_new, orders, versions),
-        partial(draft_new, transactions, bonus_transactions(events)),
+        partial(draft_new, transactions, filed_transactions(events)),
     )
     new_orders = orders.scan([order_draft.batch])
     new_transactions = transactions.scan([transaction_draft.batch]).selectExpr(*TRANSACTIONS.columns)

@@ -36,6 +36,12 @@ def staged_orders(staged: DataFrame) -> DataFrame:
     return order_records(staged_documents(staged, "order_docs", *fields))
 
 
+def filed_transactions(events: DataFrame) -> DataFrame:
+    """`bonus_transactions`, each with the `order_month` of the order date that it names."""
+    dated = bonus_transactions(events).withColumn("order_ts", read_time("order_date"))
+    return dated.withColumn("order_month", filing_month("order_ts")).drop("order_ts")
+
+
 def _overwrite(run: Run, records: DataFrame, known: Callable[[], DataFrame]) -> Outcome:
     """Staging passes on only what changed, so records replace the `known` ones without being compared."""
     if not run.target.row_count:
@@ -64,13 +70,12 @@ def parse_deliveries(run: Run) -> Outcome:
 
 def parse_transactions(run: Run) -> Outcome:
     staged = run.new(tables.STG_EVENTS)
-    dated = bonus_transactions(staged).withColumn("order_ts", read_time("order_date"))
 
     def known() -> DataFrame:
         first_id = staged.selectExpr("coalesce(min(id), 0)").first()[0]
         return run.target.matching(staged, "id AS event_id", within=f"event_id >= {first_id}")
 
-    return _overwrite(run, dated.withColumn("order_month", filing_month("order_ts")), known)
+    return _overwrite(run, filed_transactions(staged), known)
 
 
 ORDERS = Load("parse_orders", tables.ORDER_RECORDS, parse_orders, reads=(tables.STG_ORDERS,))
