@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.llm.arrays import as_lists, bytes_of
+from larder.llm.arrays import as_lists
 from larder.llm.packing_plan import Slot, plan_slots
 from larder.llm.rows import shuffle_partitions
 from larder.llm.texts import text_batches
-from larder.llm.tokenizing import TOKEN, token_pieces
+from larder.llm.tokenizing import token_pieces, unpack_ids
 from larder.operators.joins import broadcast_if_small
 from larder.storage.scratch import materialize
 
@@ -56,7 +56,7 @@ def place_pieces(pieces: DataFrame, window: int, max_padding: float = 0.01) -> D
         "doc_id",
         "start + skip AS start",
         "size AS length",
-        f"substring(ids, {TOKEN.itemsize} * skip + 1, {TOKEN.itemsize} * size) AS ids",
+        "substring(ids, octet_length(ids) DIV length * skip + 1, octet_length(ids) DIV length * size) AS ids",
         "doc_tokens",
         f"(position + skip) DIV {window} AS sequence_id",
         f"(position + skip) % {window} AS offset",
@@ -64,7 +64,7 @@ def place_pieces(pieces: DataFrame, window: int, max_padding: float = 0.01) -> D
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per sequence: `n_tokens`, the `doc_ids` and `offsets` of its pieces, and `input_ids` padded to `window`."""
+    """One row per sequence: `n_tokens`, its pieces' `doc_ids` and `offsets`, and `input_ids` padded to `window`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
     sequences = sequences.selectExpr(
@@ -78,7 +78,7 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = 2048) -> Da
 
     def unpack(batches):
         for batch in text_batches(batches):
-            ids, offsets = bytes_of(batch["ids"], TOKEN)
+            ids, offsets = unpack_ids(batch["ids"], batch["n_tokens"])
             padded = np.full((len(batch), window), pad_id, np.int32)
             padded[np.arange(window) < np.diff(offsets)[:, None]] = ids
             input_ids = as_lists(padded.ravel(), window * np.arange(len(batch) + 1))

@@ -1,5 +1,9 @@
 """Each corpus operator applied to a whole table of a data folder, with production settings."""
 
+from itertools import pairwise
+from zlib import crc32
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +14,7 @@ from larder.llm.packing import pack_documents
 from larder.llm.piece_codec import encode_nbest
 from larder.llm.repetition import COUNTS, SHARE_LIMITS, judge_repetition
 from larder.llm.substring_dedup import remove_repeats
-from larder.llm.tokenizing import vocabulary_path
+from larder.llm.tokenizing import unpack_ids, vocabulary_path
 from larder.llm.toxicity import fit_toxicity, score_toxicity
 from larder.llm.warc import read_warc, write_warc
 from larder.storage.scratch import scratch_folder
@@ -42,8 +46,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+
+    @F.arrow_udf("long")
+    def checksum(packed: pa.Array, lengths: pa.Array) -> pa.Array:
+        ids, offsets = unpack_ids(packed, lengths)
+        return pa.array([crc32(ids[first:end].astype("<u4")) for first, end in pairwise(offsets)])
+
     placed = pack_documents(read_table(spark, folder, "documents"), vocabulary_path(PACKING_VOCABULARY), END_ID)
-    return placed.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    ids_crc32 = checksum("ids", "length").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset")
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +92,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What each page's record says after all pages were written to WARC files and read back."""
     archives = scratch_folder(spark, "warc")
     write_warc(read_table(spark, folder, "pages"), archives)
-    return read_warc(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return read_warc(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

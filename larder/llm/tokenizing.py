@@ -1,23 +1,26 @@
 """Encoding documents with a `tokenizers` vocabulary and cutting them into pieces that fit a training window."""
 
+import json
 import os
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from larder.llm.arrays import as_binaries, bytes_of, offsets_of, owners, portions, ranges
-from larder.llm.texts import numbered, text_batches, text_or_empty
+from larder.llm.arrays import as_binaries, bytes_of, offsets_of, owners, ranges
+from larder.llm.texts import broadcast_model, numbered, text_batches, text_or_empty
 
-# Token ids travel packed in binaries, which Spark moves much faster than arrays.
-TOKEN = np.dtype("<u4")
-# Larger batches repeat more of their words.
-BATCH_BYTES = 16 << 20
-CALL_BYTES = 1 << 13
+# Larger batches repeat more of their words, but need fresh memory for every step.
+BATCH_BYTES = 2 << 20
+
+# How byte-level vocabularies split a text into words, and the bytes that they write as themselves.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -28,73 +31,108 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
     """Each document's ids, followed by `end_id`, in full windows and one shorter rest.
 
-    The columns are `doc_id`, `doc_tokens`, `start`, `length` and `ids` (packed as `TOKEN`). A null or empty
+    The columns are `doc_id`, `doc_tokens`, `start`, `length` and `ids` (see `unpack_ids`). A null or empty
     text is `end_id` alone, and the spelling of a special token is ordinary text.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = broadcast_model(docs.sparkSession, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     added = StructType.fromDDL("doc_tokens long, start long, length long, ids binary")
     schema = StructType([docs.schema["doc_id"], *added])
 
     def cut(batches):
-        encoder = Encoder(definition.value)
         for batch in text_batches(batches, BATCH_BYTES):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // window)
             rows, starts = owners(offsets_of(counts)), window * ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(totals[rows] - starts, window)
             columns = [batch["doc_id"].take(rows), totals[rows], starts, lengths, as_binaries(ids, offsets_of(lengths))]
-            yield from text_batches([pa.record_batch(columns, names=schema.names)])
+            yield pa.record_batch(columns, names=schema.names)
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, schema)
 
 
+def unpack_ids(packed: pa.Array, lengths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Packed ids as a ragged array, given how many each row has.
+
+    Ids travel as binaries, which Spark moves much faster than arrays: little-endian unsigned integers
+    of the narrowest width that holds the vocabulary.
+    """
+    data, offsets = bytes_of(packed)[0], offsets_of(lengths.to_numpy())
+    return data.view(f"<u{len(data) // offsets[-1]}"), offsets
+
+
 class Encoder:
-    """Gives the ids that the tokenizer gives, without special tokens, for a batch of texts.
+    """Gives the ids that a `tokenizers` definition gives, without special tokens, for a batch of texts.
 
-    A plain byte-level tokenizer encodes each word by itself, so for it only the distinct words of a batch
-    are encoded. That is several times faster and keeps very long texts out of the tokenizer's memory.
+    Plain byte-level BPE encodes each word by itself and merges in the order of its ids. For such a vocabulary
+    only the distinct words of a batch are encoded, and by `tiktoken`, which together is many times faster.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
-        self.by_word = (
-            isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
-        self.token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+        self.definition, self.ranks = definition, _byte_level_ranks(json.loads(definition))
+        self.id_type = np.min_scalar_type(Tokenizer.from_str(definition).get_vocab_size()).newbyteorder("<")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array."""
-        if not self.by_word:
-            ids = [one.ids for one in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of([len(one) for one in ids])
+        if not self.ranks:
+            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            ids = [np.array(one.ids, self.id_type) for one in encoded]
+            return np.concatenate(ids), offsets_of([len(one) for one in ids])
         data, offsets = bytes_of(texts)
-        cuts = _word_cuts(data, offsets)
+        cut = _word_ends(data)
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
         distinct, word_of = numbered(as_binaries(data, cuts))
-        ids, word_offsets = bytes_of(self._encode_words(distinct).take(word_of), TOKEN)
+        ids, word_offsets = bytes_of(self._encode_words(distinct).take(word_of), self.id_type)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        offsets, ids = bytes_of(words)[1], [np.empty(0, TOKEN)]
-        for first, end in portions(offsets, CALL_BYTES):
-            some = words[first:end].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            (encoded,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN))
-        ids = np.concatenate(ids)
-        return as_binaries(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
-
-
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places where the byte-level split pattern ends a word, whatever comes before or after."""
+        """Each word's packed ids. Words are encoded in runs wherever the pattern parts them by itself."""
+        data, offsets = bytes_of(words)
+        runs = as_binaries(data, offsets[~_word_ends(data)[offsets]]).view(pa.string()).to_pylist() or [""]
+        ids = np.concatenate([self._merger.encode_to_numpy(run) for run in runs]).astype(self.id_type)
+        return as_binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount([*self.ranks.values()], [*map(len, self.ranks)]).astype(np.int32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Each token's bytes with its id, if the definition is plain byte-level BPE that merges in the order of its ids."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    plain = (
+        (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
+        and not (definition["normalizer"] or splitter["add_prefix_space"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(token["special"] for token in definition["added_tokens"])
+    )
+    if not plain:
+        return None
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        return None
+    stand_ins = dict(enumerate(sorted(set(range(256)) - PRINTABLE_BYTES), start=256))
+    special = {token["content"] for token in definition["added_tokens"]}
+    tokens = ((token, rank) for token, rank in model["vocab"].items() if token not in special)
+    return {token.translate(stand_ins).encode("latin-1"): rank for token, rank in tokens}
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks places where `WORD_PATTERN` ends a word, whatever comes before or after."""
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 up is white space.
@@ -102,5 +140,4 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
     cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
-    cut[text_offsets] = True
-    return np.flatnonzero(cut)
+    return cut

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from larder.llm.packing import assemble_sequences, pack_documents
 from larder.llm.packing_plan import full_combinations, plan_layouts, solve_repeats
-from larder.llm.tokenizing import TOKEN, Encoder, vocabulary_path
+from larder.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpus import documents, odd_rows, prose
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -71,7 +71,7 @@ def test_every_token_is_placed_once_without_gaps(spark, max_padding):
 
     tokens, sequences = Counter(), defaultdict(list)
     for piece in sorted(placed.collect(), key=lambda piece: piece.offset):
-        ids = np.frombuffer(piece.ids, TOKEN).tolist()
+        ids = np.frombuffer(piece.ids, "<u2").tolist()
         assert piece.offset == len(sequences[piece.sequence_id]) and piece.length == len(ids)
         assert max_padding < 1 or piece.start % 128 == 0
         sequences[piece.sequence_id] += ids
