@@ -75,7 +75,8 @@ def remove_repeats(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
         text_or_empty().cast("binary").alias("text"),
     )
-    needed = ceil((rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1) / block_bytes)
+    rows, total_bytes = _with_copies(rows, block_bytes)
+    needed = max(ceil(total_bytes / block_bytes), 1)
     tasks = max(shuffle_partitions(docs), ceil(needed / BLOCKS_PER_TASK))
     search = _RepeatSearch(min_bytes, tasks * ceil(needed / tasks), hot_count, whole_characters)
 
@@ -83,7 +84,7 @@ def remove_repeats(
         return frame.repartitionById(tasks, key).toDF(*frame.columns).groupBy(key)
 
     # The three uses of the blocks share one shuffle.
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.parts)).cast("int"))
+    blocks = rows.withColumn("block", F.pmod("draw", F.lit(search.parts)).cast("int"))
     anchors = by("block", blocks).applyInArrow(
         lambda block: search.ask_counts(block), "block int, bucket int, anchors binary, counts binary"
     )
@@ -97,12 +98,13 @@ def remove_repeats(
         )
     )
     repeats = by("bucket", stretches).applyInArrow(lambda asked: search.answer_repeats(asked), ANSWERS)
-    added = StructType.fromDDL("n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    added = StructType.fromDDL("copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return (
         by("block", blocks)
         .cogroup(by("block", states.repartitionById(tasks, "block").union(repeats)))
         .applyInArrow(lambda block, answers: search.cut(block, answers), StructType([rows.schema["carried"], *added]))
-        .select("carried.*", *added.names)
+        .withColumn("copies", F.expr("explode(sequence(1, copies))"))
+        .select("carried.*", "n_bytes", "spans", "kept")
     )
 
 
@@ -117,6 +119,21 @@ def drop_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     return cut.where("n_bytes = 0 OR length(kept) > 0").select(restored.alias("row")).select("row.*")
 
 
+def _with_copies(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a hash to `draw` their block and the `copies` that each stands for, and their total size.
+
+    Wholly repeated rows draw the same block, so they are merged if their repeats alone would overfill it.
+    """
+    rows = rows.selectExpr("*", "to_json(carried) AS others").selectExpr("*", "xxhash64(doc_id, text, others) AS draw")
+    size = F.octet_length("text") + ROW_BYTES
+    draws = rows.groupBy("draw").agg(F.sum(size).alias("total"), F.max(size).alias("once"))
+    total, once, most_repeated = draws.selectExpr("sum(total)", "sum(once)", "max(total - once)").fillna(0).first()
+    if most_repeated <= block_bytes:
+        return rows.drop("others").withColumn("copies", F.expr("1L")), total
+    merged = rows.groupBy("doc_id", "text", "others", "draw")
+    return merged.agg(F.first("carried").alias("carried"), F.count("*").alias("copies")).drop("others"), once
+
+
 class _Block:
     """The documents of one block, in an order that does not depend on the shuffle."""
 
@@ -213,6 +230,7 @@ class _RepeatSearch:
         return pa.table(
             {
                 "carried": block.rows["carried"],
+                "copies": block.rows["copies"],
                 "n_bytes": np.diff(block.offsets),
                 "spans": as_lists(spans, span_offsets),
                 "kept": as_binaries(block.data[stays], block.offsets - offsets_of(ends - starts)[span_offsets]),

@@ -72,6 +72,11 @@ def test_removal_equals_brute_force_on_sample_documents(spark, data_dir):
     assert same_rows(found(remove_repeats(docs)), brute_force(docs.select("doc_id", "text").collect(), 50))
 
 
+def test_a_row_repeated_beyond_a_block_keeps_all_its_copies(spark):
+    rows = [(1, prose(1, 30)), *[(2, prose(1, 60))] * 200, (3, prose(1, 90))]
+    assert same_rows(found(remove_repeats(documents(spark, rows), block_bytes=9000)), brute_force(rows, 50))
+
+
 def test_dropping_repeats_leaves_valid_text_and_the_other_columns(spark):
     passage = prose(1, 30)
     rows = [(1, f"é{passage}é"), (2, f"own ©{passage}è words"), (3, passage), (4, None), (5, ""), (6, "tiny")]
