@@ -28,10 +28,8 @@ class Folder:
         """The names that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files matching a glob pattern."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

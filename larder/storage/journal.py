@@ -1,12 +1,14 @@
 """Bookkeeping records, such as cursors, kept as numbered one-line JSON files."""
 
 import json
+from bisect import bisect_left
+from itertools import count
 
 from pyspark.sql import SparkSession
 
 from larder.storage.files import Folder
 
-ENTRY_PATTERN = "[0-9]*.json"
+entry_name = "{:010d}.json".format
 
 
 class Journal:
@@ -17,11 +19,12 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        name = self._folder.last_name(ENTRY_PATTERN)
-        self.length = int(name.removesuffix(".json")) if name else 0
-        self.latest: dict | None = json.loads(self._folder.read_text(name)) if name else None
+        # Entries have no gaps, so the last is found by bisection instead of by listing them all.
+        beyond = next(1 << power for power in count() if not self._folder.has(entry_name(1 << power)))
+        self.length = bisect_left(range(1, beyond), True, key=lambda number: not self._folder.has(entry_name(number)))
+        self.latest: dict | None = json.loads(self._folder.read_text(entry_name(self.length))) if self.length else None
 
     def append(self, record: dict) -> None:
-        self._folder.add_text(f"{self.length + 1:010d}.json", json.dumps(record) + "\n")
+        self._folder.add_text(entry_name(self.length + 1), json.dumps(record) + "\n")
         self.length += 1
         self.latest = record
