@@ -1,7 +1,7 @@
 """Training a maximum-entropy language model (see `maxent`) on a corpus and scoring documents with it.
 
 Word counts cover the whole training text and stay in a table. Only a bounded list of the most frequent
-words goes to the tasks with the model; the counts of all other words are joined in by a shuffle.
+short words goes to the tasks with the model; the counts of all other words are joined in by a shuffle.
 """
 
 from dataclasses import dataclass
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import as_binaries, as_lists, bytes_of, item_sums, offsets_of
 from larder.llm.maxent import END, FEATURES, MaxentModel, Vocabulary
 from larder.llm.texts import broadcast_model, map_texts, split_words, text_batches, text_or_empty
+from larder.llm.word_list import MAX_WORD_BYTES, Tokens
 from larder.storage.scratch import materialize
 
-BATCH_BYTES = 4 << 20
-COUNTING_BATCH_BYTES = 16 << 20
-MAX_LISTED_BYTES = 64
+COUNTING_BATCH_BYTES = 32 << 20
 # Each task sends a whole gradient, so it should have enough tokens to repay that.
 TOKENS_PER_TASK = 2_500_000
 # A gradient is summed in this many shards, and by at most this many tasks' worth at a time.
@@ -57,7 +56,7 @@ def fit_language_model(
 
     too_rare = np.searchsorted(offsets_of([words for _, words in spectrum])[1:], max_listed, "left")
     frequent = F.col("count") > (spectrum[too_rare][0] if too_rare < len(spectrum) else 0)
-    listed = counts.where(frequent & (F.octet_length("word") <= MAX_LISTED_BYTES) | (F.col("word") == END))
+    listed = counts.where(frequent & (F.octet_length("word") <= MAX_WORD_BYTES) | (F.col("word") == END))
     maxent = MaxentModel.untrained(Vocabulary.of(listed.toArrow(), tokens + distinct + 1), hash_bits)
 
     tasks = ceil(tokens / steps / TOKENS_PER_TASK)
@@ -80,15 +79,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_listed(texts):
         maxent = shared()
-        words, offsets = _tokens(texts)
-        tokens = maxent.vocabulary.numbers(words)
+        words = Tokens.of(texts)
+        tokens, offsets = maxent.vocabulary.words.places(words), words.offsets
         counts = maxent.vocabulary.counts[tokens]
-        unlisted = as_lists(words.filter(counts == 0), offsets_of(item_sums(counts == 0, offsets)))
-        sums = (item_sums(values, offsets) for values in (counts > 0, np.log10(counts + 1), maxent.gains(tokens, offsets)))
+        unlisted = as_lists(words.strings(counts == 0), offsets_of(item_sums(counts == 0, offsets)))
+        per_token = counts > 0, np.log10(counts + 1), maxent.gains(tokens, offsets)
+        sums = (item_sums(values, offsets) for values in per_token)
         return np.diff(offsets), *sums, unlisted
 
     columns = "n_tokens long, n_listed long, listed_mass double, gain double, unlisted array<string>"
-    scored = map_texts(docs, score_listed, columns, batch_bytes=BATCH_BYTES)
+    scored = map_texts(docs, score_listed, columns)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("unlisted").alias("word"))
@@ -106,17 +106,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of each text, as a ragged array."""
-    words, offsets = split_words(pc.ascii_lower(texts))
-    data, word_offsets = bytes_of(words)
-    with_ends = np.insert(word_offsets, offsets[1:], word_offsets[offsets[1:]])
-    return as_binaries(data, with_ends).view(pa.string()), offsets + np.arange(len(offsets))
-
-
 def _count_tokens(batches):
     for batch in text_batches(batches, COUNTING_BATCH_BYTES):
-        yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[0]).flatten(), names=["word", "count"])
+        words = [split_words(pc.ascii_lower(part["text"]))[0] for part in text_batches([batch])]
+        counts = pc.value_counts(pa.chunked_array([*words, pa.repeat(END, len(batch))]))
+        yield pa.record_batch(counts.flatten(), names=["word", "count"])
 
 
 def _gradient_terms(texts: DataFrame, maxent: MaxentModel, tasks: int) -> np.ndarray:
@@ -125,10 +119,8 @@ def _gradient_terms(texts: DataFrame, maxent: MaxentModel, tasks: int) -> np.nda
     schema = "shard long, sums binary"
 
     def of_task(batches):
-        sums = np.zeros(shape, np.float32)
-        for batch in text_batches(batches, BATCH_BYTES):
-            words, offsets = _tokens(batch["text"])
-            sums += shared().gradient_terms(shared().vocabulary.numbers(words), offsets)
+        tokenised = (Tokens.of(batch["text"]) for batch in text_batches(batches))
+        sums = shared().gradient_terms((shared().vocabulary.words.places(words), words.offsets) for words in tokenised)
         shards = as_binaries(sums.ravel(), np.arange(GRADIENT_SHARDS + 1) * (sums.size // GRADIENT_SHARDS))
         yield pa.record_batch([np.arange(GRADIENT_SHARDS), shards], names=["shard", "sums"])
 

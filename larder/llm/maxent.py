@@ -8,14 +8,17 @@ probabilities, one hashed row of weights for each n-gram and skip feature of the
 at zero the model is therefore the add-one unigram model.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from larder.llm.arrays import mix, offsets_of, ranges
+from larder.llm.word_list import WordList
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
@@ -28,9 +31,9 @@ STEP = 1 << 12
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The listed `words` with their training `counts` and `leaves`. One more entry of each stands for all other words."""
+    """The listed `words` with their training `counts` and `leaves`. A last entry of each stands for all other words."""
 
-    words: pa.Array
+    words: WordList
     counts: np.ndarray
     leaves: np.ndarray
     leaf_mass: np.ndarray
@@ -49,11 +52,7 @@ class Vocabulary:
         _, first_words, group_of = np.unique(np.where(alone, half + np.arange(len(mass)), pools), True, True)
         leaves = np.append(np.argsort(np.argsort(first_words))[group_of], WIDTH * WIDTH - 1)
         leaf_mass = np.bincount(leaves, np.append(mass, total_mass - mass.sum())).reshape(WIDTH, WIDTH)
-        return cls(listed["word"].combine_chunks(), np.append(counts, 0), leaves, leaf_mass)
-
-    def numbers(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the list, or the length of the list for any other word."""
-        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        return cls(WordList(listed["word"]), np.append(counts, 0), leaves, leaf_mass)
 
 
 @dataclass(frozen=True)
@@ -75,18 +74,20 @@ class MaxentModel:
             gains[some] += np.log10(odds[np.arange(len(odds)), outcomes] / totals)
         return gains
 
-    def gradient_terms(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def gradient_terms(self, batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Observed and expected counts for every weight. Their difference is the gradient of the log likelihood."""
-        observed = np.zeros(self.weights.shape, np.float32)
-        # Scattering by columns is the fastest in numpy, and a complex number carries two columns at once.
-        expected = np.zeros((2, len(FEATURES), WIDTH // 2, self.weights.shape[2]), np.complex64)
-        for _, level, rows, outcomes, odds, totals in self._softmaxes(tokens, offsets):
-            columns = (odds / totals[:, None]).view(np.complex64).T.copy()
-            for feature, feature_rows in enumerate(rows):
-                np.add.at(observed[level, feature].ravel(), feature_rows * WIDTH + outcomes, np.float32(1))
-                for sums, chances in zip(expected[level, feature], columns):
-                    np.add.at(sums, feature_rows, chances)
-        return np.stack([observed, expected.swapaxes(2, 3).copy().view(np.float32)])
+        terms = np.zeros((2, *self.weights.shape), np.float32)
+        observed, expected = terms.reshape(2, 2, len(FEATURES), -1)
+        # Numpy scatters fastest into a flat array, and a complex number carries two neighbours at once.
+        pairs = np.tile(np.arange(WIDTH // 2), STEP)
+        for _, level, rows, outcomes, odds, totals in (step for batch in batches for step in self._softmaxes(*batch)):
+            chances = np.einsum("ij,i->ij", odds, 1 / totals).view(np.complex64).ravel()
+            for feature, active in enumerate(rows):
+                cells = np.repeat(active * (WIDTH // 2), WIDTH // 2)
+                cells += pairs[: len(cells)]
+                np.add.at(expected[level, feature].view(np.complex64), cells, chances)
+                np.add.at(observed[level, feature], active * WIDTH + outcomes, np.float32(1))
+        return terms
 
     def stepped(self, observed: np.ndarray, expected: np.ndarray, rate: float, prior: float) -> "MaxentModel":
         """One gradient step. Each weight's gradient is divided by its curvature, which `prior` keeps from vanishing."""
@@ -109,9 +110,7 @@ class MaxentModel:
                 (histories[:, some] ^ class_hashes[classes[some]], members[some], member_odds.take(classes[some], 0)),
             ]
             for level, (rows, outcomes, unigram_odds) in enumerate(levels):
-                odds = np.zeros((len(outcomes), WIDTH), np.float32)
-                for table, feature_rows in zip(self.weights[level], rows):
-                    odds += table.take(feature_rows, axis=0)
+                odds = reduce(iadd, (table.take(active, axis=0) for table, active in zip(self.weights[level], rows)))
                 np.exp(odds, out=odds)
                 odds *= unigram_odds
                 yield some, level, rows, outcomes, odds, np.einsum("ij->i", odds)

@@ -43,7 +43,7 @@ def test_the_gradient_equals_finite_differences(random_model):
     draw = np.random.default_rng(1)
     text = draw.integers(0, 3001, 300), np.array([0, 1, 3, 300])
     direction = draw.normal(0, 1, random_model.weights.shape).astype(np.float32)
-    observed, expected = random_model.gradient_terms(*text)
+    observed, expected = random_model.gradient_terms([text])
     after, before = (
         replace(random_model, weights=random_model.weights + step * direction).gains(*text).sum() * np.log(10)
         for step in (0.01, -0.01)
