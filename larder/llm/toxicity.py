@@ -30,6 +30,8 @@ NEUTRAL_WEIGHT = 3.0
 MAX_TERM_CHARS = 64
 # The likelihood-ratio statistic that an unrelated term reaches about once in 100,000 times.
 MIN_ASSOCIATION = 20.0
+# In a large sample even a slight lean is significant, so a term must also be this many times likelier in toxic texts.
+MIN_LIFT = 10
 SCORES = "score double, predicted int, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
 
@@ -159,7 +161,7 @@ def _label_counts(rows: DataFrame) -> np.ndarray:
 
 
 def _select_terms(examples: DataFrame, drawn: np.ndarray, max_terms: int) -> TermSpace:
-    """The terms that toxic examples hold significantly more often, by Dunning's likelihood ratio."""
+    """The terms that toxic examples hold far more often, and significantly so by Dunning's likelihood ratio."""
 
     def count_holders(batches):
         for batch in text_batches(batches, 8 << 20):
@@ -176,7 +178,7 @@ def _select_terms(examples: DataFrame, drawn: np.ndarray, max_terms: int) -> Ter
     clean, toxic = F.col("clean"), F.col("toxic")
     all_clean, all_toxic = (F.lit(int(count)) for count in drawn)
     association = 2 * (_fit(clean, toxic) + _fit(all_clean - clean, all_toxic - toxic) - _fit(all_clean, all_toxic))
-    telling = (toxic * all_clean > clean * all_toxic) & (association >= MIN_ASSOCIATION)
+    telling = (toxic * all_clean > MIN_LIFT * clean * all_toxic) & (association >= MIN_ASSOCIATION)
     chosen = holders.where(telling & (F.length("term") <= MAX_TERM_CHARS))
     chosen = chosen.orderBy(association.desc(), "term").limit(max_terms).collect()
     idf = 1 + np.log((1 + drawn.sum()) / np.array([1 + row.clean + row.toxic for row in chosen]))
