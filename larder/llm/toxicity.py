@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import as_lists, item_sums, items_of, offsets_of, owners, run_offsets
 from larder.llm.block_max import BlockMaxIndex
 from larder.llm.minhash import gram_sets
-from larder.llm.rows import counted_lookup, whole_row
+from larder.llm.rows import counted_lookup
 from larder.llm.texts import broadcast_model, map_texts, numbered, split_words, text_batches, text_or_empty
 from larder.storage.scratch import materialize
 
@@ -131,7 +131,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str |
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that are not predicted toxic, with all their columns unchanged."""
-    return score_toxicity(docs, model, carry=[whole_row()]).where("predicted = 0").select("row.*")
+    shared = broadcast_model(docs.sparkSession, model)
+
+    @F.arrow_udf("int")
+    def predicted(texts: pa.Array) -> pa.Array:
+        judged = (shared().judge(part["text"]) for part in text_batches([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([predictions for _, predictions, _ in judged]))
+
+    return docs.where(predicted(text_or_empty()) == 0)
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
