@@ -5,6 +5,7 @@ A message has `conv_id`, `turn`, `role` and `text`, and optionally `tool_calls`
 their ids in `depends_on`. A message of role `tool` is the result of the call that its `tool_call_id` names.
 
 Nothing is dropped for being faulty; each fault is named in `problems`, so that callers can filter.
+Linking and checking work on an outline without the texts, which go straight to the message that shows them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,17 +36,16 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     A null text is empty, wholly repeated rows count once, and rows without a `conv_id` form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
-    messages = materialize(_distinct_messages(messages))
-    calls = materialize(_ordered_calls(messages))
+    messages = _keyed(messages)
+    outline = materialize(messages.drop("text").distinct())
+    calls = materialize(_ordered_calls(outline))
     first_calls = calls.where("call_id IS NOT NULL").groupBy(CALL_KEY).agg(_earliest("place").alias("first"))
-    results = messages.where("role = 'tool' AND call_id IS NOT NULL").groupBy(CALL_KEY)
-    results = results.agg(_earliest("text").alias("result"))
+    results = outline.where("role = 'tool'").groupBy(CALL_KEY).agg(_earliest().alias("result"))
     links = materialize(first_calls.join(results.hint("shuffle_hash"), CALL_KEY, "left"))
 
     by_message = _checked_calls(calls, links, tools).groupBy("message")
-    by_message = by_message.agg(F.array_sort(F.collect_list("call")).alias("calls"))
-    taken = links.where("result IS NOT NULL").select("result.message")
-    kept = messages.join(taken, "message", "left_anti").join(by_message, "message", "left")
+    by_message = by_message.agg(F.sort_array(F.collect_list("call")).alias("calls"))
+    kept = outline.join(_texts_shown(messages, links), "message").join(by_message, "message", "left")
     own_problems = _named(
         unreadable_calls=f"nullif(trim(tool_calls), 'null') <> '' AND from_json(tool_calls, '{CALLS}') IS NULL",
         orphan_result="role = 'tool'",
@@ -85,7 +85,7 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_turns: int = 512) -
     )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _keyed(messages: DataFrame) -> DataFrame:
     """The messages with a `message` key and a `conversation` key that is never null."""
 
     def optional(name: str) -> Column:
@@ -98,9 +98,20 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         optional("tool_calls").alias("tool_calls"),
         optional("tool_call_id").alias("call_id"),
-    ).distinct()
+    )
     return rows.selectExpr(
-        "*", "unhex(sha2(to_json(struct(*)), 256)) AS message", "to_json(array(conv_id)) AS conversation"
+        "*", "left(sha2(to_json(struct(*)), 256), 32) AS message", "to_json(array(conv_id)) AS conversation"
+    )
+
+
+def _texts_shown(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """For each `message` that no call takes, a map from its own key and those of its results to their `texts`."""
+    takers = links.where("result IS NOT NULL").selectExpr("result.message", "first.message AS taker")
+    is_result = F.col("role").eqNullSafe("tool")
+    results = messages.where(is_result).join(takers, "message", "left")
+    texts = results.unionByName(messages.where(~is_result), allowMissingColumns=True)
+    return texts.groupBy(F.coalesce("taker", "message").alias("message")).agg(
+        F.map_from_entries(F.collect_set(F.struct("message", "text"))).alias("texts")
     )
 
 
@@ -141,7 +152,7 @@ def _ordered_calls(messages: DataFrame) -> DataFrame:
 
 
 def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """`message` and a `call` struct that sorts in topological order and holds the call's result and problems."""
+    """`message` and a `call` struct that sorts in topological order and holds its result's key and its problems."""
     needs = calls.selectExpr("message", "place", "conversation", "turn", "explode(depends_on) AS call_id")
     needs = needs.join(links.drop("result"), CALL_KEY, "left").groupBy("message", "place")
     needs = needs.agg(F.expr("bool_or(first IS NULL) AS unknown"), F.expr("bool_or(first.turn > turn) AS later"))
@@ -172,7 +183,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         "name",
         "depends_on",
         F.expr("to_json(coalesce(value, CAST(arguments AS variant))) AS arguments"),
-        F.expr("if(first.message = message AND first.place = place, result.text, NULL) AS result"),
+        F.expr("if(first.message = message AND first.place = place, result.message, NULL) AS result"),
         _merged(F.array(problems, broken_keywords)).alias("problems"),
     )
     return joined.select("message", call.alias("call"))
@@ -182,7 +193,7 @@ def _message_json() -> Column:
     """Struct fields are listed in sorted order here, and variants sort their own keys."""
     return F.expr(
         """to_json(named_struct(
-            'content', text,
+            'content', texts[message],
             'role', role,
             'tool_call_id', call_id,
             'tool_calls', transform(calls, call -> named_struct(
@@ -190,14 +201,14 @@ def _message_json() -> Column:
                 'depends_on', if(size(call.depends_on) > 0, call.depends_on, NULL),
                 'id', call.call_id,
                 'name', call.name,
-                'result', call.result
+                'result', texts[call.result]
             ))
         ))"""
     )
 
 
-def _earliest(detail: str) -> Column:
-    return F.min(F.struct(F.isnull("turn").alias("undated"), "turn", "message", detail))
+def _earliest(*tie_break: str) -> Column:
+    return F.min(F.struct(F.isnull("turn").alias("undated"), "turn", "message", *tie_break))
 
 
 def _named(**conditions: str) -> Column:
