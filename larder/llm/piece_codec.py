@@ -20,8 +20,8 @@ from larder.llm.arrays import as_binaries, as_lists, bytes_of, items_of, offsets
 from larder.llm.piece_lattice import Lattice, PieceVocabulary
 from larder.llm.texts import BATCH_BYTES, broadcast_model, numbered, text_batches, text_or_empty
 
-# Larger batches repeat more of their segments.
-SEGMENTING_BATCH_BYTES = 16 << 20
+# Larger batches repeat more of their segments, but a task needs ten times this much memory.
+SEGMENTING_BATCH_BYTES = 8 << 20
 LATTICE_BYTES = 1 << 16
 SPACE = ord(" ")
 
