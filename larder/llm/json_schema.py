@@ -1,7 +1,15 @@
 """Validating JSON values against JSON Schemas that are themselves a column, in built-in functions only.
 
-The keywords checked, at any depth, are `type`, `enum`, `minimum`, `maximum`, `minLength`, `maxLength`,
-`required`, `properties`, `additionalProperties: false` and `items`. Other keywords are ignored.
+These keywords are checked, at any depth:
+
+- any value: `type`, `enum`, `const`, `allOf`, `anyOf`, `oneOf`, `not`, and `$ref` within the same schema;
+- numbers: `minimum`, `maximum`, `exclusiveMinimum`, `exclusiveMaximum` and `multipleOf`;
+- strings: `minLength` and `maxLength`;
+- arrays: `items`, `prefixItems`, `minItems`, `maxItems` and `uniqueItems`;
+- objects: `properties`, `additionalProperties` and `required`.
+
+Others are ignored. Among them are `pattern` and `patternProperties`, since one malformed expression
+would fail the whole job.
 """
 
 from pyspark.sql import Column
@@ -9,81 +17,214 @@ from pyspark.sql import functions as F
 
 # The JSON type that each first character announces; any other starts a number.
 TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-NODES = "array<struct<path: string, value: variant, schema: variant>>"
+# The fewest and the most of its options that a value may meet under each keyword.
+CHOICES = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
+
+# A node pairs a value with a schema. Its `branch` names the nearest option above it, and is empty outside
+# all choices. `followed` holds the references taken since the last step into the value.
+NODE = "path: string, value: variant, schema: variant, branch: string, followed: array<string>"
+FAILURE = "branch: string, violation: string"
+STATE = f"""struct<
+    open: array<struct<{NODE}, id: string, kind: string>>,
+    failures: array<struct<{FAILURE}>>,
+    choices: array<struct<failure: struct<{FAILURE}>, options: array<string>, fewest: int, most: int>>
+>"""
 
 
 def violations(value: Column, schema_text: Column) -> Column:
-    """Every `keyword:path` of the schema that the variant `value` breaks, outermost first.
+    """Every `keyword:path` of the schema that the variant `value` breaks: outermost first, then unmet choices.
+
+    A schema that is `false` is broken as `false`, and a reference that leads nowhere as `$ref`. A null or
+    unreadable schema accepts everything.
 
-    The value is walked level by level, and a schema has no more levels than opening braces.
+    The value is walked level by level. Without references a schema has no more levels than opening braces;
+    with them, that many for each level of the value. Choices are then decided from the innermost outwards.
     """
-    root = F.array(_node(F.lit("$"), value, F.try_parse_json(schema_text)))
-    levels = F.sequence(F.lit(0), F.regexp_count(schema_text, F.lit(r"\{")))
+    schema = F.try_parse_json(schema_text)
+    depth = F.when(schema_text.contains("$ref"), F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))).otherwise(0)
+    levels = F.sequence(F.lit(1), (F.regexp_count(schema_text, F.lit(r"\{")) + 1) * (depth + 1))
+    root = _opened(F.array(_node(F.lit("$"), value, schema, F.lit(""))), F.lit(0))
+
+    def descend(state: Column, level: Column) -> Column:
+        def of_open(find) -> Column:
+            return F.flatten(F.transform(state["open"], find))
+
+        deeper = _state(
+            _opened(of_open(lambda node: _joined(_members(node), _subschemas(node, schema))), level),
+            F.concat(state["failures"], of_open(lambda node: _failures(node, schema))),
+            F.concat(state["choices"], of_open(_choices)),
+        )
+        return F.when(F.size(state["open"]) > 0, deeper).otherwise(state)
+
+    return F.aggregate(levels, _state(root, F.array(), F.array()), descend, _decided)
 
-    def descend(state: Column, _: Column) -> Column:
-        children = F.filter(F.flatten(F.transform(state["open"], _children)), lambda node: node["schema"].isNotNull())
-        return _state(children, F.concat(state["found"], F.flatten(F.transform(state["open"], _broken))))
 
-    return F.aggregate(levels, _state(root, F.array()), descend, lambda state: state["found"])
+def _state(open_nodes: Column, failures: Column, choices: Column) -> Column:
+    return F.struct(open_nodes, failures, choices).cast(STATE)
+
+
+def _node(path: Column, value: Column, schema: Column, branch: Column, followed: Column | None = None) -> Column:
+    return F.struct(path, value, schema, branch, F.array() if followed is None else followed).cast(f"struct<{NODE}>")
+
+
+def _opened(nodes: Column, level: Column) -> Column:
+    """The nodes that have a schema, each with an `id` and its value's `kind`."""
+    types = F.create_map(*(F.lit(part) for pair in TYPE_BY_FIRST_CHARACTER.items() for part in pair))
+
+    def described(node: Column, place: Column) -> Column:
+        kind = F.coalesce(types[F.substring(F.to_json(node["value"]), 1, 1)], F.lit("number"))
+        fields = (node[name] for name in ("path", "value", "schema", "branch", "followed"))
+        return F.struct(*fields, F.concat_ws(".", level, place), kind)
 
+    return F.transform(F.filter(nodes, lambda node: node["schema"].isNotNull()), described)
 
-def _state(open_nodes: Column, found: Column) -> Column:
-    return F.struct(open_nodes, found).cast(f"struct<open: {NODES}, found: array<string>>")
 
+def _decided(state: Column) -> Column:
+    """The violations outside all choices, once each unmet choice has failed the branch that it is in."""
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    def decide(failures: Column, choice: Column) -> Column:
+        met = F.size(F.array_except(choice["options"], failures["branch"])).between(choice["fewest"], choice["most"])
+        return F.when(met, failures).otherwise(F.concat(failures, F.array(choice["failure"])))
 
+    failures = F.aggregate(F.reverse(state["choices"]), state["failures"], decide)
+    return F.array_distinct(F.filter(failures, lambda failure: failure["branch"] == "")["violation"])
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
 
+def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
 
-def _value(node: Column, kind: str) -> Column:
-    return F.try_variant_get(node["value"], "$", kind)
+
+def _bound(node: Column, name: str) -> Column:
+    """A numeric keyword. Old schemas give some of them as booleans, which must not count as 0 and 1."""
+    return _keyword(node, name, "string").try_cast("double")
+
+
+def _as(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
+
+
+def _present(items: Column) -> Column:
+    return F.filter(items, lambda item: item.isNotNull())
 
 
 def _joined(*lists: Column) -> Column:
     """The lists that are not null, one after the other."""
-    return F.flatten(F.filter(F.array(*lists), lambda items: items.isNotNull()))
+    return F.flatten(_present(F.array(*lists)))
 
 
-def _children(node: Column) -> Column:
-    properties = _keyword(node, "properties", "map<string, variant>")
-    fields = F.transform(
-        F.map_entries(_value(node, "map<string, variant>")),
-        lambda field: _node(F.concat_ws(".", node["path"], field["key"]), field["value"], properties[field["key"]]),
-    )
-    elements = F.transform(
-        _value(node, "array<variant>"),
-        lambda item, i: _node(F.format_string("%s[%d]", node["path"], i), item, _keyword(node, "items", "variant")),
-    )
-    return _joined(fields, elements)
+def _additional(node: Column) -> Column:
+    """The schema of undeclared fields, unless patterns may declare some."""
+    return F.when(_keyword(node, "patternProperties").isNull(), _keyword(node, "additionalProperties"))
 
 
-def _broken(node: Column) -> Column:
-    text = F.to_json(node["value"])
-    types = F.create_map(*(F.lit(part) for pair in TYPE_BY_FIRST_CHARACTER.items() for part in pair))
-    kind = F.coalesce(types[F.left(text, F.lit(1))], F.lit("number"))
-    number = F.when(kind == "number", _value(node, "double"))
-    length = F.when(kind == "string", F.length(_value(node, "string")))
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    holds = {
-        "type": F.array_contains(allowed, kind) | F.array_contains(allowed, "integer") & (number % 1).eqNullSafe(0),
-        "enum": F.exists(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice) == text),
-        "minimum": number >= _keyword(node, "minimum", "double"),
-        "maximum": number <= _keyword(node, "maximum", "double"),
-        "minLength": length >= _keyword(node, "minLength", "long"),
-        "maxLength": length <= _keyword(node, "maxLength", "long"),
-    }
-    own = F.array(*(F.when(~test, F.concat(F.lit(f"{name}:"), node["path"])) for name, test in holds.items()))
+def _members(node: Column) -> Column:
+    """A node for each field of an object or element of an array."""
+
+    def field(entry: Column) -> Column:
+        declared = _keyword(node, "properties", "map<string, variant>")[entry["key"]]
+        schema = F.coalesce(declared, F.when(_as(_additional(node), "boolean").isNull(), _additional(node)))
+        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema, node["branch"])
+
+    def element(item: Column, place: Column) -> Column:
+        schema = F.coalesce(F.get(_keyword(node, "prefixItems", "array<variant>"), place), _keyword(node, "items"))
+        return _node(F.concat(node["path"], F.lit("["), place, F.lit("]")), item, schema, node["branch"])
 
-    def about_fields(keyword: str, names: Column) -> Column:
-        return F.transform(names, lambda name: F.concat(F.lit(f"{keyword}:"), node["path"], F.lit("."), name))
+    fields = F.transform(F.map_entries(_as(node["value"], "map<string, variant>")), field)
+    elements = F.transform(_as(node["value"], "array<variant>"), element)
+    return F.when(node["kind"] == "object", fields).when(node["kind"] == "array", elements)
 
-    present = F.map_keys(_value(node, "map<string, variant>"))
-    declared = _joined(F.map_keys(_keyword(node, "properties", "map<string, variant>")))
-    missing = F.array_except(_keyword(node, "required", "array<string>"), present)
-    unexpected = F.when(~_keyword(node, "additionalProperties", "boolean"), F.array_except(present, declared))
-    broken = _joined(own, about_fields("required", missing), about_fields("additionalProperties", unexpected))
-    return F.filter(broken, lambda violation: violation.isNotNull())
+
+def _subschemas(node: Column, root: Column) -> Column:
+    """A node for each further schema that the same value is held against. No reference is followed in a circle."""
+    reference = _keyword(node, "$ref", "string")
+    followed = F.concat(node["followed"], F.array(reference))
+    referred = F.array(_node(node["path"], node["value"], _resolved(reference, root), node["branch"], followed))
+    is_new = ~F.array_contains(node["followed"], reference)
+    return _joined(F.when(is_new, referred), *(_options(node, keyword) for keyword in ("allOf", *CHOICES)))
+
+
+def _options(node: Column, keyword: str) -> Column:
+    """A node for each schema under a keyword. Those of a choice start branches of their own."""
+
+    def option(schema: Column, place: Column) -> Column:
+        branch = F.concat(node["id"], F.lit(keyword), place) if keyword in CHOICES else node["branch"]
+        return _node(node["path"], node["value"], schema, branch, node["followed"])
+
+    given = _keyword(node, keyword)
+    schemas = F.array(given) if keyword == "not" else _as(given, "array<variant>")
+    return F.when(given.isNotNull(), F.transform(schemas, option))
+
+
+def _resolved(reference: Column, root: Column) -> Column:
+    """The part of the schema that a JSON pointer such as `#/$defs/Stop` names, or null."""
+
+    def step(schema: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(_as(schema, "array<variant>"), token.try_cast("int"))
+        return F.coalesce(_as(schema, "map<string, variant>")[name], element)
+
+    tokens = F.regexp_extract_all(reference, F.lit("/([^/]*)"))
+    return F.when(reference.rlike("^#(/|$)"), F.aggregate(tokens, root, step))
+
+
+def _failure(node: Column, keyword: str, *fields: Column) -> Column:
+    violation = F.concat(F.lit(f"{keyword}:"), F.concat_ws(".", node["path"], *fields))
+    return F.struct(node["branch"].alias("branch"), violation.alias("violation"))
+
+
+def _choices(node: Column) -> Column:
+    def choice(keyword: str, fewest: int, most: int) -> Column:
+        limits = F.lit(fewest).alias("fewest"), F.lit(most).alias("most")
+        failure, options = _failure(node, keyword).alias("failure"), _options(node, keyword)["branch"]
+        return F.when(options.isNotNull(), F.struct(failure, options.alias("options"), *limits))
+
+    return _present(F.array(*(choice(keyword, *limits) for keyword, limits in CHOICES.items())))
+
+
+def _failures(node: Column, root: Column) -> Column:
+    """What a value breaks of the keywords that need no further schema."""
+
+    def unless(holds: dict[str, Column]) -> Column:
+        return _present(F.array(*(F.when(~test, _failure(node, keyword)) for keyword, test in holds.items())))
+
+    def of_fields(keyword: str, names: Column) -> Column:
+        return F.transform(names, lambda name: _failure(node, keyword, name))
+
+    value, kind, reference = node["value"], node["kind"], _keyword(node, "$ref", "string")
+    number, length, items = _as(value, "double"), F.length(_as(value, "string")), _as(value, "array<variant>")
+    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
+    is_integer = (kind == "number") & (number % 1 == 0)
+    of_any = {
+        "false": _as(node["schema"], "boolean"),
+        "$ref": reference.isNull() | _resolved(reference, root).isNotNull(),
+        "type": F.array_contains(allowed, kind) | F.array_contains(allowed, "integer") & is_integer,
+        "enum": F.exists(_keyword(node, "enum", "array<variant>"), lambda one: F.to_json(one) == F.to_json(value)),
+        "const": F.to_json(_keyword(node, "const")) == F.to_json(value),
+    }
+    of_number = {
+        "minimum": _bound(node, "minimum") <= number,
+        "maximum": _bound(node, "maximum") >= number,
+        "exclusiveMinimum": _bound(node, "exclusiveMinimum") < number,
+        "exclusiveMaximum": _bound(node, "exclusiveMaximum") > number,
+        "multipleOf": F.try_mod(_as(value, "decimal(38,18)"), _keyword(node, "multipleOf", "decimal(38,18)")) == 0,
+    }
+    of_string = {"minLength": _bound(node, "minLength") <= length, "maxLength": _bound(node, "maxLength") >= length}
+    distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+    of_array = {
+        "minItems": _bound(node, "minItems") <= F.size(items),
+        "maxItems": _bound(node, "maxItems") >= F.size(items),
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), F.size(distinct) == F.size(items)),
+    }
+    names = F.map_keys(_as(value, "map<string, variant>"))
+    undeclared = F.array_except(names, _joined(F.map_keys(_keyword(node, "properties", "map<string, variant>"))))
+    of_object = _joined(
+        of_fields("required", F.array_except(_keyword(node, "required", "array<string>"), names)),
+        of_fields("additionalProperties", F.when(~_as(_additional(node), "boolean"), undeclared)),
+    )
+    by_kind = (
+        F.when(kind == "number", unless(of_number))
+        .when(kind == "string", unless(of_string))
+        .when(kind == "array", unless(of_array))
+        .when(kind == "object", of_object)
+    )
+    return _joined(unless(of_any), by_kind)
