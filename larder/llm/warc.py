@@ -33,6 +33,7 @@ from larder.llm.warc_records import (
     DamagedArchive,
     gzip_record,
     http_head,
+    labelled,
     labelled_digest,
     read_records,
     record_id,
@@ -90,9 +91,15 @@ def write_warc(pages: DataFrame, folder: str, settings: ArchiveSettings = Archiv
     def shard_of(keys: pa.Array) -> pa.Array:
         return pa.array([bisect_right(boundaries.value, key) for key in keys.to_pylist()], pa.int32())
 
+    # A revisit needs only its payload's size and digest, so the copies stay out of the sort.
     ordered = (
         records.join(_originals(outline, settings.revisit_bytes), "content", "left")
-        .select(shard_of("sort_key").alias("shard"), "sort_key", "page_id", "url", "content", "original", "payload")
+        .withColumn("digest", F.expr("if(original <> struct(page_id, url), unhex(sha1(payload)), NULL)"))
+        .select(
+            shard_of("sort_key").alias("shard"),
+            F.expr("* EXCEPT (payload)"),
+            F.expr("if(digest IS NULL, payload, X'') AS payload"),
+        )
         .repartitionById(len(boundaries.value) + 1, "shard")
         .sortWithinPartitions("sort_key")
     )
@@ -189,7 +196,7 @@ def _page_record(page: dict, repeat: int, date: str) -> bytes:
         "WARC-Date": date,
         "WARC-Target-URI": target_uri(page["url"]),
         "WARC-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": labelled_digest(payload),
+        "WARC-Payload-Digest": labelled(page["digest"]) if page["digest"] else labelled_digest(payload),
         "Content-Type": "application/http;msgtype=response",
     }
     if original is None or (original["page_id"], original["url"], 0) == (page["page_id"], page["url"], repeat):
@@ -202,7 +209,7 @@ def _page_record(page: dict, repeat: int, date: str) -> bytes:
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return gzip_record(headers, http_head(len(payload)))
+    return gzip_record(headers, http_head(page["size"]))
 
 
 class _ArchiveFile:

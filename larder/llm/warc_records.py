@@ -20,8 +20,12 @@ class DamagedArchive(ValueError):
     """An archive does not hold what its headers or its manifest say."""
 
 
+def labelled(digest: bytes) -> str:
+    return f"sha1:{b32encode(digest).decode()}"
+
+
 def labelled_digest(data: bytes) -> str:
-    return f"sha1:{b32encode(sha1(data).digest()).decode()}"
+    return labelled(sha1(data).digest())
 
 
 def record_id(*identity) -> str:
