@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from larder.operators.constraints import ConstraintError, Rules, duplicate_keys, orphans, violations
 from larder.operators.joins import union_all
 from larder.operators.merge import upsert
-from larder.storage.schema import Table
+from larder.storage.schema import ForeignKey, Table
 from larder.storage.table import Draft, StoredTable
 from larder.threads import in_parallel
+from larder.warehouse.periods import parent_months
 from larder.warehouse.store import LoadReport, Warehouse
 from larder.warehouse.tables import quarantine_of
 
@@ -115,14 +116,22 @@ def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft
     offenders = [duplicate_keys(rows, table.key).selectExpr("'unique_key' AS rule")]
     if draft.invalid_rows:
         offenders.append(violations(rows, table.rules))
-    for link in table.foreign_keys:
-        column = link.parent.surrogate
-        parent = warehouse.open(link.parent)
-        parents = parent.matching(rows, *link.as_parent_key) if target.row_count else parent.read()
-        unknown = orphans(rows.select(column).distinct(), column, parents, column)
-        offenders.append(unknown.selectExpr(f"'{column}_orphan' AS rule"))
-
-    broken = _count_by_rule(offenders)
+
+    def orphaned(link: ForeignKey, everywhere: bool) -> DataFrame:
+        column, parent = link.parent.surrogate, warehouse.open(link.parent)
+        if everywhere:
+            parents = parent.read()
+        else:
+            parents = parent.matching(rows, *link.as_parent_key, within=parent_months(rows, link))
+        return orphans(rows.select(column).distinct(), column, parents, column).selectExpr(f"'{column}_orphan' AS rule")
+
+    def broken_rules(everywhere: bool) -> dict[str, int]:
+        return _count_by_rule([*offenders, *(orphaned(link, everywhere) for link in table.foreign_keys)])
+
+    # A later batch's parents lie in its own months, except while a restatement moves them.
+    if target.row_count and not broken_rules(everywhere=False):
+        return
+    broken = broken_rules(everywhere=True)
     if broken:
         draft.folder.remove()
         raise ConstraintError(table.name, broken)

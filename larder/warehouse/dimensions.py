@@ -22,6 +22,7 @@ from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.load import Load, Run, Waiting
 from larder.warehouse.parsing import staged_documents
+from larder.warehouse.periods import calendar_months
 from larder.warehouse.tables import START_OF_TIME, out_of_years, pending_of
 
 # Users
@@ -170,9 +171,15 @@ def calendar_parts(instants: DataFrame) -> DataFrame:
     return parts.withColumn("time", F.substring_index(time_text("ts"), " ", -1))
 
 
+def stored_instants(run: Run, batch: DataFrame, time: str) -> DataFrame:
+    """The time dimension's rows for each `time` of a batch, read only in the months of those times."""
+    within = "true" if run.is_first else calendar_months(batch, time)
+    return run.lookup(tables.DM_TIMESTAMPS, batch, f"{time} AS ts", within=within)
+
+
 def load_timestamps(run: Run) -> Outcome:
     times = event_times(run.new(tables.ORDER_RECORDS), run.new(tables.DELIVERY_RECORDS))
-    stored = run.lookup(tables.DM_TIMESTAMPS, times, "ts")
+    stored = stored_instants(run, times, "ts")
     return Outcome(
         insert_absent(stored, calendar_parts(valid_instants(times)), ["ts"]),
         [Rejects(times, TIME_RULES, ["kind", "id", "ts"])],

@@ -17,6 +17,7 @@ from larder.storage.schema import ForeignKey
 from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
+from larder.warehouse.dimensions import stored_instants
 from larder.warehouse.load import Load, Run, Waiting
 from larder.warehouse.tables import pending_of
 
@@ -55,7 +56,7 @@ def load_orders(run: Run) -> Outcome:
         resolve_orders(
             batch,
             run.lookup(tables.DM_USERS, batch, "user_id"),
-            run.lookup(tables.DM_TIMESTAMPS, batch, "order_ts AS ts"),
+            stored_instants(run, batch, "order_ts"),
             run.all(tables.DM_RESTAURANTS),
         )
     )
@@ -100,7 +101,7 @@ def delivery_headers(resolved: DataFrame) -> DataFrame:
 
 def load_deliveries(run: Run) -> Outcome:
     batch = run.with_woken(run.new(tables.DELIVERY_RECORDS))
-    timestamps = run.lookup(tables.DM_TIMESTAMPS, batch, "delivery_ts AS ts")
+    timestamps = stored_instants(run, batch, "delivery_ts")
     resolved = materialize(resolve_deliveries(batch, timestamps, run.all(tables.DM_COURIERS)))
     stored = run.lookup(tables.DM_DELIVERIES, ready(resolved), "delivery_id AS delivery_key")
     return Outcome(

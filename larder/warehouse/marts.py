@@ -1,7 +1,7 @@
 """What restaurants are owed per day, and couriers per month.
 
-Amounts stay exact until they are rounded once, to cents. A refresh recomputes only the days and the
-courier-months that have new facts or changed orders.
+Amounts stay exact until they are rounded once, to cents. A refresh recomputes only the restaurant-days and
+the courier-months that have new facts or changed orders.
 """
 
 from datetime import date
@@ -18,7 +18,7 @@ from larder.storage.scratch import materialize
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.load import Load, Run
-from larder.warehouse.periods import among
+from larder.warehouse.periods import among, periods_of
 from larder.warehouse.settings import PayTier, Tariff
 
 # SQL for the first day of the month that a row of each mart is about.
@@ -26,6 +26,8 @@ MONTH_OF = {
     tables.SETTLEMENT: "trunc(settlement_date, 'month')",
     tables.COURIER_LEDGER: "make_date(settlement_year, settlement_month, 1)",
 }
+# What the settlement needs of an order's header.
+SETTLED_COLUMNS = ("order_key", "restaurant_id", "restaurant_version", "order_ts", "order_status")
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
@@ -130,11 +132,11 @@ def refresh(mart: Table, stored: DataFrame, computed: DataFrame) -> Outcome:
 
 
 def _touched_periods(run: Run, period: str, *inputs: Table) -> list[date] | None:
-    """The days or months that have new rows, of which the calendar bounds the number; None for all."""
+    """The days or months that have new rows; None for all."""
     if run.is_first or run.settings.full_refresh:
         return None
     periods = union_all(run.new(table).selectExpr(f"{period} AS period") for table in inputs)
-    return [row.period for row in periods.distinct().collect()]
+    return periods_of(periods, F.col("period"))
 
 
 def load_settlement(run: Run) -> Outcome:
@@ -142,13 +144,17 @@ def load_settlement(run: Run) -> Outcome:
     days = _touched_periods(run, order_day, tables.FCT_SALES, tables.DM_ORDERS)
     months = days and [day.replace(day=1) for day in days]
     in_scope = f"{among('order_month', months)} AND {among(order_day, days)}"
-    computed = settlement(
-        run.all(tables.DM_ORDERS).where(in_scope),
-        order_totals(run.all(tables.FCT_SALES).where(in_scope)),
-        run.all(tables.DM_RESTAURANTS),
-        run.settings.tariff,
-    )
-    return refresh(tables.SETTLEMENT, run.all(tables.SETTLEMENT).where(among("settlement_date", days)), computed)
+    orders, sales = (run.all(table).where(in_scope) for table in (tables.DM_ORDERS, tables.FCT_SALES))
+    stored = run.all(tables.SETTLEMENT).where(among("settlement_date", days))
+    if days is not None:
+        key, day = list(tables.SETTLEMENT.key), f"{order_day} AS settlement_date"
+        resold = orders.join(run.new(tables.FCT_SALES), "order_key", "left_semi")
+        touched = materialize(resold.unionByName(run.new(tables.DM_ORDERS)).selectExpr("restaurant_id", day).distinct())
+        orders = materialize(orders.selectExpr(*SETTLED_COLUMNS, day).join(touched, key, "left_semi"))
+        sales = sales.join(orders, "order_key", "left_semi")
+        stored = stored.join(touched, key, "left_semi")
+    computed = settlement(orders, order_totals(sales), run.all(tables.DM_RESTAURANTS), run.settings.tariff)
+    return refresh(tables.SETTLEMENT, stored, computed)
 
 
 def load_courier_ledger(run: Run) -> Outcome:

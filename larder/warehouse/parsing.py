@@ -7,9 +7,11 @@ lets each scan only the columns it needs.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.times import read_time
+from larder.operators.measures import measure
 from larder.operators.merge import labelled
 from larder.operators.payloads import read_document
 from larder.sources.records import bonus_transactions, delivery_records, order_records
@@ -17,7 +19,7 @@ from larder.sources.tables import SCHEMAS
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome
 from larder.warehouse.load import Load, Run
-from larder.warehouse.periods import among, filing_month
+from larder.warehouse.periods import filing_month, order_months
 
 DELIVERY_FIELDS = [name for name in tables.DELIVERY_RECORDS.columns if name != "order_month"]
 
@@ -62,7 +64,7 @@ def parse_deliveries(run: Run) -> Outcome:
     staged = run.new(tables.STG_DELIVERIES)
 
     def known() -> DataFrame:
-        in_months = among("order_month", staged.selectExpr("collect_set(order_month)").first()[0])
+        in_months = order_months(staged)
         return run.target.matching(staged, "object_id AS delivery_id", "update_ts AS order_ts", within=in_months)
 
     return _overwrite(run, delivery_records(staged, *DELIVERY_FIELDS, payload="object_value"), known)
@@ -72,7 +74,7 @@ def parse_transactions(run: Run) -> Outcome:
     staged = run.new(tables.STG_EVENTS)
 
     def known() -> DataFrame:
-        first_id = staged.selectExpr("coalesce(min(id), 0)").first()[0]
+        first_id = measure(staged, F.expr("coalesce(min(id), 0)"))
         return run.target.matching(staged, "id AS event_id", within=f"event_id >= {first_id}")
 
     return _overwrite(run, filed_transactions(staged), known)

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import month_of
+from larder.operators.measures import measure
+from larder.storage.schema import ForeignKey
 from larder.storage.scratch import materialize_measured
-from larder.warehouse.tables import out_of_years
+from larder.warehouse.tables import DM_TIMESTAMPS, out_of_years
 
 NO_MONTH = date(1970, 1, 1)
 
@@ -26,6 +28,30 @@ def among(period: str, dates: Iterable[date] | None) -> str:
     return f"{period} IN ({literals})" if literals else "false"
 
 
+def periods_of(rows: DataFrame, period: Column) -> list[date]:
+    """The distinct days or months of some rows, of which the calendar bounds the number."""
+    return [date.fromisoformat(day) for day in measure(rows, F.collect_set(period.cast("string")))]
+
+
+def order_months(rows: DataFrame) -> str:
+    """The SQL condition that a row is of one of the `order_month`s of `rows`."""
+    return among("order_month", periods_of(rows, F.col("order_month")))
+
+
+def calendar_months(rows: DataFrame, time: str) -> str:
+    """The SQL condition that a row of the time dimension lies in the month of some `time` of `rows`."""
+    return among("make_date(year, month, 1)", periods_of(rows, filing_month(time)))
+
+
+def parent_months(children: DataFrame, link: ForeignKey) -> str:
+    """The SQL condition for the partitions in which the parents of some rows are expected."""
+    if link.parent is DM_TIMESTAMPS:
+        return calendar_months(children, *link.columns)
+    if "order_month" in link.parent.partition_by and "order_month" in children.columns:
+        return order_months(children)
+    return "true"
+
+
 def with_months(rows: DataFrame) -> tuple[DataFrame, str]:
     """`rows` computed once, and the SQL condition that a row is of one of their `order_month`s."""
     rows, months = materialize_measured(rows, F.collect_set(F.col("order_month").cast("string")))

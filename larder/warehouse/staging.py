@@ -15,6 +15,7 @@ from larder.functions.times import instant, instant_sql
 from larder.operators.batches import oldest, past
 from larder.operators.constraints import Rules, breaks_any
 from larder.operators.dedupe import last_per_key
+from larder.operators.measures import measure
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.payloads import document_json
 from larder.sources.records import courier_records, delivery_records
@@ -136,7 +137,7 @@ class StagingLoad(ABC):
             if self.parses_json or "object_value" in batch.columns:
                 rows, measured = materialize_measured(rows, summary)
             else:
-                measured = rows.select(summary).first()[0]
+                measured = measure(rows, summary)
             read, invalid, accepted, extent, *progress = measured
             if not read:
                 return warehouse.record(LoadReport(self.name, rows_stored=target.row_count))

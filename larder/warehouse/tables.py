@@ -159,6 +159,7 @@ DM_TIMESTAMPS = Table(
     key=("ts",),
     surrogate="timestamp_sk",
     checks={"year_range": out_of_years("ts")},
+    partition_by=("year", "month"),
 )
 DM_PRODUCTS = Table(
     "dds",

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from larder.warehouse import dimensions, facts, marts, parsing, staging, tables
+from larder.warehouse import dimensions, facts, headers, marts, parsing, staging, tables
 from larder.warehouse.jobs import ALL_LOADS, run_loads, with_upstream
 from larder.warehouse.load import Run
 from larder.warehouse.settings import Settings
@@ -94,6 +94,35 @@ def test_a_late_rating_recomputes_one_couriers_month(ordered):
     assert (report.updated, report.unchanged, report.rows_stored) == (1, 0, 3)
 
 
+def test_a_late_sale_or_a_cancellation_recomputes_only_its_restaurants_day(warehouse):
+    loads, names = with_upstream(marts.SETTLEMENT), ("untouched", "cancelled", "late")
+    first = sources_of(
+        warehouse.spark,
+        user_docs=[user("u1")],
+        restaurant_docs=[restaurant(name, "Oven") for name in names],
+        order_docs=[order(name, [item("p1", 1000)], MARCH, restaurant=name) for name in names],
+        bonus_outbox=[transaction(number, names[number], ("p1", 0, 0), date=MARCH) for number in (0, 1)],
+    )
+    second = sources_of(
+        warehouse.spark,
+        order_docs=[order("cancelled", [item("p1", 1000)], MARCH, LATER, "CANCELLED", restaurant="cancelled")],
+        bonus_outbox=[transaction(2, "late", ("p1", 0, 0), date=MARCH)],
+    )
+    run_loads(warehouse, loads, first)
+    report = run_loads(warehouse, loads, second)[-1]
+    assert (report.inserted, report.updated, report.unchanged) == (1, 1, 0)
+    stored = values(warehouse.read(tables.SETTLEMENT), "restaurant_id", "is_stale")
+    assert stored == [("cancelled", True), ("late", False), ("untouched", False)]
+
+
+def test_times_are_looked_up_only_in_the_months_of_the_batch(ordered, capsys):
+    batch = ordered.warehouse.read(tables.ORDER_RECORDS).where("order_key = 'o2'")
+    found = dimensions.stored_instants(Run(ordered.warehouse, headers.ORDERS, Settings()), batch, "order_ts")
+    assert values(found, "CAST(ts AS string)") == [(FEBRUARY,)]
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*make_date\(year.* = 2024-02-01", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("load", facts.LOADS, ids=lambda load: load.name)
 def test_facts_are_looked_up_only_in_the_months_of_the_batch(ordered, load, monkeypatch, capsys):
     run, lookups = ordered.runs[load.name], {}

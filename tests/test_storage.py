@@ -109,6 +109,21 @@ def test_a_batch_that_breaks_constraints_leaves_the_table_as_it_was(warehouse):
     assert values(warehouse.read(RECEIPTS), "id") == [(1,)]
 
 
+def test_a_parent_filed_under_another_month_is_still_found(warehouse):
+    columns = {"id": "int", "order_month": "date"}
+    parents = Table("test", "parents", columns, ("id",), "parent_sk", partition_by=("order_month",))
+    children = Table("test", "children", columns, ("id",), foreign_keys=(ForeignKey(parents, ("id",)),))
+
+    def add(table, *rows):
+        changes = labelled(frame(warehouse.spark, "id int, order_month string", rows), "inserted")
+        return commit(warehouse, table.name, warehouse.open(table), Outcome(changes)).rows_stored
+
+    add(parents, (1, "2024-01-01"), (2, "2024-01-01"))
+    assert (add(children, (1, "2024-01-01")), add(children, (2, "2024-02-01"))) == (1, 2)
+    with pytest.raises(ConstraintError, match="parent_sk_orphan"):
+        add(children, (3, "2024-01-01"))
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark):
     def folder_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
