@@ -1,14 +1,16 @@
 """Choosing one row per key.
 
-Both operators are aggregations rather than windows: every task reduces its own rows to one per key
+The operators are aggregations rather than windows: every task reduces its own rows to one per key
 before the shuffle, so a key with millions of rows costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.sieve import sift, sift_repeated
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Each key's row that sorts last by the `order` expressions. Ties must be between equal rows."""
@@ -20,6 +22,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame
     return _one_per_key(rows, key, "min_by", order)
 
 
+def likely_last(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Every stored row that has its key's last `version`, and a few older ones. No other column is shuffled."""
+    repeated, alone = sift_repeated(rows, key)
+    contenders, _ = sift(repeated, repeated.groupBy(*key).agg(F.max(version).alias(version)))
+    return contenders.unionByName(alone)
+
+
+def reduce_repeated(rows: DataFrame, choose: Callable[..., DataFrame], key: Sequence[str], order: str) -> DataFrame:
+    """`choose` one of each key's stored rows by a non-null `order`. A key's only row is hardly ever shuffled."""
+    repeated, alone = sift_repeated(rows, key)
+    return choose(repeated, key, order).unionByName(alone)
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: Sequence[str]) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in key)
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"

@@ -31,6 +31,14 @@ def same_key(left: str, right: str, key: Sequence[str]) -> str:
     return " AND ".join(f"{left}.{column} = {right}.{column}" for column in key)
 
 
+def unknown_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct values that `rows` have in the columns of `known`, and `known` lacks. None has a null part."""
+    key = known.columns
+    # Spark would move an anti join ahead of `distinct`, and shuffle a key once for each row that has it.
+    looked_up = rows.select(*key).dropna().distinct().join(known.withColumn("is_known", F.lit(True)), key, "left")
+    return looked_up.where("is_known IS NULL").select(*key)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matching columns by name."""
     return reduce(lambda first, second: first.unionByName(second), parts)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.constraints import breaks_any
-from larder.operators.joins import broadcast_if_small, same_key
+from larder.operators.joins import same_key
 from larder.operators.merge import ACTIONS
+from larder.operators.sieve import join_few, semi_join, worth_sifting
 from larder.storage.files import Folder, NewFolder
 from larder.storage.journal import Journal
 from larder.storage.schema import Table, ddl, no_rows
+from larder.storage.scratch import COMPACT
 
 # Every stored row also says which batch wrote it, and why.
 BATCH_COLUMNS = {"batch_no": "int", "action": "string"}
@@ -74,18 +76,18 @@ class StoredTable:
         replacing = [batch for batch in batches[1:] if batch.replacing]
         if replacing:
             later = self.scan(replacing).where("action <> 'inserted'")
-            later = broadcast_if_small(later, sum(batch.replacing for batch in replacing))
-            replaced = f"{same_key('old', 'new', self.table.key)} AND new.batch_no > old.batch_no"
-            rows = rows.alias("old").join(later.alias("new"), F.expr(replaced), "left_anti")
+            rows = join_few(rows, later, sum(batch.replacing for batch in replacing), self.table.key, self._unreplaced)
         return rows.where(f"batch_no > {after} AND action <> 'deleted'") if after or replacing else rows
 
     def matching(self, batch: DataFrame, *keys: str, within: str = "true") -> DataFrame:
         """The current rows `within` some partitions that agree with a row of `batch` on the `keys` expressions.
 
-        Spark broadcasts the keys of a batch that it knows to be small, so the table is not shuffled.
+        A large table is sifted first, so that what is shuffled grows with the batch and not with the table.
         """
-        wanted = batch.selectExpr(*keys)
-        return self.read().where(within).join(wanted, wanted.columns, "left_semi").select(*self.table.stored_columns)
+        rows, wanted = self.read().where(within), batch.selectExpr(*keys)
+        if worth_sifting(self.row_count):
+            return semi_join(rows, wanted).select(*self.table.stored_columns)
+        return rows.join(wanted, wanted.columns, "left_semi").select(*self.table.stored_columns)
 
     def scan(self, batches: list[Batch]) -> DataFrame:
         """Every row of the given batches, whether or not it has been replaced since."""
@@ -135,6 +137,10 @@ class StoredTable:
         names = Folder(self.spark, self.path).names("batch=*")
         return [f"{self.path}/{name}" for name in names if name not in used and name < drafts_from]
 
+    def _unreplaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        replaced = f"{same_key('old', 'new', self.table.key)} AND new.batch_no > old.batch_no"
+        return rows.alias("old").join(later.alias("new"), F.expr(replaced), "left_anti")
+
     def _write(self, rows: DataFrame, number: int) -> Draft:
         folder = NewFolder(self.spark, self.path, _folder_label(number))
         tests = {action: f"action = '{action}'" for action in ACTIONS}
@@ -142,7 +148,7 @@ class StoredTable:
         metrics = (F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
         observation = Observation()
         changed = rows.observe(observation, *metrics).where("action <> 'unchanged'")
-        changed.write.parquet(folder.path, partitionBy=list(self.table.partition_by))
+        changed.write.options(**COMPACT).parquet(folder.path, partitionBy=list(self.table.partition_by))
 
         counts = observation.get
         actions = {action: counts[action] for action in ACTIONS}

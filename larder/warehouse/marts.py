@@ -13,8 +13,9 @@ from larder.functions.numbers import MONEY, RATING, TOTAL
 from larder.operators.constraints import valid_rows
 from larder.operators.joins import union_all
 from larder.operators.merge import upsert
+from larder.operators.sieve import semi_join, sift
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize
+from larder.storage.scratch import stash
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.load import Load, Run
@@ -28,6 +29,8 @@ MONTH_OF = {
 }
 # What the settlement needs of an order's header.
 SETTLED_COLUMNS = ("order_key", "restaurant_id", "restaurant_version", "order_ts", "order_status")
+# What the ledger needs of a delivery fact.
+LEDGER_COLUMNS = ("order_key", "courier_id", "courier_version", "order_month", "tip_sum", "rate")
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def mart_rules(mart: Table) -> dict[str, str]:
 def refresh(mart: Table, stored: DataFrame, computed: DataFrame) -> Outcome:
     """Upsert the valid `computed` rows. `stored` rows without one keep their values, marked stale."""
     key, rules = list(mart.key), mart_rules(mart)
-    computed = materialize(computed)
+    computed = stash(computed)
     fresh = mart.conform(valid_rows(computed, rules).selectExpr("*", "false AS is_stale"))
     lapsed = stored.join(fresh, key, "left_anti").withColumn("is_stale", F.lit(True))
     return Outcome(upsert(stored, fresh.unionByName(lapsed), key), [Rejects(computed, rules, key)])
@@ -148,10 +151,10 @@ def load_settlement(run: Run) -> Outcome:
     stored = run.all(tables.SETTLEMENT).where(among("settlement_date", days))
     if days is not None:
         key, day = list(tables.SETTLEMENT.key), f"{order_day} AS settlement_date"
-        resold = orders.join(run.new(tables.FCT_SALES), "order_key", "left_semi")
-        touched = materialize(resold.unionByName(run.new(tables.DM_ORDERS)).selectExpr("restaurant_id", day).distinct())
-        orders = materialize(orders.selectExpr(*SETTLED_COLUMNS, day).join(touched, key, "left_semi"))
-        sales = sales.join(orders, "order_key", "left_semi")
+        resold = semi_join(orders, run.new(tables.FCT_SALES).select("order_key"))
+        touched = stash(resold.unionByName(run.new(tables.DM_ORDERS)).selectExpr("restaurant_id", day).distinct())
+        orders = stash(orders.selectExpr(*SETTLED_COLUMNS, day).join(touched, key, "left_semi"))
+        sales, _ = sift(sales, orders.select("order_key"))
         stored = stored.join(touched, key, "left_semi")
     computed = settlement(orders, order_totals(sales), run.all(tables.DM_RESTAURANTS), run.settings.tariff)
     return refresh(tables.SETTLEMENT, stored, computed)
@@ -164,13 +167,13 @@ def load_courier_ledger(run: Run) -> Outcome:
     stored = run.all(tables.COURIER_LEDGER)
     if months is not None:
         key = ["courier_id", "order_month"]
-        resold = tips.join(run.new(tables.FCT_SALES), "order_key", "left_semi")
-        touched = materialize(resold.unionByName(run.new(tables.FCT_DELIVERIES)).select(*key).distinct())
-        tips = materialize(tips.join(touched, key, "left_semi"))
-        sales = sales.join(tips, "order_key", "left_semi")
+        resold = semi_join(tips, run.new(tables.FCT_SALES).select("order_key"))
+        touched = stash(resold.unionByName(run.new(tables.FCT_DELIVERIES)).select(*key).distinct())
+        tips = stash(semi_join(tips.select(*LEDGER_COLUMNS), touched))
+        sales, _ = sift(sales, tips.select("order_key"))
         dated = stored.withColumn("order_month", F.expr(MONTH_OF[tables.COURIER_LEDGER]))
         stored = dated.join(touched, key, "left_semi").drop("order_month")
-    delivered = delivered_orders(tips, materialize(order_totals(sales)))
+    delivered = delivered_orders(tips, stash(order_totals(sales)))
     computed = courier_ledger(delivered, run.all(tables.DM_COURIERS), run.settings.tariff)
     return refresh(tables.COURIER_LEDGER, stored, computed)
 

@@ -14,6 +14,7 @@ from larder.functions.times import read_time
 from larder.operators.measures import measure
 from larder.operators.merge import labelled
 from larder.operators.payloads import read_document
+from larder.operators.sieve import with_listed
 from larder.sources.records import bonus_transactions, delivery_records, order_records
 from larder.sources.tables import SCHEMAS
 from larder.warehouse import tables
@@ -48,8 +49,8 @@ def _overwrite(run: Run, records: DataFrame, known: Callable[[], DataFrame]) ->
     """Staging passes on only what changed, so records replace the `known` ones without being compared."""
     if not run.target.row_count:
         return Outcome(labelled(records, "inserted"), keys_checked=True)
-    key = list(run.target.table.key)
-    changes = records.join(labelled(known().select(*key), "updated"), key, "left").fillna({"action": "inserted"})
+    flagged = with_listed(records, known().select(*run.target.table.key), "is_known")
+    changes = flagged.selectExpr("* EXCEPT (is_known)", "if(is_known, 'updated', 'inserted') AS action")
     return Outcome(changes, keys_checked=True)
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from larder.operators import joins, scans, temporal, thresholds
+from larder.operators import joins, scans, sieve, temporal, thresholds
 from larder.session import build_session
 from larder.warehouse.store import Warehouse
 from tests.awkward import awkward_rows
@@ -53,6 +53,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(temporal, "LONG_HISTORY", 2)
     monkeypatch.setattr(thresholds, "INLINE_THRESHOLDS", 1)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sieve, "SIEVE_FROM_ROWS", 1)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     yield
@@ -60,6 +61,14 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+@pytest.fixture
+def unbroadcast(spark, as_if_large):
+    """As `as_if_large`, with no table small enough for Spark to broadcast it unasked."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request):
     """Run a test once with each kind of plan."""
