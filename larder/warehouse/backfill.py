@@ -97,8 +97,9 @@ class _Restatement:
 
     def replace(self, wanted: Mapping[Table, DataFrame], rejects: Sequence[Rejects]) -> LoadReport:
         """Make the concerned rows of a table, and then of its pending table, equal the `wanted` ones."""
+        # Surrogate ids follow from the other columns, so they are neither shuffled nor compared.
         (target, changes), *also = (
-            (table, synchronize(self.concerned(table), table.conform(rows), table.key))
+            (table, synchronize(self.concerned(table).select(*table.columns), table.conform(rows), table.key))
             for table, rows in wanted.items()
         )
         return self.store(target, Outcome(changes, rejects, dict(also)))

@@ -91,3 +91,13 @@ def test_a_ledger_refresh_carries_no_surrogate_ids(warehouse, monkeypatch):
     calls = spy_on(monkeypatch, marts, "delivered_orders")
     assert marts.COURIER_LEDGER.run(warehouse).updated == 1
     assert not set(tables.FCT_DELIVERIES.generated) & set(calls[0][0].columns)
+
+
+def test_a_restatement_compares_no_surrogate_ids(warehouse, monkeypatch):
+    calls = spy_on(monkeypatch, backfill, "synchronize")
+    store(warehouse, tables.DM_TIMESTAMPS, 1)
+    for table in (tables.DM_USERS, tables.DM_RESTAURANTS, tables.DM_ORDERS):
+        store(warehouse, table, 5)
+    backfill.restate(warehouse, date(2024, 2, 1), date(2024, 3, 1))
+    assert warehouse.read(tables.DM_ORDERS).isEmpty()
+    assert not [name for stored, *_ in calls for name in stored.columns if name.endswith("_sk")]
