@@ -11,9 +11,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from larder.operators.constraints import ConstraintError, Rules, duplicate_keys, orphans, violations
-from larder.operators.joins import union_all
+from larder.operators.constraints import ConstraintError, Rules, duplicate_keys, violations
+from larder.operators.joins import union_all, unknown_keys
 from larder.operators.merge import upsert
+from larder.operators.sieve import sift_repeated, worth_sifting
 from larder.storage.schema import ForeignKey, Table
 from larder.storage.table import Draft, StoredTable
 from larder.threads import in_parallel
@@ -113,7 +114,8 @@ def commit(
 def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft) -> None:
     """Discard a draft that breaks a not-null, check, unique or foreign-key constraint, and say which."""
     table, rows = target.table, target.scan([draft.batch])
-    offenders = [duplicate_keys(rows, table.key).selectExpr("'unique_key' AS rule")]
+    suspects = sift_repeated(rows, table.key)[0] if worth_sifting(draft.batch.rows) else rows
+    offenders = [duplicate_keys(suspects, table.key).selectExpr("'unique_key' AS rule")]
     if draft.invalid_rows:
         offenders.append(violations(rows, table.rules))
 
@@ -123,7 +125,9 @@ def _enforce_constraints(warehouse: Warehouse, target: StoredTable, draft: Draft
             parents = parent.read()
         else:
             parents = parent.matching(rows, *link.as_parent_key, within=parent_months(rows, link))
-        return orphans(rows.select(column).distinct(), column, parents, column).selectExpr(f"'{column}_orphan' AS rule")
+        # Both tables compute the surrogate id from this key, which is shorter and compresses far better.
+        unknown = unknown_keys(rows.selectExpr(*link.as_parent_key), parents.select(*link.parent.key))
+        return unknown.selectExpr(f"'{column}_orphan' AS rule")
 
     def broken_rules(everywhere: bool) -> dict[str, int]:
         return _count_by_rule([*offenders, *(orphaned(link, everywhere) for link in table.foreign_keys)])

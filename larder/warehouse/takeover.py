@@ -16,7 +16,7 @@ from larder.operators.constraints import ConstraintError, duplicate_keys
 from larder.operators.merge import insert_absent
 from larder.operators.scans import Scanner, by_group_size, count_before, following
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize, scratch_scope
+from larder.storage.scratch import scratch_scope, stash
 from larder.threads import in_parallel
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, commit
@@ -66,7 +66,7 @@ def import_warehouse(old_folder: str, warehouse: Warehouse) -> list[LoadReport]:
         old = warehouse.spark.read.parquet(f"{old_folder}/{table.name}")
         if repeated := duplicate_keys(old, ["id"]).count():
             raise ConstraintError(table.name, {"unique_id": repeated})
-        converted[table] = materialize(_convert(old, table, converted))
+        converted[table] = stash(_convert(old, table, converted))
         target, expected = warehouse.open(table), old.count()
         target.create()
         changes = insert_absent(target.read(), converted[table], table.key)

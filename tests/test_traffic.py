@@ -61,6 +61,15 @@ def test_a_stored_surrogate_id_takes_little_more_than_its_sixteen_bytes(warehous
     assert 16 * ROWS < size < 20 * ROWS
 
 
+def test_foreign_keys_are_checked_without_shuffling_surrogate_ids(spark, warehouse, monkeypatch):
+    calls = spy_on(monkeypatch, commit, "_count_by_rule")
+    store(warehouse, tables.DM_RESTAURANTS)
+    outcome = commit.Outcome(labelled(rows_of(spark, tables.DM_PRODUCTS), "inserted"))
+    assert commit.commit(warehouse, "products", warehouse.open(tables.DM_PRODUCTS), outcome).inserted == ROWS
+    shuffled = set().union(*(columns for check in calls[0][0] for columns in shuffled_columns(check)))
+    assert "restaurant_id" in shuffled and "restaurant_sk" not in shuffled
+
+
 def test_a_lookup_shuffles_the_rows_it_finds_and_not_the_table(spark, warehouse):
     found = store(warehouse, NOTES, body=KILOBYTE).matching(spark.range(ROWS - 10, ROWS + 10), "id")
     assert largest_shuffle(found) < 100 * ROWS
