@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from larder.functions.times import instant, instant_sql
 from larder.operators.batches import oldest, past
 from larder.operators.constraints import Rules, breaks_any
-from larder.operators.dedupe import last_per_key
+from larder.operators.dedupe import last_per_key, likely_last
 from larder.operators.measures import measure
-from larder.operators.merge import insert_absent, upsert
+from larder.operators.merge import insert_absent, labelled, upsert
 from larder.operators.payloads import document_json
+from larder.operators.sieve import is_spread, sift, sift_repeated, worth_sifting
 from larder.sources.records import courier_records, delivery_records
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize_measured, scratch_scope
+from larder.storage.scratch import scratch_scope, stash_measured
 from larder.storage.table import StoredTable
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects, commit, refuse_rejects
@@ -97,6 +98,10 @@ class StagingLoad(ABC):
     def merge(self, stored: StoredTable, accepted: DataFrame, extent) -> DataFrame:
         """The changes that the accepted rows make to the target, given the value of `extent`."""
 
+    def merge_large(self, stored: StoredTable, accepted: DataFrame, extent) -> DataFrame:
+        """The changes of `merge`. Where it can, a load lands the rows that have no rival without shuffling them."""
+        return self.merge(stored, accepted, extent)
+
     def with_news(self, stored: StoredTable, accepted: DataFrame) -> DataFrame:
         """The accepted rows, less any that the `versions` table has no need of because they repeat the target."""
         return accepted
@@ -135,7 +140,7 @@ class StagingLoad(ABC):
         with scratch_scope():
             rows = self.describe(batch)
             if self.parses_json or "object_value" in batch.columns:
-                rows, measured = materialize_measured(rows, summary)
+                rows, measured = stash_measured(rows, summary)
             else:
                 measured = measure(rows, summary)
             read, invalid, accepted, extent, *progress = measured
@@ -146,7 +151,8 @@ class StagingLoad(ABC):
             if settings.strict:
                 refuse_rejects(self.target, rejects, invalid)
             valid = rows.where(accepts)
-            changes = self.merge(target, valid, extent)
+            merge = self.merge_large if worth_sifting(accepted) and is_spread(rows) else self.merge
+            changes = merge(target, valid, extent)
             if in_order:
                 changes, valid = changes.replace("confirmed", "unchanged", "action"), self.with_news(target, valid)
             outcome = Outcome(changes, rejects, first=self._new_versions(warehouse, valid))
@@ -240,8 +246,15 @@ class DocumentStaging(StagingLoad):
         return {"last_loaded_ts": reached[0], "last_loaded_key": reached[1]}
 
     def merge(self, stored, accepted, extent):
+        return self._upsert(stored.matching(accepted, "object_id"), accepted)
+
+    def merge_large(self, stored, accepted, extent):
+        known, _ = sift(stored.read(), accepted.select("object_id"))
+        contested, new = sift_repeated(likely_last(accepted, ["object_id"], "update_ts"), ["object_id"], known)
+        return self._upsert(known, contested).unionByName(labelled(_as_json(new.drop("object_id")), "inserted"))
+
+    def _upsert(self, known: DataFrame, accepted: DataFrame) -> DataFrame:
         latest = _as_json(last_per_key(accepted.drop("object_id"), ["_id"], "update_ts"))
-        known = stored.matching(accepted, "object_id")
         return upsert(known, latest, ["object_id"], compare=["update_ts"], version="update_ts")
 
     def landed_versions(self, accepted):
@@ -269,9 +282,20 @@ class FeedStaging(StagingLoad):
         return "true"
 
     def merge(self, stored, accepted, extent):
+        received = self._received(accepted)
+        return self._upsert(stored.matching(received, *self.target.key, within=self.partitions(extent)), received)
+
+    def merge_large(self, stored, accepted, extent):
+        received = self._received(accepted)
+        known, _ = sift(stored.read().where(self.partitions(extent)), received.select(*self.target.key))
+        contested, new = sift_repeated(received, self.target.key, known)
+        return self._upsert(known, contested).unionByName(labelled(new, "inserted"))
+
+    def _received(self, accepted: DataFrame) -> DataFrame:
+        return accepted.selectExpr(*self.staged_key, "payload AS object_value", "feed_seq")
+
+    def _upsert(self, known: DataFrame, received: DataFrame) -> DataFrame:
         key = self.target.key
-        received = accepted.selectExpr(*self.staged_key, "payload AS object_value", "feed_seq")
-        known = stored.matching(received, *key, within=self.partitions(extent))
         latest = last_per_key(received, key, "feed_seq")
         return upsert(known, latest, key, compare=["object_value"], version="feed_seq")
 

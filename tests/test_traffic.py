@@ -61,6 +61,16 @@ def test_a_stored_surrogate_id_takes_little_more_than_its_sixteen_bytes(warehous
     assert 16 * ROWS < size < 20 * ROWS
 
 
+def test_documents_without_a_rival_are_landed_without_a_shuffle(spark, warehouse, monkeypatch):
+    calls = spy_on(monkeypatch, staging, "commit")
+    for size, day in ((10, 1), (ROWS, 2)):
+        moment = f"TIMESTAMP_NTZ '2024-02-0{day} 12:00:00' AS update_ts"
+        batch = spark.range(size).selectExpr("CAST(id AS string) AS _id", moment, f"{KILOBYTE} AS note")
+        report = staging.ORDERS.stage(warehouse, materialize(batch))
+    assert (report.inserted, report.updated) == (ROWS - 10, 10)
+    assert largest_shuffle(calls[-1][3].changes) < 100 * ROWS
+
+
 def test_foreign_keys_are_checked_without_shuffling_surrogate_ids(spark, warehouse, monkeypatch):
     calls = spy_on(monkeypatch, commit, "_count_by_rule")
     store(warehouse, tables.DM_RESTAURANTS)
