@@ -80,6 +80,13 @@ def test_foreign_keys_are_checked_without_shuffling_surrogate_ids(spark, warehou
     assert "restaurant_id" in shuffled and "restaurant_sk" not in shuffled
 
 
+def test_fact_totals_count_orders_without_shuffling_surrogate_ids(warehouse):
+    store(warehouse, tables.FCT_SALES, 10, order_key="id DIV 2")
+    totals = status.fact_totals(warehouse)
+    assert not any("order_sk" in columns for columns in shuffled_columns(totals))
+    assert totals.select("row_count", "order_count").collect() == [(10, 5)]
+
+
 def test_a_lookup_shuffles_the_rows_it_finds_and_not_the_table(spark, warehouse):
     found = store(warehouse, NOTES, body=KILOBYTE).matching(spark.range(ROWS - 10, ROWS + 10), "id")
     assert largest_shuffle(found) < 100 * ROWS
