@@ -16,7 +16,7 @@ from larder.operators.constraints import valid_rows
 from larder.operators.merge import insert_absent, synchronize
 from larder.operators.pending import held, ready
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize, scratch_scope
+from larder.storage.scratch import scratch_scope, stash
 from larder.threads import in_parallel
 from larder.warehouse import facts, headers, marts, tables
 from larder.warehouse.commit import Outcome, Rejects, commit
@@ -38,10 +38,10 @@ def restate(warehouse: Warehouse, start: date, end: date, tariff: Tariff = Tarif
         old_keys, new_keys = (
             rows.where(in_partitions).where(in_period).select("order_key") for rows in (stored, records)
         )
-        job = _Restatement(warehouse, materialize(old_keys.union(new_keys).distinct()))
-        orders = materialize(job.concerned(tables.ORDER_RECORDS))
+        job = _Restatement(warehouse, stash(old_keys.union(new_keys).distinct()))
+        orders = stash(job.concerned(tables.ORDER_RECORDS))
         lookups = map(warehouse.read, (tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS))
-        resolved = materialize(headers.resolve_orders(orders, *lookups))
+        resolved = stash(headers.resolve_orders(orders, *lookups))
         restated = tables.DM_ORDERS.conform(ready(resolved))
         _, in_months = with_months(job.concerned(tables.DM_ORDERS).union(restated).select("order_month").distinct())
 
@@ -65,25 +65,26 @@ class _Restatement:
         return self.warehouse.open(table).matching(self.keys, key)
 
     def sales(self, orders: DataFrame, order_headers: DataFrame) -> LoadReport:
-        transactions, products = materialize(self.concerned(tables.BONUS_TRANSACTIONS)), self.read(tables.DM_PRODUCTS)
-        resolved = materialize(facts.resolve_sales(facts.match_lines(orders, transactions), order_headers, products))
+        transactions, products = stash(self.concerned(tables.BONUS_TRANSACTIONS)), self.read(tables.DM_PRODUCTS)
+        pairs = facts.match_with_headers(orders, transactions, order_headers)
+        resolved = stash(facts.resolve_sales(pairs, products))
         wanted = {tables.FCT_SALES: ready(resolved), facts.PENDING_SALES: held(resolved)}
         return self.replace(wanted, facts.rejected_lines(orders, transactions))
 
     def tips(self, order_headers: DataFrame) -> LoadReport:
         records, deliveries = self.concerned(tables.DELIVERY_RECORDS), self.read(tables.DM_DELIVERIES)
-        resolved = materialize(facts.resolve_tips(records, deliveries, order_headers))
+        resolved = stash(facts.resolve_tips(records, deliveries, order_headers))
         wanted = {tables.FCT_DELIVERIES: facts.order_deliveries(resolved), facts.PENDING_TIPS: held(resolved)}
         return self.replace(wanted, [facts.rejected_tips(resolved)])
 
     def marts(self, all_headers: DataFrame, in_months: str, tariff: Tariff) -> list[LoadReport]:
-        totals = materialize(marts.order_totals(self.read(tables.FCT_SALES).where(in_months)))
+        totals = stash(marts.order_totals(self.read(tables.FCT_SALES).where(in_months)))
         delivered = marts.delivered_orders(self.read(tables.FCT_DELIVERIES).where(in_months), totals)
         days = marts.settlement(all_headers.where(in_months), totals, self.read(tables.DM_RESTAURANTS), tariff)
         months = marts.courier_ledger(delivered, self.read(tables.DM_COURIERS), tariff)
 
         def recompute(mart: Table, rows: DataFrame) -> LoadReport:
-            computed, rules = materialize(rows), marts.mart_rules(mart)
+            computed, rules = stash(rows), marts.mart_rules(mart)
             stored = self.read(mart).withColumn("order_month", F.expr(marts.MONTH_OF[mart])).where(in_months)
             fresh = mart.conform(valid_rows(computed, rules).withColumn("is_stale", F.lit(False)))
             changes = synchronize(stored.drop("order_month"), fresh, mart.key)

@@ -1,17 +1,21 @@
 """The sales and delivery facts. Both are insert-only: the first row written for a key stays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from larder.functions.numbers import MONEY
-from larder.operators.constraints import valid_rows
-from larder.operators.dedupe import first_per_key
+from larder.functions.times import month_of
+from larder.operators.constraints import Rules, breaks_any, valid_rows
+from larder.operators.dedupe import first_per_key, reduce_repeated
 from larder.operators.joins import union_all
 from larder.operators.merge import insert_absent, labelled
 from larder.operators.pending import held, ready, with_missing
+from larder.operators.sieve import sift, with_found, with_listed
 from larder.operators.temporal import join_version_at
 from larder.sources.records import PAYMENT_AMOUNTS, order_lines, payment_lines
 from larder.storage.schema import ForeignKey
-from larder.storage.scratch import materialize
+from larder.storage.scratch import stash
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.dimensions import LINE_ID, PRODUCT_KEY, PRODUCTS, PRODUCTS_OF_ORDER
@@ -35,7 +39,7 @@ PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES, "seller_id", "ord
 LINE_KEY = ["order_key", "order_date", "product_id"]
 
 
-def sold_items(orders: DataFrame) -> DataFrame:
+def sold_items(orders: DataFrame, *carried: str) -> DataFrame:
     """Order lines with their measures as the fact stores them. The total is rounded only once."""
     return order_lines(orders).selectExpr(
         *LINE_KEY,
@@ -43,6 +47,7 @@ def sold_items(orders: DataFrame) -> DataFrame:
         "item_no",
         "restaurant_id",
         "order_ts",
+        *carried,
         "try_cast(round(quantity) AS int) AS count",
         f"try_cast(price AS {MONEY}) AS price",
         f"try_cast(quantity * price AS {MONEY}) AS total_sum",
@@ -55,34 +60,46 @@ def paid_items(transactions: DataFrame) -> DataFrame:
     return payment_lines(transactions).selectExpr(*LINE_KEY, "event_id", "payment_no", *amounts)
 
 
-def match_lines(orders: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Pair each product of an order with its payment.
+def match_lines(orders: DataFrame, transactions: DataFrame, *carried: str) -> DataFrame:
+    """Pair each product of an order with its payment, keeping the order's `carried` columns.
 
     A product may be listed twice and an event resent any number of times. Each side is cut down to
     its first valid line before the join, which makes the join one to one.
     """
-    items = valid_rows(sold_items(orders), ITEM_RULES).drop("update_ts")
+    items = valid_rows(sold_items(orders, *carried), ITEM_RULES).drop("update_ts")
     payments = valid_rows(paid_items(transactions), PAYMENT_RULES)
-    return first_per_key(items, LINE_KEY, "item_no").join(
-        first_per_key(payments, LINE_KEY, "event_id", "payment_no"), LINE_KEY
-    )
+    # Lines leave each step sorted by this key. Those of one product repeat its ids and price, so they compress well.
+    key = ["product_id", "order_key", "order_date"]
+    pairs = first_per_key(items, key, "item_no").join(first_per_key(payments, key, "event_id", "payment_no"), key)
+    return pairs.select(*LINE_KEY, *(name for name in pairs.columns if name not in key))
+
 
+def match_with_headers(orders: DataFrame, transactions: DataFrame, headers: DataFrame) -> DataFrame:
+    """`match_lines`, with `header_found` where a header has the order's time. It is looked up once per order."""
+    looked_up = with_found(orders, headers.select("order_key", "order_ts"), "header_found")
+    return match_lines(looked_up, transactions, "header_found")
 
-def resolve_sales(pairs: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
-    """Look up each pair's product version at the order's time, and a header that has that time."""
+
+def resolve_sales(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Look up the product version at the order's time for each pair of `match_with_headers`."""
     priced = join_version_at(pairs, products, PRODUCT_KEY, "order_ts", product_version="version_no")
-    stored = headers.selectExpr("order_key", "order_ts AS header_ts", "order_month")
-    looked_up = priced.join(stored, "order_key", "left")
-    resolved = with_missing(looked_up, order="if(header_ts = order_ts, true, NULL)", product="product_version")
+    dated = priced.withColumn("order_month", month_of("order_ts"))
+    resolved = with_missing(dated, order="header_found", product="product_version")
     return resolved.withColumnRenamed("restaurant_id", "seller_id").selectExpr(*tables.FCT_SALES.columns, "missing")
 
 
 def rejected_lines(orders: DataFrame, transactions: DataFrame) -> list[Rejects]:
     """The invalid lines that are half of a pair, each once however many partners it has."""
     items, payments = sold_items(orders), paid_items(transactions)
+
+    def rejected(lines: DataFrame, rules: Rules, key: Sequence[str], others: DataFrame) -> Rejects:
+        invalid = lines.where(breaks_any(rules))
+        partners, _ = sift(others, invalid.select("order_key"))
+        return Rejects(invalid.join(partners, LINE_KEY, "left_semi"), rules, key)
+
     return [
-        Rejects(items.join(payments, LINE_KEY, "left_semi"), ITEM_RULES, LINE_ID),
-        Rejects(payments.join(items, LINE_KEY, "left_semi"), PAYMENT_RULES, ["event_id", "payment_no"]),
+        rejected(items, ITEM_RULES, LINE_ID, payments),
+        rejected(payments, PAYMENT_RULES, ["event_id", "payment_no"], items),
     ]
 
 
@@ -97,15 +114,18 @@ def load_sales(run: Run) -> Outcome:
     # The halves spell the date alike and are therefore filed under the same month.
     woken = run.woken().withColumn("order_month", filing_month("order_ts"))
     news = run.new(tables.ORDER_RECORDS), run.new(tables.BONUS_TRANSACTIONS), woken
-    touched, in_months = with_months(union_all(rows.select("order_key", "order_month") for rows in news))
+    touched = union_all(rows.select("order_key", "order_month") for rows in news)
+    touched, in_months = (touched, "true") if run.is_first else with_months(touched)
     orders = run.fetch(tables.ORDER_RECORDS, touched, "order_key", within=in_months)
     transactions = run.fetch(tables.BONUS_TRANSACTIONS, touched, "order_key", within=in_months)
 
     order_headers, in_header_months = _headers_of(run, touched, "order_key")
     sold = run.lookup(tables.FCT_SALES, touched, "order_key", within=in_header_months)
-    unsold = match_lines(orders, transactions).join(sold, list(tables.FCT_SALES.key), "left_anti")
+    unsold = match_with_headers(orders, transactions, order_headers)
+    if run.target.row_count:
+        unsold = with_listed(unsold, sold.select(*tables.FCT_SALES.key), "is_sold").where("is_sold IS NULL")
     products = run.fetch(tables.DM_PRODUCTS, orders, *PRODUCTS_OF_ORDER)
-    resolved = materialize(resolve_sales(unsold, order_headers, products))
+    resolved = stash(resolve_sales(unsold, products))
     return Outcome(
         labelled(ready(resolved), "inserted"),
         rejected_lines(orders, transactions),
@@ -149,7 +169,8 @@ def resolve_tips(records: DataFrame, deliveries: DataFrame, orders: DataFrame) -
 
 def order_deliveries(resolved: DataFrame) -> DataFrame:
     """One fact per delivery and order, from its valid resolved record with the earliest order time."""
-    first = first_per_key(valid_rows(ready(resolved), TIP_AND_RATE_RULES), ["delivery_id", "order_id"], "order_ts")
+    valid = valid_rows(ready(resolved), TIP_AND_RATE_RULES)
+    first = reduce_repeated(valid, first_per_key, ["delivery_id", "order_id"], "order_ts")
     return first.withColumnsRenamed({"delivery_id": "delivery_key", "order_id": "order_key"}).drop("order_ts")
 
 
@@ -162,7 +183,7 @@ def load_order_deliveries(run: Run) -> Outcome:
     batch = run.with_woken(run.new(tables.DELIVERY_RECORDS))
     deliveries = run.lookup(tables.DM_DELIVERIES, batch, "delivery_id AS delivery_key")
     orders, in_header_months = _headers_of(run, batch, "order_id AS order_key")
-    resolved = materialize(resolve_tips(batch, deliveries, orders))
+    resolved = stash(resolve_tips(batch, deliveries, orders))
     stored = run.lookup(tables.FCT_DELIVERIES, ready(resolved), "delivery_id AS delivery_key", within=in_header_months)
     return Outcome(
         insert_absent(stored, order_deliveries(resolved), tables.FCT_DELIVERIES.key),

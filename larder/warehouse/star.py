@@ -8,12 +8,13 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.dedupe import last_per_key
+from larder.operators.dedupe import last_per_key, likely_last, reduce_repeated
 from larder.operators.pending import ready
+from larder.operators.sieve import is_spread
 from larder.sources.records import bonus_transactions, delivery_records, order_records
 from larder.sources.tables import Sources
 from larder.storage.schema import Table
-from larder.storage.scratch import materialize
+from larder.storage.scratch import stash
 from larder.threads import in_background, in_parallel
 from larder.warehouse import dimensions, facts, headers, marts, parsing, staging, tables
 from larder.warehouse.settings import Tariff
@@ -37,7 +38,7 @@ class Star(ABC):
     @cached_property
     def order_totals(self) -> DataFrame:
         """The sales added up by order, computed once."""
-        return materialize(marts.order_totals(self.read(tables.FCT_SALES)))
+        return stash(marts.order_totals(self.read(tables.FCT_SALES)))
 
     def delivered_orders(self) -> DataFrame:
         """Every delivery that a courier is paid for."""
@@ -111,54 +112,57 @@ class DerivedStar(Star):
         return load.describe(self._sources[load.source]).where(load.accepts())
 
     def _transactions(self) -> DataFrame:
-        return materialize(bonus_transactions(self._accepted(staging.EVENTS)))
+        return stash(bonus_transactions(self._accepted(staging.EVENTS)))
 
     def _order_records(self) -> DataFrame:
-        versions = order_records(self._accepted(staging.ORDERS))
-        return materialize(last_per_key(versions, ["order_key"], "update_ts"))
+        versions, key = order_records(self._accepted(staging.ORDERS)), ["order_key"]
+        if not is_spread(versions):
+            return stash(last_per_key(versions, key, "update_ts"))
+        return stash(reduce_repeated(likely_last(versions, key, "update_ts"), last_per_key, key, "update_ts"))
 
     def _delivery_records(self) -> DataFrame:
         fields = parsing.DELIVERY_FIELDS
         accepted = delivery_records(self._sources["delivery_feed"], *fields).where(staging.DELIVERIES.accepts())
-        received = accepted.selectExpr(*fields, "feed_seq")
-        return materialize(last_per_key(received, tables.DELIVERY_RECORDS.key, "feed_seq").drop("feed_seq"))
+        received = stash(accepted.selectExpr(*fields, "feed_seq"))
+        latest = reduce_repeated(received, last_per_key, tables.DELIVERY_RECORDS.key, "feed_seq")
+        return stash(latest.drop("feed_seq"))
 
     def _users(self) -> DataFrame:
-        return materialize(dimensions.current_users(self._accepted(staging.USERS)))
+        return stash(dimensions.current_users(self._accepted(staging.USERS)))
 
     def _restaurants(self) -> DataFrame:
         nothing = tables.DM_RESTAURANTS.empty(self.spark)
-        names = materialize(dimensions.restaurant_names(nothing, self._accepted(staging.RESTAURANTS)))
-        return materialize(dimensions.covering_orders(names, self.read(tables.ORDER_RECORDS)).drop("action"))
+        names = stash(dimensions.restaurant_names(nothing, self._accepted(staging.RESTAURANTS)))
+        return stash(dimensions.covering_orders(names, self.read(tables.ORDER_RECORDS)).drop("action"))
 
     def _couriers(self) -> DataFrame:
         nothing = tables.DM_COURIERS.empty(self.spark)
         sightings = self._accepted(staging.COURIERS).withColumnRenamed("fetched_at", "observed_at")
-        return materialize(dimensions.courier_history(nothing, sightings).drop("action"))
+        return stash(dimensions.courier_history(nothing, sightings).drop("action"))
 
     def _timestamps(self) -> DataFrame:
         times = dimensions.event_times(*self.read_all(tables.ORDER_RECORDS, tables.DELIVERY_RECORDS))
-        return dimensions.calendar_parts(materialize(dimensions.valid_instants(times)))
+        return dimensions.calendar_parts(stash(dimensions.valid_instants(times)))
 
     def _products(self) -> DataFrame:
         nothing = tables.DM_PRODUCTS.empty(self.spark)
         orders = dimensions.with_restaurant_when_written(*self.read_all(tables.ORDER_RECORDS, tables.DM_RESTAURANTS))
-        return materialize(dimensions.product_history(nothing, orders).drop("action"))
+        return stash(dimensions.product_history(nothing, orders).drop("action"))
 
     def _orders(self) -> DataFrame:
         inputs = self.read_all(tables.ORDER_RECORDS, tables.DM_USERS, tables.DM_TIMESTAMPS, tables.DM_RESTAURANTS)
-        return materialize(ready(headers.resolve_orders(*inputs)))
+        return stash(ready(headers.resolve_orders(*inputs)))
 
     def _deliveries(self) -> DataFrame:
         inputs = self.read_all(tables.DELIVERY_RECORDS, tables.DM_TIMESTAMPS, tables.DM_COURIERS)
-        return materialize(headers.delivery_headers(headers.resolve_deliveries(*inputs)))
+        return stash(headers.delivery_headers(stash(headers.resolve_deliveries(*inputs))))
 
     def _sales(self) -> DataFrame:
         orders, transactions, order_headers, products = self.read_all(
             tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS, tables.DM_PRODUCTS
         )
-        return ready(facts.resolve_sales(facts.match_lines(orders, transactions), order_headers, products))
+        return ready(facts.resolve_sales(facts.match_with_headers(orders, transactions, order_headers), products))
 
     def _order_deliveries(self) -> DataFrame:
         inputs = self.read_all(tables.DELIVERY_RECORDS, tables.DM_DELIVERIES, tables.DM_ORDERS)
-        return facts.order_deliveries(materialize(facts.resolve_tips(*inputs)))
+        return facts.order_deliveries(stash(facts.resolve_tips(*inputs)))

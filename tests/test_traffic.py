@@ -61,6 +61,22 @@ def test_a_stored_surrogate_id_takes_little_more_than_its_sixteen_bytes(warehous
     assert 16 * ROWS < size < 20 * ROWS
 
 
+def test_only_the_partners_of_invalid_lines_are_shuffled_for_quarantine(spark):
+    orders = rows_of(spark, tables.ORDER_RECORDS, order_items="array(struct(id, 'Soup', 5, if(id = 7, -1, 1)))")
+    items, _ = facts.rejected_lines(orders, rows_of(spark, tables.BONUS_TRANSACTIONS))
+    rejected = items.for_quarantine()
+    assert largest_shuffle(rejected) < ROWS
+    assert sorted(row.rule for row in rejected.collect()) == ["count_negative", "total_sum_negative"]
+
+
+def test_the_sales_of_a_product_leave_the_match_side_by_side(spark):
+    orders = rows_of(spark, tables.ORDER_RECORDS, order_items="array(struct(id % 3, 'Soup', 5, 1))")
+    transactions = rows_of(spark, tables.BONUS_TRANSACTIONS, payments="array(struct(id % 3, 0, 0))")
+    products = [row.product_id for row in facts.match_lines(orders, transactions).collect()]
+    assert len(products) == ROWS
+    assert len(list(groupby(products))) <= 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_documents_without_a_rival_are_landed_without_a_shuffle(spark, warehouse, monkeypatch):
     calls = spy_on(monkeypatch, staging, "commit")
     for size, day in ((10, 1), (ROWS, 2)):
