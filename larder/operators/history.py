@@ -15,7 +15,7 @@ from larder.operators.dedupe import last_per_key
 from larder.operators.joins import as_lookup
 from larder.operators.merge import labelled
 from larder.operators.scans import Scanner, by_group_size, count_before, following, previous
-from larder.storage.scratch import materialize
+from larder.storage.scratch import stash
 
 END_OF_TIME = datetime(2099, 12, 31)
 
@@ -76,7 +76,9 @@ def extend_history(
         return scan(changes, key, ["observed_at"], step=count_before(), until=following("observed_at"))
 
     first_start = instant_sql(first_from) if first_from else "observed_at"
-    timeline = materialize(fresh.unionByName(anchors, allowMissingColumns=True))
+    # A key's observations mostly repeat one another. Side by side they compress well, on disk and in the shuffle.
+    points = fresh.unionByName(anchors, allowMissingColumns=True)
+    timeline = stash(points.sortWithinPartitions(*key, "observed_at"))
     versions = by_group_size(timeline, key, openings).selectExpr(
         *key,
         "CAST(base_no + step AS int) AS version_no",

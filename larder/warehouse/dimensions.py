@@ -15,6 +15,7 @@ from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import last_per_key
 from larder.operators.history import backdate, extend_history
 from larder.operators.merge import insert_absent, upsert
+from larder.operators.sieve import with_found
 from larder.operators.temporal import join_version_at
 from larder.sources.records import courier_records, order_lines
 from larder.storage.schema import ForeignKey
@@ -86,7 +87,8 @@ def load_restaurants(run: Run) -> Outcome:
     orders = batch.where("restaurant_id IS NOT NULL AND order_ts IS NOT NULL")
     stored = run.all(tables.DM_RESTAURANTS)
     known = stored.select("restaurant_id").union(restaurant_sightings(versions).select("restaurant_id"))
-    waiting = orders.join(known, "restaurant_id", "left_anti").selectExpr("*", "array('restaurant') AS missing")
+    unplaced = with_found(orders, known, "found").where("found IS NULL")
+    waiting = unplaced.selectExpr("* EXCEPT (found)", "array('restaurant') AS missing")
     return Outcome(
         covering_orders(restaurant_names(stored, versions), orders),
         [Rejects(versions, RESTAURANT_RULES, ["_id", "update_ts"], ["object_value"])],
@@ -242,7 +244,9 @@ def late_sightings(stored: DataFrame, orders: DataFrame) -> Rejects:
     closed = stored.where("NOT is_current").selectExpr(
         *PRODUCT_KEY, "version_no", "active_from", "active_to", "struct(product_name, product_price) AS shown"
     )
-    late = join_version_at(product_sightings(orders), closed, PRODUCT_KEY, "observed_at", shown="shown")
+    last_end = F.broadcast(closed.selectExpr("max(active_to) AS last_end"))
+    early = orders.join(last_end, F.expr("update_ts < last_end"), "left_semi")
+    late = join_version_at(product_sightings(early), closed, PRODUCT_KEY, "observed_at", shown="shown")
     deciding = last_per_key(late.where("shown IS NOT NULL"), [*PRODUCT_KEY, "observed_at"], *SIGHTING_PRECEDENCE)
     return Rejects(deciding, {"too_late": "shown <> struct(product_name, product_price)"}, LINE_ID)
 

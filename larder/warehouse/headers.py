@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import month_of
 from larder.operators.constraints import valid_rows
-from larder.operators.dedupe import first_per_key
+from larder.operators.dedupe import first_per_key, reduce_repeated
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.pending import held, ready, with_missing
+from larder.operators.sieve import with_found
 from larder.operators.temporal import join_version_at
 from larder.storage.schema import ForeignKey
-from larder.storage.scratch import materialize
+from larder.storage.scratch import stash
 from larder.warehouse import tables
 from larder.warehouse.commit import Outcome, Rejects
 from larder.warehouse.dimensions import stored_instants
@@ -35,12 +36,9 @@ def resolve_orders(
 
     Only finished orders and deliveries make times, so an unfinished order normally has to wait.
     """
-    valid = valid_rows(orders, ORDER_RULES)
-    looked_up = (
-        join_version_at(valid, restaurants, ["restaurant_id"], "order_ts", restaurant_version="version_no")
-        .join(users.selectExpr("user_id", "true AS user_found"), "user_id", "left")
-        .join(timestamps.selectExpr("ts AS order_ts", "true AS time_found"), "order_ts", "left")
-    )
+    with_user = with_found(valid_rows(orders, ORDER_RULES), users.select("user_id"), "user_found")
+    timed = with_found(with_user, timestamps.selectExpr("ts AS order_ts"), "time_found")
+    looked_up = join_version_at(timed, restaurants, ["restaurant_id"], "order_ts", restaurant_version="version_no")
     resolved = with_missing(looked_up, user="user_found", time="time_found", restaurant="restaurant_version")
     return resolved.select(*PENDING_ORDERS.columns, "restaurant_version", month_of("order_ts").alias("order_month"))
 
@@ -52,7 +50,7 @@ def rejected_orders(orders: DataFrame) -> Rejects:
 def load_orders(run: Run) -> Outcome:
     new_orders = run.new(tables.ORDER_RECORDS)
     batch = run.with_woken(new_orders)
-    resolved = materialize(
+    resolved = stash(
         resolve_orders(
             batch,
             run.lookup(tables.DM_USERS, batch, "user_id"),
@@ -87,22 +85,22 @@ ORDERS = Load(
 
 def resolve_deliveries(records: DataFrame, timestamps: DataFrame, couriers: DataFrame) -> DataFrame:
     """Look up each delivery record's time, and its courier's version at hand-over."""
-    versioned = join_version_at(records, couriers, ["courier_id"], "delivery_ts", courier_version="version_no")
-    looked_up = versioned.join(timestamps.selectExpr("ts AS delivery_ts", "true AS time_found"), "delivery_ts", "left")
+    timed = with_found(records, timestamps.selectExpr("ts AS delivery_ts"), "time_found")
+    looked_up = join_version_at(timed, couriers, ["courier_id"], "delivery_ts", courier_version="version_no")
     resolved = with_missing(looked_up, time="time_found", courier="courier_version")
     return resolved.selectExpr(*PENDING_DELIVERIES.columns, "courier_version")
 
 
 def delivery_headers(resolved: DataFrame) -> DataFrame:
     """One header per delivery, from its resolved record with the earliest order time."""
-    first = first_per_key(ready(resolved), ["delivery_id"], "order_ts")
+    first = reduce_repeated(ready(resolved), first_per_key, ["delivery_id"], "order_ts")
     return first.select(F.expr("delivery_id AS delivery_key"), "courier_id", "courier_version", "delivery_ts")
 
 
 def load_deliveries(run: Run) -> Outcome:
     batch = run.with_woken(run.new(tables.DELIVERY_RECORDS))
     timestamps = stored_instants(run, batch, "delivery_ts")
-    resolved = materialize(resolve_deliveries(batch, timestamps, run.all(tables.DM_COURIERS)))
+    resolved = stash(resolve_deliveries(batch, timestamps, run.all(tables.DM_COURIERS)))
     stored = run.lookup(tables.DM_DELIVERIES, ready(resolved), "delivery_id AS delivery_key")
     return Outcome(
         insert_absent(stored, delivery_headers(resolved), ["delivery_key"]),

@@ -61,6 +61,34 @@ def test_a_stored_surrogate_id_takes_little_more_than_its_sixteen_bytes(warehous
     assert 16 * ROWS < size < 20 * ROWS
 
 
+def test_a_timeline_is_kept_with_the_observations_of_a_key_side_by_side(spark, monkeypatch):
+    calls = spy_on(monkeypatch, history, "by_group_size")
+    seen = spark.range(100, numPartitions=1).selectExpr(
+        "CAST(id % 10 AS string) AS restaurant_id",
+        "'Oven' AS restaurant_name",
+        "make_timestamp_ntz(2024, 1, 1, 0, id DIV 10, 0) AS observed_at",
+    )
+    history.extend_history(tables.DM_RESTAURANTS.empty(spark), seen, ["restaurant_id"], ["restaurant_name"])
+    keys = [row.restaurant_id for row in calls[0][0].collect()]
+    assert len(keys) == 100 and keys == sorted(keys)
+
+
+def test_only_keys_are_shuffled_to_look_up_users_and_times(spark):
+    orders, users = rows_of(spark, tables.ORDER_RECORDS), rows_of(spark, tables.DM_USERS, ROWS - 1)
+    restaurants = rows_of(spark, tables.DM_RESTAURANTS, active_to="'2099'")
+    resolved = headers.resolve_orders(orders, users, rows_of(spark, tables.DM_TIMESTAMPS, 1), restaurants)
+    # One shuffle takes the orders to their restaurants, and one takes only the order without a user.
+    assert sum("order_status" in columns for columns in shuffled_columns(resolved)) == 2
+    assert held(resolved).select("order_key", "missing").collect() == [(str(ROWS - 1), ["user"])]
+
+
+def test_a_delivery_sent_once_is_not_shuffled_to_become_a_header(spark):
+    resolved = rows_of(spark, tables.DELIVERY_RECORDS, courier_id=KILOBYTE)
+    first = headers.delivery_headers(resolved.selectExpr("*", "1 AS courier_version", "array() AS missing"))
+    assert largest_shuffle(first) < 100 * ROWS
+    assert first.count() == ROWS
+
+
 def test_only_the_partners_of_invalid_lines_are_shuffled_for_quarantine(spark):
     orders = rows_of(spark, tables.ORDER_RECORDS, order_items="array(struct(id, 'Soup', 5, if(id = 7, -1, 1)))")
     items, _ = facts.rejected_lines(orders, rows_of(spark, tables.BONUS_TRANSACTIONS))
@@ -125,6 +153,14 @@ def test_new_records_are_not_shuffled_to_tell_them_from_known_ones(spark, wareho
     assert dict(changes.groupBy("action").count().collect()) == {"inserted": ROWS - 10, "updated": 10}
 
 
+def test_only_early_sightings_are_compared_with_closed_versions(spark):
+    closed = rows_of(spark, tables.DM_PRODUCTS, 5, is_current="false", active_from="'2022'", active_to="'2024'")
+    orders = rows_of(spark, tables.ORDER_RECORDS, update_ts="if(id = 3, '2023', '2024')")
+    late = dimensions.late_sightings(closed, orders.selectExpr("*", "1 AS restaurant_version")).rows
+    assert largest_shuffle(late) < ROWS
+    assert late.select("order_key", "update_ts").collect() == [("3", datetime(2023, 1, 1))]
+
+
 def test_a_ledger_refresh_carries_no_surrogate_ids(warehouse, monkeypatch):
     for table in (tables.FCT_SALES, tables.FCT_DELIVERIES, tables.DM_COURIERS):
         store(warehouse, table, 5)
