@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import TOTAL
 from larder.functions.times import month_of
 from larder.operators.constraints import valid_rows
-from larder.storage.scratch import materialize
+from larder.storage.scratch import stash
 from larder.warehouse import marts, tables
 from larder.warehouse.settings import Tariff
 from larder.warehouse.star import Star
@@ -20,8 +20,8 @@ def with_order_pay(orders: DataFrame, tariff: Tariff) -> DataFrame:
     Tiers are aggregated and joined back. A window would put a busy courier's month in one task.
     """
     month = ["courier_id", "order_month"]
-    orders = materialize(orders)
-    tiers = materialize(orders.groupBy(*month).agg(marts.pay_tier(tariff).alias("tier")))
+    orders = stash(orders)
+    tiers = stash(orders.groupBy(*month).agg(marts.pay_tier(tariff).alias("tier")))
     pays = ", ".join(f"CAST({marts.order_pay(tier)} AS {UNROUNDED})" for tier in tariff.tiers)
     short = ", ".join(f"order_total * {tier.share:f} < {tier.minimum:f}" for tier in tariff.tiers)
     return orders.join(tiers, month).selectExpr(
