@@ -45,12 +45,12 @@ def wide_sales(star: Star) -> DataFrame:
         tables.FCT_SALES, tables.DM_ORDERS, tables.DM_USERS, tables.DM_RESTAURANTS, tables.DM_PRODUCTS
     )
     named_restaurants = restaurants.withColumnRenamed("version_no", "restaurant_version")
+    # An order gets its names before it meets its lines, so the wide rows are never shuffled.
+    named_orders = orders.join(users, "user_id").join(named_restaurants, ["restaurant_id", "restaurant_version"])
     return (
         sales.drop("order_ts", "order_month")
-        .join(orders, "order_key")
         .join(_product_versions(products), PRODUCT_VERSION)
-        .join(named_restaurants, ["restaurant_id", "restaurant_version"])
-        .join(users, "user_id")
+        .join(named_orders, "order_key")
         .selectExpr(*WIDE_SALES.columns)
     )
 

@@ -105,6 +105,14 @@ def test_the_sales_of_a_product_leave_the_match_side_by_side(spark):
     assert len(list(groupby(products))) <= 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_wide_sales_are_not_shuffled_once_they_are_wide(warehouse):
+    for table in (tables.FCT_SALES, tables.DM_ORDERS, tables.DM_USERS, tables.DM_RESTAURANTS, tables.DM_PRODUCTS):
+        store(warehouse, table, 5)
+    wide = wide_sales(StoredStar(warehouse))
+    assert sum("total_sum" in columns for columns in shuffled_columns(wide)) == 2
+    assert wide.count() == 5
+
+
 def test_documents_without_a_rival_are_landed_without_a_shuffle(spark, warehouse, monkeypatch):
     calls = spy_on(monkeypatch, staging, "commit")
     for size, day in ((10, 1), (ROWS, 2)):
