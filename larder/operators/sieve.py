@@ -85,6 +85,12 @@ def with_found(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     return with_listed(rows, unknown, flag).withColumn(flag, F.expr(f"if({complete} AND {flag} IS NULL, true, NULL)"))
 
 
+def semi_join_wide(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`semi_join` for stored rows that are far wider than their keys. Only the keys are shuffled."""
+    caught, _ = sift(rows, keys)
+    return with_found(caught, keys.distinct(), "is_wanted").where("is_wanted").drop("is_wanted")
+
+
 def _sift(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     def bits(key_hash: str) -> list[str]:
         return [f"CAST(shiftright({key_hash}, {shift}) & 63 AS int)" for shift in (40, 46, 52)]

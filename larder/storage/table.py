@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.operators.constraints import breaks_any
 from larder.operators.joins import same_key
 from larder.operators.merge import ACTIONS
-from larder.operators.sieve import join_few, semi_join, worth_sifting
+from larder.operators.sieve import join_few, semi_join, semi_join_wide, worth_sifting
 from larder.storage.files import Folder, NewFolder
 from larder.storage.journal import Journal
 from larder.storage.schema import Table, ddl, no_rows
@@ -79,14 +79,15 @@ class StoredTable:
             rows = join_few(rows, later, sum(batch.replacing for batch in replacing), self.table.key, self._unreplaced)
         return rows.where(f"batch_no > {after} AND action <> 'deleted'") if after or replacing else rows
 
-    def matching(self, batch: DataFrame, *keys: str, within: str = "true") -> DataFrame:
+    def matching(self, batch: DataFrame, *keys: str, within: str = "true", wide: bool = False) -> DataFrame:
         """The current rows `within` some partitions that agree with a row of `batch` on the `keys` expressions.
 
         A large table is sifted first, so that what is shuffled grows with the batch and not with the table.
+        Of `wide` rows only the keys are shuffled, at the cost of one more pass.
         """
         rows, wanted = self.read().where(within), batch.selectExpr(*keys)
         if worth_sifting(self.row_count):
-            return semi_join(rows, wanted).select(*self.table.stored_columns)
+            return (semi_join_wide if wide else semi_join)(rows, wanted).select(*self.table.stored_columns)
         return rows.join(wanted, wanted.columns, "left_semi").select(*self.table.stored_columns)
 
     def scan(self, batches: list[Batch]) -> DataFrame:

@@ -109,6 +109,12 @@ def _headers_of(run: Run, batch: DataFrame, key: str) -> tuple[DataFrame, str]:
     return (found, "true") if run.is_first else with_months(found)
 
 
+def _products_of(run: Run, orders: DataFrame) -> DataFrame:
+    """When each version of the orders' products was valid. A few other products come along and match nothing."""
+    versions = run.all(tables.DM_PRODUCTS).select(*tables.DM_PRODUCTS.key, "active_from", "active_to")
+    return versions if run.is_first else stash(sift(versions, orders.selectExpr(*PRODUCTS_OF_ORDER))[0])
+
+
 def load_sales(run: Run) -> Outcome:
     # Either half of a sale may come first, so an order that is new on one side is read on both.
     # The halves spell the date alike and are therefore filed under the same month.
@@ -124,8 +130,7 @@ def load_sales(run: Run) -> Outcome:
     unsold = match_with_headers(orders, transactions, order_headers)
     if run.target.row_count:
         unsold = with_listed(unsold, sold.select(*tables.FCT_SALES.key), "is_sold").where("is_sold IS NULL")
-    products = run.fetch(tables.DM_PRODUCTS, orders, *PRODUCTS_OF_ORDER)
-    resolved = stash(resolve_sales(unsold, products))
+    resolved = stash(resolve_sales(unsold, _products_of(run, orders)))
     return Outcome(
         labelled(ready(resolved), "inserted"),
         rejected_lines(orders, transactions),

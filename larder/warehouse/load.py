@@ -79,7 +79,8 @@ class Run:
 
     def fetch(self, table: Table, batch: DataFrame, *keys: str, within: str = "true") -> DataFrame:
         """`lookup`, done once for repeated use. Rows of batches that this run may not take yet are left out."""
-        stored, rows = self._tables[table], self.lookup(table, batch, *keys, within=within)
+        stored = self._tables[table]
+        rows = stored.read() if self.is_first else stored.matching(batch, *keys, within=within, wide=True)
         deferred = stored.read(after=self.next_cursor.get(table.name, stored.last_batch))
         rows = rows.join(deferred, list(table.key), "left_anti")
         return rows if self.is_first else stash(rows)

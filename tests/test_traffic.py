@@ -13,7 +13,19 @@ from larder.operators.pending import held
 from larder.reports.sales import wide_sales
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize
-from larder.warehouse import backfill, commit, dimensions, facts, headers, marts, parsing, staging, status, tables
+from larder.warehouse import (
+    backfill,
+    commit,
+    dimensions,
+    facts,
+    headers,
+    load,
+    marts,
+    parsing,
+    staging,
+    status,
+    tables,
+)
 from larder.warehouse.load import Run
 from larder.warehouse.settings import Settings
 from larder.warehouse.star import StoredStar
@@ -187,3 +199,13 @@ def test_a_restatement_compares_no_surrogate_ids(warehouse, monkeypatch):
     backfill.restate(warehouse, date(2024, 2, 1), date(2024, 3, 1))
     assert warehouse.read(tables.DM_ORDERS).isEmpty()
     assert not [name for stored, *_ in calls for name in stored.columns if name.endswith("_sk")]
+
+
+def test_the_records_behind_a_later_batch_are_fetched_without_shuffling_them(spark, warehouse, monkeypatch):
+    calls = spy_on(monkeypatch, load, "stash")
+    store(warehouse, tables.ORDER_RECORDS, user_id=KILOBYTE)
+    warehouse.save_cursor(facts.SALES.name, {tables.ORDER_RECORDS.name: 1})
+    batch = spark.range(ROWS // 2, ROWS + 10).selectExpr("CAST(id AS string) AS order_key")
+    found = Run(warehouse, facts.SALES, Settings()).fetch(tables.ORDER_RECORDS, batch.union(batch), "order_key")
+    assert largest_shuffle(calls[0][0]) < 100 * ROWS
+    assert sorted(int(row.order_key) for row in found.collect()) == list(range(ROWS // 2, ROWS))
