@@ -10,7 +10,7 @@ from larder.operators.temporal import NO_TIME, join_version_at, with_margins
 from larder.plans.next_batch import CUTOFF
 from larder.sources.records import bonus_transactions, latest_orders, payment_lines
 from larder.sources.tables import Sources, read_source
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, stash
 from larder.warehouse import dimensions, facts, tables
 from larder.warehouse.star import DerivedStar
 
@@ -103,7 +103,7 @@ def join_nested_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order items paired with their bonus payments, before any dimension is looked up."""
     sources = Sources.from_folder(spark, source_dir)
     orders = latest_orders(sources["order_docs"], "order_date", "order_ts", "restaurant_id", "order_items")
-    pairs = facts.match_lines(orders, bonus_transactions(sources["bonus_outbox"]))
+    pairs = facts.match_lines(orders, stash(bonus_transactions(sources["bonus_outbox"])))
     return pairs.select("order_key", "product_id", "item_no", "event_id", "payment_no", *tables.SALE_MEASURES)
 
 

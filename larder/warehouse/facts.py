@@ -1,8 +1,9 @@
 """The sales and delivery facts. Both are insert-only: the first row written for a key stays."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.numbers import MONEY
 from larder.functions.times import month_of
@@ -11,7 +12,7 @@ from larder.operators.dedupe import first_per_key, reduce_repeated
 from larder.operators.joins import union_all
 from larder.operators.merge import insert_absent, labelled
 from larder.operators.pending import held, ready, with_missing
-from larder.operators.sieve import sift, with_found, with_listed
+from larder.operators.sieve import sift, sift_repeated, with_found, with_listed
 from larder.operators.temporal import join_version_at
 from larder.sources.records import PAYMENT_AMOUNTS, order_lines, payment_lines
 from larder.storage.schema import ForeignKey
@@ -31,53 +32,91 @@ def _measure_rules(*measures: str) -> dict[str, str]:
 
 # Sales
 
-ITEM_RULES = _measure_rules("count", "price", "total_sum")
-PAYMENT_RULES = _measure_rules(*PAYMENT_AMOUNTS)
+# SQL for each measure as the fact stores it, from the fields of a line. The total is rounded only once.
+ITEM_MEASURES = {
+    "count": "try_cast(round({line}quantity) AS int)",
+    "price": f"try_cast({{line}}price AS {MONEY})",
+    "total_sum": f"try_cast({{line}}quantity * {{line}}price AS {MONEY})",
+}
+PAYMENT_MEASURES = {name: f"try_cast({{line}}{name} AS {MONEY})" for name in PAYMENT_AMOUNTS}
+ITEM_RULES = _measure_rules(*ITEM_MEASURES)
+PAYMENT_RULES = _measure_rules(*PAYMENT_MEASURES)
 PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES, "seller_id", "order_ts")
 
 # The two systems must spell the order date alike; it is compared as text.
-LINE_KEY = ["order_key", "order_date", "product_id"]
+DATED_ORDER = ["order_key", "order_date"]
+LINE_KEY = [*DATED_ORDER, "product_id"]
 
 
-def sold_items(orders: DataFrame, *carried: str) -> DataFrame:
-    """Order lines with their measures as the fact stores them. The total is rounded only once."""
+def _measured(measures: Mapping[str, str], line: str = "") -> list[str]:
+    return [f"{sql.format(line=line)} AS {name}" for name, sql in measures.items()]
+
+
+def sold_items(orders: DataFrame) -> DataFrame:
+    """Order lines with their measures as the fact stores them."""
     return order_lines(orders).selectExpr(
-        *LINE_KEY,
-        "update_ts",
-        "item_no",
-        "restaurant_id",
-        "order_ts",
-        *carried,
-        "try_cast(round(quantity) AS int) AS count",
-        f"try_cast(price AS {MONEY}) AS price",
-        f"try_cast(quantity * price AS {MONEY}) AS total_sum",
+        *LINE_KEY, "update_ts", "item_no", "restaurant_id", "order_ts", *_measured(ITEM_MEASURES)
     )
 
 
 def paid_items(transactions: DataFrame) -> DataFrame:
     """Payment lines with their measures as the fact stores them."""
-    amounts = (f"try_cast({name} AS {MONEY}) AS {name}" for name in PAYMENT_AMOUNTS)
-    return payment_lines(transactions).selectExpr(*LINE_KEY, "event_id", "payment_no", *amounts)
+    return payment_lines(transactions).selectExpr(*LINE_KEY, "event_id", "payment_no", *_measured(PAYMENT_MEASURES))
+
+
+def _valid_lines(array: str, fields: str, measures: Mapping[str, str]) -> Column:
+    """The `fields` and `measures` of each valid `line` of an array, given its `position` there."""
+    typed = f"transform({array}, (line, position) -> struct({fields}, {', '.join(_measured(measures, 'line.'))}))"
+    invalid = breaks_any(_measure_rules(*(f"line.{name}" for name in measures)))
+    return F.expr(f"filter({typed}, line -> line.product_id IS NOT NULL AND NOT {invalid}) AS lines")
+
 
+def _payments_by_order(transactions: DataFrame) -> DataFrame:
+    """One row of valid `lines` per order and date. Several events are cut down to each product's first line."""
+    resent, sent_once = sift_repeated(transactions, DATED_ORDER)
+    first = first_per_key(valid_rows(paid_items(resent), PAYMENT_RULES), LINE_KEY, "event_id", "payment_no")
+    lines = F.collect_list(F.struct("product_id", "event_id", "payment_no", *PAYMENT_MEASURES)).alias("lines")
+    fields = "line.product_id AS product_id, event_id, position + 1 AS payment_no"
+    listed = _valid_lines("payments", fields, PAYMENT_MEASURES)
+    return first.groupBy(*DATED_ORDER).agg(lines).union(sent_once.select(*DATED_ORDER, listed))
 
-def match_lines(orders: DataFrame, transactions: DataFrame, *carried: str) -> DataFrame:
+
+def match_lines(orders: DataFrame, transactions: DataFrame, *carried: str, traced: bool = True) -> DataFrame:
     """Pair each product of an order with its payment, keeping the order's `carried` columns.
 
-    A product may be listed twice and an event resent any number of times. Each side is cut down to
-    its first valid line before the join, which makes the join one to one.
+    A product may be listed twice and an event resent any number of times; each side's first valid line counts.
+    The sides meet as one row per order, with an array for each field of the lines, so that what the lines
+    share is shuffled only once. A `traced` pair names its payment by `event_id` and `payment_no`.
     """
-    items = valid_rows(sold_items(orders, *carried), ITEM_RULES).drop("update_ts")
-    payments = valid_rows(paid_items(transactions), PAYMENT_RULES)
-    # Lines leave each step sorted by this key. Those of one product repeat its ids and price, so they compress well.
-    key = ["product_id", "order_key", "order_date"]
-    pairs = first_per_key(items, key, "item_no").join(first_per_key(payments, key, "event_id", "payment_no"), key)
-    return pairs.select(*LINE_KEY, *(name for name in pairs.columns if name not in key))
+    shared = ["restaurant_id", "order_ts", *carried]
+    origin = ["event_id", "payment_no"] if traced else []
+    of_item, of_payment = ["item_no", *ITEM_MEASURES], [*origin, *PAYMENT_MEASURES]
+    listed = _valid_lines("order_items", "line.id AS product_id, position + 1 AS item_no", ITEM_MEASURES)
+    items = orders.select("*", listed).selectExpr(
+        *DATED_ORDER, *shared, "lines.product_id AS sold", *(f"lines.{name}" for name in of_item)
+    )
+    payments = _payments_by_order(transactions).selectExpr(
+        *DATED_ORDER, "lines.product_id AS paid", *(f"lines.{name}" for name in of_payment)
+    )
+    placed = (
+        items.join(payments, DATED_ORDER)
+        .selectExpr("*", "explode(array_intersect(sold, paid)) AS product_id")
+        .withColumns({side: F.expr(f"CAST(array_position({side}, product_id) AS int)") for side in ("sold", "paid")})
+    )
+    pairs = placed.withColumns(
+        {name: F.expr(f"element_at({name}, sold)") for name in of_item}
+        | {name: F.expr(f"element_at({name}, paid)") for name in of_payment}
+    )
+    # Lines leave this step sorted by its key. Those of one product repeat its ids and price, so they compress well.
+    values = ["item_no", *shared, *ITEM_MEASURES, *of_payment]
+    first = first_per_key(pairs.select(*LINE_KEY, *values), ["product_id", *DATED_ORDER], "item_no")
+    return first.select(*LINE_KEY, *values)
 
 
 def match_with_headers(orders: DataFrame, transactions: DataFrame, headers: DataFrame) -> DataFrame:
     """`match_lines`, with `header_found` where a header has the order's time. It is looked up once per order."""
     looked_up = with_found(orders, headers.select("order_key", "order_ts"), "header_found")
-    return match_lines(looked_up, transactions, "header_found")
+    return match_lines(looked_up, transactions, "header_found", traced=False)
 
 
 def resolve_sales(pairs: DataFrame, products: DataFrame) -> DataFrame:

@@ -209,3 +209,25 @@ def test_the_records_behind_a_later_batch_are_fetched_without_shuffling_them(spa
     found = Run(warehouse, facts.SALES, Settings()).fetch(tables.ORDER_RECORDS, batch.union(batch), "order_key")
     assert largest_shuffle(calls[0][0]) < 100 * ROWS
     assert sorted(int(row.order_key) for row in found.collect()) == list(range(ROWS // 2, ROWS))
+
+
+def test_what_the_lines_of_an_order_share_is_shuffled_once_to_match_them(spark):
+    items, payments = (f"transform(sequence(1, 10), n -> struct(n, {rest}))" for rest in ("'Soup', 5, 1", "0, 0"))
+    orders = rows_of(spark, tables.ORDER_RECORDS, 100, restaurant_id=KILOBYTE, order_items=items)
+    pairs = facts.match_lines(orders, rows_of(spark, tables.BONUS_TRANSACTIONS, 100, payments=payments))
+    assert largest_shuffle(pairs) < 100 * 2048
+    assert pairs.count() == 1000
+
+
+def test_the_first_valid_lines_are_matched_whether_or_not_the_event_was_resent(spark):
+    items = "struct('a', '', -1, 1), struct(NULL, '', 1, 1), struct('b', '', 2, 1), struct('a', '', 3, 2)"
+    first = "struct('b', -1, 0), struct('a', 1, 0), struct(NULL, 0, 0), struct('a', 2, 0)"
+    payments = f"if(id < 2, array({first}), array(struct('a', 3, 0), struct('b', 4, 0)))"
+    orders = rows_of(spark, tables.ORDER_RECORDS, 2, order_items=f"array({items}, struct('a', '', 9, 9))")
+    transactions = rows_of(
+        spark, tables.BONUS_TRANSACTIONS, 3, order_key="id % 2", order_date="id % 2", payments=payments
+    )
+    pairs = facts.match_lines(orders.union(orders), transactions).select(
+        "order_key", "product_id", "item_no", "total_sum", "event_id", "payment_no", "bonus_payment"
+    )
+    assert sorted(pairs.collect()) == [("0", "a", 4, 6, 0, 2, 1), ("0", "b", 3, 2, 2, 2, 4), ("1", "a", 4, 6, 1, 2, 1)]
