@@ -14,7 +14,7 @@ from larder.functions.times import instant_sql
 from larder.operators.dedupe import last_per_key
 from larder.operators.joins import as_lookup
 from larder.operators.merge import labelled
-from larder.operators.scans import Scanner, by_group_size, count_before, following, previous
+from larder.operators.scans import Scanner, by_group_size, count_before, following, max_before, previous
 from larder.storage.scratch import stash
 
 END_OF_TIME = datetime(2099, 12, 31)
@@ -51,18 +51,13 @@ def extend_history(
     key = list(key)
     values = [*tracked, *carried]
     current = stored.where("is_current")
-    starts = current.selectExpr(*key, "version_no AS base_no", "active_from AS base_from")
-    fresh = (
-        observations.join(starts, key, "left")
-        .where("base_from IS NULL OR observed_at > base_from")
-        .selectExpr(
-            *key,
-            *values,
-            "observed_at",
-            "coalesce(base_no, 1) AS base_no",
-            "false AS is_stored",
-            f"struct({', '.join(tie_break or tracked)}) AS precedence",
-        )
+    fresh = _after_start(observations, current, key).selectExpr(
+        *key,
+        *values,
+        "observed_at",
+        "1 AS base_no",
+        "false AS is_stored",
+        f"struct({', '.join(tie_break or tracked)}) AS precedence",
     )
     anchors = current.selectExpr(
         *key, *values, "active_from AS observed_at", "version_no AS base_no", "true AS is_stored"
@@ -73,7 +68,8 @@ def extend_history(
         points = last_per_key(timeline, [*key, "observed_at"], "is_stored", "precedence")
         compared = scan(points, key, ["observed_at"], state_before=previous(state))
         changes = compared.where(f"NOT (state_before <=> {state})")
-        return scan(changes, key, ["observed_at"], step=count_before(), until=following("observed_at"))
+        numbering = {"step": count_before(), "base_before": max_before("base_no")}
+        return scan(changes, key, ["observed_at"], **numbering, until=following("observed_at"))
 
     first_start = instant_sql(first_from) if first_from else "observed_at"
     # A key's observations mostly repeat one another. Side by side they compress well, on disk and in the shuffle.
@@ -81,7 +77,7 @@ def extend_history(
     timeline = stash(points.sortWithinPartitions(*key, "observed_at"))
     versions = by_group_size(timeline, key, openings).selectExpr(
         *key,
-        "CAST(base_no + step AS int) AS version_no",
+        "CAST(greatest(base_no, base_before) + step AS int) AS version_no",
         *values,
         f"if(step = 0 AND NOT is_stored, {first_start}, observed_at) AS active_from",
         f"coalesce(until, {instant_sql(END_OF_TIME)}) AS active_to",
@@ -94,6 +90,18 @@ def extend_history(
     return versions.unionByName(settled.selectExpr(*versions.columns))
 
 
+def _after_start(observations: DataFrame, current: DataFrame, key: list[str]) -> DataFrame:
+    """The observations later than the start of their key's `current` version. Only early ones need the join."""
+    last_start = current.selectExpr("CAST(max(active_from) AS string)").first()[0]
+    if last_start is None:
+        return observations
+    is_recent = f"observed_at > {instant_sql(last_start)}"
+    starts = current.selectExpr(*key, "active_from AS base_from")
+    early = observations.where(f"observed_at IS NULL OR NOT {is_recent}").join(starts, key, "left")
+    kept = early.where("base_from IS NULL OR observed_at > base_from").drop("base_from")
+    return observations.where(is_recent).unionByName(kept)
+
+
 def backdate(history: DataFrame, first_uses: DataFrame, key: Sequence[str]) -> DataFrame:
     """Start first versions no later than their key's `first_used_at`, in `extend_history`'s output."""
     moves = "version_no = 1 AND first_used_at < active_from"

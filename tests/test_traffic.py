@@ -231,3 +231,17 @@ def test_the_first_valid_lines_are_matched_whether_or_not_the_event_was_resent(s
         "order_key", "product_id", "item_no", "total_sum", "event_id", "payment_no", "bonus_payment"
     )
     assert sorted(pairs.collect()) == [("0", "a", 4, 6, 0, 2, 1), ("0", "b", 3, 2, 2, 2, 4), ("1", "a", 4, 6, 1, 2, 1)]
+
+
+def test_only_early_observations_are_shuffled_to_meet_their_current_version(spark, monkeypatch):
+    calls = spy_on(monkeypatch, history, "stash")
+    stored = rows_of(spark, tables.DM_RESTAURANTS, 2, version_no=3, active_from="if(id = 0, '2022', '2024')")
+    seen = spark.range(ROWS).selectExpr(
+        "CAST(id % 2 AS string) AS restaurant_id",
+        "if(id < 2, 'Oven', 'Grill') AS restaurant_name",
+        "make_timestamp_ntz(if(id < 2, 2023, 2025), 1, 1, 0, 0, 0) AS observed_at",
+    )
+    versions = history.extend_history(stored, seen, ["restaurant_id"], ["restaurant_name"])
+    assert largest_shuffle(calls[0][0]) < ROWS
+    opened = versions.where("action = 'inserted'").select("restaurant_id", "version_no", "restaurant_name")
+    assert sorted(opened.collect()) == [("0", 4, "Oven"), ("0", 5, "Grill"), ("1", 4, "Grill")]
