@@ -5,12 +5,13 @@ returns *changes*: rows labelled with an `action`. `StoredTable` writes changes,
 gives the merged table without storing it. Keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import same_key
+from larder.operators.sieve import sift
 
 ACTIONS = (
     "inserted",
@@ -66,6 +67,14 @@ def insert_absent(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     return labelled(batch.join(stored, list(key), "left_anti"), "inserted")
 
 
+def merge_mostly_new(
+    merge: Callable[..., DataFrame], stored: DataFrame, batch: DataFrame, key: Sequence[str], **options
+) -> DataFrame:
+    """The changes of `upsert` or `insert_absent`, with hardly any new row shuffled. Both sides are read twice."""
+    contested, new = sift(batch, stored.select(*key))
+    return merge(stored, contested, key, **options).unionByName(labelled(new, "inserted"))
+
+
 def synchronize(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes that turn the `stored` rows into the `wanted` ones."""
     wanted = wanted.selectExpr(*stored.columns)

@@ -16,7 +16,7 @@ from larder.operators.batches import oldest, past
 from larder.operators.constraints import Rules, breaks_any
 from larder.operators.dedupe import last_per_key, likely_last
 from larder.operators.measures import measure
-from larder.operators.merge import insert_absent, labelled, upsert
+from larder.operators.merge import insert_absent, labelled, merge_mostly_new, upsert
 from larder.operators.payloads import document_json
 from larder.operators.sieve import is_spread, sift, sift_repeated, worth_sifting
 from larder.sources.records import courier_records, delivery_records
@@ -197,6 +197,9 @@ class RowStaging(StagingLoad):
     def merge(self, stored, accepted, extent):
         return upsert(stored.matching(accepted, "id", within=f"id >= {extent}"), accepted, ["id"])
 
+    def merge_large(self, stored, accepted, extent):
+        return merge_mostly_new(upsert, stored.matching(accepted, "id", within=f"id >= {extent}"), accepted, ["id"])
+
 
 @dataclass(frozen=True)
 class DocumentStaging(StagingLoad):

@@ -245,3 +245,11 @@ def test_only_early_observations_are_shuffled_to_meet_their_current_version(spar
     assert largest_shuffle(calls[0][0]) < ROWS
     opened = versions.where("action = 'inserted'").select("restaurant_id", "version_no", "restaurant_name")
     assert sorted(opened.collect()) == [("0", 4, "Oven"), ("0", 5, "Grill"), ("1", 4, "Grill")]
+
+
+def test_new_events_are_landed_without_a_shuffle(spark, warehouse, monkeypatch):
+    calls = spy_on(monkeypatch, staging, "commit")
+    store(warehouse, tables.STG_EVENTS, 10, event_value=f"if(id < 4, 'old', {KILOBYTE})")
+    report = staging.EVENTS.stage(warehouse, rows_of(spark, tables.STG_EVENTS, event_value=KILOBYTE))
+    assert (report.inserted, report.updated, report.unchanged) == (ROWS - 10, 4, 6)
+    assert largest_shuffle(calls[0][3].changes) < 100 * ROWS
