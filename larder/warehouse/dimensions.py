@@ -15,7 +15,7 @@ from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import last_per_key
 from larder.operators.history import backdate, extend_history
 from larder.operators.merge import insert_absent, upsert
-from larder.operators.sieve import with_found
+from larder.operators.sieve import sift_repeated, with_found
 from larder.operators.temporal import join_version_at
 from larder.sources.records import courier_records, order_lines
 from larder.storage.schema import ForeignKey
@@ -228,9 +228,11 @@ def product_sightings(orders: DataFrame) -> DataFrame:
 
 def product_history(stored: DataFrame, orders: DataFrame) -> DataFrame:
     """Name and price history, continued with the `product_sightings` of the orders."""
+    # The order key is the bulk of a compressed sighting, and only decides between orders written at one instant.
+    tied, alone = sift_repeated(orders, ["restaurant_id", "update_ts"])
     return extend_history(
         stored,
-        product_sightings(orders),
+        product_sightings(tied.unionByName(alone.withColumn("order_key", F.lit("")))),
         PRODUCT_KEY,
         ["product_name", "product_price"],
         carried=["restaurant_version"],

@@ -253,3 +253,13 @@ def test_new_events_are_landed_without_a_shuffle(spark, warehouse, monkeypatch):
     report = staging.EVENTS.stage(warehouse, rows_of(spark, tables.STG_EVENTS, event_value=KILOBYTE))
     assert (report.inserted, report.updated, report.unchanged) == (ROWS - 10, 4, 6)
     assert largest_shuffle(calls[0][3].changes) < 100 * ROWS
+
+
+def test_sightings_carry_their_order_key_only_to_break_a_tie(spark, monkeypatch):
+    calls = spy_on(monkeypatch, history, "by_group_size")
+    written, items = "make_timestamp_ntz(2024, 1, 1, 0, greatest(id, 2), 0)", "array(struct(1, 'Soup', id, 1))"
+    orders = rows_of(spark, tables.ORDER_RECORDS, 6, restaurant_id=1, update_ts=written, order_items=items)
+    placed = orders.selectExpr("*", "1 AS restaurant_version")
+    versions = dimensions.product_history(tables.DM_PRODUCTS.empty(spark), placed)
+    assert sorted(row.precedence.order_key for row in calls[0][0].collect()) == ["", "", "", "0", "1", "2"]
+    assert sorted(versions.select("version_no", "product_price").collect()) == [(1, 2), (2, 3), (3, 4), (4, 5)]
