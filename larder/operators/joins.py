@@ -15,6 +15,11 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for stored rows, whose files overstate the few columns that a lookup takes."""
+    return broadcast_if_small(rows, rows.count())
+
+
 def as_lookup(aggregate: DataFrame, row_count: int | None = None) -> DataFrame:
     """Ready an aggregate for a join from rows that may be skewed; `row_count` bounds its size, if known.
 

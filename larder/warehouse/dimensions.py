@@ -14,6 +14,7 @@ from larder.functions.times import instant, time_text
 from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import last_per_key
 from larder.operators.history import backdate, extend_history
+from larder.operators.joins import broadcast_if_few
 from larder.operators.merge import insert_absent, upsert
 from larder.operators.sieve import sift_repeated, with_found
 from larder.operators.temporal import join_version_at
@@ -215,6 +216,7 @@ ORDERS_AWAITING_RESTAURANT = pending_of(
 
 def with_restaurant_when_written(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Add the `restaurant_version` that was valid when each order version was written, if any."""
+    restaurants = broadcast_if_few(restaurants)
     return join_version_at(orders, restaurants, ["restaurant_id"], "update_ts", restaurant_version="version_no")
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from larder.operators import history
+from larder.operators import history, joins
 from larder.operators.merge import labelled
 from larder.operators.pending import held
 from larder.reports.sales import wide_sales
@@ -263,3 +263,13 @@ def test_sightings_carry_their_order_key_only_to_break_a_tie(spark, monkeypatch)
     versions = dimensions.product_history(tables.DM_PRODUCTS.empty(spark), placed)
     assert sorted(row.precedence.order_key for row in calls[0][0].collect()) == ["", "", "", "0", "1", "2"]
     assert sorted(versions.select("version_no", "product_price").collect()) == [(1, 2), (2, 3), (3, 4), (4, 5)]
+
+
+def test_orders_are_not_shuffled_to_find_those_that_await_one_of_few_restaurants(warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    store(warehouse, tables.DM_RESTAURANTS, 9, active_to="'2099'")
+    store(warehouse, tables.ORDER_RECORDS, 100, restaurant_id="id % 10")
+    warehouse.save_cursor(dimensions.RESTAURANTS.name, {tables.ORDER_RECORDS.name: 1})
+    (waiting,) = dimensions.load_products(Run(warehouse, dimensions.PRODUCTS, Settings())).also.values()
+    assert not shuffled_columns(waiting)
+    assert waiting.groupBy("restaurant_id").count().collect() == [("9", 10)]
