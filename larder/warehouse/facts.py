@@ -10,7 +10,7 @@ from larder.functions.times import month_of
 from larder.operators.constraints import Rules, breaks_any, valid_rows
 from larder.operators.dedupe import first_per_key, reduce_repeated
 from larder.operators.joins import union_all
-from larder.operators.merge import insert_absent, labelled
+from larder.operators.merge import insert_absent, labelled, merge_mostly_new
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.sieve import sift, sift_repeated, with_found, with_listed
 from larder.operators.temporal import join_version_at
@@ -230,7 +230,7 @@ def load_order_deliveries(run: Run) -> Outcome:
     resolved = stash(resolve_tips(batch, deliveries, orders))
     stored = run.lookup(tables.FCT_DELIVERIES, ready(resolved), "delivery_id AS delivery_key", within=in_header_months)
     return Outcome(
-        insert_absent(stored, order_deliveries(resolved), tables.FCT_DELIVERIES.key),
+        merge_mostly_new(insert_absent, stored, order_deliveries(resolved), tables.FCT_DELIVERIES.key),
         [rejected_tips(resolved)],
         also=run.hold(held(resolved), tried=batch),
     )

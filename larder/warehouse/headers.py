@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import month_of
 from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import first_per_key, reduce_repeated
-from larder.operators.merge import insert_absent, upsert
+from larder.operators.merge import insert_absent, merge_mostly_new, upsert
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.sieve import with_found
 from larder.operators.temporal import join_version_at
@@ -60,7 +60,7 @@ def load_orders(run: Run) -> Outcome:
     )
     stored = run.lookup(tables.DM_ORDERS, ready(resolved), "order_key")
     return Outcome(
-        upsert(stored, ready(resolved), ["order_key"], update=["order_status"]),
+        merge_mostly_new(upsert, stored, ready(resolved), ["order_key"], update=["order_status"]),
         [rejected_orders(new_orders)],
         also=run.hold(held(resolved), tried=batch),
     )
@@ -103,7 +103,7 @@ def load_deliveries(run: Run) -> Outcome:
     resolved = stash(resolve_deliveries(batch, timestamps, run.all(tables.DM_COURIERS)))
     stored = run.lookup(tables.DM_DELIVERIES, ready(resolved), "delivery_id AS delivery_key")
     return Outcome(
-        insert_absent(stored, delivery_headers(resolved), ["delivery_key"]),
+        merge_mostly_new(insert_absent, stored, delivery_headers(resolved), ["delivery_key"]),
         also=run.hold(held(resolved), tried=batch),
     )
 

@@ -273,3 +273,13 @@ def test_orders_are_not_shuffled_to_find_those_that_await_one_of_few_restaurants
     (waiting,) = dimensions.load_products(Run(warehouse, dimensions.PRODUCTS, Settings())).also.values()
     assert not shuffled_columns(waiting)
     assert waiting.groupBy("restaurant_id").count().collect() == [("9", 10)]
+
+
+def test_new_delivery_facts_are_not_shuffled_to_tell_them_from_stored_ones(warehouse):
+    store(warehouse, tables.FCT_DELIVERIES, 10)
+    store(warehouse, tables.DELIVERY_RECORDS)
+    store(warehouse, tables.DM_ORDERS)
+    store(warehouse, tables.DM_DELIVERIES, courier_id=KILOBYTE)
+    changes = facts.load_order_deliveries(Run(warehouse, facts.ORDER_DELIVERIES, Settings())).changes
+    assert largest_shuffle(changes) < 100 * ROWS
+    assert sorted(int(row.delivery_key) for row in changes.collect()) == list(range(10, ROWS))
