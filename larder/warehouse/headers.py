@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.times import month_of
 from larder.operators.constraints import valid_rows
 from larder.operators.dedupe import first_per_key, reduce_repeated
+from larder.operators.joins import broadcast_if_few
 from larder.operators.merge import insert_absent, merge_mostly_new, upsert
 from larder.operators.pending import held, ready, with_missing
 from larder.operators.sieve import with_found
@@ -38,6 +39,7 @@ def resolve_orders(
     """
     with_user = with_found(valid_rows(orders, ORDER_RULES), users.select("user_id"), "user_found")
     timed = with_found(with_user, timestamps.selectExpr("ts AS order_ts"), "time_found")
+    restaurants = broadcast_if_few(restaurants)
     looked_up = join_version_at(timed, restaurants, ["restaurant_id"], "order_ts", restaurant_version="version_no")
     resolved = with_missing(looked_up, user="user_found", time="time_found", restaurant="restaurant_version")
     return resolved.select(*PENDING_ORDERS.columns, "restaurant_version", month_of("order_ts").alias("order_month"))
@@ -86,6 +88,7 @@ ORDERS = Load(
 def resolve_deliveries(records: DataFrame, timestamps: DataFrame, couriers: DataFrame) -> DataFrame:
     """Look up each delivery record's time, and its courier's version at hand-over."""
     timed = with_found(records, timestamps.selectExpr("ts AS delivery_ts"), "time_found")
+    couriers = broadcast_if_few(couriers)
     looked_up = join_version_at(timed, couriers, ["courier_id"], "delivery_ts", courier_version="version_no")
     resolved = with_missing(looked_up, time="time_found", courier="courier_version")
     return resolved.selectExpr(*PENDING_DELIVERIES.columns, "courier_version")

@@ -110,6 +110,10 @@ class StagingLoad(ABC):
         """The accepted rows in the form of the `versions` table."""
         raise NotImplementedError(f"{self.name} keeps no versions")
 
+    def landed_versions_large(self, accepted: DataFrame) -> DataFrame:
+        """The rows of `landed_versions`. Where it can, a load does not shuffle those that came only once."""
+        return self.landed_versions(accepted)
+
     def cursor(self, warehouse: Warehouse) -> dict:
         """Where the next run starts."""
         return warehouse.cursor(self.name) or self.first_cursor
@@ -151,11 +155,12 @@ class StagingLoad(ABC):
             if settings.strict:
                 refuse_rejects(self.target, rejects, invalid)
             valid = rows.where(accepts)
-            merge = self.merge_large if worth_sifting(accepted) and is_spread(rows) else self.merge
+            is_large = worth_sifting(accepted) and is_spread(rows)
+            merge = self.merge_large if is_large else self.merge
             changes = merge(target, valid, extent)
             if in_order:
                 changes, valid = changes.replace("confirmed", "unchanged", "action"), self.with_news(target, valid)
-            outcome = Outcome(changes, rejects, first=self._new_versions(warehouse, valid))
+            outcome = Outcome(changes, rejects, first=self._new_versions(warehouse, valid, is_large))
             report = commit(warehouse, self.name, target, outcome, settings.compact_after)
 
         next_cursor = self.advance(cursor, *progress)
@@ -163,10 +168,10 @@ class StagingLoad(ABC):
             warehouse.save_cursor(self.name, next_cursor)
         return warehouse.record(replace(report, rows_read=read, rows_rejected=read - accepted))
 
-    def _new_versions(self, warehouse: Warehouse, accepted: DataFrame) -> dict[Table, DataFrame]:
+    def _new_versions(self, warehouse: Warehouse, accepted: DataFrame, is_large: bool) -> dict[Table, DataFrame]:
         if not self.versions:
             return {}
-        landed = self.landed_versions(accepted)
+        landed = self.landed_versions_large(accepted) if is_large else self.landed_versions(accepted)
         known = warehouse.open(self.versions).matching(landed, *self.versions.key)
         return {self.versions: insert_absent(known, landed, self.versions.key)}
 
@@ -263,6 +268,10 @@ class DocumentStaging(StagingLoad):
     def landed_versions(self, accepted):
         return _as_json(accepted.drop("object_id")).distinct()
 
+    def landed_versions_large(self, accepted):
+        repeated, alone = sift_repeated(accepted, self.source_key)
+        return self.landed_versions(repeated).unionByName(_as_json(alone.drop("object_id")))
+
 
 def _as_json(documents: DataFrame) -> DataFrame:
     payload = F.col("object_value") if "object_value" in documents.columns else document_json(documents.schema)

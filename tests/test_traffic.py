@@ -283,3 +283,30 @@ def test_new_delivery_facts_are_not_shuffled_to_tell_them_from_stored_ones(wareh
     changes = facts.load_order_deliveries(Run(warehouse, facts.ORDER_DELIVERIES, Settings())).changes
     assert largest_shuffle(changes) < 100 * ROWS
     assert sorted(int(row.delivery_key) for row in changes.collect()) == list(range(10, ROWS))
+
+
+def test_headers_are_not_shuffled_to_meet_few_restaurants_or_couriers(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    orders, records, users = (
+        rows_of(spark, table, 20) for table in (tables.ORDER_RECORDS, tables.DELIVERY_RECORDS, tables.DM_USERS)
+    )
+    restaurants, couriers = (
+        rows_of(spark, table, 10, active_to="'2099'") for table in (tables.DM_RESTAURANTS, tables.DM_COURIERS)
+    )
+    times = rows_of(spark, tables.DM_TIMESTAMPS, 1)
+    for resolved in (
+        headers.resolve_orders(orders, users, times, restaurants),
+        headers.resolve_deliveries(records, times, couriers),
+    ):
+        assert not shuffled_columns(resolved)
+        assert held(resolved).count() == 10
+
+
+def test_a_version_sent_once_is_kept_without_a_shuffle(spark, warehouse, monkeypatch):
+    calls = spy_on(monkeypatch, staging, "commit")
+    users = spark.range(ROWS).union(spark.range(10)).selectExpr(
+        "CAST(id AS string) AS _id", "TIMESTAMP_NTZ '2024-02-01 12:00:00' AS update_ts", f"{KILOBYTE} AS name"
+    )
+    staging.USERS.stage(warehouse, materialize(users))
+    assert largest_shuffle(calls[0][3].first[tables.USER_VERSIONS]) < 100 * ROWS
+    assert warehouse.read(tables.USER_VERSIONS).count() == ROWS
