@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import TOTAL
 from larder.functions.times import month_of
 from larder.operators.constraints import valid_rows
-from larder.storage.scratch import stash
+from larder.operators.joins import broadcast_if_small
+from larder.storage.scratch import stash, stash_measured
 from larder.warehouse import marts, tables
 from larder.warehouse.settings import Tariff
 from larder.warehouse.star import Star
@@ -21,10 +22,10 @@ def with_order_pay(orders: DataFrame, tariff: Tariff) -> DataFrame:
     """
     month = ["courier_id", "order_month"]
     orders = stash(orders)
-    tiers = stash(orders.groupBy(*month).agg(marts.pay_tier(tariff).alias("tier")))
+    tiers, count = stash_measured(orders.groupBy(*month).agg(marts.pay_tier(tariff).alias("tier")), F.count("*"))
     pays = ", ".join(f"CAST({marts.order_pay(tier)} AS {UNROUNDED})" for tier in tariff.tiers)
     short = ", ".join(f"order_total * {tier.share:f} < {tier.minimum:f}" for tier in tariff.tiers)
-    return orders.join(tiers, month).selectExpr(
+    return orders.join(broadcast_if_small(tiers, count), month).selectExpr(
         "*", f"element_at(array({pays}), tier) AS order_pay", f"element_at(array({short}), tier) AS minimum_applied"
     )
 
@@ -91,7 +92,8 @@ def restaurant_monthly_statement(star: Star, tariff: Tariff = Tariff()) -> DataF
 
 def platform_margin_monthly(star: Star, tariff: Tariff = Tariff()) -> DataFrame:
     """Each restaurant's monthly fees, less the courier pay of its orders, closed or not."""
-    pay = with_order_pay(star.delivered_orders(), tariff).select("order_key", "order_pay")
+    rated = star.delivered_orders().select("order_key", "courier_id", "order_month", "rate", "order_total")
+    pay = with_order_pay(rated, tariff).select("order_key", "order_pay")
     amounts = star.order_totals.select("order_key", "total").unionByName(pay, allowMissingColumns=True)
     per_order = amounts.groupBy("order_key").agg(F.expr("sum(total) AS total"), F.expr("sum(order_pay) AS pay"))
     orders = star.read(tables.DM_ORDERS)

@@ -10,6 +10,7 @@ import pytest
 from larder.operators import history, joins
 from larder.operators.merge import labelled
 from larder.operators.pending import held
+from larder.reports import payouts
 from larder.reports.sales import wide_sales
 from larder.storage.schema import Table
 from larder.storage.scratch import materialize
@@ -310,3 +311,14 @@ def test_a_version_sent_once_is_kept_without_a_shuffle(spark, warehouse, monkeyp
     staging.USERS.stage(warehouse, materialize(users))
     assert largest_shuffle(calls[0][3].first[tables.USER_VERSIONS]) < 100 * ROWS
     assert warehouse.read(tables.USER_VERSIONS).count() == ROWS
+
+
+def test_the_margin_keeps_only_what_prices_a_delivery_and_does_not_shuffle_it_by_courier(warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    calls = spy_on(monkeypatch, payouts, "stash")
+    for table in (tables.FCT_SALES, tables.FCT_DELIVERIES, tables.DM_ORDERS):
+        store(warehouse, table, 5)
+    margins = payouts.platform_margin_monthly(StoredStar(warehouse))
+    assert "delivery_key" not in calls[0][0].columns
+    assert not any("courier_id" in columns for columns in shuffled_columns(margins))
+    assert margins.count() == 5
