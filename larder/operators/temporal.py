@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.times import instant_sql
+from larder.functions.times import instant_sql, month_of
 from larder.operators.joins import same_key
 from larder.operators.scans import max_before, scan_in_slices
+from larder.operators.sieve import sift
 from larder.storage.scratch import materialize
 
 # Up to this many versions, testing a row against each version of its key is the cheapest join.
@@ -41,6 +42,21 @@ def join_version_at(
     return everything.select(*rows.columns, *take)
 
 
+def outside_first_version(rows: DataFrame, history: DataFrame, key: Sequence[str], at: str) -> DataFrame:
+    """The rows whose time `at` is not in their key's first version, with the `version_no` valid then, if any.
+
+    A key's month that lies within the first version is settled by its earliest and latest time, so hardly
+    any of its rows are shuffled. `rows` are read twice and should be stored.
+    """
+    dated = rows.withColumn("at_month", month_of(at))
+    months = dated.groupBy(*key, "at_month").agg(F.min(at).alias("earliest"), F.max(at).alias("latest"))
+    covers = f"{same_key('used', 'version', key)} AND active_from <= earliest AND latest < active_to"
+    unsettled = months.alias("used").join(history.where("version_no = 1").alias("version"), F.expr(covers), "left_anti")
+    caught, _ = sift(dated, unsettled.select(*key, "at_month"))
+    numbered = join_version_at(caught.drop("at_month"), history, key, at, version_no="version_no")
+    return numbered.where("version_no IS DISTINCT FROM 1")
+
+
 def with_margins(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """A gapless history with a version of nulls before and after each key's own, so that any time has one."""
     margins = f"""stack(2,

@@ -66,8 +66,8 @@ class _Restatement:
 
     def sales(self, orders: DataFrame, order_headers: DataFrame) -> LoadReport:
         transactions, products = stash(self.concerned(tables.BONUS_TRANSACTIONS)), self.read(tables.DM_PRODUCTS)
-        pairs = facts.match_with_headers(orders, transactions, order_headers)
-        resolved = stash(facts.resolve_sales(pairs, products))
+        pairs = facts.match_with_headers(orders, transactions, order_headers, products)
+        resolved = stash(facts.resolve_sales(pairs))
         wanted = {tables.FCT_SALES: ready(resolved), facts.PENDING_SALES: held(resolved)}
         return self.replace(wanted, facts.rejected_lines(orders, transactions))
 

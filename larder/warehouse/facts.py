@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from larder.functions.numbers import MONEY
 from larder.functions.times import month_of
@@ -12,8 +13,8 @@ from larder.operators.dedupe import first_per_key, reduce_repeated
 from larder.operators.joins import union_all
 from larder.operators.merge import insert_absent, labelled, merge_mostly_new
 from larder.operators.pending import held, ready, with_missing
-from larder.operators.sieve import sift, sift_repeated, with_found, with_listed
-from larder.operators.temporal import join_version_at
+from larder.operators.sieve import sift, sift_repeated, with_listed
+from larder.operators.temporal import outside_first_version
 from larder.sources.records import PAYMENT_AMOUNTS, order_lines, payment_lines
 from larder.storage.schema import ForeignKey
 from larder.storage.scratch import stash
@@ -46,6 +47,8 @@ PENDING_SALES = pending_of(tables.FCT_SALES, tables.FCT_SALES, "seller_id", "ord
 # The two systems must spell the order date alike; it is compared as text.
 DATED_ORDER = ["order_key", "order_date"]
 LINE_KEY = [*DATED_ORDER, "product_id"]
+# Versions are numbered from 1.
+NO_VERSION = 0
 
 
 def _measured(measures: Mapping[str, str], line: str = "") -> list[str]:
@@ -81,14 +84,18 @@ def _payments_by_order(transactions: DataFrame) -> DataFrame:
     return first.groupBy(*DATED_ORDER).agg(lines).union(sent_once.select(*DATED_ORDER, listed))
 
 
-def match_lines(orders: DataFrame, transactions: DataFrame, *carried: str, traced: bool = True) -> DataFrame:
-    """Pair each product of an order with its payment, keeping the order's `carried` columns.
+def match_lines(orders: DataFrame, transactions: DataFrame, *lookups: DataFrame, traced: bool = True) -> DataFrame:
+    """Pair each product of an order with its payment.
 
     A product may be listed twice and an event resent any number of times; each side's first valid line counts.
     The sides meet as one row per order, with an array for each field of the lines, so that what the lines
     share is shuffled only once. A `traced` pair names its payment by `event_id` and `payment_no`.
+
+    Each of the `lookups` has at most one row per `order_key`, whose columns are added to that order's pairs.
+    Of a map, a pair takes the entry for its `item_no`.
     """
-    shared = ["restaurant_id", "order_ts", *carried]
+    added = [field for lookup in lookups for field in lookup.drop("order_key").schema]
+    shared = ["restaurant_id", "order_ts"]
     origin = ["event_id", "payment_no"] if traced else []
     of_item, of_payment = ["item_no", *ITEM_MEASURES], [*origin, *PAYMENT_MEASURES]
     listed = _valid_lines("order_items", "line.id AS product_id, position + 1 AS item_no", ITEM_MEASURES)
@@ -96,33 +103,53 @@ def match_lines(orders: DataFrame, transactions: DataFrame, *carried: str, trace
         *DATED_ORDER, *shared, "lines.product_id AS sold", *(f"lines.{name}" for name in of_item)
     )
     payments = _payments_by_order(transactions).selectExpr(
-        *DATED_ORDER, "lines.product_id AS paid", *(f"lines.{name}" for name in of_payment)
+        "order_key", "order_date AS paid_date", "lines.product_id AS paid", *(f"lines.{name}" for name in of_payment)
     )
-    placed = (
-        items.join(payments, DATED_ORDER)
-        .selectExpr("*", "explode(array_intersect(sold, paid)) AS product_id")
-        .withColumns({side: F.expr(f"CAST(array_position({side}, product_id) AS int)") for side in ("sold", "paid")})
+    # An equality would make the date part of the shuffle's key, and lookups and sums by order would shuffle again.
+    matched = items.join(payments, "order_key").where("order_date >= paid_date AND order_date <= paid_date")
+    for lookup in lookups:
+        matched = matched.join(lookup, "order_key", "left")
+    placed = matched.selectExpr("*", "explode(array_intersect(sold, paid)) AS product_id").withColumns(
+        {side: F.expr(f"CAST(array_position({side}, product_id) AS int)") for side in ("sold", "paid")}
     )
     pairs = placed.withColumns(
         {name: F.expr(f"element_at({name}, sold)") for name in of_item}
         | {name: F.expr(f"element_at({name}, paid)") for name in of_payment}
+    ).withColumns(
+        {field.name: F.try_element_at(field.name, "item_no") for field in added if isinstance(field.dataType, MapType)}
     )
     # Lines leave this step sorted by its key. Those of one product repeat its ids and price, so they compress well.
-    values = ["item_no", *shared, *ITEM_MEASURES, *of_payment]
+    values = ["item_no", *shared, *(field.name for field in added), *ITEM_MEASURES, *of_payment]
     first = first_per_key(pairs.select(*LINE_KEY, *values), ["product_id", *DATED_ORDER], "item_no")
     return first.select(*LINE_KEY, *values)
 
 
-def match_with_headers(orders: DataFrame, transactions: DataFrame, headers: DataFrame) -> DataFrame:
-    """`match_lines`, with `header_found` where a header has the order's time. It is looked up once per order."""
-    looked_up = with_found(orders, headers.select("order_key", "order_ts"), "header_found")
-    return match_lines(looked_up, transactions, "header_found", traced=False)
+def _other_versions(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """For each order, a map from `item_no` to the product's version at the order's time, unless that is the first."""
+    lines = order_lines(orders).where("product_id IS NOT NULL").select("order_key", "item_no", *PRODUCT_KEY, "order_ts")
+    versions = f"map_from_entries(collect_list(struct(item_no, coalesce(version_no, {NO_VERSION}))))"
+    others = outside_first_version(lines, products, PRODUCT_KEY, "order_ts")
+    return others.groupBy("order_key").agg(F.expr(f"{versions} AS other_version"))
+
+
+def match_with_headers(
+    orders: DataFrame, transactions: DataFrame, headers: DataFrame, products: DataFrame
+) -> DataFrame:
+    """`match_lines` for one record per order, with `header_found` and the `product_version` at the order's time.
+
+    Both lookups are brought to the orders, so that the pairs need no shuffle of their own.
+    """
+    lookups = headers.selectExpr("order_key", "order_ts AS header_ts"), _other_versions(orders, products)
+    return match_lines(orders, transactions, *lookups, traced=False).selectExpr(
+        "* EXCEPT (header_ts, other_version)",
+        "if(header_ts = order_ts, true, NULL) AS header_found",
+        f"nullif(coalesce(other_version, 1), {NO_VERSION}) AS product_version",
+    )
 
 
-def resolve_sales(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    """Look up the product version at the order's time for each pair of `match_with_headers`."""
-    priced = join_version_at(pairs, products, PRODUCT_KEY, "order_ts", product_version="version_no")
-    dated = priced.withColumn("order_month", month_of("order_ts"))
+def resolve_sales(pairs: DataFrame) -> DataFrame:
+    """Each pair of `match_with_headers` as a fact, with what it is `missing`."""
+    dated = pairs.withColumn("order_month", month_of("order_ts"))
     resolved = with_missing(dated, order="header_found", product="product_version")
     return resolved.withColumnRenamed("restaurant_id", "seller_id").selectExpr(*tables.FCT_SALES.columns, "missing")
 
@@ -166,10 +193,10 @@ def load_sales(run: Run) -> Outcome:
 
     order_headers, in_header_months = _headers_of(run, touched, "order_key")
     sold = run.lookup(tables.FCT_SALES, touched, "order_key", within=in_header_months)
-    unsold = match_with_headers(orders, transactions, order_headers)
+    unsold = match_with_headers(orders, transactions, order_headers, _products_of(run, orders))
     if run.target.row_count:
         unsold = with_listed(unsold, sold.select(*tables.FCT_SALES.key), "is_sold").where("is_sold IS NULL")
-    resolved = stash(resolve_sales(unsold, _products_of(run, orders)))
+    resolved = stash(resolve_sales(unsold))
     return Outcome(
         labelled(ready(resolved), "inserted"),
         rejected_lines(orders, transactions),

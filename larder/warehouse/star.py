@@ -161,7 +161,7 @@ class DerivedStar(Star):
         orders, transactions, order_headers, products = self.read_all(
             tables.ORDER_RECORDS, tables.BONUS_TRANSACTIONS, tables.DM_ORDERS, tables.DM_PRODUCTS
         )
-        return ready(facts.resolve_sales(facts.match_with_headers(orders, transactions, order_headers), products))
+        return ready(facts.resolve_sales(facts.match_with_headers(orders, transactions, order_headers, products)))
 
     def _order_deliveries(self) -> DataFrame:
         inputs = self.read_all(tables.DELIVERY_RECORDS, tables.DM_DELIVERIES, tables.DM_ORDERS)
